@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets Spark remove its own checkpoints once nothing refers to them, which a long-running stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the cost of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

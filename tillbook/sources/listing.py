@@ -4,6 +4,7 @@ Spark's own listing passes over empty files and names that start with a dot or a
 file must be loaded or refused, never overlooked, so tasks walk the tree instead.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.session import literal_frame, ship_with_tasks
 from tillbook.sources.access import FileAccess
+from tillbook.storage.paths import StoragePath
 
 ship_with_tasks(__name__)
 
@@ -49,12 +51,12 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
         yield pa.RecordBatch.from_pylist(list(chunk))
 
 
-def list_parquet_files(spark: SparkSession, root: str, name_prefix: str = "") -> DataFrame:
-    """The ``object_key`` and ``path`` of every Parquet file at any depth below a qualified folder URI.
+def list_parquet_files(spark: SparkSession, folder: str | os.PathLike, name_prefix: str = "") -> DataFrame:
+    """The ``object_key`` and ``path`` of every Parquet file at any depth below a folder.
 
     With ``name_prefix``, only the folder's entries whose names start with it are searched.
     """
-    tasks = spark.sparkContext.defaultParallelism
+    root, tasks = StoragePath(spark, folder).uri, spark.sparkContext.defaultParallelism
     entries = literal_frame(spark, [("", True)], _ENTRY_SCHEMA)
     for level in range(_SPREAD_LEVELS + 1):
         opened = entries.mapInArrow(partial(_open_folders, root, level == _SPREAD_LEVELS), _ENTRY_SCHEMA)
