@@ -1,29 +1,33 @@
 """The ways in which a job refuses its input or its own output."""
 
 
-class SourceError(ValueError):
+class TillbookError(Exception):
+    """A refusal that the person running a job can act on."""
+
+
+class SourceError(TillbookError, ValueError):
     """A source address is malformed or leads to no Parquet file."""
 
 
-class SchemaError(ValueError):
+class SchemaError(TillbookError, ValueError):
     """An input does not have the ten line columns."""
 
 
-class IncompleteReportsError(ValueError):
+class IncompleteReportsError(TillbookError, ValueError):
     """A report set lacks a report, or one of its summaries is not a single row."""
 
 
-class ReconciliationError(ValueError):
-    """Reports disagree with one another. ``failures`` holds one row per broken rule."""
+class ReconciliationError(TillbookError, ValueError):
+    """Reports disagree with one another. ``failures`` holds the outcome of each broken rule."""
 
     def __init__(self, failures):
         self.failures = list(failures)
         findings = "".join(
-            f"\n  rule {row.rule_no} ({row.rule_name}): found {row.actual}, expected {row.expected}"
-            for row in self.failures
+            f"\n  rule {failure.rule_no} ({failure.rule_name}): found {failure.actual}, expected {failure.expected}"
+            for failure in self.failures
         )
         super().__init__(f"The reports do not reconcile:{findings}")
 
 
-class StoreError(RuntimeError):
+class StoreError(TillbookError, RuntimeError):
     """A stored table is absent, differs from what was meant to be written, or lost a race to commit."""

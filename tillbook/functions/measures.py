@@ -2,9 +2,11 @@
 
 They read the columns of the line model. They give the same answer on lines that were merged beforehand
 (see ``plans.models.merge_lines``), which is how reports keep their costlier aggregates off the raw lines.
+Columns are immutable and cost many calls to the JVM to build, so each measure is built only once.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,57 +35,67 @@ def money_total(amount: Column | str = "line_amount", where: Column | None = Non
     return money(total(amount, where))
 
 
-def row_class_counts(weight: str | None = None) -> list[Column]:
+@cache
+def row_class_counts(weight: str | None = None) -> tuple[Column, ...]:
     """All lines and the lines of each class. On merged lines, ``weight`` names their line count."""
     lines = F.col(weight) if weight else F.lit(1)
-    return [
+    return (
         total(lines).alias("curated_rows"),
         total(lines, is_sale()).alias("sale_rows"),
         total(lines, is_cancellation()).alias("cancellation_rows"),
         total(lines, is_adjustment()).alias("adjustment_rows"),
-    ]
+    )
 
 
-def quality_defect_counts() -> list[Column]:
-    """The number of lines with each defect."""
-    return [F.count_if(flag).alias(f"{defect}_rows") for defect, flag in quality_flags().items()]
+@cache
+def quality_defect_counts(merged: bool = False) -> tuple[Column, ...]:
+    """The number of lines with each defect. ``merged`` lines carry these counts, which are then added up."""
+    flags = {f"{defect}_rows": flag for defect, flag in quality_flags().items()}
+    return tuple((total(name) if merged else F.count_if(flag)).alias(name) for name, flag in flags.items())
 
 
+@cache
 def gross_sales() -> Column:
     """The value of sale lines."""
     return money_total(where=is_sale()).alias("gross_sales")
 
 
+@cache
 def net_recorded_value() -> Column:
     """The signed value of all lines, cancellations and adjustments included."""
     return money_total().alias("net_recorded_value")
 
 
+@cache
 def cancellation_value() -> Column:
     """The cancelled value, each line taken by its magnitude so that opposite signs do not net out."""
     return money_total(absolute_value("line_amount"), is_cancellation()).alias("cancellation_value")
 
 
-def signed_class_values() -> list[Column]:
+@cache
+def signed_class_values() -> tuple[Column, ...]:
     """The signed value of each class. Unlike ``cancellation_value``, these add up to the net value."""
-    return [
+    return (
         money_total(where=is_sale()).alias("sale_value"),
         money_total(where=is_cancellation()).alias("cancellation_value"),
         money_total(where=is_adjustment()).alias("adjustment_value"),
-    ]
+    )
 
 
+@cache
 def quantity_sold() -> Column:
     """The units on sale lines."""
     return total("quantity", is_sale()).alias("quantity_sold")
 
 
+@cache
 def cancelled_quantity() -> Column:
     """The cancelled units by magnitude, widened first because the least int has no positive twin."""
     units = absolute_value(F.col("quantity").cast("long"))
     return total(units, is_cancellation()).alias("cancelled_quantity")
 
 
+@cache
 def counted_value(measure: str) -> Column:
     """What a line adds to one of the three distinct counts; null if it adds nothing."""
     applies, column = DISTINCT_COUNTS[measure]
@@ -99,26 +111,31 @@ def _distinct_count(measure: str) -> Column:
     return F.count_distinct(counted_value(measure)).alias(measure)
 
 
+@cache
 def completed_orders() -> Column:
     """Distinct invoices with a sale line, anonymous ones included."""
     return _distinct_count("completed_orders")
 
 
+@cache
 def cancellation_documents() -> Column:
     """Distinct invoices with a cancellation line."""
     return _distinct_count("cancellation_documents")
 
 
+@cache
 def known_customers() -> Column:
     """Distinct identified customers with a sale line."""
     return _distinct_count("known_customers")
 
 
+@cache
 def average_order_value(gross: str = "gross_sales", orders: str = "completed_orders") -> Column:
     """Sales per order to three places, from aggregated columns; null without orders."""
     return round_ratio(safe_ratio(gross, orders), 3).alias("average_order_value")
 
 
+@cache
 def cancellation_document_rate(
     cancellations: str = "cancellation_documents", orders: str = "completed_orders"
 ) -> Column:
@@ -127,11 +144,13 @@ def cancellation_document_rate(
     return round_ratio(rate, 2).alias("cancellation_document_rate_pct")
 
 
-def reporting_period(column: str, first: str, last: str) -> list[Column]:
+@cache
+def reporting_period(column: str, first: str, last: str) -> tuple[Column, Column]:
     """The extremes of a date or timestamp, named ``first`` and ``last``."""
-    return [F.min(column).alias(first), F.max(column).alias(last)]
+    return F.min(column).alias(first), F.max(column).alias(last)
 
 
+@cache
 def dated_description() -> Column:
     """The newest description together with its time. Of several at one time, the greatest wins."""
     described = F.col("description").isNotNull()
@@ -143,26 +162,30 @@ def description_text(dated: Column) -> Column:
     return default_if_null(dated["description"], MISSING_DESCRIPTION).alias("description")
 
 
+@cache
 def latest_description() -> Column:
     """A product's current description."""
     return description_text(dated_description())
 
 
+@cache
 def first_order() -> Column:
     """Of a group of orders, the first by time and then by invoice as text, with its value."""
     return F.min(F.struct("order_timestamp", "invoice", "order_value"))
 
 
-def customer_activity() -> list[Column]:
+@cache
+def customer_activity() -> tuple[Column, ...]:
     """Active customers and their orders, over rows of ``plans.models.customer_months``."""
-    return [F.count("*").alias("active_known_customers"), total("orders").alias("known_customer_orders")]
+    return F.count("*").alias("active_known_customers"), total("orders").alias("known_customer_orders")
 
 
-def new_repeat_split() -> list[Column]:
+@cache
+def new_repeat_split() -> tuple[Column, ...]:
     """Orders and sales split into new and repeat, over rows of ``plans.models.customer_months``."""
-    return [
+    return (
         total("new_orders").alias("new_customer_orders"),
         total(F.col("orders") - F.col("new_orders")).alias("repeat_customer_orders"),
         money_total("new_sales").alias("new_customer_sales"),
         money_total(F.col("sales") - F.col("new_sales")).alias("repeat_customer_sales"),
-    ]
+    )

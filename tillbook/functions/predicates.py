@@ -1,5 +1,7 @@
 """The three classes of line, and the defects that a line of any class can have."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,28 +15,34 @@ NEW = "new"
 REPEAT = "repeat"
 
 
+@cache
 def is_billable() -> Column:
     """Whether a line has both a positive quantity and a positive price."""
     return (F.col("quantity") > 0) & (F.col("unit_price") > 0)
 
 
+@cache
 def row_class() -> Column:
     """A line's class. The stored flag decides, whatever the invoice's prefix or the amount's sign."""
     return F.when(F.col("is_cancelled"), CANCELLATION).when(is_billable(), SALE).otherwise(ADJUSTMENT)
 
 
+@cache
 def is_sale() -> Column:
     return F.col("row_class") == SALE
 
 
+@cache
 def is_cancellation() -> Column:
     return F.col("row_class") == CANCELLATION
 
 
+@cache
 def is_adjustment() -> Column:
     return F.col("row_class") == ADJUSTMENT
 
 
+@cache
 def has_customer() -> Column:
     """Only null means unknown; an empty id is a customer."""
     return F.col("customer_id").isNotNull()

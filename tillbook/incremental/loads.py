@@ -1,6 +1,11 @@
-"""Applying each load of lines to a stored table set exactly once."""
+"""Applying each load of lines to a stored table set exactly once.
+
+What has been applied is committed together with the tables, so a run that is stopped anywhere can simply
+be run again.
+"""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +20,50 @@ Merge = Callable[[Change, DataFrame], None]
 HISTORY_LOAD = "history"
 
 
-def apply_load(merge: Merge, lines: DataFrame, destination: str, label: str, line_count: int | None = None) -> Version:
+def _require_unchanged(label: str, merged: int, found: int) -> None:
+    if found != merged:
+        raise StoreError(f"The load {label!r} was merged with {merged} lines, but now has {found}.")
+
+
+def apply_load(merge: Merge, lines: DataFrame, destination: str, label: str) -> Version:
     """Merge a labelled load in one step, unless it has been merged before.
 
-    The label is committed together with the tables, so a run that is stopped anywhere can simply be run
-    again. A known label with a different number of lines is refused, as skipping it would lose lines.
+    A known label with a different number of lines is refused, as skipping it would lose lines.
     """
-    line_count = lines.count() if line_count is None else line_count
+    line_count = lines.count()
     with Change(lines.sparkSession, destination) as change:
         if label not in change.marks:
             merge(change, lines)
             change.marks[label] = line_count
-        elif change.marks[label] != line_count:
-            raise StoreError(f"The load {label!r} was merged with {change.marks[label]} lines, but now has {line_count}.")
+        _require_unchanged(label, change.marks[label], line_count)
     return change
 
 
+def _apply_deliveries(
+    merge: Merge, deliveries: DataFrame, destination: str, first: datetime, last: datetime, line_count: int
+) -> None:
+    """Merge the lines of one month that were delivered after those merged so far."""
+    label = f"delivered {first:%Y-%m}"
+    # Bounds on the stored column let the scan skip the other months.
+    lines = deliveries.where(f"delivered_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+    with Change(deliveries.sparkSession, destination) as change:
+        reached = {"lines": line_count, "through": str(last)}
+        merged = change.marks.get(label)
+        if merged == reached:
+            return
+        if merged:
+            lines = lines.where(f"delivered_at > TIMESTAMP_NTZ '{merged['through']}'")
+            _require_unchanged(label, merged["lines"], line_count - lines.count())
+        merge(change, lines)
+        change.marks[label] = reached
+
+
 def apply_monthly_loads(merge: Merge, deliveries: DataFrame, destination: str) -> Version:
-    """Merge delivered lines as one load per calendar month of ``delivered_at``, oldest first."""
-    delivery_month = month_start("delivered_at")
-    for month, line_count in sorted(deliveries.groupBy(delivery_month).count().collect()):
-        apply_load(merge, deliveries.where(delivery_month == month), destination, f"delivered {month:%Y-%m}", line_count)
+    """Merge delivered lines as one load per calendar month of ``delivered_at``, oldest first.
+
+    A month that is still open can be merged again and again; each time adds only its newer deliveries.
+    """
+    extent = F.min("delivered_at"), F.max("delivered_at"), F.count("*")
+    for _, first, last, line_count in sorted(deliveries.groupBy(month_start("delivered_at")).agg(*extent).collect()):
+        _apply_deliveries(merge, deliveries, destination, first, last, line_count)
     return Version(deliveries.sparkSession, destination)

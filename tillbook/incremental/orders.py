@@ -2,33 +2,43 @@
 
 "New" is relative to the loaded data: an earlier order can turn up at any time and relabel a customer's
 history. So a load always revisits all orders of the customers that it touches, and no others.
+
+Where the orders are only a means to a report, each load appends its own part of every order, and no stored
+order is rewritten. The parts are put together for the customers that are revisited.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import measures
 from tillbook.functions.scalars import money
-from tillbook.incremental.totals import ORDER_TOTALS
-from tillbook.operators.joins import join_on, lookup_table
+from tillbook.operators.joins import join_on, lookup_table, narrow_to, union_all
 from tillbook.plans import models, reports
 from tillbook.storage.versions import Change, hash_buckets
 from tillbook.storage.workspace import checkpoint
 
 ORDER_MODEL = "customer_orders"
+ORDER_PARTS = "order_parts"
 CUSTOMER_REPORT = "customer_monthly"
+CUSTOMER_TOTALS = "customer_totals"
 CUSTOMER_SPLIT = "customer_new_repeat"
 
 _CUSTOMER = ["customer_id"]
 _ORDER = ["customer_id", "invoice"]
 
 
-def _labelled(orders: DataFrame) -> DataFrame:
-    return models.label_new_repeat(models.number_customer_orders(orders))
+def _whole_orders(parts: DataFrame, *figures: Column) -> DataFrame:
+    """Put together the parts of each order that came in different loads."""
+    return parts.groupBy(*_ORDER).agg(
+        F.min("order_timestamp").alias("order_timestamp"),
+        F.min("order_month").alias("order_month"),
+        F.sum("order_value").alias("order_value"),
+        *figures,
+    )
 
 
-def _buyers(transactions: DataFrame) -> DataFrame:
-    return lookup_table(models.filter_known_sales(transactions).select("customer_id").distinct())
+def _labelled(orders: DataFrame) -> DataFrame:
+    return models.label_new_repeat(models.number_customer_orders(orders))
 
 
 def merge_customer_orders(change: Change, transactions: DataFrame) -> None:
@@ -37,11 +47,11 @@ def merge_customer_orders(change: Change, transactions: DataFrame) -> None:
     if ORDER_MODEL not in change:
         change.create(ORDER_MODEL, _labelled(arrivals), hash_buckets(change.spark, "customer_id"))
         return
-    buyers = _buyers(transactions)
+    buyers = lookup_table(arrivals.select("customer_id").distinct())
     partitions = change.partitions_of(ORDER_MODEL, buyers)
     stored = change.read(ORDER_MODEL, partitions)
-    earlier = join_on(stored, buyers, _CUSTOMER, "left_semi").select(*arrivals.columns)
-    renumbered = _labelled(ORDER_TOTALS.fold(earlier.unionByName(arrivals)))
+    earlier = join_on(stored, buyers, _CUSTOMER, "left_semi")
+    renumbered = _labelled(_whole_orders(union_all([earlier, arrivals])))
     change.rewrite(ORDER_MODEL, join_on(stored, buyers, _CUSTOMER, "left_anti").unionByName(renumbered), partitions)
 
 
@@ -54,6 +64,16 @@ def with_change_type(current: DataFrame, original: DataFrame) -> DataFrame:
     return compared.withColumn("change_type", change_type).drop("before")
 
 
+def _store_parts(change: Change, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append a load's order parts. Return the earlier parts of its customers, and the new ones.
+
+    A few other customers may come along, but always with all their parts, so their figures come out unchanged.
+    """
+    stored = change.read(ORDER_PARTS) if ORDER_PARTS in change else None
+    arrivals = change.append(ORDER_PARTS, models.known_orders(transactions))
+    return arrivals.limit(0) if stored is None else narrow_to(stored, arrivals, _CUSTOMER), arrivals
+
+
 def new_repeat_by_customer(orders: DataFrame) -> DataFrame:
     """Each customer's first order, and the number and value of their other orders."""
     customers = orders.groupBy("customer_id").agg(
@@ -71,15 +91,41 @@ def new_repeat_by_customer(orders: DataFrame) -> DataFrame:
 
 def merge_customer_split(change: Change, transactions: DataFrame) -> None:
     """Fold lines into the stored orders, and upsert the new and repeat figures of their customers."""
-    ORDER_TOTALS.merge(change, transactions)
-    buyers = _buyers(transactions)
-    nearby = change.read(ORDER_TOTALS.table, change.partitions_of(ORDER_TOTALS.table, buyers))
-    changed = checkpoint(new_repeat_by_customer(join_on(nearby, buyers, _CUSTOMER, "left_semi")))
-    change.upsert(CUSTOMER_SPLIT, changed, _CUSTOMER, hash_buckets(change.spark, "customer_id"))
+    changed = new_repeat_by_customer(_whole_orders(union_all(_store_parts(change, transactions))))
+    change.upsert(CUSTOMER_SPLIT, checkpoint(changed), _CUSTOMER, hash_buckets(change.spark, "customer_id"))
+
 
+def merge_customer_totals(change: Change, transactions: DataFrame) -> None:
+    """Fold lines into the monthly figures of the customer report.
 
-def _first_orders(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("customer_id").agg(measures.first_order()["invoice"].alias("invoice"))
+    Every figure is a sum over customers. So what the load's customers added before is taken out, and what
+    they add now is put in. A month disappears if all its orders prove to be older.
+    """
+    earlier, arrivals = _store_parts(change, transactions)
+    if CUSTOMER_TOTALS not in change:
+        change.create(CUSTOMER_TOTALS, reports.customer_totals(arrivals))
+        return
+    stored = change.read(CUSTOMER_TOTALS)
+    month, *figures = stored.columns
+    before, after = (reports.customer_totals(_whole_orders(parts)) for parts in (earlier, earlier.union(arrivals)))
+    retracted = before.selectExpr(month, *(f"-{figure} AS {figure}" for figure in figures))
+    sums = [F.sum(figure).alias(figure) for figure in figures]
+    months = union_all([stored, retracted, after]).groupBy(month).agg(*sums)
+    change.create(CUSTOMER_TOTALS, months.where(F.col("known_customer_orders") > 0))
+
+
+def _relabelled_orders(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per month, the orders that were their customer's first among the earlier parts, and no longer are."""
+    parts = union_all([earlier.withColumn("earlier_timestamp", F.col("order_timestamp")), arrivals])
+    orders = _whole_orders(parts, F.min("earlier_timestamp").alias("earlier_timestamp"))
+    as_before = F.when(F.col("earlier_timestamp").isNotNull(), F.struct("earlier_timestamp", "invoice", "order_month"))
+    return (
+        orders.groupBy("customer_id")
+        .agg(F.min(as_before).alias("was_first"), measures.first_order().alias("is_first"))
+        .where(F.col("was_first.invoice") != F.col("is_first.invoice"))
+        .groupBy("was_first.order_month")
+        .agg(F.count("*").alias("relabelled_orders"))
+    )
 
 
 def restate_customer_monthly(change: Change, transactions: DataFrame) -> None:
@@ -87,9 +133,6 @@ def restate_customer_monthly(change: Change, transactions: DataFrame) -> None:
 
     ``relabelled_orders`` counts each month's repeat orders that were new before these lines came.
     """
-    was_new = _first_orders(ORDER_TOTALS.read(change)) if ORDER_TOTALS.table in change else None
-    ORDER_TOTALS.merge(change, transactions)
-    orders = ORDER_TOTALS.read(change)
-    demoted = orders.limit(0) if was_new is None else was_new.join(_first_orders(orders), _ORDER, "left_anti")
-    relabelled = orders.join(demoted, _ORDER, "left_semi").groupBy("order_month").agg(F.count("*").alias("relabelled_orders"))
-    change.create(CUSTOMER_REPORT, reports.customer_monthly(orders).join(relabelled, "order_month", "left").fillna(0))
+    relabelled = _relabelled_orders(*_store_parts(change, transactions))
+    months = reports.customer_totals(_whole_orders(change.read(ORDER_PARTS)))
+    change.create(CUSTOMER_REPORT, months.join(relabelled, "order_month", "left").fillna(0))

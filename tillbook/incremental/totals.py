@@ -53,33 +53,40 @@ class RunningTotals:
             additions = union_all([additions, self._count_new_values(change, transactions, touched)])
         if touched is None:
             partitioning = hash_buckets(change.spark, self.bucket_key) if self.bucket_key else self.month_key
-            change.create(self.table, self.fold(additions), partitioning)
+            change.create(self.table, self._fold(additions), partitioning)
         else:
             stored = change.read(self.table, touched).select(*additions.columns)
-            change.rewrite(self.table, self.fold(stored.unionByName(additions)), touched)
+            change.rewrite(self.table, self._fold(stored.unionByName(additions)), touched)
 
-    def fold(self, parts: DataFrame) -> DataFrame:
+    def _fold(self, parts: DataFrame) -> DataFrame:
         """Combine partial totals into one row per key."""
         figures = [column for column in parts.columns if column not in self.keys]
-        combined = [self.combine.get(column, measures.total)(column).alias(column) for column in figures]
+        combined = [self.combine.get(column, F.sum)(column).alias(column) for column in figures]
         return self.before_storing(parts.groupBy(*self.keys).agg(*combined))
 
     def _count_new_values(self, change: Change, transactions: DataFrame, touched: set[str] | None) -> DataFrame:
         memory = f"{self.table}_counted"
-        values = models.counted_values(transactions, self.keys, self.distinct_counts).distinct()
+        values = models.counted_values(transactions, self.keys, self.distinct_counts)
         if memory in change:
-            values = unseen(values, change.read(memory, touched if self.month_key else None), values.columns)
-        added = change.append(memory, values, self.month_key)
+            new_values = unseen(values, change.read(memory, touched if self.month_key else None), values.columns)
+        else:
+            new_values = values.distinct()
+        added = change.append(memory, new_values, self.month_key)
         return added.groupBy(*self.keys).agg(*measures.value_counts(self.distinct_counts))
 
 
 def _sales_by(key: str) -> Transform:
     def summarize(transactions: DataFrame) -> DataFrame:
-        return transactions.groupBy(key).agg(measures.gross_sales(), measures.cancellation_value(), measures.net_recorded_value())
+        values = measures.gross_sales(), measures.cancellation_value(), measures.net_recorded_value()
+        return transactions.groupBy(key).agg(*values)
 
     return summarize
 
 
+def _product_sums(transactions: DataFrame) -> DataFrame:
+    return reports.product_totals(models.product_entries(transactions))
+
+
 def _headline_sums(transactions: DataFrame) -> DataFrame:
     period = measures.reporting_period("transaction_date", "first_transaction_date", "last_transaction_date")
     return transactions.agg(*measures.row_class_counts(), measures.gross_sales(), measures.net_recorded_value(), *period)
@@ -104,7 +111,7 @@ MONTHLY_TOTALS = RunningTotals(
 PRODUCT_TOTALS = RunningTotals(
     "product_totals",
     keys=("stock_code",),
-    summarize=reports.product_totals,
+    summarize=_product_sums,
     combine={"dated_description": F.max},
     distinct_counts=("completed_orders", "known_customers"),
     after_reading=reports.product_layout,
@@ -123,10 +130,3 @@ QUALITY_TOTALS = RunningTotals(
     summarize=reports.data_quality_summary,
     combine={"earliest_timestamp": F.min, "latest_timestamp": F.max},
 )
-ORDER_TOTALS = RunningTotals(
-    "order_totals",
-    keys=("customer_id", "invoice"),
-    summarize=models.known_orders,
-    combine={"order_timestamp": F.min, "order_month": F.min},
-    bucket_key="customer_id",
-)

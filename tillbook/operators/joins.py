@@ -1,4 +1,4 @@
-"""Joins that broadcast only what has been measured, and otherwise leave hot keys splittable."""
+"""Joins that broadcast only what is measured or bounded, and otherwise leave hot keys splittable."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -15,6 +15,10 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a value occupies in a hash table besides its text or elements.
 _SLOT_BYTES = 16
 
+# A key filter has at most this many words of 64 bits. With ten million keys, it stops 99% of the others.
+_FILTER_WORDS = 2**21
+_BITS_PER_KEY = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name; a column that a frame lacks is null in its rows."""
@@ -67,18 +71,21 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def narrow_to(large: DataFrame, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows of ``large`` that cannot match ``probe``, ahead of an exact join that would shuffle them.
+    """Drop rows of ``large`` whose keys are not in ``probe``, ahead of an exact step that would shuffle them.
 
-    Only key hashes are broadcast, so wide keys cost no more than narrow ones. A few rows without a match
-    may remain, and all remain if even the hashes are too many. ``probe`` should be checkpointed.
+    The probe's keys are packed into a Bloom filter, which has a fixed greatest size and so can always be
+    broadcast. Some other keys pass too, more as the probe grows, but a key passes with all its rows or none.
     """
-    hashes = probe.select(F.xxhash64(*keys).alias("_key_hash"))
-    if not fits_broadcast(hashes):
-        return large
-    return large.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    word = F.expr(f"pmod(shiftright(_hash, 32), {_FILTER_WORDS})")
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {6 * index}) & 63))" for index in range(_BITS_PER_KEY))
+    hashed_probe, hashed_large = (frame.withColumn("_hash", F.xxhash64(*keys)) for frame in (probe, large))
+    words = hashed_probe.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0")
+    return hashed_large.join(F.broadcast(words), passes).drop("_hash", "_word", "_bits")
 
 
 def unseen(arrivals: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals whose keys are not in ``seen``, a far larger table with unique keys."""
-    arrivals = checkpoint(arrivals)
-    return join_on(arrivals, narrow_to(seen.select(*keys), arrivals, keys), keys, "left_anti")
+    """The distinct keys of the arrivals that are not in ``seen``, a far larger table. Null equals null."""
+    known = narrow_to(seen.select(*keys), arrivals, keys).withColumn("_seen", F.lit(True))
+    sightings = union_all([arrivals.select(*keys), known]).groupBy(*keys).agg(F.max("_seen").alias("_seen"))
+    return sightings.where("_seen IS NULL").drop("_seen")

@@ -40,15 +40,14 @@ def row_position() -> Running:
     return running_sum(F.lit(1))
 
 
-def with_running(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running
-) -> DataFrame:
+def with_running(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running) -> DataFrame:
     """Add running aggregates per group of ``keys``, or over the whole frame if there are none.
 
     ``order`` must tell the rows of a group apart, as tied rows cannot be cut into different ranges. The
     frame is computed on the spot, so that both passes over it see the same ranges.
     """
     ranged = checkpoint(frame.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranges = ranged.rdd.getNumPartitions()
     in_range = Window.partitionBy(_RANGE, *keys).orderBy(*order)
     results = {
         name: running.aggregate(running.value).over(
@@ -56,9 +55,12 @@ def with_running(
         )
         for name, running in columns.items()
     }
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    swept = ranged.repartitionById(max(ranges, 1), _RANGE).withColumns(results)
+    if ranges <= 1:
+        return swept.drop(_RANGE)
     # Only the first group of a range can have begun earlier, so there is at most one carry per range.
-    carries = F.broadcast(_carries(ranged, keys, columns))
-    joined = join_on(ranged.withColumns(results), carries, [_RANGE, *keys], "left")
+    joined = join_on(swept, F.broadcast(_carries(ranged, keys, columns)), [_RANGE, *keys], "left")
     return joined.select(
         *frame.columns,
         *(running.combine(F.col(f"_carry_{name}"), F.col(name)).alias(name) for name, running in columns.items()),

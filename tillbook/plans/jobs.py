@@ -23,8 +23,6 @@ SALES_BY_BUYER_TYPE = """
     GROUP BY country, buyer_type
 """
 
-_SIZE_COLUMNS = ("kpi_rows", "monthly_rows", "product_rows", "country_rows", "customer_rows", "quality_rows")
-
 
 def analytics_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line model: every line of the history with its day, month and class."""
@@ -73,13 +71,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the history and run all six reports; return their sizes beside the headline figures."""
-    report_set = reports.run_all_reports(tables.validated_lines(spark, data_dir))
-    sizes = [
-        rows.agg(F.count("*")).scalar().alias(column)
-        for column, rows in zip(_SIZE_COLUMNS, report_set.values(), strict=True)
-    ]
-    headline = ["gross_sales", "net_recorded_value", "completed_orders", "known_customers"]
-    return report_set["kpi_summary"].select(*sizes, *headline)
+    return reports.report_overview(reports.run_all_reports(tables.validated_lines(spark, data_dir)))
 
 
 def headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +86,8 @@ def quality_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_gross_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series behind the chart of monthly gross sales."""
-    return dashboard.monthly_gross_series(dashboard.gross_sales_by(tables.history(spark, data_dir), "transaction_month"))
+    months = dashboard.gross_sales_by(tables.history(spark, data_dir), "transaction_month")
+    return dashboard.monthly_gross_series(months)
 
 
 def country_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The line model and the order model, from which every report is derived."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,14 +44,14 @@ def latest_date(transactions: DataFrame) -> Column:
     return transactions.agg(transaction_date(F.max("invoice_timestamp"))).scalar()
 
 
-def merge_lines(transactions: DataFrame, *keys: str) -> DataFrame:
-    """Add up the lines that agree on ``keys``, class and sign, counting them in ``line_count``.
+@cache
+def _sign_keys() -> tuple[Column, ...]:
+    return tuple((F.col(column) < 0).alias(f"negative_{column}") for column in ("quantity", "line_amount"))
 
-    Signs stay apart so that magnitudes can still be summed. Measures give the same answer on the result
-    as on the lines, but have far fewer rows to work through.
-    """
-    signs = [(F.col(column) < 0).alias(f"negative_{column}") for column in ("quantity", "line_amount")]
-    return transactions.groupBy(*keys, "row_class", *signs).agg(
+
+@cache
+def _merged_figures() -> tuple[Column, ...]:
+    return (
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("quantity"),
         F.sum("line_amount").alias("line_amount"),
@@ -58,24 +59,30 @@ def merge_lines(transactions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def merge_lines(transactions: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Add up the lines that agree on ``keys``, class and sign, with their ``line_count`` and any more ``figures``.
+
+    Signs stay apart so that magnitudes can still be summed. Measures give the same answer on the result
+    as on the lines, but have far fewer rows to work through.
+    """
+    return transactions.groupBy(*keys, "row_class", *_sign_keys()).agg(*_merged_figures(), *figures)
+
+
 def documents(transactions: DataFrame, *keys: str) -> DataFrame:
     """Lines merged per invoice, customer and ``keys``, each timed by its first line.
 
-    Spark copies a row once for every distinct count taken of it, so reports count documents instead of
-    lines. Documents are returned as they are, which lets several reports share one set.
+    Spark copies a row once for every distinct count taken of it, so reports count documents instead of lines.
     """
-    if "line_count" in transactions.columns:
-        return transactions
-    merged = merge_lines(transactions, *keys, "invoice", "customer_id")
+    merged = merge_lines(transactions, [*keys, "invoice", "customer_id"])
     return merged.withColumnRenamed("first_timestamp", "invoice_timestamp")
 
 
 def product_entries(transactions: DataFrame) -> DataFrame:
-    """Lines merged per stock code and description, each timed by its last line.
+    """Lines merged per stock code and description, each timed by its last line and with its defects counted.
 
     Picking the latest description takes a sort, which then covers these few rows instead of all lines.
     """
-    merged = merge_lines(transactions, "stock_code", "description")
+    merged = merge_lines(transactions, ["stock_code", "description"], *measures.quality_defect_counts())
     return merged.withColumnRenamed("last_timestamp", "invoice_timestamp")
 
 
@@ -135,7 +142,10 @@ def customer_months(orders: DataFrame) -> DataFrame:
 
 
 def register_models(lines: DataFrame) -> None:
-    """Expose the lines and both models as views for SQL. Calling it again points them at the new lines."""
+    """Expose the lines and both models as views for SQL. Calling it again points them at the new lines.
+
+    The order model is computed here, once, so that questions do not each number the orders anew.
+    """
     transactions = analytics_transactions(lines)
     lines.createOrReplaceTempView(LINES_VIEW)
     transactions.createOrReplaceTempView(LINE_MODEL_VIEW)

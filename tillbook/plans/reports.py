@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import measures
 from tillbook.functions.predicates import has_customer, is_adjustment, is_sale
+from tillbook.functions.scalars import transaction_date
 from tillbook.operators.joins import union_all
 from tillbook.plans import models
-from tillbook.storage.workspace import checkpoint
+from tillbook.session import literal_frame
+from tillbook.storage.workspace import checkpoint_all
 
 ReportSet = Mapping[str, DataFrame]
 
@@ -26,6 +28,7 @@ def gross_sales_order(key: str) -> list[Column]:
 
 
 def sort_by_gross_sales(report: DataFrame, key: str) -> DataFrame:
+    """A report's rows in ``gross_sales_order``."""
     return report.orderBy(*gross_sales_order(key))
 
 
@@ -43,10 +46,15 @@ def sales_measures() -> list[Column]:
 
 def kpi_summary(transactions: DataFrame) -> DataFrame:
     """One row of headline figures: lines, sales, orders, customers, cancellation rate and period."""
-    totals = models.documents(transactions, "transaction_date").agg(
+    return _headline_report(models.documents(transactions))
+
+
+def _headline_report(documents: DataFrame) -> DataFrame:
+    totals = documents.agg(
         *measures.row_class_counts("line_count"),
         *sales_measures(),
-        *measures.reporting_period("transaction_date", "first_transaction_date", "last_transaction_date"),
+        transaction_date(F.min("invoice_timestamp")).alias("first_transaction_date"),
+        transaction_date(F.max("last_timestamp")).alias("last_transaction_date"),
     )
     return kpi_layout(totals)
 
@@ -72,14 +80,20 @@ def kpi_layout(totals: DataFrame) -> DataFrame:
 
 def monthly_sales(transactions: DataFrame) -> DataFrame:
     """Sales, cancellations, orders and customers by each line's own month."""
-    months = models.documents(transactions, "transaction_month").groupBy("transaction_month")
-    return sort_by_month(months.agg(*sales_measures()), "transaction_month")
+    return _monthly_report(models.documents(transactions, "transaction_month"))
+
+
+def _monthly_report(documents: DataFrame) -> DataFrame:
+    return sort_by_month(documents.groupBy("transaction_month").agg(*sales_measures()), "transaction_month")
 
 
 def country_performance(transactions: DataFrame) -> DataFrame:
     """Sales, orders, cancellations and customers by market, markets without sales included."""
-    totals = models.documents(transactions, "country").groupBy("country").agg(*sales_measures())
-    return sort_by_gross_sales(country_layout(totals), "country")
+    return _market_report(models.documents(transactions, "country"))
+
+
+def _market_report(documents: DataFrame) -> DataFrame:
+    return sort_by_gross_sales(country_layout(documents.groupBy("country").agg(*sales_measures())), "country")
 
 
 def country_layout(totals: DataFrame) -> DataFrame:
@@ -96,20 +110,16 @@ def country_layout(totals: DataFrame) -> DataFrame:
     )
 
 
-def product_totals(transactions: DataFrame) -> DataFrame:
+def product_totals(entries: DataFrame) -> DataFrame:
     """Per stock code, traded or not, all that the product report needs apart from distinct counts."""
-    return (
-        models.product_entries(transactions)
-        .groupBy("stock_code")
-        .agg(
-            measures.dated_description().alias("dated_description"),
-            measures.total("line_count", ~is_adjustment()).alias("traded_rows"),
-            measures.quantity_sold(),
-            measures.gross_sales(),
-            measures.cancelled_quantity(),
-            measures.cancellation_value(),
-            measures.net_recorded_value(),
-        )
+    return entries.groupBy("stock_code").agg(
+        measures.dated_description().alias("dated_description"),
+        measures.total("line_count", ~is_adjustment()).alias("traded_rows"),
+        measures.quantity_sold(),
+        measures.gross_sales(),
+        measures.cancelled_quantity(),
+        measures.cancellation_value(),
+        measures.net_recorded_value(),
     )
 
 
@@ -120,9 +130,14 @@ def filter_traded_products(totals: DataFrame) -> DataFrame:
 
 def product_performance(transactions: DataFrame) -> DataFrame:
     """Latest description, units, sales, reach and cancellations by stock code."""
+    return _product_report(models.product_entries(transactions), transactions)
+
+
+def _product_report(entries: DataFrame, transactions: DataFrame) -> DataFrame:
+    # Each distinct count is taken apart, so that its shuffle carries two short columns and no sums.
     sales = models.filter_sales(transactions).groupBy("stock_code")
     totals = (
-        product_totals(transactions)
+        product_totals(entries)
         .join(sales.agg(measures.completed_orders()), "stock_code", "left")
         .join(sales.agg(measures.known_customers()), "stock_code", "left")
         .fillna(0, ["completed_orders", "known_customers"])
@@ -145,17 +160,23 @@ def product_layout(totals: DataFrame) -> DataFrame:
     )
 
 
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """The rows of the customer report. ``orders`` must hold each customer's whole history, numbered or not."""
+    months = models.customer_months(orders).groupBy("order_month")
+    return months.agg(*measures.customer_activity(), *measures.new_repeat_split())
+
+
 def customer_monthly(orders: DataFrame) -> DataFrame:
-    """Active customers, and new against repeat orders and sales, by order month.
+    """Active customers, and new against repeat orders and sales, by order month."""
+    return sort_by_month(customer_totals(orders), "order_month")
 
-    ``orders`` must hold each customer's whole history, but need not be numbered.
-    """
-    months = models.customer_months(orders).groupBy("order_month")
-    return sort_by_month(months.agg(*measures.customer_activity(), *measures.new_repeat_split()), "order_month")
 
+def _customer_report(documents: DataFrame) -> DataFrame:
+    return customer_monthly(models.lines_to_orders(documents.where(is_sale() & has_customer())))
 
-def _customer_monthly_of_lines(transactions: DataFrame) -> DataFrame:
-    return customer_monthly(models.lines_to_orders(transactions.where(is_sale() & has_customer())))
+
+def _customer_report_of_lines(transactions: DataFrame) -> DataFrame:
+    return customer_monthly(models.known_orders(transactions))
 
 
 def data_quality_summary(transactions: DataFrame) -> DataFrame:
@@ -169,18 +190,29 @@ def data_quality_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _quality_report(entries: DataFrame) -> DataFrame:
+    return entries.agg(
+        *measures.row_class_counts("line_count"),
+        *measures.quality_defect_counts(merged=True),
+        *measures.signed_class_values(),
+        measures.net_recorded_value(),
+        F.min("first_timestamp").alias("earliest_timestamp"),
+        F.max("invoice_timestamp").alias("latest_timestamp"),
+    )
+
+
 class Report(NamedTuple):
-    """How a report is built and read.
+    """How a report is built from the line model, and how it is read.
 
     ``key`` identifies a row and is None for the one-row summaries. ``sales`` is the SQL expression for the
-    sales in a row. ``from_documents`` says that ``build`` accepts ``models.documents`` in place of lines.
+    sales in a row.
     """
 
     build: Callable[[DataFrame], DataFrame]
+    short_name: str
     key: str | None = None
     sort: Callable[[DataFrame, str], DataFrame] | None = None
     sales: str = "gross_sales"
-    from_documents: bool = False
 
     def ordered(self, rows: DataFrame) -> DataFrame:
         """Put stored rows back in report order, which a table of many files does not keep."""
@@ -188,18 +220,18 @@ class Report(NamedTuple):
 
 
 REPORTS = {
-    "kpi_summary": Report(kpi_summary, from_documents=True),
-    "monthly_sales": Report(monthly_sales, "transaction_month", sort_by_month, from_documents=True),
-    "product_performance": Report(product_performance, "stock_code", sort_by_gross_sales),
-    "country_performance": Report(country_performance, "country", sort_by_gross_sales, from_documents=True),
+    "kpi_summary": Report(kpi_summary, "kpi"),
+    "monthly_sales": Report(monthly_sales, "monthly", "transaction_month", sort_by_month),
+    "product_performance": Report(product_performance, "product", "stock_code", sort_by_gross_sales),
+    "country_performance": Report(country_performance, "country", "country", sort_by_gross_sales),
     "customer_monthly": Report(
-        _customer_monthly_of_lines,
+        _customer_report_of_lines,
+        "customer",
         "order_month",
         sort_by_month,
         sales="new_customer_sales + repeat_customer_sales",
-        from_documents=True,
     ),
-    "data_quality_summary": Report(data_quality_summary, sales="sale_value"),
+    "data_quality_summary": Report(data_quality_summary, "quality", sales="sale_value"),
 }
 
 
@@ -213,24 +245,39 @@ def run_report(lines: DataFrame, name: str) -> DataFrame:
 def run_all_reports(lines: DataFrame) -> dict[str, DataFrame]:
     """All six reports by name, in their fixed order.
 
-    Four of them share one pass over the lines, made here. The product and data-quality reports read the
-    lines for themselves, so reconciliation still compares totals that were reached by separate routes.
+    They share two reductions of the lines, made here: one by document and one by product. The headline and
+    data-quality reports come from different ones, so reconciliation compares totals reached by separate routes.
     """
     transactions = models.analytics_transactions(lines)
-    documents = checkpoint(models.documents(transactions, "transaction_date", "transaction_month", "country"))
+    documents, entries = checkpoint_all(
+        models.documents(transactions, "transaction_month", "country"), models.product_entries(transactions)
+    )
     return {
-        name: report.build(documents if report.from_documents else transactions)
-        for name, report in REPORTS.items()
+        "kpi_summary": _headline_report(documents),
+        "monthly_sales": _monthly_report(documents),
+        "product_performance": _product_report(entries, transactions),
+        "country_performance": _market_report(documents),
+        "customer_monthly": _customer_report(documents),
+        "data_quality_summary": _quality_report(entries),
     }
 
 
 def report_row_counts(reports: ReportSet) -> DataFrame:
     """One row per report, with its ``row_count`` and the ``sales_total`` that its rows add up to."""
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            measures.money_total(F.expr(REPORTS[name].sales)).alias("sales_total"),
-        )
-        for name, rows in reports.items()
+    rows = union_all(
+        report.selectExpr(f"'{name}' AS report", "1 AS counted", f"{REPORTS[name].sales} AS sales")
+        for name, report in reports.items()
     )
+    # An uncounted row per name keeps the reports that are empty.
+    names = literal_frame(rows.sparkSession, [(name,) for name in reports], "report string")
+    totals = F.count("counted").alias("row_count"), measures.money_total("sales").alias("sales_total")
+    return union_all([rows, names]).groupBy("report").agg(*totals)
+
+
+def report_overview(reports: ReportSet) -> DataFrame:
+    """One row: the size of each report, beside the headline figures."""
+    sizes = [
+        report.agg(F.count("*")).scalar().alias(f"{REPORTS[name].short_name}_rows") for name, report in reports.items()
+    ]
+    headline = ["gross_sales", "net_recorded_value", "completed_orders", "known_customers"]
+    return reports["kpi_summary"].select(*sizes, *headline)

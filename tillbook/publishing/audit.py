@@ -1,31 +1,52 @@
 """The eleven rules that must hold before reports are published.
 
-Each report is reduced once to its control totals, and every rule is then an expression over that one row.
+One Spark job reduces a report set to a fixed handful of control totals, however long the reports are. The
+preconditions, the rules and the sizes in the catalog are all read off those totals.
 """
 
 from dataclasses import dataclass
+from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import IncompleteReportsError, ReconciliationError
 from tillbook.operators.joins import union_all
 from tillbook.plans.reports import REPORTS, ReportSet
-from tillbook.storage.workspace import checkpoint
+from tillbook.session import literal_frame
 
 KPI = "kpi_summary"
 QUALITY = "data_quality_summary"
 
+_PRECONDITION_SCHEMA = "report string, is_present boolean, row_count long, ok boolean"
+_OUTCOME_SCHEMA = "rule_no int, rule_name string, actual decimal(38,3), expected decimal(38,3), passed boolean"
 
-class Total:
-    """One side of a rule: some columns of one report, added up over all of its rows."""
 
-    def __init__(self, report: str, *columns: str):
-        self.report = report
-        self.columns = columns
+class Total(NamedTuple):
+    """One side of a rule: a SQL expression over one report, added up over all of its rows."""
 
-    def __str__(self) -> str:
-        return " + ".join(f"{self.report}.{column}" for column in self.columns)
+    report: str
+    figure: str
+
+
+class Precondition(NamedTuple):
+    """Whether one report is there, and in a shape that lets the rules run."""
+
+    report: str
+    is_present: bool
+    row_count: int | None
+    ok: bool
+
+
+class Outcome(NamedTuple):
+    """What a rule found. A side that is unknown fails the rule."""
+
+    rule_no: int
+    rule_name: str
+    actual: Decimal | None
+    expected: Decimal | None
+    passed: bool
 
 
 @dataclass(frozen=True)
@@ -38,8 +59,8 @@ class Rule:
     expected: Total
 
     def __call__(self, reports: ReportSet) -> DataFrame:
-        involved = {side.report: reports[side.report] for side in (self.actual, self.expected)}
-        return _outcomes(control_totals(involved), [self])
+        totals = control_totals({side.report: reports[side.report] for side in (self.actual, self.expected)})
+        return literal_frame(totals.spark, [totals.outcome(self)], _OUTCOME_SCHEMA)
 
 
 _ROWS = Total(KPI, "curated_rows")
@@ -49,13 +70,13 @@ _NET = Total(KPI, "net_recorded_value")
 audit_class_rows = Rule(
     1,
     "every line is in one class",
-    Total(QUALITY, "sale_rows", "cancellation_rows", "adjustment_rows"),
+    Total(QUALITY, "sale_rows + cancellation_rows + adjustment_rows"),
     Total(QUALITY, "curated_rows"),
 )
 audit_class_values = Rule(
     2,
     "class values add up to net value",
-    Total(QUALITY, "sale_value", "cancellation_value", "adjustment_value"),
+    Total(QUALITY, "sale_value + cancellation_value + adjustment_value"),
     Total(QUALITY, "net_recorded_value"),
 )
 audit_kpi_rows = Rule(3, "both summaries count the same lines", _ROWS, Total(QUALITY, "curated_rows"))
@@ -70,7 +91,7 @@ audit_product_gross = Rule(10, "products add up to headline gross", Total("produ
 audit_customer_orders = Rule(
     11,
     "every known order is new or repeat",
-    Total("customer_monthly", "new_customer_orders", "repeat_customer_orders"),
+    Total("customer_monthly", "new_customer_orders + repeat_customer_orders"),
     Total("customer_monthly", "known_customer_orders"),
 )
 
@@ -87,69 +108,81 @@ RULES = (
     audit_product_gross,
     audit_customer_orders,
 )
+_SIDES = sorted({side for rule in RULES for side in (rule.actual, rule.expected)})
 
 
-def _totals_of(report: str) -> Column:
-    """A report's row count and audited totals. A total is null if any of its values is, and 0 without rows."""
-    sides = [side for rule in RULES for side in (rule.actual, rule.expected) if side.report == report]
-    totals = [
-        f"IF(count({column}) = count(*), CAST(coalesce(sum({column}), 0) AS DECIMAL(38, 3)), NULL) AS {column}"
-        for column in sorted({column for side in sides for column in side.columns})
-    ]
-    return F.expr(f"struct(count(*) AS row_count, {', '.join(totals)})").alias(report)
-
-
-def control_totals(reports: ReportSet) -> DataFrame:
-    """One row, with a struct of totals for each of the six reports that is present."""
+@dataclass(frozen=True)
+class ControlTotals:
+    """All that the audit needs to know of a report set. A report without rows has no ``sums``."""
+
+    spark: SparkSession
+    row_counts: dict[str, int]
+    sums: dict[Total, Decimal | None]
+
+    def precondition(self, report: str) -> Precondition:
+        rows = self.row_counts.get(report)
+        is_summary = REPORTS[report].key is None
+        return Precondition(report, rows is not None, rows, rows == 1 if is_summary else rows is not None)
+
+    def outcome(self, rule: Rule) -> Outcome:
+        actual, expected = (self.sums.get(side, Decimal("0.000")) for side in (rule.actual, rule.expected))
+        return Outcome(rule.number, rule.name, actual, expected, actual is not None and actual == expected)
+
+    def outcomes(self) -> list[Outcome]:
+        """All eleven rules. A set that fails its preconditions is refused before any is evaluated."""
+        faults = [
+            f"{found.report} has {found.row_count} rows" if found.is_present else f"{found.report} is absent"
+            for found in map(self.precondition, REPORTS)
+            if not found.ok
+        ]
+        if faults:
+            raise IncompleteReportsError(f"The reports cannot be audited: {'; '.join(faults)}.")
+        return [self.outcome(rule) for rule in RULES]
+
+    def require_agreement(self) -> None:
+        """Raise one error that lists every rule that fails, if any does."""
+        if failures := [outcome for outcome in self.outcomes() if not outcome.passed]:
+            raise ReconciliationError(failures)
+
+
+def _audited_values(name: str, report: DataFrame) -> DataFrame:
+    figures = [side.figure for side in _SIDES if side.report == name]
+    values = ", ".join(f"'{figure}', CAST({figure} AS DECIMAL(38, 3))" for figure in figures)
+    return report.selectExpr(f"'{name}' AS report", f"stack({len(figures)}, {values}) AS (figure, value)")
+
+
+def control_totals(reports: ReportSet) -> ControlTotals:
+    """Count and add up those of the six reports that are present. One null makes a total unknown."""
     present = [name for name in REPORTS if name in reports]
     if not present:
         raise IncompleteReportsError(f"The audit needs all of {', '.join(REPORTS)}, and got none.")
-    totals = union_all(reports[name].agg(_totals_of(name)) for name in present)
-    return totals.agg(*(F.first(name, ignorenulls=True).alias(name) for name in present))
-
-
-def _preconditions(totals: DataFrame) -> DataFrame:
-    findings = []
-    for name, report in REPORTS.items():
-        present = name in totals.columns
-        row_count = F.col(f"{name}.row_count") if present else F.lit(None).cast("long")
-        ok = F.lit(present) if report.key else row_count.eqNullSafe(1)
-        fields = {"report": F.lit(name), "is_present": F.lit(present), "row_count": row_count, "ok": ok}
-        findings.append(F.struct(*(value.alias(field) for field, value in fields.items())))
-    return totals.select(F.inline(F.array(*findings)))
-
+    values = union_all(_audited_values(name, reports[name]) for name in present)
+    strict_sum = F.when(F.count("value") == F.count("*"), F.sum("value"))
 
-def _outcomes(totals: DataFrame, rules=RULES) -> DataFrame:
-    outcomes = [
-        F.struct(F.lit(rule.number), F.lit(rule.name), F.expr(str(rule.actual)), F.expr(str(rule.expected))).cast(
-            "struct<rule_no int, rule_name string, actual decimal(38,3), expected decimal(38,3)>"
-        )
-        for rule in rules
-    ]
-    passed = F.coalesce(F.col("actual") == F.col("expected"), F.lit(False))
-    return totals.select(F.inline(F.array(*outcomes))).withColumn("passed", passed)
+    row_counts, sums = dict.fromkeys(present, 0), {}
+    for report, figure, rows, total in values.groupBy("report", "figure").agg(F.count("*"), strict_sum).collect():
+        row_counts[report] = rows
+        sums[Total(report, figure)] = total
+    return ControlTotals(values.sparkSession, row_counts, sums)
 
 
 def audit_preconditions(reports: ReportSet) -> DataFrame:
     """Per report: whether it is present, its size, and whether that lets the rules run."""
-    return _preconditions(control_totals(reports))
+    totals = control_totals(reports)
+    return literal_frame(totals.spark, map(totals.precondition, REPORTS), _PRECONDITION_SCHEMA)
 
 
 def evaluate_rules(reports: ReportSet) -> DataFrame:
-    """The outcome of all eleven rules. A set that fails its preconditions is refused before any is run."""
-    totals = checkpoint(control_totals(reports))
-    if unfit := _preconditions(totals).where(~F.col("ok")).collect():
-        faults = [f"{row.report} has {row.row_count} rows" if row.is_present else f"{row.report} is absent" for row in unfit]
-        raise IncompleteReportsError(f"The reports cannot be audited: {'; '.join(faults)}.")
-    return _outcomes(totals)
+    """The outcome of all eleven rules, whether or not they hold."""
+    totals = control_totals(reports)
+    return literal_frame(totals.spark, totals.outcomes(), _OUTCOME_SCHEMA)
 
 
 def audit_gate(reports: ReportSet) -> DataFrame:
     """Return the outcome of all rules if they hold, or raise one error that lists every failure."""
-    outcomes = evaluate_rules(reports)
-    if failures := outcomes.where(~F.col("passed")).collect():
-        raise ReconciliationError(failures)
-    return outcomes
+    totals = control_totals(reports)
+    totals.require_agreement()
+    return literal_frame(totals.spark, totals.outcomes(), _OUTCOME_SCHEMA)
 
 
 def disagreements(reports: ReportSet) -> DataFrame:

@@ -17,7 +17,7 @@ from tillbook.session import concurrently
 from tillbook.sources.datasets import Nullability, load_curated
 from tillbook.storage.paths import escape_glob
 from tillbook.storage.versions import Change, Version
-from tillbook.storage.workspace import checkpoint
+from tillbook.storage.workspace import checkpoint_all
 
 CATALOG = "catalog"
 COMPARED_REPORTS = ("monthly_sales", "product_performance", "country_performance")
@@ -52,11 +52,14 @@ def stage_publication(change: Change, reports: ReportSet, file_format: str = "pa
     """Add the reports and their catalog to a change, raising unless the written tables reconcile."""
     write_report_tables(change, reports, file_format)
     written = {name: change.read(name) for name in reports}
-    audit.audit_gate(written)
-    change.create(CATALOG, catalog.report_catalog(written), file_format=file_format)
+    totals = audit.control_totals(written)
+    totals.require_agreement()
+    change.create(CATALOG, catalog.report_catalog(written, totals.row_counts), file_format=file_format)
 
 
-def publish_atomically(spark: SparkSession, reports: ReportSet, destination: str, file_format: str = "parquet") -> Version:
+def publish_atomically(
+    spark: SparkSession, reports: ReportSet, destination: str, file_format: str = "parquet"
+) -> Version:
     """Replace the publication at ``destination`` by these reports, if they reconcile."""
     with Change(spark, destination) as change:
         stage_publication(change, reports, file_format)
@@ -65,16 +68,23 @@ def publish_atomically(spark: SparkSession, reports: ReportSet, destination: str
 
 def publish_csv(spark: SparkSession, reports: ReportSet, destination: str) -> Version:
     """Publish for spreadsheet users, who pick files up by hand: no CSV is written unless the reports agree."""
-    computed = dict(zip(reports, concurrently(spark, checkpoint, reports.values())))
-    audit.audit_gate(computed)
+    computed = dict(zip(reports, checkpoint_all(*reports.values()), strict=True))
+    audit.control_totals(computed).require_agreement()
     return publish_atomically(spark, computed, destination, "csv")
 
 
 def export_reports(
-    spark: SparkSession, source: str | os.PathLike, destination: str, nullability: Nullability = "strict"
+    spark: SparkSession,
+    source: str | os.PathLike,
+    destination: str,
+    nullability: Nullability = "strict",
+    file_format: str = "parquet",
 ) -> Version:
     """Validate a source, compute the six reports, reconcile them and publish them together."""
-    return publish_atomically(spark, run_all_reports(load_curated(spark, source, nullability).lines), destination)
+    reports = run_all_reports(load_curated(spark, source, nullability).lines)
+    if file_format == "csv":
+        return publish_csv(spark, reports, destination)
+    return publish_atomically(spark, reports, destination, file_format)
 
 
 def publication_summary(version: Version) -> DataFrame:
@@ -98,7 +108,7 @@ def _published_money(version: Version, side: str) -> DataFrame:
 def changed_figures(old: Version, new: Version) -> DataFrame:
     """The months, products and countries that were added, changed or removed between two publications."""
     both = _published_money(old, "old").join(_published_money(new, "new"), ["report", "row_key"], "full")
-    differs = (F.col("old_gross_sales") != F.col("new_gross_sales")) | (F.col("old_net_value") != F.col("new_net_value"))
+    differs = F.array("old_gross_sales", "old_net_value") != F.array("new_gross_sales", "new_net_value")
     change_type = (
         F.when(F.col("old_gross_sales").isNull(), "added")
         .when(F.col("new_gross_sales").isNull(), "removed")

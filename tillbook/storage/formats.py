@@ -2,6 +2,8 @@
 
 import uuid
 
+FILE_FORMATS = ("parquet", "csv")
+
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",

@@ -15,7 +15,7 @@ class StoragePath:
     """A file or folder, resolved with the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
-        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.expanduser(location))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.path.expanduser(location))
         self._file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(path)
         self.uri: str = self._path.toString()

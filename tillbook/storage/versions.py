@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from tillbook.storage.paths import StoragePath, escape_glob
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
+# Appending first rewrites a partition that lies in this many folders, so that a stream does not pile up files.
+MAX_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -52,7 +56,7 @@ def months_of(timestamp: str) -> str:
 class Version:
     """The tables under ``root`` as of one version: the latest, unless ``number`` names another.
 
-    ``marks`` are counters committed together with the tables. Jobs use them to recognise input that they
+    ``marks`` are JSON values committed together with the tables. Jobs use them to recognise input that they
     have already applied.
     """
 
@@ -61,7 +65,7 @@ class Version:
         self.root = StoragePath(spark, root).uri
         self.number = self._latest_number() if number is None else number
         self.tables: dict[str, StoredTable] = {}
-        self.marks: dict[str, int] = {}
+        self.marks: dict[str, Any] = {}
         if self.number:
             manifest = json.loads(self._manifest_path(self.number).read_text())
             self.tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
@@ -140,6 +144,8 @@ class Change(Version):
         if name not in self:
             self.create(name, rows, partitioning)
             return self.read(name)
+        if crowded := {value for value, held in self.tables[name].folders.items() if len(held) >= MAX_FOLDERS}:
+            self.rewrite(name, self.read(name, crowded), crowded)
         earlier = set(self.folders(name))
         self.rewrite(name, rows, partitions=())
         return self._scan([folder for folder in self.folders(name) if folder not in earlier], self.tables[name])

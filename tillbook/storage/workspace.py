@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import StoreError
+from tillbook.session import concurrently
 from tillbook.storage.paths import escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,6 +50,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """``checkpoint`` several independent frames at the same time."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return concurrently(spark, checkpoint, frames)
+
+
 def checkpoint_as_table(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, which replaces the optimizer's size estimate by the real size.
 

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.incremental import totals
-from tillbook.plans.reports import customer_monthly
+from tillbook.incremental import orders, totals
 from tillbook.publishing.publication import stage_publication
 from tillbook.session import concurrently
 from tillbook.storage.versions import Change
 
-# The running totals behind each report. The customer report is derived from the stored orders.
+# The running totals behind each report but the customer report, in which old figures can change.
 _REPORT_TOTALS = {
     "kpi_summary": totals.KPI_TOTALS,
     "monthly_sales": totals.MONTHLY_TOTALS,
@@ -23,7 +22,7 @@ def republish(change: Change, transactions: DataFrame) -> None:
 
     Totals and publication are one change, so a refusal leaves both as they were.
     """
-    running = [*_REPORT_TOTALS.values(), totals.ORDER_TOTALS]
-    concurrently(change.spark, lambda table: table.merge(change, transactions), running)
+    merges = [*(table.merge for table in _REPORT_TOTALS.values()), orders.merge_customer_totals]
+    concurrently(change.spark, lambda merge: merge(change, transactions), merges)
     reports = {name: table.read(change) for name, table in _REPORT_TOTALS.items()}
-    stage_publication(change, {**reports, "customer_monthly": customer_monthly(totals.ORDER_TOTALS.read(change))})
+    stage_publication(change, {**reports, "customer_monthly": change.read(orders.CUSTOMER_TOTALS)})
