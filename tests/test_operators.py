@@ -46,7 +46,8 @@ def test_running_aggregates_carry_across_ranges(spark, as_if_large, rng, keys):
 
 def test_one_huge_group_is_numbered_by_many_tasks(spark, configure, as_if_large):
     configure({"spark.sql.shuffle.partitions": "16"})
-    numbered = with_running(spark.range(20_000).withColumn("key", F.lit("hot")), ["key"], ["id"], position=row_position())
+    group = spark.range(20_000).withColumn("key", F.lit("hot"))
+    numbered = with_running(group, ["key"], ["id"], position=row_position())
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(F.col("position") == F.col("id") + 1))
     assert all(right and rows < 6_000 for _, rows, right in tasks.collect())
 
@@ -113,7 +114,9 @@ def test_itemsets_do_not_depend_on_how_work_is_shaped(spark, configure, rng, sha
     items = [chr(code) for code in range(ord("a"), ord("o"))]
     baskets = [set(rng.choices(items, range(14, 0, -1), k=rng.randrange(1, 8))) for _ in range(120)] + [set(items)] * 3
     contents = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
-    counts = Counter(subset for basket in baskets for size in (2, 3, 4) for subset in combinations(sorted(basket), size))
+    counts = Counter(
+        subset for basket in baskets for size in (2, 3, 4) for subset in combinations(sorted(basket), size)
+    )
 
     found = frequent_itemsets(literal_frame(spark, contents, "basket string, item string"), 5, 4, **shaping)
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 5]
@@ -143,10 +146,11 @@ def pagerank_by_hand(edges, iterations):
     strength = {node: sum(weights.values()) for node, weights in links.items()}
     scores = {node: 1 / len(links) for node in links}
     for _ in range(iterations):
-        scores = {
-            node: 0.15 / len(links) + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in weights.items())
+        inflows = {
+            node: sum(scores[other] * weight / strength[other] for other, weight in weights.items())
             for node, weights in links.items()
         }
+        scores = {node: 0.15 / len(links) + 0.85 * inflow for node, inflow in inflows.items()}
     return [(node, len(links[node]), score) for node, score in scores.items()]
 
 

@@ -18,8 +18,9 @@ def asof_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str
     """
     rows = checkpoint(rows)
     details = [column for column in events.columns if column not in (*keys, time)]
+    event = F.struct(time, *details).alias("_event")
     relevant = narrow_to(events.dropna(subset=list(keys)), rows, keys)
-    timeline = union_all([relevant.select(*keys, time, F.struct(time, *details).alias("_event")), rows.select(*keys, time)])
+    timeline = union_all([relevant.select(*keys, time, event), rows.select(*keys, time)])
     moments = timeline.groupBy(*keys, time).agg(
         F.max("_event").alias("_event"), F.bool_or(F.col("_event").isNull()).alias("_asked")
     )

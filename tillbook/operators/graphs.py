@@ -50,29 +50,35 @@ def _small_star(links: DataFrame) -> DataFrame:
 def weighted_pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = 1_000_000) -> DataFrame:
     """Each ``node`` of an undirected graph with ``weight`` on its edges, with its ``degree`` and ``score``.
 
-    The edges are partitioned once and only the scores move. The edges of a hub are dealt into shards, each
-    of which gets its own copy of the hub's score.
+    The edges are partitioned once and only the scores move. If the nodes are measured to fit a broadcast,
+    edges lie with their target and an iteration needs no shuffle. Otherwise they lie with their source, and
+    the edges of a hub are dealt into shards, each of which gets its own copy of the hub's score.
     """
     arcs = _both_directions(checkpoint(edges))
     nodes = checkpoint(arcs.groupBy("source").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    node_count = max(nodes.count(), 1)
-    per_node = "broadcast" if fits_broadcast(nodes) else "shuffle_hash"
+    node_count, arc_count = nodes.agg(F.count("*"), F.sum("degree")).first()
+    if not node_count:
+        return nodes.select(F.col("source").alias("node"), "degree", F.lit(0.0).alias("score"))
+    strategy, placement = ("broadcast", ["target"]) if fits_broadcast(nodes) else ("shuffle_hash", ["source", "shard"])
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, arc_count // edges_per_shard)
 
     shards = F.ceil(F.col("degree") / edges_per_shard)
     targets = nodes.select(F.col("source").alias("target"), F.col("degree").alias("target_degree"))
     flows = (
-        join_on(join_on(arcs, nodes.hint(per_node), ["source"]), targets.hint(per_node), ["target"])
+        join_on(join_on(arcs, nodes.hint(strategy), ["source"]), targets.hint(strategy), ["target"])
         .withColumns({"shard": F.pmod(F.xxhash64("target"), shards), "share": F.col("weight") / F.col("strength")})
         .select("source", "shard", "target", "target_degree", "share")
-        .repartition("source", "shard")
+        .repartition(tasks, *placement)
         .persist()
     )
     shard_numbers = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     next_score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
     try:
+        # Filling the cache settles its partitioning, which the iterations can then rely on.
+        flows.count()
         scores = nodes.select("source", "degree", F.lit(1 / node_count).alias("score"))
         for iteration in range(1, iterations + 1):
-            copies = scores.select("source", shard_numbers, "score").hint(per_node)
+            copies = scores.select("source", shard_numbers, "score").hint(strategy)
             received = flows.join(copies, ["source", "shard"]).groupBy("target", "target_degree")
             scores = received.agg(next_score).toDF("source", "degree", "score")
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:

@@ -25,7 +25,9 @@ from tillbook.storage.workspace import checkpoint
 ship_with_tasks(__name__)
 
 _MASK_BITS = 63
-_UNSHARDED = -1
+
+# Besides its prefix, a filed array carries its shard and the least tally that is worth emitting from there.
+_ROUTING = ("shard", "floor")
 
 
 def frequent_itemsets(
@@ -43,14 +45,15 @@ def frequent_itemsets(
     """
     outsized = _outsized_baskets(contents, outsized_items, min(min_support - 1, _MASK_BITS))
     items = lookup_table(_frequent_items(contents, min_support, outsized))
-    baskets = _ordinary_baskets(contents.where(~F.col("basket").isin(outsized)), items, baskets_per_shard)
+    ordinary = contents.where(~F.col("basket").isin(outsized))
+    baskets = _as_arrays(ordinary, items, min_support, baskets_per_shard)
     branches = _file_under_items(checkpoint(baskets) if max_size > 2 else baskets)
 
     levels = []
     for size in range(2, max_size + 1):
-        *prefix, newest = ids = [f"id_{position}" for position in range(size)]
-        tallies = _tally(branches, prefix, newest, min_support - len(outsized))
-        frequent = _with_members(tallies, ids, items).where(F.col("support") >= min_support)
+        ids = [f"id_{position}" for position in range(size)]
+        prefix, newest = ids[:-1], ids[-1]
+        frequent = _with_members(_tally(branches, prefix, newest), ids, items).where(F.col("support") >= min_support)
         if size < max_size:
             frequent = checkpoint(frequent)
             branches = _file_under_sets(branches, frequent, prefix, newest)
@@ -78,10 +81,21 @@ def _frequent_items(contents: DataFrame, min_support: int, outsized: list) -> Da
     )
 
 
-def _ordinary_baskets(contents: DataFrame, items: DataFrame, baskets_per_shard: int) -> DataFrame:
-    entry = F.struct("id", F.ceil(F.col("support") / baskets_per_shard).alias("shards"))
-    baskets = join_on(contents, items, ["item"]).groupBy("basket").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return baskets.select(F.xxhash64("basket").alias("salt"), F.col("entries.id").alias("rest"), "entries.shards")
+def _as_arrays(contents: DataFrame, items: DataFrame, min_support: int, baskets_per_shard: int) -> DataFrame:
+    """One row per basket, with the ids of its frequent items in ``rest``; so no array outgrows the catalogue.
+
+    An item's floor is the threshold less what its outsized baskets could add. One shard of several cannot
+    tell what the others will add, so it emits every tally.
+    """
+    shards = F.ceil(F.col("support") / baskets_per_shard)
+    floor = F.when(shards > 1, 1).otherwise(min_support - F.bit_count("mask")).cast("long")
+    entry = F.struct("id", shards.alias("shards"), floor.alias("floors"))
+    return (
+        join_on(contents, items, ["item"])
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list(entry)).alias("held"))
+        .select(F.xxhash64("basket").alias("salt"), F.col("held.id").alias("rest"), "held.shards", "held.floors")
+    )
 
 
 def _branch(rows: DataFrame, name: str) -> DataFrame:
@@ -91,46 +105,42 @@ def _branch(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _file_under_items(baskets: DataFrame) -> DataFrame:
-    shards = F.col("shards")[F.col("position")]
-    shard = F.when(shards > 1, F.pmod("salt", shards)).otherwise(_UNSHARDED)
-    return _branch(baskets, "id_0").select(shard.alias("shard"), "id_0", "rest")
+    shard = F.pmod("salt", F.get("shards", "position")).alias("shard")
+    return _branch(baskets, "id_0").select(shard, F.get("floors", "position").alias("floor"), "id_0", "rest")
 
 
 def _file_under_sets(branches: DataFrame, frequent: DataFrame, prefix: list[str], newest: str) -> DataFrame:
     """Go one level down, keeping in each array only the items that proved frequent after its prefix."""
-    extensions = frequent.groupBy(*prefix).agg(F.collect_list(newest).alias("extensions")).where(F.size("extensions") > 1)
-    pruned = lookup(branches, extensions, prefix).withColumn("rest", F.array_intersect("rest", "extensions"))
-    return _branch(pruned, newest).select("shard", *prefix, newest, "rest")
+    extensions = frequent.groupBy(*prefix).agg(F.collect_list(newest).alias("extensions"))
+    extended = lookup(branches, extensions.where(F.size("extensions") > 1), prefix)
+    pruned = extended.withColumn("rest", F.array_intersect("rest", "extensions"))
+    return _branch(pruned, newest).select(*_ROUTING, *prefix, newest, "rest")
 
 
-def _tally(branches: DataFrame, prefix: list[str], newest: str, floor: int) -> DataFrame:
+def _tally(branches: DataFrame, prefix: list[str], newest: str) -> DataFrame:
     """The number of ordinary baskets that hold each prefix together with one more item."""
-    group = [*prefix, "shard"]
+    group = [*prefix, *_ROUTING]
     schema = ", ".join(f"{column} long" for column in (*group, newest, "baskets"))
     ordered = branches.repartition(*group).sortWithinPartitions(*group)
-    partial_counts = ordered.mapInArrow(partial(_tally_sorted, group, newest, floor), schema)
-    return partial_counts.groupBy(*prefix, newest).agg(F.sum("baskets").alias("baskets"))
+    shard_tallies = ordered.mapInArrow(partial(_tally_sorted, group, newest), schema)
+    return shard_tallies.groupBy(*prefix, newest).agg(F.sum("baskets").alias("baskets"))
 
 
-def _tally_sorted(group: list[str], newest: str, floor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_sorted(group: list[str], newest: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the items in the arrays of each group. Only the totals of one unfinished group are held."""
-
-    def worth_emitting(totals: pa.Table) -> list[pa.RecordBatch]:
-        return totals.filter((pc.field("baskets") >= floor) | (pc.field("shard") != _UNSHARDED)).to_batches()
-
-    unfinished = []
+    schema = pa.schema(dict.fromkeys([*group, newest, "baskets"], pa.int64()))
+    reaches_floor = pc.field("baskets") >= pc.field("floor")
+    unfinished = schema.empty_table()
     for batch in batches:
         items = pc.list_flatten(batch["rest"])
-        owners = pa.table(batch.select(group)).take(pc.list_parent_indices(batch["rest"]))
-        counted = owners.append_column(newest, items).append_column("baskets", pa.repeat(1, len(items)))
-        grouped = pa.concat_tables([*unfinished, counted.cast(pa.schema(dict.fromkeys(counted.column_names, pa.int64())))])
-        totals = grouped.group_by([*group, newest], use_threads=False).aggregate([("baskets", "sum")])
-        totals = totals.rename_columns({"baskets_sum": "baskets"}).select(counted.column_names)
+        owners = batch.select(group).take(pc.list_parent_indices(batch["rest"]))
+        sightings = pa.table([*owners.columns, items, pa.repeat(1, len(items))], schema=schema)
+        grouped = pa.concat_tables([unfinished, sightings]).group_by([*group, newest], use_threads=False)
+        totals = grouped.aggregate([("baskets", "sum")]).rename_columns(schema.names)
         continues = reduce(pc.and_, (pc.equal(totals[column], batch[column][-1]) for column in group))
-        unfinished = [totals.filter(continues)]
-        yield from worth_emitting(totals.filter(pc.invert(continues)))
-    for totals in unfinished:
-        yield from worth_emitting(totals)
+        unfinished = totals.filter(continues)
+        yield from totals.filter(pc.invert(continues)).filter(reaches_floor).to_batches()
+    yield from unfinished.filter(reaches_floor).to_batches()
 
 
 def _with_members(tallies: DataFrame, ids: list[str], items: DataFrame) -> DataFrame:
