@@ -1,6 +1,6 @@
 """The models beat their baselines on held-out data, and do not peek at it."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -75,7 +75,23 @@ def test_cancellation_risk(spark, data_dir, medium_data):
     scored = beside_truth(jobs.cancellation_risk_model(spark, data_dir), data_dir, CANCELLATION_TRUTH)
     assert scored.probability.between(0, 1).all()
     if data_dir == medium_data:
-        assert roc_area(scored.cancelled_later, scored.probability) > roc_area(scored.cancelled_later, scored.baseline) + 0.05
+        baseline_area = roc_area(scored.cancelled_later, scored.baseline)
+        assert roc_area(scored.cancelled_later, scored.probability) > baseline_area + 0.05
+
+
+def test_cancellation_counts_from_just_after_the_order_to_exactly_30_days(spark):
+    """Orders on 30 days in a row put both ends of the window on every side of a block's edge."""
+    tick = timedelta(microseconds=1)
+    delays = {-tick: False, timedelta(): False, tick: True, timedelta(30): True, timedelta(30) + tick: False}
+    lines, expected = [line("closing", customer=None, at="2024-04-15")], []
+    for day in range(30):
+        ordered = datetime(2024, 1, 1) + timedelta(day)
+        for delay, counts in delays.items():
+            customer = f"{day} {delay}"
+            lines += [line("1", customer=customer, at=ordered), line("C1", customer=customer, at=ordered + delay)]
+            expected.append((customer, counts))
+    predictions = cancellation_risk.cancellation_risk_model(line_model(spark, lines)).predictions
+    assert_same_rows(predictions.select("customer_id", "cancelled_later"), expected)
 
 
 def test_demand_forecast(spark, data_dir, medium_data):
@@ -88,7 +104,8 @@ def test_demand_forecast(spark, data_dir, medium_data):
 
 def test_recommendations(spark, data_dir, medium_data, tmp_path):
     purchases = query(data_dir, over_models(PURCHASES))[1]
-    earlier, later = ({(customer, code) for customer, code, held_out in purchases if held_out == side} for side in (False, True))
+    earlier = {(customer, code) for customer, code, held_out in purchases if not held_out}
+    later = {(customer, code) for customer, code, held_out in purchases if held_out}
     buyers = {code: 0 for _, code in earlier}
     for customer, code in earlier:
         buyers[code] += customer is not None
@@ -171,8 +188,13 @@ def test_planted_slips_rank_first(spark):
         for number in range(60)
         for code, price in (("A", 20), ("B", 35))
     ]
-    slips = [line("price", "A", 1, "0.2"), line("quantity", "B", 20_000, "35", customer=None), line("amount", "new", 1, "900000")]
-    scores = anomalies.unusual_invoice_scores(line_model(spark, ordinary + slips + SHOP[4:5])).orderBy("sort_position").collect()
+    slips = [
+        line("price", "A", 1, "0.2"),
+        line("quantity", "B", 20_000, "35", customer=None),
+        line("amount", "new", 1, "900000"),
+    ]
+    lines = line_model(spark, ordinary + slips + SHOP[4:5])
+    scores = anomalies.unusual_invoice_scores(lines).orderBy("sort_position").collect()
     assert [row.sort_position for row in scores] == list(range(1, 65))
     reasons = {"price": "price_for_product", "quantity": "quantity_for_product", "amount": "amount_for_customer"}
     assert {row.invoice: row.main_reason for row in scores[:3]} == reasons
@@ -181,4 +203,5 @@ def test_planted_slips_rank_first(spark):
 def test_every_invoice_gets_a_finite_score(spark, data_dir):
     scores = jobs.unusual_invoice_scores(spark, data_dir)
     totals = query(data_dir, "SELECT invoice, count(*), sum(line_amount) FROM curated_transactions GROUP BY 1")[1]
-    assert_same_rows(scores.where("score BETWEEN 0 AND 1000").select("invoice", "row_count", "net_recorded_value"), totals)
+    finite = scores.where("score BETWEEN 0 AND 1000")
+    assert_same_rows(finite.select("invoice", "row_count", "net_recorded_value"), totals)

@@ -1,82 +1,91 @@
 """Ranking invoices by how far their lines depart from what is normal for the product and the customer.
 
-A line is compared with the other lines of its group, on a log scale, so that a hundredfold slip stands out
-alike on cheap and dear products and cannot hide by inflating its own norm.
+A line is compared with the other sale lines of its group, on a log scale, so that a hundredfold slip stands
+out alike on cheap and dear products and cannot hide by inflating its own norm.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import measures
-from tillbook.functions.predicates import is_sale
+from tillbook.functions.predicates import has_customer, is_sale
 from tillbook.functions.scalars import default_if_null
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.running import row_position, with_running
 from tillbook.plans import models
+from tillbook.storage.workspace import checkpoint
 
-
-class Aspect(NamedTuple):
-    """A column of a line, the key of the lines it is compared with, and the log spread assumed at first."""
-
-    column: str
-    group: str
-    prior_spread: float
-
-    def magnitude(self) -> Column:
-        """Null for zero, which has no logarithm."""
-        return F.log(F.abs(F.col(self.column).cast("double")))
-
-
-ASPECTS = {
-    "price_for_product": Aspect("unit_price", "stock_code", 0.3),
-    "quantity_for_product": Aspect("quantity", "stock_code", 1.0),
-    "amount_for_customer": Aspect("line_amount", "customer_id", 1.2),
-}
+# The aspects in which a line can be unusual, each with the log spread that is assumed before any is learned.
+PRIOR_SPREADS = {"price_for_product": 0.3, "quantity_for_product": 1.0, "amount_for_customer": 1.2}
 # The assumed spread weighs as much as this many lines, and a learned spread never drops below this part of it.
 PRIOR_LINES = 5
 LEAST_SPREAD = 0.5
 
+_PRODUCT_ASPECTS = {"price_for_product": "unit_price", "quantity_for_product": "quantity"}
+_CUSTOMER_ASPECT = "amount_for_customer"
+
+
+def _magnitude(column: str) -> Column:
+    """Null for zero, which has no logarithm."""
+    return F.log(F.abs(F.col(column).cast("double")))
 
-def _norms(sales: DataFrame, group: str) -> DataFrame:
-    """Per key, the count, sum and sum of squares of each aspect: all that a mean and a spread need."""
-    magnitudes = {name: aspect.magnitude() for name, aspect in ASPECTS.items() if aspect.group == group}
-    sums = [
-        F.struct(F.count(value).alias("lines"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")).alias(name)
-        for name, value in magnitudes.items()
-    ]
-    return sales.dropna(subset=group).groupBy(group).agg(*sums)
 
+def _moments(value: Column) -> Column:
+    """All that a mean and a spread need, in a form that adds up."""
+    return F.struct(F.count(value).alias("lines"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
 
-def _deviation(name: str) -> Column:
-    """How many spreads a line lies from the mean of the other sale lines of its group."""
-    aspect, norm = ASPECTS[name], F.col(name)
-    value, own_part = aspect.magnitude(), is_sale().cast("int")
+
+def _deviation(value: Column, aspect: str) -> Column:
+    """How many spreads a value lies from the mean of its group's other sales. The column ``aspect`` has the moments."""
+    norm, prior, own_part = F.col(aspect), PRIOR_SPREADS[aspect], is_sale().cast("int")
     others = norm["lines"] - own_part
     mean = F.try_divide(norm["sum"] - own_part * value, others)
     scatter = norm["squares"] - own_part * value * value - others * mean * mean
-    variance = (scatter + PRIOR_LINES * aspect.prior_spread**2) / (others + PRIOR_LINES)
-    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit((LEAST_SPREAD * aspect.prior_spread) ** 2)))
+    variance = (scatter + PRIOR_LINES * prior**2) / (others + PRIOR_LINES)
+    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit((LEAST_SPREAD * prior) ** 2)))
+
+
+def _product_deviations(transactions: DataFrame) -> DataFrame:
+    """Per line, how unusual its price and its quantity are for its product."""
+    values = {aspect: _magnitude(column) for aspect, column in _PRODUCT_ASPECTS.items()}
+    products = models.filter_sales(transactions).groupBy("stock_code")
+    norms = products.agg(*(_moments(value).alias(aspect) for aspect, value in values.items()))
+    deviations = [_deviation(value, aspect).alias(aspect) for aspect, value in values.items()]
+    return lookup(transactions, norms, ["stock_code"]).select("invoice", *deviations)
+
+
+def _customer_deviations(transactions: DataFrame) -> DataFrame:
+    """Per document, its size and value, and how unusual its most unusual amount is for its customer.
+
+    That amount is its least or its greatest, so customers are joined to documents and not to every line.
+    """
+    amount = _magnitude("line_amount")
+    figures = _moments(amount).alias("moments"), F.min(amount).alias("least"), F.max(amount).alias("greatest")
+    documents = checkpoint(models.merge_lines(transactions, ["invoice", "customer_id"], *figures))
+    moments = F.struct(*(F.sum(f"moments.{part}").alias(part) for part in ("lines", "sum", "squares")))
+    norms = documents.where(is_sale() & has_customer()).groupBy("customer_id").agg(moments.alias(_CUSTOMER_ASPECT))
+    deviation = F.greatest(*(_deviation(F.col(extreme), _CUSTOMER_ASPECT) for extreme in ("least", "greatest")))
+    compared = lookup(documents, norms, ["customer_id"], "left")
+    return compared.select("invoice", deviation.alias(_CUSTOMER_ASPECT), "line_count", "line_amount")
 
 
 def unusual_invoice_scores(transactions: DataFrame) -> DataFrame:
     """Every invoice, most unusual first, with its greatest deviation in each aspect and the ``main_reason``.
 
-    Norms are learned from sales, and lines of every class are judged by their magnitude. A long invoice is
+    Norms are learned from sales, and lines of every class are scored by their magnitude. A long invoice is
     bound to hold an extreme line by chance, so ``score`` deducts what its number of lines would explain.
     """
-    sales, lines = models.filter_sales(transactions), transactions
-    for group in dict.fromkeys(aspect.group for aspect in ASPECTS.values()):
-        lines = lookup(lines, _norms(sales, group), [group], "left")
-    invoices = lines.groupBy("invoice").agg(
-        *(F.round(default_if_null(F.max(_deviation(name)), 0.0), 4).alias(name) for name in ASPECTS),
-        F.count("*").alias("row_count"),
+    aspects = list(PRIOR_SPREADS)
+    deviations = union_all([_product_deviations(transactions), _customer_deviations(transactions)])
+    invoices = deviations.groupBy("invoice").agg(
+        *(F.round(default_if_null(F.max(aspect), 0.0), 4).alias(aspect) for aspect in aspects),
+        F.sum("line_count").alias("row_count"),
         measures.net_recorded_value(),
     )
-    worst = F.greatest(*(F.struct(F.col(name).alias("deviation"), F.lit(name).alias("aspect")) for name in ASPECTS))
-    by_chance = F.sqrt(2 * F.log(F.col("row_count") * len(ASPECTS)))
+    worst = F.greatest(*(F.struct(F.col(name).alias("deviation"), F.lit(name).alias("aspect")) for name in aspects))
+    by_chance = F.sqrt(2 * F.log(F.col("row_count") * len(aspects)))
     score = F.round(F.greatest(worst["deviation"] - by_chance, F.lit(0.0)), 4)
     scored = invoices.withColumns({"score": score, "main_reason": F.when(score > 0, worst["aspect"])})
     ranked = with_running(scored, [], [F.desc("score"), "invoice"], sort_position=row_position())
-    return ranked.select("invoice", "sort_position", "score", "main_reason", *ASPECTS, "row_count", "net_recorded_value")
+    shown = ["score", "main_reason", *aspects, "row_count", "net_recorded_value"]
+    return ranked.select("invoice", "sort_position", *shown)

@@ -3,39 +3,60 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions import measures
 from tillbook.functions.predicates import has_customer, is_cancellation, is_sale
 from tillbook.functions.scalars import default_if_null, transaction_date
 from tillbook.learning.classifier import classifier_quality, fit_probability
 from tillbook.learning.evaluation import Evaluation
-from tillbook.operators.asof import asof_join
 from tillbook.operators.joins import join_on, narrow_to
 from tillbook.plans import models
-from tillbook.storage.workspace import checkpoint
+from tillbook.storage.workspace import checkpoint, checkpoint_all
 
 OUTCOME_DAYS = 30
 SCORED_DAYS = 90
+RECENT_DAYS = 90
+
+# The record that a newcomer is assumed to have. A customer's own soon outweighs it.
+PRIOR_RECORD = {"sold_lines": 50, "cancelled_lines": 1, "buying_days": 4, "cancelling_days": 0.6}
 
 _ORDER = ["customer_id", "invoice"]
 _PURCHASE = ["customer_id", "stock_code"]
 
 
-def _cancelled_orders(transactions: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders for which the last cancellation of some product, by the deadline, came after the order."""
-    cancelled = transactions.where(F.col("is_cancelled") & has_customer())
-    cancellations = checkpoint(cancelled.select(*_PURCHASE, F.col("invoice_timestamp").alias("time")).distinct())
-    products = models.filter_known_sales(transactions).select(*_ORDER, "stock_code")
-    at_risk = join_on(narrow_to(products, cancellations, _PURCHASE).distinct(), orders.select(*_ORDER, "order_timestamp"), _ORDER)
-    deadlines = at_risk.withColumn("time", F.col("order_timestamp") + F.make_dt_interval(F.lit(OUTCOME_DAYS)))
-    outcomes = asof_join(deadlines, cancellations, _PURCHASE, "time", "cancellation")
-    return outcomes.where(F.col("cancellation.time") > F.col("order_timestamp")).select(*_ORDER).distinct()
+def _block(timestamp: str) -> Column:
+    """Time cut into blocks as long as an outcome window, which therefore always ends in the block after its own."""
+    return F.floor(F.unix_date(transaction_date(timestamp)) / OUTCOME_DAYS)
+
+
+def _cancellation_blocks(transactions: DataFrame) -> DataFrame:
+    """Per customer, product and block: the last cancellation in it, and the first in the next one."""
+    time, own_block = F.col("invoice_timestamp"), _block("invoice_timestamp")
+    return (
+        transactions.where(F.col("is_cancelled") & has_customer())
+        .withColumn("block", F.explode(F.array(own_block - 1, own_block)))
+        .groupBy(*_PURCHASE, "block")
+        .agg(
+            F.max(F.when(F.col("block") == own_block, time)).alias("last_within"),
+            F.min(F.when(F.col("block") < own_block, time)).alias("first_beyond"),
+        )
+    )
+
 
+def _cancelled_orders(transactions: DataFrame, orders: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The orders followed by a cancellation. Each sale line meets one block, however often it was cancelled."""
+    products = narrow_to(models.filter_known_sales(transactions).select(*_ORDER, "stock_code"), blocks, _PURCHASE)
+    ordered = F.col("order_timestamp")
+    timed = join_on(products, orders.select(*_ORDER, ordered, _block("order_timestamp").alias("block")), _ORDER)
+    deadline = ordered + F.make_dt_interval(F.lit(OUTCOME_DAYS))
+    in_window = (F.col("last_within") > ordered) | (F.col("first_beyond") <= deadline)
+    return join_on(timed, blocks, [*_PURCHASE, "block"]).where(in_window).select(*_ORDER).distinct()
 
-def _track_records(transactions: DataFrame) -> DataFrame:
+
+def _track_records(documents: DataFrame) -> DataFrame:
     """What each customer had bought and cancelled before each day on which they have a line."""
-    days = (
-        transactions.where(has_customer())
-        .groupBy("customer_id", F.col("transaction_date").alias("order_date"))
-        .agg(F.count_if(is_sale()).alias("sold"), F.count_if(is_cancellation()).alias("cancelled"))
+    days = documents.groupBy("customer_id", F.col("transaction_date").alias("order_date")).agg(
+        measures.total("line_count", is_sale()).alias("sold"),
+        measures.total("line_count", is_cancellation()).alias("cancelled"),
     )
     by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
 
@@ -49,31 +70,36 @@ def _track_records(transactions: DataFrame) -> DataFrame:
         before(F.col("sold") > 0).alias("buying_days"),
         before(F.col("cancelled")).alias("cancelled_lines"),
         before(F.col("cancelled") > 0).alias("cancelling_days"),
-        before(F.col("cancelled"), -SCORED_DAYS).alias("recently_cancelled_lines"),
+        before(F.col("cancelled"), -RECENT_DAYS).alias("recently_cancelled_lines"),
     )
 
 
 def _examples(transactions: DataFrame) -> DataFrame:
     """One row per order, with its age in days, its customer's record at the time, and its outcome."""
-    orders = checkpoint(
-        models.filter_known_sales(transactions)
-        .groupBy(*_ORDER)
-        .agg(F.min("invoice_timestamp").alias("order_timestamp"), F.max("transaction_date").alias("last_date"), F.count("*").alias("lines"))
-        .withColumn("order_date", transaction_date("order_timestamp"))
+    documents, blocks = checkpoint_all(
+        models.documents(transactions, "transaction_date"), _cancellation_blocks(transactions)
+    )
+    known, today = documents.where(has_customer()), models.latest_date(documents)
+    orders = known.where(is_sale()).groupBy(*_ORDER).agg(
+        F.min("invoice_timestamp").alias("order_timestamp"),
+        *measures.reporting_period("transaction_date", "order_date", "last_date"),
+        F.sum("line_count").alias("lines"),
     )
-    outcomes = _cancelled_orders(transactions, orders).withColumn("cancelled_later", F.lit(True))
+    outcomes = _cancelled_orders(transactions, orders, blocks).withColumn("cancelled_later", F.lit(True))
     labelled = orders.join(outcomes, _ORDER, "left").fillna(False)
-    today = models.latest_date(transactions)
     ages = {"age": F.datediff(today, "order_date"), "last_line_age": F.datediff(today, "last_date")}
-    return join_on(labelled, _track_records(transactions), ["customer_id", "order_date"]).withColumns(ages)
+    return join_on(labelled, _track_records(known), ["customer_id", "order_date"]).withColumns(ages)
+
+
+def _smoothed_rate(events: str, chances: str) -> Column:
+    return (F.col(events) + PRIOR_RECORD[events]) / (F.col(chances) + PRIOR_RECORD[chances])
 
 
 def _features() -> list[Column]:
-    # The constants are a newcomer's assumed record, which the customer's own soon outweighs.
     return [
         F.log("lines"),
-        F.log((F.col("cancelling_days") + 0.6) / (F.col("buying_days") + 4)),
-        F.log((F.col("cancelled_lines") + 1) / (F.col("sold_lines") + 50)),
+        F.log(_smoothed_rate("cancelling_days", "buying_days")),
+        F.log(_smoothed_rate("cancelled_lines", "sold_lines")),
         F.log1p("recently_cancelled_lines"),
         F.log1p("buying_days"),
     ]
@@ -87,7 +113,7 @@ def cancellation_risk_model(transactions: DataFrame) -> Evaluation:
     examples = checkpoint(_examples(transactions))
     start = OUTCOME_DAYS + SCORED_DAYS
     training = examples.where((F.col("age") >= start + OUTCOME_DAYS) & (F.col("last_line_age") >= start))
-    exposure = F.col("lines") * (F.col("cancelled_lines") + 1) / (F.col("sold_lines") + 50)
+    exposure = F.col("lines") * _smoothed_rate("cancelled_lines", "sold_lines")
     probability = fit_probability(training, _features(), "cancelled_later", exposure / (1 + exposure))
     scored = examples.where(F.col("age").between(OUTCOME_DAYS, start - 1)).withColumn("probability", probability)
     quality = classifier_quality(scored, "cancelled_later", baseline=F.col("lines"))

@@ -1,4 +1,4 @@
-"""Fitting and judging a model of a yes-or-no outcome."""
+"""Fitting and evaluating a model of a yes-or-no outcome."""
 
 from collections.abc import Sequence
 
@@ -21,7 +21,8 @@ def fit_probability(training: DataFrame, features: Sequence[Column], outcome: st
     """
     if min(training.agg(F.count_if(outcome), F.count_if(~F.col(outcome))).first()) < MIN_EXAMPLES:
         return rule_of_thumb
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), F.col(outcome).cast("double").alias("label"))
+    vector = array_to_vector(F.array(*features))
+    examples = training.select(vector.alias("features"), F.col(outcome).cast("double").alias("label"))
     # Reweighted least squares needs a handful of passes over the data, where gradient steps need dozens.
     model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(examples)
     logit = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))

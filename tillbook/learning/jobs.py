@@ -17,7 +17,9 @@ from tillbook.storage.workspace import output_folder
 logger = logging.getLogger(__name__)
 
 
-def _predict(model: Callable[[DataFrame], Evaluation], spark: SparkSession, data_dir: str, destination: str | None) -> DataFrame:
+def _predict(
+    model: Callable[[DataFrame], Evaluation], spark: SparkSession, data_dir: str, destination: str | None
+) -> DataFrame:
     stored = model(history(spark, data_dir)).store(output_folder(spark, destination, model.__name__))
     logger.info("%s on held-out data: %s", model.__name__, stored.read(QUALITY).first().asDict())
     return stored.read(PREDICTIONS)

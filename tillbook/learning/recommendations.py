@@ -2,9 +2,10 @@
 
 Rules of the kind "baskets with this product often hold that one" are learned from earlier orders, and a
 customer's own purchases vote through them. Where that gives too few offers, popular products fill up.
+Along the way a product goes by its popularity rank, which is compact and also settles ties.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analysis.baskets import products_bought_together
@@ -22,23 +23,74 @@ MIN_RULE_ORDERS = 5
 MIN_RULE_STRENGTH = 0.15
 # Added to a product's orders, so that a rule seen in few baskets counts for less.
 RULE_SCEPTICISM = 10
+# Fillers are first sought among this many times as many popular products as there are offers.
+_SHORTLIST_FACTOR = 5
 
 
-def _rules(earlier_sales: DataFrame) -> DataFrame:
-    """For a ``stock_code``, each product ``offered`` with it and the ``strength`` of that rule."""
-    pairs = products_bought_together(earlier_sales, MIN_RULE_ORDERS)
-    directed = F.stack(F.lit(2), "code_a", "code_b", "orders_a", "code_b", "code_a", "orders_b")
+def _purchases(sales: DataFrame) -> DataFrame:
+    """Per customer and product: the lines before the held-out days, and whether there is one in them."""
+    return sales.groupBy("customer_id", "stock_code").agg(
+        F.count_if("is_earlier").alias("earlier_lines"), F.bool_or(~F.col("is_earlier")).alias("bought_later")
+    )
+
+
+def _catalogue(purchases: DataFrame) -> DataFrame:
+    """The products sold earlier, ranked by their number of identified buyers."""
+    buyers = purchases.where("earlier_lines > 0").groupBy("stock_code").agg(F.count("customer_id").alias("buyers"))
+    return with_running(buyers, [], [F.desc("buyers"), "stock_code"], popularity_rank=row_position()).drop("buyers")
+
+
+def _rules(earlier_sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """For a ``stock_code``, the ``offered_rank`` of each product to offer with it and that rule's ``strength``."""
+    rules = products_bought_together(earlier_sales, MIN_RULE_ORDERS).selectExpr(
+        "stack(2, code_a, code_b, orders_a, code_b, code_a, orders_b) AS (stock_code, offered, orders)", "pair_orders"
+    )
     strength = F.col("pair_orders") / (F.col("orders") + RULE_SCEPTICISM)
-    rules = pairs.select(directed.alias("stock_code", "offered", "orders"), "pair_orders")
-    return rules.select("stock_code", "offered", strength.alias("strength")).where(F.col("strength") >= MIN_RULE_STRENGTH)
+    strong = rules.where(strength >= MIN_RULE_STRENGTH).select("stock_code", "offered", strength.alias("strength"))
+    return join_on(strong, catalogue.toDF("offered", "offered_rank"), ["offered"]).drop("offered")
+
 
+def _fillers(owned: DataFrame, count: int) -> DataFrame:
+    """Per customer, enough of the most popular products to leave ``count`` that they do not have.
 
-def _fillers(bought: DataFrame, count: int) -> DataFrame:
-    """Per customer, enough of the most popular products to leave ``count`` even if they have all the others."""
-    customers = bought.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
+    For most customers a shortlist suffices. Only those who have nearly all of it need one more for each
+    product that they have.
+    """
+    shortlist = _SHORTLIST_FACTOR * count
+    needed = F.count_if(F.col("popularity_rank") <= shortlist) + count
+    depth = F.when(needed <= shortlist, needed).otherwise(F.count("*") + count)
+    customers = owned.groupBy("customer_id").agg(depth.alias("depth"))
     return customers.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("popularity_rank"))
 
 
+def _candidates(ranked_purchases: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """Each product that could be among a customer's offers, with its ``score`` and whether they went on to buy it.
+
+    Only votes and fillers put a product forward. A held-out purchase merely marks one that is there already.
+    """
+    owned = ranked_purchases.where("earlier_lines > 0")
+    votes = lookup(owned, rules, ["stock_code"]).selectExpr(
+        "customer_id", "offered_rank AS popularity_rank", "earlier_lines * strength AS vote"
+    )
+    fillers = _fillers(owned, count).withColumn("vote", F.lit(0.0))
+    return (
+        union_all([votes, fillers, ranked_purchases.drop("stock_code")])
+        .groupBy("customer_id", "popularity_rank")
+        .agg(
+            # Rounded, so that ties do not depend on the order in which tasks add up the votes.
+            F.round(F.sum("vote"), 6).alias("score"),
+            F.sum("earlier_lines").alias("earlier_lines"),
+            F.bool_or("bought_later").alias("bought_later"),
+        )
+        .fillna({"earlier_lines": 0, "bought_later": False})
+        .where("score IS NOT NULL AND earlier_lines = 0")
+    )
+
+
+def _best(candidates: DataFrame, count: int, *merits: Column) -> DataFrame:
+    return top_per_group(candidates, ["customer_id"], [*merits, "popularity_rank"], count)
+
+
 def product_recommendations(transactions: DataFrame, count: int = 10) -> Evaluation:
     """Offer ``count`` products to each customer seen before the last 90 days, and see which they then bought.
 
@@ -46,37 +98,15 @@ def product_recommendations(transactions: DataFrame, count: int = 10) -> Evaluat
     """
     is_earlier = F.datediff(models.latest_date(transactions), "transaction_date") >= HELD_OUT_DAYS
     sales = models.filter_sales(transactions).withColumn("is_earlier", is_earlier)
-    purchases = checkpoint(
-        sales.groupBy("customer_id", "stock_code").agg(
-            F.count_if("is_earlier").alias("earlier_lines"), F.bool_or(~F.col("is_earlier")).alias("bought_later")
-        )
-    )
-    earlier = purchases.where(F.col("earlier_lines") > 0)
-    buyers = earlier.groupBy("stock_code").agg(F.count("customer_id").alias("buyers"))
-    ranked = with_running(buyers, [], [F.desc("buyers"), "stock_code"], popularity_rank=row_position())
-    catalogue = lookup_table(ranked.drop("buyers"))
-
-    # From here on a product goes by its popularity rank, which is compact and also settles ties.
-    rules = join_on(_rules(sales.where("is_earlier")), catalogue.withColumnRenamed("stock_code", "offered"), ["offered"])
-    bought = earlier.where(has_customer())
-    votes = lookup(bought, rules.drop("offered"), ["stock_code"]).select(
-        "customer_id", "popularity_rank", (F.col("earlier_lines") * F.col("strength")).alias("vote")
-    )
-    known = join_on(purchases.where(has_customer()), catalogue, ["stock_code"]).drop("stock_code")
-    candidates = checkpoint(
-        union_all([votes, _fillers(bought, count), known])
-        .groupBy("customer_id", "popularity_rank")
-        .agg(F.round(F.sum("vote"), 6).alias("score"), F.sum("earlier_lines").alias("owned"), F.bool_or("bought_later").alias("bought_later"))
-        .fillna({"score": 0.0, "owned": 0, "bought_later": False})
-        .where(F.col("owned") == 0)
-    )
-
-    def offers(*preference) -> DataFrame:
-        chosen = top_per_group(candidates, ["customer_id"], [*preference, "popularity_rank"], count)
-        named = join_on(chosen, catalogue, ["popularity_rank"])
-        return named.select("customer_id", F.col("sort_position").cast("int"), "stock_code", "bought_later")
+    purchases = checkpoint(_purchases(sales))
+    catalogue = lookup_table(_catalogue(purchases))
+    ranked_purchases = join_on(purchases.where(has_customer()), catalogue, ["stock_code"])
+    candidates = checkpoint(_candidates(ranked_purchases, _rules(sales.where("is_earlier"), catalogue), count))
 
-    recommended = checkpoint(offers(F.desc("score")))
-    hit_rate = safe_ratio(F.count_if("bought_later"), F.count("*"))
-    quality = recommended.agg(F.count("*").alias("offers"), F.count_if("bought_later").alias("hits"), hit_rate.alias("hit_rate"))
-    return Evaluation(recommended, quality.withColumn("baseline_hit_rate", offers().agg(hit_rate).scalar()))
+    offers = checkpoint(join_on(_best(candidates, count, F.desc("score")), catalogue, ["popularity_rank"]))
+    hit_rate = safe_ratio(F.count_if("bought_later"), F.count("*")).alias("hit_rate")
+    quality = offers.agg(F.count("*").alias("offers"), F.count_if("bought_later").alias("hits"), hit_rate)
+    return Evaluation(
+        offers.select("customer_id", F.col("sort_position").cast("int"), "stock_code", "bought_later"),
+        quality.withColumn("baseline_hit_rate", _best(candidates, count).agg(hit_rate).scalar()),
+    )
