@@ -74,7 +74,9 @@ def parquet_bytes(rows, schema=ARROW_LINE_SCHEMA, **options):
 def with_field(name, **changes):
     """The line schema with one field given another ``type``, ``nullable`` flag or ``rename``d."""
     field = ARROW_LINE_SCHEMA.field(name)
-    changed = pa.field(changes.get("rename", name), changes.get("type", field.type), changes.get("nullable", field.nullable))
+    changed = pa.field(
+        changes.get("rename", name), changes.get("type", field.type), changes.get("nullable", field.nullable)
+    )
     return ARROW_LINE_SCHEMA.set(ARROW_LINE_SCHEMA.get_field_index(name), changed)
 
 
@@ -195,12 +197,15 @@ def awkward_files():
     some = awkward_lines(4, 30, "2024-01-25", 60)
     holed = [line(), line(country=None), line(invoice="", country=None)._replace(quantity=None)]
     reordered = pa.schema(reversed(list(ARROW_LINE_SCHEMA)))
+    annotated = ARROW_LINE_SCHEMA.with_metadata({"by": "hand"})
+    large_text = with_field("invoice", type=pa.large_string())
+    coded_text = with_field("country", type=pa.dictionary(pa.int32(), pa.string()))
     variants = {
         "curated/2024/data.parquet": (None, some[:40], ARROW_LINE_SCHEMA),
         "curated/2024/data copy+1%20.parquet": (None, some[:40], ARROW_LINE_SCHEMA),
-        "curated/2024/late/retry/deep/DATA.PARQUET": (None, some[40:70], ARROW_LINE_SCHEMA.with_metadata({"by": "hand"})),
-        "curated/country=all/[caf\u00e9]{*}.Parquet": (None, some[70:90], with_field("invoice", type=pa.large_string())),
-        "curated/.hidden.parquet": (None, some[90:100], with_field("country", type=pa.dictionary(pa.int32(), pa.string()))),
+        "curated/2024/late/retry/deep/DATA.PARQUET": (None, some[40:70], annotated),
+        "curated/country=all/[caf\u00e9]{*}.Parquet": (None, some[70:90], large_text),
+        "curated/.hidden.parquet": (None, some[90:100], coded_text),
         "curated/_staging/data.parquet": (None, some[100:110], ARROW_LINE_SCHEMA),
         "curated/09:30.parquet": (None, some[110:], ARROW_LINE_SCHEMA),
         "curated/out.parquet/no-rows.parquet": (None, [], ARROW_LINE_SCHEMA),

@@ -78,7 +78,8 @@ def test_unfit_set_is_refused_with_every_reason(reports):
         ("customer_monthly", True, 2, True),
         ("data_quality_summary", True, 0, False),
     ]
-    with pytest.raises(IncompleteReportsError, match="kpi_summary has 2.*monthly_sales is absent.*data_quality_summary has 0"):
+    reasons = "kpi_summary has 2.*monthly_sales is absent.*data_quality_summary has 0"
+    with pytest.raises(IncompleteReportsError, match=reasons):
         audit.audit_gate(unfit)
     with pytest.raises(IncompleteReportsError, match="kpi_summary"):
         audit.audit_gate({})

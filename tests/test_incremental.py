@@ -7,8 +7,9 @@ from tests.samples import SHOP, delivered, deliveries_frame, line, line_model
 from tests.test_reports import SHOP_REPORTS
 from tillbook.errors import StoreError
 from tillbook.incremental import orders, restatements
-from tillbook.incremental.loads import apply_load
-from tillbook.incremental.totals import MONTHLY_TOTALS, PRODUCT_TOTALS
+from tillbook.incremental.loads import apply_load, apply_monthly_loads
+from tillbook.incremental.totals import MONTHLY_TOTALS, PRODUCT_TOTALS, QUALITY_TOTALS
+from tillbook.plans.models import analytics_transactions
 from tillbook.storage.versions import Version
 
 
@@ -46,6 +47,26 @@ def test_load_that_has_grown_is_refused_rather_than_skipped(load):
         load(lambda change, lines: None, "first", SHOP[:3])
 
 
+def test_key_without_anything_to_count_has_zero_counts(load):
+    stored = load(PRODUCT_TOTALS.merge, "first", [line("C1", quantity=-1)])
+    assert_same_rows(PRODUCT_TOTALS.read(stored).select("completed_orders", "known_customers"), [(0, 0)])
+
+
+def test_open_month_takes_newer_deliveries_and_refuses_backdated_ones(spark, tmp_path):
+    def merge(deliveries):
+        lines = analytics_transactions(deliveries_frame(spark, deliveries))
+        return apply_monthly_loads(QUALITY_TOTALS.merge, lines, str(tmp_path))
+
+    first, second = delivered(1, "2025-01-10", *SHOP[:4]), delivered(2, "2025-01-20 04:00:00.5", *SHOP[4:])
+    merge(first)
+    for _ in range(2):
+        stored = merge(first + second)
+        assert stored.number == 2
+        assert_same_rows(QUALITY_TOTALS.read(stored), SHOP_REPORTS["data_quality_summary"])
+    with pytest.raises(StoreError, match="delivered 2025-01"):
+        merge(first + second + delivered(3, "2025-01-15", SHOP[0]))
+
+
 def test_late_line_renumbers_only_its_customer(load):
     history = [line("1", at="2024-02-01"), line("2", at="2024-03-01"), line("3", customer="C2")]
     before = load(orders.merge_customer_orders, "first", history)

@@ -22,7 +22,8 @@ from tillbook.storage.versions import Change, Version
 def published(spark, tmp_path_factory):
     """A publication of the shop's lines, which no test here succeeds in replacing."""
     root = tmp_path_factory.mktemp("published")
-    source = write_files(root / "source", {"1/a.parquet": parquet_bytes(SHOP[:4]), "2/a.parquet": parquet_bytes(SHOP[4:])})
+    batches = {"1/a.parquet": parquet_bytes(SHOP[:4]), "2/a.parquet": parquet_bytes(SHOP[4:])}
+    source = write_files(root / "source", batches)
     publication.export_reports(spark, source, str(root / "new" / "folder"))
     return root / "new" / "folder"
 
@@ -44,7 +45,9 @@ def test_export_creates_folders_and_reads_back_in_report_order(spark, published)
 
 def test_files_carry_display_formats_and_keep_types(spark, published):
     schema = spark.read.parquet(*Version(spark, str(published)).folders("kpi_summary")).schema
-    described = {field.name: (field.dataType.simpleString(), field.metadata.get(display.METADATA_KEY)) for field in schema}
+    described = {
+        field.name: (field.dataType.simpleString(), field.metadata.get(display.METADATA_KEY)) for field in schema
+    }
     assert described["gross_sales"] == ("decimal(38,3)", "#,##0.000")
     assert described["cancellation_document_rate_pct"] == ("double", "0.00")
     assert described["first_transaction_date"] == ("date", "yyyy-mm-dd")
@@ -52,7 +55,7 @@ def test_files_carry_display_formats_and_keep_types(spark, published):
 
 
 FAULTS = {
-    "while writing": (lambda rows: rows.withColumn("gross_sales", F.raise_error("disk full").cast("long")), "disk full"),
+    "while writing": (lambda rows: rows.withColumn("gross_sales", F.raise_error("no room").cast("long")), "no room"),
     "in the audit": (lambda rows: rows.withColumn("gross_sales", F.col("gross_sales") + 1), "rule 4"),
     "in the preconditions": (lambda rows: rows.union(rows), "kpi_summary has 2 rows"),
 }
@@ -91,8 +94,18 @@ def test_stopped_refresh_is_invisible_and_needs_no_cleanup(spark, published, jan
     )
 
 
+def test_refresh_never_goes_back_to_the_history(spark, january_reports, tmp_path):
+    later = samples.delivered(1, "2011-03-01", *SHOP[2:])
+    data_dir = samples.write_tables(tmp_path / "data", curated_transactions=SHOP[:2], batch_lines=later)
+    current = publication.publish_atomically(spark, january_reports, str(tmp_path / "out"))
+    changes = jobs.refresh_publication(spark, data_dir, current.root).where("report = 'monthly_sales'")
+    assert rows_of(changes.select("row_key", "change_type")) == [("2011-02-01", "added")]
+    assert Version(spark, current.root).number == current.number + 1
+
+
 def test_export_from_the_bucket(spark, awkward_data):
-    lines = [entry for key, file in samples.awkward_files().items() if key.startswith("curated/") for entry in file.lines]
+    files = samples.awkward_files()
+    lines = [entry for key, file in files.items() if key.startswith("curated/") for entry in file.lines]
     expected = rows_of(run_report(lines_frame(spark, lines), "monthly_sales"))
     assert rows_of(jobs.export_reports_from_store(spark, awkward_data)) == expected
 
@@ -109,14 +122,15 @@ def test_all_csv_reports_read_back_without_loss(spark, tmp_path):
 
 
 def test_no_csv_is_written_for_reports_that_disagree(spark, january_reports, tmp_path):
+    without_months = {**january_reports, "monthly_sales": january_reports["monthly_sales"].limit(0)}
     with pytest.raises(ReconciliationError):
-        publication.publish_csv(spark, {**january_reports, "monthly_sales": january_reports["monthly_sales"].limit(0)}, str(tmp_path))
+        publication.publish_csv(spark, without_months, str(tmp_path))
     assert list(tmp_path.iterdir()) == []
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.none() | st.text(' ,"\\\n\r\t\0#a\ufeff\u2028\U0001f600', max_size=5), min_size=60, max_size=60))
-@example([*samples.AWKWARD_TEXTS, None])
+@example([*samples.AWKWARD_TEXTS, None, '"\0', '\0"'])
 def test_any_text_survives_csv(spark, tmp_path, texts):
     rows = [(text, number, text) for number, text in enumerate(texts)]
     with Change(spark, str(tmp_path)) as change:

@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tillbook.errors import StoreError
 from tillbook.session import literal_frame
-from tillbook.storage import workspace
+from tillbook.storage import versions, workspace
 from tillbook.storage.versions import Change, Version
 
 
@@ -43,6 +43,15 @@ def test_append_returns_just_the_added_rows(spark, pairs, root):
     assert change.read("notes").count() == 4
 
 
+def test_appending_gathers_a_partition_that_lies_in_many_folders(spark, pairs, root, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 2)
+    with Change(spark, root) as change:
+        for number in (4, 6, 8):
+            assert_same_rows(change.append("notes", pairs((number, None))), [(number, None)])
+            assert len(change.folders("notes", ["0"])) == 2
+    assert_same_rows(change.read("notes").select("id"), [(1,), (2,), (3,), (4,), (6,), (8,)])
+
+
 def test_change_that_does_nothing_makes_no_version(spark, pairs, root):
     with Change(spark, root) as change:
         change.upsert("notes", pairs(), ["id"])
@@ -62,6 +71,11 @@ def test_absent_table_is_an_error(spark, tmp_path):
         Version(spark, str(tmp_path)).read("notes")
 
 
+def test_absent_version_is_an_error(spark, root):
+    with pytest.raises(StoreError, match="no version 7"):
+        Version(spark, root, 7)
+
+
 def test_intermediate_results_go_below_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "test")
 

@@ -3,6 +3,7 @@
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -71,7 +72,8 @@ def test_files_are_taken_once_and_bad_ones_recorded(spark, tmp_path):
 
 def test_running_stream_commits_a_version_per_arrival(spark, tmp_path):
     data_dir = samples.write_tables(tmp_path / "data", batch_lines=delivered(1, "2025-01-01", *SHOP[:4]))
-    stream, destination = analytics_transactions(tables.stream_table(spark, data_dir, tables.BATCHES)), str(tmp_path / "out")
+    stream = analytics_transactions(tables.stream_table(spark, data_dir, tables.BATCHES))
+    destination = str(tmp_path / "out")
     running = sinks.merge_into_tables(stream, QUALITY_TOTALS.merge, destination, interval="100 milliseconds")
     try:
         running.processAllAvailable()
@@ -81,4 +83,15 @@ def test_running_stream_commits_a_version_per_arrival(spark, tmp_path):
             running.processAllAvailable()
     finally:
         running.stop()
-    assert [QUALITY_TOTALS.read(Version(spark, destination, number)).first().curated_rows for number in (1, 2)] == [4, 9]
+    versions = [Version(spark, destination, number) for number in (1, 2)]
+    assert [QUALITY_TOTALS.read(version).first().curated_rows for version in versions] == [4, 9]
+
+
+def test_stream_that_lost_its_progress_is_refused(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path / "data", batch_lines=delivered(1, "2025-01-01", *SHOP))
+    destination = tmp_path / "out"
+    jobs.stream_country_performance(spark, data_dir, str(destination))
+    (destination / sinks.PROGRESS_FOLDER).rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="lost its progress"):
+        jobs.stream_country_performance(spark, data_dir, str(destination))
+    assert Version(spark, str(destination)).number == 1

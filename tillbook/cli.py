@@ -14,13 +14,14 @@ from tillbook.incremental import jobs as incremental_jobs
 from tillbook.learning import jobs as learning_jobs
 from tillbook.plans import jobs as plan_jobs
 from tillbook.plans import models, reports
+from tillbook.publishing import audit, publication
 from tillbook.publishing import jobs as publishing_jobs
-from tillbook.publishing import publication
 from tillbook.quality import jobs as quality_jobs
 from tillbook.session import build_session
 from tillbook.sources import datasets
 from tillbook.sources import jobs as source_jobs
 from tillbook.storage.formats import FILE_FORMATS, write_options
+from tillbook.storage.versions import Version
 from tillbook.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (
@@ -69,6 +70,15 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publication.publication_summary(published).orderBy("sort_position")
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return audit.audit_gate(publication.report_tables(Version(spark, options.destination, options.version)))
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = Version(spark, options.destination, options.version).read(options.table)
+    return reports.REPORTS[options.table].ordered(rows) if options.table in reports.REPORTS else rows
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stored_at = {"destination": options.destination} if options.destination else {}
     return JOBS[options.job](spark, options.data_dir, **stored_at)
@@ -91,6 +101,10 @@ def _parser() -> argparse.ArgumentParser:
         help="accept required columns that are stored as optional, if they hold no null",
     )
 
+    stored = argparse.ArgumentParser(add_help=False, parents=[result])
+    stored.add_argument("destination", help="the folder of a publication, or of a job's tables")
+    stored.add_argument("--version", type=int, help="an earlier version, instead of the latest")
+
     parser = argparse.ArgumentParser(prog="tillbook", description="Audited reporting over invoice lines.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -109,11 +123,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("destination", help="the folder of the publication")
     command.set_defaults(action=_export)
 
+    command = commands.add_parser("audit", parents=[stored], help="reconcile a publication as it is stored")
+    command.set_defaults(action=_audit)
+
+    command = commands.add_parser("show", parents=[stored], help="read one stored table")
+    command.add_argument("table", help="such as monthly_sales or catalog")
+    command.set_defaults(action=_show)
+
     command = commands.add_parser(
         "run",
         parents=[result],
         help="run a job on the tables of a data folder",
-        epilog="jobs:\n" + "\n".join(f"  {name:32}{job.__doc__}" for name, job in JOBS.items()),
+        epilog="jobs:\n" + "\n".join(f"  {name:32}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.add_argument("job", choices=JOBS, metavar="JOB")

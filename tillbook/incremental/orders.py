@@ -64,13 +64,13 @@ def with_change_type(current: DataFrame, original: DataFrame) -> DataFrame:
     return compared.withColumn("change_type", change_type).drop("before")
 
 
-def _store_parts(change: Change, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _store_parts(change: Change, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append a load's order parts. Return the earlier parts of its customers, and the new ones.
 
     A few other customers may come along, but always with all their parts, so their figures come out unchanged.
     """
     stored = change.read(ORDER_PARTS) if ORDER_PARTS in change else None
-    arrivals = change.append(ORDER_PARTS, models.known_orders(transactions))
+    arrivals = change.append(ORDER_PARTS, parts)
     return arrivals.limit(0) if stored is None else narrow_to(stored, arrivals, _CUSTOMER), arrivals
 
 
@@ -91,17 +91,18 @@ def new_repeat_by_customer(orders: DataFrame) -> DataFrame:
 
 def merge_customer_split(change: Change, transactions: DataFrame) -> None:
     """Fold lines into the stored orders, and upsert the new and repeat figures of their customers."""
-    changed = new_repeat_by_customer(_whole_orders(union_all(_store_parts(change, transactions))))
+    earlier, arrivals = _store_parts(change, models.known_orders(transactions))
+    changed = new_repeat_by_customer(_whole_orders(earlier.union(arrivals)))
     change.upsert(CUSTOMER_SPLIT, checkpoint(changed), _CUSTOMER, hash_buckets(change.spark, "customer_id"))
 
 
-def merge_customer_totals(change: Change, transactions: DataFrame) -> None:
-    """Fold lines into the monthly figures of the customer report.
+def merge_customer_totals(change: Change, orders: DataFrame) -> None:
+    """Fold a load's orders into the monthly figures of the customer report.
 
     Every figure is a sum over customers. So what the load's customers added before is taken out, and what
     they add now is put in. A month disappears if all its orders prove to be older.
     """
-    earlier, arrivals = _store_parts(change, transactions)
+    earlier, arrivals = _store_parts(change, orders)
     if CUSTOMER_TOTALS not in change:
         change.create(CUSTOMER_TOTALS, reports.customer_totals(arrivals))
         return
@@ -133,6 +134,6 @@ def restate_customer_monthly(change: Change, transactions: DataFrame) -> None:
 
     ``relabelled_orders`` counts each month's repeat orders that were new before these lines came.
     """
-    relabelled = _relabelled_orders(*_store_parts(change, transactions))
+    relabelled = _relabelled_orders(*_store_parts(change, models.known_orders(transactions)))
     months = reports.customer_totals(_whole_orders(change.read(ORDER_PARTS)))
     change.create(CUSTOMER_REPORT, months.join(relabelled, "order_month", "left").fillna(0))

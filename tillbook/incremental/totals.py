@@ -87,11 +87,11 @@ def _product_sums(transactions: DataFrame) -> DataFrame:
     return reports.product_totals(models.product_entries(transactions))
 
 
-def _headline_sums(transactions: DataFrame) -> DataFrame:
-    period = measures.reporting_period("transaction_date", "first_transaction_date", "last_transaction_date")
-    return transactions.agg(*measures.row_class_counts(), measures.gross_sales(), measures.net_recorded_value(), *period)
+def _headline_sums(documents: DataFrame) -> DataFrame:
+    return documents.agg(*reports.headline_coverage(), measures.gross_sales(), measures.net_recorded_value())
 
 
+# The headline totals take the lines as ``models.documents``; the monthly and market totals take either form.
 KPI_TOTALS = RunningTotals(
     "kpi_totals",
     keys=(),

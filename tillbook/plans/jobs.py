@@ -1,7 +1,6 @@
 """Models, reports and dashboard datasets of the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.plans import dashboard, models, reports, star
 from tillbook.sources import tables

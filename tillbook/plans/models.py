@@ -107,6 +107,11 @@ def known_orders(transactions: DataFrame) -> DataFrame:
     return lines_to_orders(filter_known_sales(transactions))
 
 
+def document_orders(merged_documents: DataFrame) -> DataFrame:
+    """``known_orders``, from ``documents`` that are already at hand."""
+    return lines_to_orders(merged_documents.where(predicates.is_sale() & predicates.has_customer()))
+
+
 def number_customer_orders(orders: DataFrame) -> DataFrame:
     """Number each customer's orders from 1, by time and then by invoice as text."""
     sequence = ["order_timestamp", "invoice"]

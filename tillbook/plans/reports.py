@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import measures
-from tillbook.functions.predicates import has_customer, is_adjustment, is_sale
+from tillbook.functions.predicates import is_adjustment
 from tillbook.functions.scalars import transaction_date
 from tillbook.operators.joins import union_all
 from tillbook.plans import models
@@ -33,7 +33,7 @@ def sort_by_gross_sales(report: DataFrame, key: str) -> DataFrame:
 
 
 def sales_measures() -> list[Column]:
-    """The values and distinct counts by which a month or a market is judged."""
+    """The values and distinct counts that are reported for a month or a market."""
     return [
         measures.gross_sales(),
         measures.cancellation_value(),
@@ -49,14 +49,17 @@ def kpi_summary(transactions: DataFrame) -> DataFrame:
     return _headline_report(models.documents(transactions))
 
 
-def _headline_report(documents: DataFrame) -> DataFrame:
-    totals = documents.agg(
+def headline_coverage() -> list[Column]:
+    """The lines of each class and the period that they span, as aggregates of ``models.documents``."""
+    return [
         *measures.row_class_counts("line_count"),
-        *sales_measures(),
         transaction_date(F.min("invoice_timestamp")).alias("first_transaction_date"),
         transaction_date(F.max("last_timestamp")).alias("last_transaction_date"),
-    )
-    return kpi_layout(totals)
+    ]
+
+
+def _headline_report(documents: DataFrame) -> DataFrame:
+    return kpi_layout(documents.agg(*headline_coverage(), *sales_measures()))
 
 
 def kpi_layout(totals: DataFrame) -> DataFrame:
@@ -171,11 +174,7 @@ def customer_monthly(orders: DataFrame) -> DataFrame:
     return sort_by_month(customer_totals(orders), "order_month")
 
 
-def _customer_report(documents: DataFrame) -> DataFrame:
-    return customer_monthly(models.lines_to_orders(documents.where(is_sale() & has_customer())))
-
-
-def _customer_report_of_lines(transactions: DataFrame) -> DataFrame:
+def _customer_report(transactions: DataFrame) -> DataFrame:
     return customer_monthly(models.known_orders(transactions))
 
 
@@ -225,7 +224,7 @@ REPORTS = {
     "product_performance": Report(product_performance, "product", "stock_code", sort_by_gross_sales),
     "country_performance": Report(country_performance, "country", "country", sort_by_gross_sales),
     "customer_monthly": Report(
-        _customer_report_of_lines,
+        _customer_report,
         "customer",
         "order_month",
         sort_by_month,
@@ -257,7 +256,7 @@ def run_all_reports(lines: DataFrame) -> dict[str, DataFrame]:
         "monthly_sales": _monthly_report(documents),
         "product_performance": _product_report(entries, transactions),
         "country_performance": _market_report(documents),
-        "customer_monthly": _customer_report(documents),
+        "customer_monthly": customer_monthly(models.document_orders(documents)),
         "data_quality_summary": _quality_report(entries),
     }
 

@@ -10,7 +10,8 @@ _MODELS = """
 line_model AS (
     SELECT *, invoice_timestamp::DATE AS transaction_date,
            make_date(year(invoice_timestamp), month(invoice_timestamp), 1) AS transaction_month,
-           if(is_cancelled, 'cancellation', if(least(quantity, unit_price) > 0, 'sale', 'other_adjustment')) AS row_class
+           if(is_cancelled, 'cancellation',
+              if(least(quantity, unit_price) > 0, 'sale', 'other_adjustment')) AS row_class
     FROM lines),
 measured AS (
     SELECT *, row_class = 'sale' AS sold, row_class = 'other_adjustment' AS adjusted,
@@ -28,11 +29,13 @@ order_model AS (
 figures AS (
     SELECT transaction_month, country, stock_code, count(*) AS lines, count(order_id) AS sold_lines,
            count(cancellation_id) AS cancelled_lines, coalesce(sum(sold_amount), 0) AS gross_sales,
-           coalesce(sum(cancelled_amount), 0) AS cancellation_value, coalesce(sum(line_amount), 0) AS net_recorded_value,
+           coalesce(sum(cancelled_amount), 0) AS cancellation_value,
+           coalesce(sum(line_amount), 0) AS net_recorded_value,
            count(DISTINCT order_id) AS completed_orders, count(DISTINCT cancellation_id) AS cancellation_documents,
            count(DISTINCT buyer) AS known_customers, sum(if(sold, quantity, 0))::BIGINT AS quantity_sold,
            sum(if(is_cancelled, abs(quantity::BIGINT), 0))::BIGINT AS cancelled_quantity,
-           if(completed_orders = 0, NULL, round(gross_sales::DOUBLE / completed_orders * 1e3) / 1e3) AS average_order_value,
+           if(completed_orders = 0, NULL, round(gross_sales::DOUBLE / completed_orders * 1e3) / 1e3)
+               AS average_order_value,
            min(transaction_date) AS first_transaction_date, max(transaction_date) AS last_transaction_date
     FROM measured GROUP BY GROUPING SETS (CUBE (transaction_month, country), stock_code)),
 descriptions AS (
@@ -65,7 +68,8 @@ customer_monthly AS (
     FROM (SELECT *, (customer_order_number = 1)::INT AS is_new FROM order_model) GROUP BY 1),
 data_quality_summary AS (
     SELECT count(invoice) AS curated_rows, count(order_id) AS sale_rows, count(cancellation_id) AS cancellation_rows,
-           count(nullif(adjusted, false)) AS adjustment_rows, curated_rows - count(description) AS missing_description_rows,
+           count(nullif(adjusted, false)) AS adjustment_rows,
+           curated_rows - count(description) AS missing_description_rows,
            curated_rows - count(customer_id) AS missing_customer_id_rows,
            count(nullif(quantity > 0, true)) AS non_positive_quantity_rows,
            count(nullif(unit_price > 0, true)) AS non_positive_price_rows, coalesce(sum(sold_amount), 0) AS sale_value,
@@ -115,13 +119,16 @@ HEADLINE_CARDS = over_models("""
 
 QUALITY_CARDS = over_models("""
     SELECT metric, row_count FROM data_quality_summary UNPIVOT (row_count FOR metric IN (
-        curated_rows, sale_rows, cancellation_rows, adjustment_rows, missing_customer_id_rows, missing_description_rows))""")
+        curated_rows, sale_rows, cancellation_rows, adjustment_rows, missing_customer_id_rows,
+        missing_description_rows))""")
 
 MONTHLY_GROSS_SERIES = over_models("""
-    SELECT transaction_month, rank() OVER (ORDER BY transaction_month) AS sort_position, gross_sales FROM monthly_sales""")
+    SELECT transaction_month, rank() OVER (ORDER BY transaction_month) AS sort_position, gross_sales
+    FROM monthly_sales""")
 
 COUNTRY_SALES_SERIES = over_models("""
-    SELECT country, rank() OVER (ORDER BY -gross_sales, country) AS sort_position, gross_sales FROM country_performance""")
+    SELECT country, rank() OVER (ORDER BY -gross_sales, country) AS sort_position, gross_sales
+    FROM country_performance""")
 
 TOP_PRODUCTS = over_models("""
     SELECT stock_code, rank() OVER (ORDER BY -gross_sales, stock_code) AS sort_position, description, gross_sales
@@ -141,10 +148,12 @@ MONTH_COUNTRY_CUBE = over_models("""
 
 TOP_PRODUCTS_BY_COUNTRY_MONTH = over_models("""
     SELECT country, transaction_month, stock_code,
-           rank() OVER (market ORDER BY -sum(line_amount), stock_code) AS sort_position, sum(line_amount) AS gross_sales,
+           rank() OVER (market ORDER BY -sum(line_amount), stock_code) AS sort_position,
+           sum(line_amount) AS gross_sales,
            sum(quantity)::BIGINT AS quantity_sold, count(DISTINCT invoice) AS completed_orders,
            sum(line_amount)::DOUBLE / nullif(sum(sum(line_amount)) OVER market, 0) AS sales_share
-    FROM sales GROUP BY 1, 2, 3 WINDOW market AS (PARTITION BY country, transaction_month) QUALIFY sort_position <= 10""")
+    FROM sales GROUP BY 1, 2, 3 WINDOW market AS (PARTITION BY country, transaction_month)
+    QUALIFY sort_position <= 10""")
 
 # The star model's customers, without their surrogate keys.
 CUSTOMER_DIMENSION = """

@@ -14,7 +14,7 @@ from tillbook.operators.joins import lookup, union_all
 from tillbook.plans import models
 from tillbook.session import concurrently, literal_frame
 from tillbook.storage.versions import Change, Version
-from tillbook.storage.workspace import checkpoint
+from tillbook.storage.workspace import checkpoint, checkpoint_all
 
 FACTS = "fact_lines"
 UNKNOWN_MEMBER = -1
@@ -37,9 +37,10 @@ def _hashed_key(natural_key: str, hash_bits: int) -> Column:
     return F.shiftleft(F.shiftrightunsigned(F.xxhash64(natural_key), 64 - hash_bits), _TIE_BITS)
 
 
-def _dates(transactions: DataFrame) -> DataFrame:
+def _dates(presence: DataFrame) -> DataFrame:
     """Every day of the reporting period, as time filters need a calendar without gaps."""
-    return calendar(transactions, "transaction_date", "day").withColumns(
+    days = presence.select(F.explode(F.array("first_seen", "last_seen").cast("array<date>")).alias("transaction_date"))
+    return calendar(days, "transaction_date", "day").withColumns(
         {
             "transaction_month": F.trunc("transaction_date", "month"),
             "calendar_quarter": F.quarter("transaction_date"),
@@ -63,11 +64,15 @@ def _customers(presence: DataFrame) -> DataFrame:
 
 def _members(transactions: DataFrame) -> dict[str, DataFrame]:
     seen = measures.reporting_period("invoice_timestamp", "first_seen", "last_seen")
+    presence, products = checkpoint_all(
+        transactions.groupBy("customer_id", "country").agg(*seen),
+        models.product_entries(transactions).groupBy("stock_code").agg(measures.latest_description()),
+    )
     return {
-        "dim_date": _dates(transactions),
-        "dim_product": models.product_entries(transactions).groupBy("stock_code").agg(measures.latest_description()),
-        "dim_customer": _customers(transactions.groupBy("customer_id", "country").agg(*seen)),
-        "dim_country": transactions.select("country").distinct(),
+        "dim_date": _dates(presence),
+        "dim_product": products,
+        "dim_customer": _customers(presence),
+        "dim_country": presence.select("country").distinct(),
     }
 
 
@@ -95,24 +100,31 @@ def _facts(transactions: DataFrame, star: Version, hash_bits: int) -> DataFrame:
     return facts.select(*(key for key, _ in DIMENSIONS.values()), *FACT_COLUMNS)
 
 
-def _key_faults(star: Version, name: str) -> DataFrame:
-    """One finding per key of the facts or the dimension that does not have exactly one dimension row."""
-    key, _ = DIMENSIONS[name]
-    uses = union_all([star.read(FACTS).select(key), star.read(name).select(key, F.lit(1).alias("member"))])
-    faulty = uses.groupBy(key).agg(F.count("member").alias("members")).where(F.col("members") != 1)
-    return faulty.select(F.format_string(f"{key} %d has %d rows in {name}", key, "members").alias("finding"))
+def _key_faults(star: Version) -> DataFrame:
+    """One finding per key, of the facts or a dimension, that does not have exactly one dimension row."""
+    keys = {name: F.col(key).alias(name) for name, (key, _) in DIMENSIONS.items()}
+    uses = star.read(FACTS).unpivot([], list(keys.values()), "dimension", "key")
+    members = union_all(star.read(name).unpivot([], key, "dimension", "key") for name, key in keys.items())
+    return (
+        union_all([uses, members.withColumn("member", F.lit(1))])
+        .groupBy("dimension", "key")
+        .agg(F.count("member").alias("members"))
+        .where(F.col("members") != 1)
+        .select(F.format_string("key %d has %d rows in %s", "key", "members", "dimension").alias("finding"))
+    )
 
 
 def _total_faults(star: Version, lines: DataFrame) -> DataFrame:
     """One finding if the facts and the lines differ in number or in value."""
-    totals = [rows.agg(F.count("*").alias("rows"), measures.net_recorded_value()) for rows in (star.read(FACTS), lines)]
-    finding = F.format_string("%d facts worth %s do not match the input", "rows", F.col("net_recorded_value").cast("string"))
-    return totals[0].exceptAll(totals[1]).select(finding.alias("finding"))
+    totals = F.count("*").alias("rows"), measures.money_total().cast("string").alias("value")
+    differing = star.read(FACTS).agg(*totals).exceptAll(lines.agg(*totals))
+    finding = F.format_string("%d facts worth %s do not match the input", "rows", "value")
+    return differing.select(finding.alias("finding"))
 
 
 def verify_star_model(star: Version, lines: DataFrame) -> None:
     """Raise unless keys are unique, every fact finds its members, and the facts add up to the lines."""
-    findings = checkpoint(union_all([_total_faults(star, lines), *(_key_faults(star, name) for name in DIMENSIONS)]))
+    findings = checkpoint(_total_faults(star, lines).union(_key_faults(star)))
     if first := findings.first():
         raise StoreError(f"The star model has {findings.count()} faults, such as: {first.finding}.")
 

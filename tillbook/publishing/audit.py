@@ -1,27 +1,24 @@
 """The eleven rules that must hold before reports are published.
 
-One Spark job reduces a report set to a fixed handful of control totals, however long the reports are. The
-preconditions, the rules and the sizes in the catalog are all read off those totals.
+One pass reduces a report set to a single row of control totals, however long the reports are. The
+preconditions, the rules and the sizes in the catalog are all projections of that row.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import IncompleteReportsError, ReconciliationError
 from tillbook.operators.joins import union_all
 from tillbook.plans.reports import REPORTS, ReportSet
-from tillbook.session import literal_frame
+from tillbook.storage.workspace import checkpoint
 
 KPI = "kpi_summary"
 QUALITY = "data_quality_summary"
 
-_PRECONDITION_SCHEMA = "report string, is_present boolean, row_count long, ok boolean"
-_OUTCOME_SCHEMA = "rule_no int, rule_name string, actual decimal(38,3), expected decimal(38,3), passed boolean"
-
 
 class Total(NamedTuple):
     """One side of a rule: a SQL expression over one report, added up over all of its rows."""
@@ -29,24 +26,10 @@ class Total(NamedTuple):
     report: str
     figure: str
 
-
-class Precondition(NamedTuple):
-    """Whether one report is there, and in a shape that lets the rules run."""
-
-    report: str
-    is_present: bool
-    row_count: int | None
-    ok: bool
-
-
-class Outcome(NamedTuple):
-    """What a rule found. A side that is unknown fails the rule."""
-
-    rule_no: int
-    rule_name: str
-    actual: Decimal | None
-    expected: Decimal | None
-    passed: bool
+    @property
+    def column(self) -> str:
+        """Its quoted name among the control totals."""
+        return f"`{self.figure} of {self.report}`"
 
 
 @dataclass(frozen=True)
@@ -59,8 +42,8 @@ class Rule:
     expected: Total
 
     def __call__(self, reports: ReportSet) -> DataFrame:
-        totals = control_totals({side.report: reports[side.report] for side in (self.actual, self.expected)})
-        return literal_frame(totals.spark, [totals.outcome(self)], _OUTCOME_SCHEMA)
+        needed = {side.report: reports[side.report] for side in (self.actual, self.expected)}
+        return _outcomes(control_totals(needed), [self])
 
 
 _ROWS = Total(KPI, "curated_rows")
@@ -111,81 +94,76 @@ RULES = (
 _SIDES = sorted({side for rule in RULES for side in (rule.actual, rule.expected)})
 
 
-@dataclass(frozen=True)
-class ControlTotals:
-    """All that the audit needs to know of a report set. A report without rows has no ``sums``."""
-
-    spark: SparkSession
-    row_counts: dict[str, int]
-    sums: dict[Total, Decimal | None]
-
-    def precondition(self, report: str) -> Precondition:
-        rows = self.row_counts.get(report)
-        is_summary = REPORTS[report].key is None
-        return Precondition(report, rows is not None, rows, rows == 1 if is_summary else rows is not None)
-
-    def outcome(self, rule: Rule) -> Outcome:
-        actual, expected = (self.sums.get(side, Decimal("0.000")) for side in (rule.actual, rule.expected))
-        return Outcome(rule.number, rule.name, actual, expected, actual is not None and actual == expected)
-
-    def outcomes(self) -> list[Outcome]:
-        """All eleven rules. A set that fails its preconditions is refused before any is evaluated."""
-        faults = [
-            f"{found.report} has {found.row_count} rows" if found.is_present else f"{found.report} is absent"
-            for found in map(self.precondition, REPORTS)
-            if not found.ok
-        ]
-        if faults:
-            raise IncompleteReportsError(f"The reports cannot be audited: {'; '.join(faults)}.")
-        return [self.outcome(rule) for rule in RULES]
-
-    def require_agreement(self) -> None:
-        """Raise one error that lists every rule that fails, if any does."""
-        if failures := [outcome for outcome in self.outcomes() if not outcome.passed]:
-            raise ReconciliationError(failures)
-
-
-def _audited_values(name: str, report: DataFrame) -> DataFrame:
-    figures = [side.figure for side in _SIDES if side.report == name]
-    values = ", ".join(f"'{figure}', CAST({figure} AS DECIMAL(38, 3))" for figure in figures)
-    return report.selectExpr(f"'{name}' AS report", f"stack({len(figures)}, {values}) AS (figure, value)")
-
-
-def control_totals(reports: ReportSet) -> ControlTotals:
-    """Count and add up those of the six reports that are present. One null makes a total unknown."""
+def _audited_figures(name: str, report: DataFrame) -> DataFrame:
+    figures = [f"CAST({side.figure} AS DECIMAL(38, 3)) AS {side.column}" for side in _SIDES if side.report == name]
+    return report.selectExpr(f"1 AS {name}", *figures)
+
+
+def _strict_sum(side: Total) -> Column:
+    """Zero for an empty report, but unknown if any of its rows holds a null."""
+    complete = f"count({side.column}) = count({side.report})"
+    return F.expr(f"CASE WHEN {complete} THEN coalesce(sum({side.column}), 0) END AS {side.column}")
+
+
+def control_totals(reports: ReportSet) -> DataFrame:
+    """One computed row: under each report's name its size, or null if it is absent, and every ``Total`` of it."""
     present = [name for name in REPORTS if name in reports]
     if not present:
         raise IncompleteReportsError(f"The audit needs all of {', '.join(REPORTS)}, and got none.")
-    values = union_all(_audited_values(name, reports[name]) for name in present)
-    strict_sum = F.when(F.count("value") == F.count("*"), F.sum("value"))
+    sizes = [(F.count(name) if name in present else F.lit(None).cast("long")).alias(name) for name in REPORTS]
+    sums = [_strict_sum(side) for side in _SIDES if side.report in present]
+    return checkpoint(union_all(_audited_figures(name, reports[name]) for name in present).agg(*sizes, *sums))
 
-    row_counts, sums = dict.fromkeys(present, 0), {}
-    for report, figure, rows, total in values.groupBy("report", "figure").agg(F.count("*"), strict_sum).collect():
-        row_counts[report] = rows
-        sums[Total(report, figure)] = total
-    return ControlTotals(values.sparkSession, row_counts, sums)
 
+def _preconditions(totals: DataFrame) -> DataFrame:
+    size = F.col("row_count")
+    fits = F.when(F.col("report").isin(KPI, QUALITY), size.eqNullSafe(1)).otherwise(size.isNotNull())
+    sizes = totals.unpivot([], list(REPORTS), "report", "row_count")
+    return sizes.select("report", size.isNotNull().alias("is_present"), size, fits.alias("ok"))
 
-def audit_preconditions(reports: ReportSet) -> DataFrame:
-    """Per report: whether it is present, its size, and whether that lets the rules run."""
-    totals = control_totals(reports)
-    return literal_frame(totals.spark, map(totals.precondition, REPORTS), _PRECONDITION_SCHEMA)
 
+def _require_preconditions(totals: DataFrame) -> None:
+    faults = [
+        f"{unfit.report} has {unfit.row_count} rows" if unfit.is_present else f"{unfit.report} is absent"
+        for unfit in _preconditions(totals).where("NOT ok").collect()
+    ]
+    if faults:
+        raise IncompleteReportsError(f"The reports cannot be audited: {'; '.join(faults)}.")
 
-def evaluate_rules(reports: ReportSet) -> DataFrame:
-    """The outcome of all eleven rules, whether or not they hold."""
-    totals = control_totals(reports)
-    return literal_frame(totals.spark, totals.outcomes(), _OUTCOME_SCHEMA)
+
+def _outcomes(totals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One row per rule. A side that is unknown fails it."""
+    cells = [(F.lit(rule.number), F.lit(rule.name), rule.actual.column, rule.expected.column) for rule in rules]
+    stacked = F.stack(F.lit(len(rules)), *(cell for row in cells for cell in row))
+    sides = totals.select(stacked.alias("rule_no", "rule_name", "actual", "expected"))
+    return sides.withColumn("passed", F.expr("(actual = expected) IS TRUE"))
+
+
+def require_agreement(totals: DataFrame) -> DataFrame:
+    """``audit_gate`` on control totals that are already at hand."""
+    _require_preconditions(totals)
+    outcomes = _outcomes(totals)
+    if failures := outcomes.where("NOT passed").collect():
+        raise ReconciliationError(failures)
+    return outcomes
+
+
+def audit_preconditions(reports: ReportSet) -> DataFrame:
+    """Per report: whether it is present, its size, and whether that lets the rules run."""
+    return _preconditions(control_totals(reports))
 
 
 def audit_gate(reports: ReportSet) -> DataFrame:
-    """Return the outcome of all rules if they hold, or raise one error that lists every failure."""
-    totals = control_totals(reports)
-    totals.require_agreement()
-    return literal_frame(totals.spark, totals.outcomes(), _OUTCOME_SCHEMA)
+    """Return the outcome of all rules if they hold, or raise one error that lists every failure.
+
+    A set that fails its preconditions is refused before any rule is evaluated.
+    """
+    return require_agreement(control_totals(reports))
 
 
 def disagreements(reports: ReportSet) -> DataFrame:
-    """The rules that fail, each with the size of the difference."""
-    failed = evaluate_rules(reports).where(~F.col("passed"))
-    return failed.select("rule_no", "actual", "expected", (F.col("actual") - F.col("expected")).alias("difference"))
+    """The rules for which ``audit_gate`` refuses a report set, each with the size of the difference."""
+    totals = control_totals(reports)
+    _require_preconditions(totals)
+    failures = _outcomes(totals).where("NOT passed")
+    return failures.selectExpr("rule_no", "actual", "expected", "actual - expected AS difference")

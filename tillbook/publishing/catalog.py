@@ -1,17 +1,11 @@
 """The stable name, title, order and extent of each published table, by which consumers survive a refresh."""
 
 import string
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.plans.reports import ReportSet
-from tillbook.session import literal_frame
-
-_CATALOG_SCHEMA = """
-    report string, sort_position int, title string, table_name string, row_count long, column_count int,
-    cell_range string
-"""
 
 # The title of each report, in publication order.
 TITLES = {
@@ -35,11 +29,20 @@ def _column_letters(number: int) -> str:
     return (_column_letters(leading) if leading else "") + string.ascii_uppercase[last]
 
 
-def report_catalog(reports: ReportSet, row_counts: Mapping[str, int]) -> DataFrame:
-    """One row per report, given the sizes that the audit counted. ``cell_range`` covers the header and all rows."""
-    entries = []
-    for position, (name, title) in enumerate(TITLES.items(), start=1):
-        height, width = row_counts[name], len(reports[name].columns)
-        cell_range = f"A1:{_column_letters(width)}{height + 1}"
-        entries.append((name, position, title, table_name(name), height, width, cell_range))
-    return literal_frame(reports["kpi_summary"].sparkSession, entries, _CATALOG_SCHEMA).coalesce(1)
+def _entry(report: str, position: int, column_count: int) -> Column:
+    row_count = F.col(report)
+    return F.struct(
+        F.lit(report).alias("report"),
+        F.lit(position).alias("sort_position"),
+        F.lit(TITLES[report]).alias("title"),
+        F.lit(table_name(report)).alias("table_name"),
+        row_count.alias("row_count"),
+        F.lit(column_count).alias("column_count"),
+        F.format_string(f"A1:{_column_letters(column_count)}%d", row_count + 1).alias("cell_range"),
+    )
+
+
+def report_catalog(reports: ReportSet, control_totals: DataFrame) -> DataFrame:
+    """One row per report, with the size that the audit counted. ``cell_range`` covers the header and all rows."""
+    entries = [_entry(name, position, len(reports[name].columns)) for position, name in enumerate(TITLES, start=1)]
+    return control_totals.select(F.inline(F.array(*entries)))

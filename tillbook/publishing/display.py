@@ -40,15 +40,18 @@ _RENDERERS = {
 
 
 def display_format(column: str) -> str | None:
+    """The format that a column's name calls for; counts and text have none."""
     return PERCENT_FORMAT if column.endswith("_pct") else COLUMN_FORMATS.get(column)
 
 
 def format_report_columns(report: DataFrame) -> DataFrame:
     """Attach to each column the display format that its name calls for."""
-    formats = {column: display_format(column) for column in report.columns}
-    return report.select(
-        *(F.col(column).alias(column, metadata={METADATA_KEY: code}) if code else column for column, code in formats.items())
-    )
+    formatted = {
+        column: F.col(column).alias(column, metadata={METADATA_KEY: code})
+        for column in report.columns
+        if (code := display_format(column))
+    }
+    return report.select(*(formatted.get(column, column) for column in report.columns))
 
 
 def row_key(report: str) -> Column:

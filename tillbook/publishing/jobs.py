@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.reports import REPORTS, run_all_reports
 from tillbook.publishing import audit, display, publication
 from tillbook.sources import tables
-from tillbook.sources.jobs import curated_folder
 from tillbook.storage.versions import Version
 from tillbook.storage.workspace import output_folder
 
@@ -29,13 +28,18 @@ def export_reports(spark: SparkSession, data_dir: str, destination: str | None =
 def export_reports_from_store(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Run the full refresh on the bucket's curated folder, and return the published monthly report."""
     folder = output_folder(spark, destination, "publication")
-    published = publication.export_reports(spark, curated_folder(spark, data_dir), folder)
+    published = publication.export_reports(spark, tables.curated_folder(spark, data_dir), folder)
     return REPORTS["monthly_sales"].ordered(published.read("monthly_sales"))
 
 
 def refresh_publication(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Publish the history, publish again with the batches since, and list the figures that changed."""
-    before = _publish_history(spark, data_dir, destination)
+    """Publish all lines to date, and list the figures that changed since the last publication.
+
+    A destination that has no publication yet first gets that of the history.
+    """
+    before = Version(spark, output_folder(spark, destination, "publication"))
+    if not before.number:
+        before = _publish_history(spark, data_dir, before.root)
     after = publication.publish_atomically(spark, run_all_reports(tables.lines_to_date(spark, data_dir)), before.root)
     return publication.changed_figures(before, after)
 

@@ -53,8 +53,8 @@ def stage_publication(change: Change, reports: ReportSet, file_format: str = "pa
     write_report_tables(change, reports, file_format)
     written = {name: change.read(name) for name in reports}
     totals = audit.control_totals(written)
-    totals.require_agreement()
-    change.create(CATALOG, catalog.report_catalog(written, totals.row_counts), file_format=file_format)
+    audit.require_agreement(totals)
+    change.create(CATALOG, catalog.report_catalog(written, totals), file_format=file_format)
 
 
 def publish_atomically(
@@ -69,7 +69,7 @@ def publish_atomically(
 def publish_csv(spark: SparkSession, reports: ReportSet, destination: str) -> Version:
     """Publish for spreadsheet users, who pick files up by hand: no CSV is written unless the reports agree."""
     computed = dict(zip(reports, checkpoint_all(*reports.values()), strict=True))
-    audit.control_totals(computed).require_agreement()
+    audit.audit_gate(computed)
     return publish_atomically(spark, computed, destination, "csv")
 
 

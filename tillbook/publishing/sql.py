@@ -9,18 +9,21 @@ _TABLE_NAMES = """['tblKpiSummary', 'tblMonthlySales', 'tblProductPerformance',
 # On right reports, both sides of each rule equal one of four totals of the lines.
 RULE_OUTCOMES = over_models(f"""
     WITH totals AS (
-        SELECT count(*)::DECIMAL(38, 3) AS size, coalesce(sum(sold_amount), 0) AS gross, coalesce(sum(line_amount), 0) AS net,
+        SELECT count(*)::DECIMAL(38, 3) AS size, coalesce(sum(sold_amount), 0) AS gross,
+               coalesce(sum(line_amount), 0) AS net,
                (SELECT count(*) FROM order_model)::DECIMAL(38, 3) AS known_orders
         FROM measured),
     sides AS (
         SELECT unnest(range(1, 12))::INT AS rule_no,
                unnest([size, net, size, gross, net, gross, net, gross, net, gross, known_orders]) AS side
         FROM totals)
-    SELECT rule_no, {[rule.name for rule in RULES]}[rule_no] AS rule_name, side AS actual, side AS expected, true AS passed
+    SELECT rule_no, {[rule.name for rule in RULES]}[rule_no] AS rule_name, side AS actual, side AS expected,
+           true AS passed
     FROM sides""")
 
 PUBLICATION_SUMMARY = over_models(f"""
-    SELECT report, sort_position, {_TABLE_NAMES}[sort_position] AS table_name, row_count, sales_total FROM report_sizes""")
+    SELECT report, sort_position, {_TABLE_NAMES}[sort_position] AS table_name, row_count, sales_total
+    FROM report_sizes""")
 
 REPORT_CATALOG = over_models(f"""
     SELECT report, sort_position,
@@ -33,7 +36,8 @@ REPORT_CATALOG = over_models(f"""
 PUBLISHED_PRODUCTS = over_models("FROM product_performance")
 
 _PUBLISHED_MONEY = """
-    SELECT 'monthly_sales' AS report, transaction_month::TEXT AS row_key, gross_sales, net_recorded_value FROM monthly_sales
+    SELECT 'monthly_sales' AS report, transaction_month::TEXT AS row_key, gross_sales, net_recorded_value
+    FROM monthly_sales
     UNION ALL SELECT 'product_performance', stock_code, gross_sales, net_recorded_value FROM product_performance
     UNION ALL SELECT 'country_performance', country, gross_sales, net_recorded_value FROM country_performance"""
 
@@ -41,7 +45,8 @@ CHANGED_FIGURES = f"""
     SELECT report, row_key, if(was.gross_sales ISNULL, 'added', 'changed') AS change_type,
            was.gross_sales AS old_gross_sales, now.gross_sales AS new_gross_sales,
            was.net_recorded_value AS old_net_value, now.net_recorded_value AS new_net_value
-    FROM ({over_models(_PUBLISHED_MONEY, TO_DATE)}) now LEFT JOIN ({over_models(_PUBLISHED_MONEY)}) was USING (report, row_key)
+    FROM ({over_models(_PUBLISHED_MONEY, TO_DATE)}) now
+    LEFT JOIN ({over_models(_PUBLISHED_MONEY)}) was USING (report, row_key)
     WHERE old_gross_sales IS DISTINCT FROM new_gross_sales OR old_net_value IS DISTINCT FROM new_net_value"""
 
 RENDERED_CELLS = over_models(r"""

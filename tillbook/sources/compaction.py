@@ -25,6 +25,22 @@ def _monthly_totals(lines: DataFrame, **counted: Column) -> DataFrame:
     )
 
 
+def _compare_months(source: DataFrame, written: DataFrame) -> DataFrame:
+    """Each month's control totals as written, and whether it is ``intact``: equal in count and value to its source."""
+    before = _monthly_totals(source, source_files=F.col("object_key"))
+    after = _monthly_totals(written, invoices=F.col("invoice"), written_files=F.col("_metadata.file_path"))
+    intact = after.row_count.eqNullSafe(before.row_count) & (after.net_recorded_value == before.net_recorded_value)
+    return after.join(before, "transaction_month", "full").select(
+        "transaction_month",
+        after.row_count,
+        "invoices",
+        after.net_recorded_value,
+        "source_files",
+        "written_files",
+        intact.alias("intact"),
+    )
+
+
 def compact_by_month(dataset: Dataset, destination: str) -> Version:
     """Replace the table ``lines`` by the dataset's lines, and keep their control totals in ``months``.
 
@@ -33,19 +49,7 @@ def compact_by_month(dataset: Dataset, destination: str) -> Version:
     source = dataset.traced_lines.withColumn("transaction_month", month_start("invoice_timestamp"))
     with Change(source.sparkSession, destination) as change:
         change.create(LINES, source.drop("object_key"), partitioning="transaction_month")
-        before = _monthly_totals(source, source_files=F.col("object_key"))
-        after = _monthly_totals(change.read(LINES), invoices=F.col("invoice"), written_files=F.col("_metadata.file_path"))
-        intact = after.row_count.eqNullSafe(before.row_count) & (after.net_recorded_value == before.net_recorded_value)
-        months = after.join(before, "transaction_month", "full").select(
-            "transaction_month",
-            after.row_count,
-            "invoices",
-            after.net_recorded_value,
-            "source_files",
-            "written_files",
-            intact.alias("intact"),
-        )
-        change.create(MONTHS, months)
+        change.create(MONTHS, _compare_months(source, change.read(LINES)))
         if damaged := change.read(MONTHS).where(~F.col("intact")).first():
             raise StoreError(f"The compacted lines of {damaged.transaction_month:%Y-%m} differ from their source.")
     return change

@@ -8,6 +8,7 @@ from operator import or_
 from typing import Literal
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ class Dataset:
 
 
 def lacks_required_value() -> Column:
+    """Whether a line has a null where the schema allows none."""
     return reduce(or_, (F.col(column).isNull() for column in REQUIRED_COLUMNS))
 
 
@@ -51,21 +53,20 @@ def scan_parquet_file(spark: SparkSession, path: str | os.PathLike, nullability:
     if not (file.is_file() and file.uri.lower().endswith(PARQUET_SUFFIX)):
         raise SourceError(f"There is no Parquet file at {file.uri}.")
     root, _, name = file.uri.rpartition("/")
-    verdict = footers.judge_files([pa.record_batch({"object_key": [name], "path": [file.uri]})])
-    return _load(spark.createDataFrame(pa.Table.from_batches(verdict)), root, escape_glob(file.uri), nullability)
+    lines = _scan(spark, root, escape_glob(file.uri))
+    verdict = footers.check_files([pa.record_batch({"object_key": [name], "path": [file.uri]})])
+    return _admit(spark.createDataFrame(pa.Table.from_batches(verdict)), lines, root, nullability)
 
 
 def scan_parquet_tree(
     spark: SparkSession, root: str | os.PathLike, nullability: Nullability = "strict", name_prefix: str = ""
 ) -> Dataset:
     """Load every Parquet file at any depth below a folder. Folders named ``key=value`` add no column."""
-    folder = StoragePath(spark, root)
-    if not folder.exists():
-        raise SourceError(f"There is nothing at {folder.uri}.")
-    verdicts = checkpoint(footers.validate_file_schemas(list_parquet_files(spark, folder.uri, name_prefix)))
-    root = folder.uri.rstrip("/")
-    pattern = escape_glob(f"{root}/{name_prefix}") + ("*" if name_prefix else "")
-    return _load(verdicts, root, pattern, nullability)
+    folder = StoragePath(spark, root).uri.rstrip("/")
+    # The scan settles on its files first, so that one which arrives during the check is not read unchecked.
+    lines = _scan(spark, folder, escape_glob(f"{folder}/{name_prefix}") + ("*" if name_prefix else ""))
+    verdicts = checkpoint(footers.validate_file_schemas(list_parquet_files(spark, root, name_prefix)))
+    return _admit(verdicts, lines, folder, nullability)
 
 
 def scan_object_store(
@@ -119,8 +120,8 @@ def _mismatch(subject: str, problem: str, found: str) -> SchemaError:
     )
 
 
-def _load(verdicts: DataFrame, root: str, pattern: str, nullability: Nullability) -> Dataset:
-    """Refuse the files if any verdict forbids loading them, and otherwise plan their scan."""
+def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullability) -> Dataset:
+    """Refuse the files if any verdict forbids loading them; otherwise add the lines that the scan passes over."""
     if nullability not in ("strict", "data"):
         raise ValueError(f"nullability must be 'strict' or 'data', not {nullability!r}.")
     tolerated = F.col("problem").eqNullSafe(footers.NULLABILITY) & F.lit(nullability == "data")
@@ -134,24 +135,34 @@ def _load(verdicts: DataFrame, root: str, pattern: str, nullability: Nullability
         F.min(F.when(refused, F.struct("object_key", "problem", "found"))).alias("first_refused"),
     ).first()
     if not census.files:
-        raise SourceError(f"There are no Parquet files in {pattern}.")
+        raise SourceError(f"There are no Parquet files to load in {root}.")
     if bad := census.first_refused:
         extent = f"{bad.problem}; {census.refused} of {census.files} files are refused"
         raise _mismatch(f"{root}/{bad.object_key}", extent, bad.found)
 
-    lines = _scan(verdicts.sparkSession, root, pattern)
     if census.unscannable:
-        others = verdicts.where(unscannable).select("object_key", F.concat(F.lit(f"{root}/"), "object_key").alias("path"))
-        lines = lines.where(~unscannable).union(decode_lines(others))
-    # Parquet statistics answer this filter, so row groups without nulls are not read.
-    if census.tolerated and (gap := lines.where(lacks_required_value()).select("object_key").first()):
-        found = verdicts.where(F.col("object_key") == gap.object_key).first().found
-        raise _mismatch(f"{root}/{gap.object_key}", "a required column holds a null", found)
+        path = F.concat(F.lit(f"{root}/"), "object_key").alias("path")
+        lines = lines.where(~unscannable).union(decode_lines(verdicts.where(unscannable).select("object_key", path)))
+    if census.tolerated:
+        _require_values(verdicts, lines, root)
     return Dataset(verdicts, lines)
 
 
+def _require_values(verdicts: DataFrame, lines: DataFrame, root: str) -> None:
+    """Refuse a null in a required column. Parquet statistics spare reading the row groups that have none."""
+    (holed_file,) = lines.where(lacks_required_value()).agg(F.min("object_key")).first()
+    if holed_file is not None:
+        found = verdicts.where(F.col("object_key") == holed_file).first().found
+        raise _mismatch(f"{root}/{holed_file}", "a required column holds a null", found)
+
+
 def _scan(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    lines = spark.read.schema(LINE_SCHEMA).parquet(pattern, recursiveFileLookup=True, pathGlobFilter=_PARQUET_GLOB)
+    try:
+        lines = spark.read.schema(LINE_SCHEMA).parquet(pattern, recursiveFileLookup=True, pathGlobFilter=_PARQUET_GLOB)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SourceError(f"There is nothing at {pattern}.") from error
     # The path is percent-encoded, but a plus sign in it stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return lines.select(F.substr(path, F.lit(len(root) + 2)).alias("object_key"), *LINE_COLUMNS)

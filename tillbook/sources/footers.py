@@ -98,7 +98,7 @@ def _verdict(source: pa.NativeFile, decode_pages: bool) -> dict:
     return {"ok": problem is None, "problem": problem, "row_count": parquet.metadata.num_rows, "found": found}
 
 
-def judge_files(batches: Iterator[pa.RecordBatch], decode_pages: bool = False) -> Iterator[pa.RecordBatch]:
+def check_files(batches: Iterator[pa.RecordBatch], decode_pages: bool = False) -> Iterator[pa.RecordBatch]:
     """Turn batches of files into batches of verdicts."""
     access = FileAccess()
     for files in batches:
@@ -115,4 +115,4 @@ def validate_file_schemas(files: DataFrame, decode_pages: bool = False) -> DataF
     ``found`` is the schema of a mismatching file, to be read against ``describe_schema()``, or the reason
     why it is unreadable. ``decode_pages`` also finds damage behind a sound footer, by reading whole files.
     """
-    return files.mapInArrow(partial(judge_files, decode_pages=decode_pages), from_arrow_schema(_VERDICT))
+    return files.mapInArrow(partial(check_files, decode_pages=decode_pages), from_arrow_schema(_VERDICT))

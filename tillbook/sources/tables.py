@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.models import analytics_transactions
 from tillbook.schema import DELIVERY_SCHEMA, LINE_SCHEMA, OBJECT_SCHEMA
 from tillbook.sources.datasets import load_curated, union_batches
+from tillbook.sources.objects import restore_objects
 from tillbook.storage.paths import escape_glob
 
 HISTORY = "curated_transactions"
@@ -21,11 +22,15 @@ SCHEMAS = {
     OBJECTS: OBJECT_SCHEMA,
 }
 
+# The bucket's folder of deliveries that are ready for reporting.
+CURATED_FOLDER = "curated"
+
 # A stream that starts on a backlog works through it in steps of this size for each core of the cluster.
 STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table is stored."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -60,3 +65,9 @@ def lines_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the history, after checking each of its files."""
     return load_curated(spark, table_path(data_dir, HISTORY), nullability="data").lines
+
+
+def curated_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the bucket's curated folder as files, and return its location."""
+    bucket = restore_objects(read_table(spark, data_dir, OBJECTS), f"{CURATED_FOLDER}/")
+    return f"{bucket}/{CURATED_FOLDER}"

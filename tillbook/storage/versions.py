@@ -67,7 +67,7 @@ class Version:
         self.tables: dict[str, StoredTable] = {}
         self.marks: dict[str, Any] = {}
         if self.number:
-            manifest = json.loads(self._manifest_path(self.number).read_text())
+            manifest = self._read_manifest()
             self.tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
             self.marks = manifest["marks"]
 
@@ -78,6 +78,12 @@ class Version:
     def _manifest_path(self, number: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.root}/versions/{number:010d}.json")
 
+    def _read_manifest(self) -> dict:
+        path = self._manifest_path(self.number)
+        if not path.exists():
+            raise StoreError(f"There is no version {self.number} of {self.root}.")
+        return json.loads(path.read_text())
+
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 

@@ -18,7 +18,7 @@ _EVENT = [*_PURCHASE, "invoice", "invoice_timestamp", "is_cancelled"]
 
 
 def _side(events: DataFrame, name: str) -> DataFrame:
-    return events.select(*_PURCHASE, F.col("invoice").alias(f"{name}_invoice"), F.col("invoice_timestamp").alias(f"{name}_timestamp"))
+    return events.selectExpr(*_PURCHASE, f"invoice AS {name}_invoice", f"invoice_timestamp AS {name}_timestamp")
 
 
 def _matches(sold: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -49,5 +49,6 @@ def record_quick_cancellations(change: Change, transactions: DataFrame) -> None:
     """Store the new events, and every match that one of them completes. So each match is written once."""
     events = transactions.where(has_customer() & ~is_adjustment()).select(*_EVENT)
     earlier = _stored_neighbours(change, events) if EVENTS in change else events.limit(0)
-    new = change.append(EVENTS, join_on(events.distinct(), earlier, _EVENT, "left_anti"), months_of("invoice_timestamp"))
+    unseen = join_on(events.distinct(), earlier, _EVENT, "left_anti")
+    new = change.append(EVENTS, unseen, months_of("invoice_timestamp"))
     change.append(MATCHES, _matches(new, new.unionByName(earlier)).unionByName(_matches(earlier, new)))

@@ -16,7 +16,7 @@ OPEN_DAYS = 7
 
 
 def is_late() -> Column:
-    """Judged by the line's own delivery time. A watermark would make it depend on the order of reading."""
+    """Decided by the line's own delivery time. A watermark would make it depend on the order of reading."""
     return F.datediff(transaction_date("delivered_at"), "transaction_date") > OPEN_DAYS
 
 

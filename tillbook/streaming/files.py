@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillbook.incremental.totals import QUALITY_TOTALS
 from tillbook.plans.models import analytics_transactions
 from tillbook.sources import intake
+from tillbook.sources.objects import spread
 from tillbook.storage.versions import Change, Version
 
 
 def take_in_files(change: Change, files: DataFrame) -> None:
     """Check arriving files, record the rejected ones with reasons, and add the others to the totals."""
-    QUALITY_TOTALS.merge(change, analytics_transactions(intake.admit_files(change, files)))
+    QUALITY_TOTALS.merge(change, analytics_transactions(intake.admit_files(change, spread(files))))
 
 
 def intake_status(version: Version) -> DataFrame:

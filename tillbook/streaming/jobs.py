@@ -52,7 +52,8 @@ def stream_daily_sales_late_lines(spark: SparkSession, data_dir: str, destinatio
 
 def stream_customer_new_repeat(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Track each customer's new and repeat sales, relabelling when an earlier order arrives late."""
-    return _catch_up(_arriving_lines(spark, data_dir), orders.merge_customer_split, destination).read(orders.CUSTOMER_SPLIT)
+    stored = _catch_up(_arriving_lines(spark, data_dir), orders.merge_customer_split, destination)
+    return stored.read(orders.CUSTOMER_SPLIT)
 
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

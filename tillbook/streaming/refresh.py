@@ -1,20 +1,16 @@
 """The automatic refresh: every group of arrivals yields a new, reconciled publication."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 
 from tillbook.incremental import orders, totals
+from tillbook.plans import models
 from tillbook.publishing.publication import stage_publication
 from tillbook.session import concurrently
 from tillbook.storage.versions import Change
-
-# The running totals behind each report but the customer report, in which old figures can change.
-_REPORT_TOTALS = {
-    "kpi_summary": totals.KPI_TOTALS,
-    "monthly_sales": totals.MONTHLY_TOTALS,
-    "product_performance": totals.PRODUCT_TOTALS,
-    "country_performance": totals.COUNTRY_TOTALS,
-    "data_quality_summary": totals.QUALITY_TOTALS,
-}
+from tillbook.storage.workspace import checkpoint
 
 
 def republish(change: Change, transactions: DataFrame) -> None:
@@ -22,7 +18,22 @@ def republish(change: Change, transactions: DataFrame) -> None:
 
     Totals and publication are one change, so a refusal leaves both as they were.
     """
-    merges = [*(table.merge for table in _REPORT_TOTALS.values()), orders.merge_customer_totals]
-    concurrently(change.spark, lambda merge: merge(change, transactions), merges)
-    reports = {name: table.read(change) for name, table in _REPORT_TOTALS.items()}
-    stage_publication(change, {**reports, "customer_monthly": change.read(orders.CUSTOMER_TOTALS)})
+    documents = checkpoint(models.documents(transactions, "transaction_month", "country"))
+    merges = [
+        partial(totals.PRODUCT_TOTALS.merge, change, transactions),
+        partial(totals.QUALITY_TOTALS.merge, change, transactions),
+        partial(totals.KPI_TOTALS.merge, change, documents),
+        partial(totals.MONTHLY_TOTALS.merge, change, documents),
+        partial(totals.COUNTRY_TOTALS.merge, change, documents),
+        partial(orders.merge_customer_totals, change, models.document_orders(documents)),
+    ]
+    concurrently(change.spark, call, merges)
+    reports = {
+        "kpi_summary": totals.KPI_TOTALS.read(change),
+        "monthly_sales": totals.MONTHLY_TOTALS.read(change),
+        "product_performance": totals.PRODUCT_TOTALS.read(change),
+        "country_performance": totals.COUNTRY_TOTALS.read(change),
+        "customer_monthly": change.read(orders.CUSTOMER_TOTALS),
+        "data_quality_summary": totals.QUALITY_TOTALS.read(change),
+    }
+    stage_publication(change, reports)

@@ -3,21 +3,30 @@
 Equal lines have the same month, so the table of kept lines is partitioned by it and serves as the memory.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_on, lookup, narrow_to
-from tillbook.schema import DELIVERY_COLUMNS, LINE_COLUMNS
+from tillbook.operators.joins import join_on, lookup_table, narrow_to
+from tillbook.schema import LINE_COLUMNS
 from tillbook.storage.versions import Change, months_of
 from tillbook.storage.workspace import checkpoint
 
 KEPT_LINES = "kept_lines"
 
 
-def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each distinct line, with the earliest delivery that holds it."""
-    first = F.min(F.struct("delivered_at", "batch_id")).alias("first")
-    return deliveries.groupBy(*LINE_COLUMNS).agg(first).select("first.*", *LINE_COLUMNS)
+def _delivery() -> Column:
+    return F.struct("delivered_at", "batch_id")
+
+
+def _resent_lines(deliveries: DataFrame) -> DataFrame:
+    """Each line that is in several deliveries, with the ``first`` of them."""
+    spans = deliveries.groupBy(*LINE_COLUMNS).agg(F.min(_delivery()).alias("first"), F.max(_delivery()).alias("last"))
+    return spans.where(F.col("first") < F.col("last")).drop("last")
+
+
+def _without_resends(deliveries: DataFrame, resent: DataFrame) -> DataFrame:
+    is_first = F.col("first").isNull() | (F.col("first") == _delivery())
+    return join_on(deliveries, resent, LINE_COLUMNS, "left").where(is_first).drop("first")
 
 
 def keep_first_deliveries(change: Change, arrivals: DataFrame) -> None:
@@ -25,16 +34,13 @@ def keep_first_deliveries(change: Change, arrivals: DataFrame) -> None:
 
     Should an earlier delivery be read after a later one, it takes the place of the later one's copies.
     """
-    if KEPT_LINES not in change:
-        kept = join_on(arrivals, _first_deliveries(arrivals), DELIVERY_COLUMNS, "left_semi")
-        change.create(KEPT_LINES, kept, months_of("invoice_timestamp"))
-        return
-
-    nearby = change.read(KEPT_LINES, change.partitions_of(KEPT_LINES, arrivals))
-    rivals = checkpoint(narrow_to(nearby, arrivals, LINE_COLUMNS).distinct())
-    firsts = checkpoint(_first_deliveries(arrivals.unionByName(rivals)))
-    superseded = join_on(rivals, firsts, DELIVERY_COLUMNS, "left_anti")
-    kept = join_on(arrivals, firsts, DELIVERY_COLUMNS, "left_semi")
-    if reopened := change.partitions_of(KEPT_LINES, superseded):
-        kept = kept.unionByName(lookup(change.read(KEPT_LINES, reopened), superseded, DELIVERY_COLUMNS, "left_anti"))
-    change.rewrite(KEPT_LINES, kept, reopened)
+    if KEPT_LINES in change:
+        nearby = change.read(KEPT_LINES, change.partitions_of(KEPT_LINES, arrivals))
+        rivals = checkpoint(narrow_to(nearby, arrivals, LINE_COLUMNS).distinct())
+        resent = lookup_table(_resent_lines(arrivals.unionByName(rivals)))
+        superseded = join_on(rivals, resent, LINE_COLUMNS).where(F.col("first") < _delivery())
+        if reopened := change.partitions_of(KEPT_LINES, superseded):
+            change.rewrite(KEPT_LINES, _without_resends(change.read(KEPT_LINES, reopened), resent), reopened)
+    else:
+        resent = lookup_table(_resent_lines(arrivals))
+    change.append(KEPT_LINES, _without_resends(arrivals, resent), months_of("invoice_timestamp"))

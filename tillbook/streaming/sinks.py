@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.errors import StoreError
 from tillbook.incremental.loads import Merge
 from tillbook.storage.versions import Change
-from tillbook.storage.workspace import checkpoint
 
-_LAST_BATCH = "stream batch"
+PROGRESS_FOLDER = "_progress"
 
+_STREAM_MARK = "stream"
+# Set by Spark while a micro-batch runs. The id lasts as long as the stream's progress folder.
+_STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
-def _start(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> StreamingQuery:
+
+def _start(writer: DataStreamWriter, destination: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{destination}/{PROGRESS_FOLDER}").trigger(**trigger).start()
 
 
 def append_to_folder(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -20,7 +24,20 @@ def append_to_folder(stream: DataFrame, folder: str, interval: str | None = None
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without, it stops once it has caught up.
     """
-    return _start(stream.writeStream.format("parquet").option("path", folder), f"{folder}/_progress", interval)
+    return _start(stream.writeStream.format("parquet").option("path", folder), folder, interval)
+
+
+def _apply_once(change: Change, merge: Merge, batch: DataFrame, number: int) -> None:
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+    applied = change.marks.get(_STREAM_MARK, {"id": stream_id, "batch": -1})
+    if applied["id"] != stream_id:
+        raise StoreError(f"The stream that filled {change.root} has lost its progress, so rows would count twice.")
+    if number > applied["batch"]:
+        merge(change, batch)
+        change.marks[_STREAM_MARK] = {"id": stream_id, "batch": number}
+    else:
+        # A replayed batch must be computed too, or the operators upstream would not save their state.
+        batch.count()
 
 
 def merge_into_tables(stream: DataFrame, merge: Merge, destination: str, interval: str | None = None) -> StreamingQuery:
@@ -31,21 +48,22 @@ def merge_into_tables(stream: DataFrame, merge: Merge, destination: str, interva
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        # A replayed batch must be computed too, or the operators upstream would not save their state.
-        rows = checkpoint(batch)
-        with Change(rows.sparkSession, destination) as change:
-            if number > change.marks.get(_LAST_BATCH, -1):
-                merge(change, rows)
-                change.marks[_LAST_BATCH] = number
+        batch.persist()
+        try:
+            with Change(batch.sparkSession, destination) as change:
+                _apply_once(change, merge, batch, number)
+        finally:
+            batch.unpersist()
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(commit), f"{destination}/progress", interval)
+    return _start(stream.writeStream.outputMode("update").foreachBatch(commit), destination, interval)
 
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the streams have ended. If one fails, the others are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

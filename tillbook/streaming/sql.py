@@ -9,7 +9,8 @@ REPORT_SIZES_TO_DATE = over_models("SELECT report, row_count, sales_total FROM r
 
 DAILY_SALES_BY_LATENESS = over_models(
     """
-    SELECT transaction_date, count_if(NOT late)::BIGINT AS on_time_rows, sum(if(late, 0, sold_amount)) AS on_time_gross_sales,
+    SELECT transaction_date, count_if(NOT late)::BIGINT AS on_time_rows,
+           sum(if(late, 0, sold_amount)) AS on_time_gross_sales,
            count_if(late)::BIGINT AS late_rows, sum(if(late, sold_amount, 0)) AS late_gross_sales
     FROM (SELECT *, delivered_at::DATE > transaction_date + 7 AS late FROM measured) GROUP BY 1""",
     DELIVERED,
@@ -17,7 +18,8 @@ DAILY_SALES_BY_LATENESS = over_models(
 
 NEW_REPEAT_BY_CUSTOMER = over_models(
     """
-    SELECT customer_id, invoice AS first_invoice, order_timestamp AS first_order_timestamp, order_value AS new_customer_sales,
+    SELECT customer_id, invoice AS first_invoice, order_timestamp AS first_order_timestamp,
+           order_value AS new_customer_sales,
            count(*) OVER account - 1 AS repeat_customer_orders,
            sum(order_value) OVER account - order_value AS repeat_customer_sales
     FROM order_model WINDOW account AS (PARTITION BY customer_id) QUALIFY customer_order_type = 'new'""",
@@ -32,6 +34,7 @@ QUICK_CANCELLATIONS = over_models(
     SELECT DISTINCT customer_id, stock_code, sales.invoice AS sale_invoice, sales.invoice_timestamp AS sale_timestamp,
            lines.invoice AS cancellation_invoice, lines.invoice_timestamp AS cancellation_timestamp
     FROM sales JOIN lines USING (customer_id, stock_code)
-    WHERE lines.is_cancelled AND cancellation_timestamp BETWEEN sale_timestamp AND sale_timestamp + INTERVAL 168 HOUR""",
+    WHERE lines.is_cancelled
+      AND cancellation_timestamp BETWEEN sale_timestamp AND sale_timestamp + INTERVAL 168 HOUR""",
     DELIVERED,
 )
