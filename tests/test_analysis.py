@@ -51,9 +51,10 @@ def test_order_value_quantiles(spark, data_dir):
     markets = jobs.approx_order_value_quantiles(spark, data_dir).collect()
     assert {row.country: row.completed_orders for row in markets} == {key: len(held) for key, held in values.items()}
     for market in markets:
+        orders = market.completed_orders
         for name, share in estimates.ORDER_VALUE_QUANTILES.items():
             ranks = [rank for rank, value in enumerate(sorted(values[market.country]), 1) if value == market[name]]
-            assert min(abs(rank - share * market.completed_orders) for rank in ranks) <= 0.005 * market.completed_orders + 1
+            assert min(abs(rank - share * orders) for rank in ranks) <= 0.005 * orders + 1
 
 
 def test_quantile_keeps_digits_that_a_double_would_lose(spark):
@@ -77,7 +78,9 @@ def test_frequent_products(spark, data_dir):
 
 def test_frequent_products_of_a_catalogue_larger_than_the_sketch(spark):
     code = "CAST(CASE WHEN id % 5 = 0 THEN id % 500 WHEN id % 5 = 1 THEN id % 1005 ELSE id + 2000 END AS STRING)"
-    sales = spark.range(300_000).selectExpr(f"{code} AS stock_code", "false AS is_cancelled", "1 AS quantity", "1 AS unit_price")
+    sales = spark.range(300_000).selectExpr(
+        f"{code} AS stock_code", "false AS is_cancelled", "1 AS quantity", "1 AS unit_price"
+    )
     counts = Counter(sales.toArrow()["stock_code"].to_pylist())
     assert_frequent_products(estimates.approx_frequent_products(sales).collect(), counts)
 

@@ -50,18 +50,23 @@ SQL_OF = {
     quality.adjustment_breakdown: quality_sql.ADJUSTMENT_BREAKDOWN,
     quality.price_outlier_lines: quality_sql.PRICE_OUTLIER_LINES,
     quality.sample_invoices: quality_sql.SAMPLED_INVOICES,
+    quality.spelling_variants: quality_sql.SPELLING_VARIANTS,
+    quality.invoice_number_gaps: quality_sql.INVOICE_NUMBER_GAPS,
     quality.product_net_bridge: quality_sql.PRODUCT_NET_BRIDGE,
     quality.monthly_grain_bridge: quality_sql.MONTHLY_GRAIN_BRIDGE,
     quality.batch_quality_monitor: quality_sql.BATCH_QUALITY,
     quality.batch_overlap: quality_sql.BATCH_OVERLAP,
     analysis.daily_sales_trend: analysis_sql.DAILY_SALES_TREND,
     analysis.monthly_growth: analysis_sql.MONTHLY_GROWTH,
+    analysis.sales_variance_bridge: analysis_sql.SALES_VARIANCE_BRIDGE,
     analysis.kpis_by_delivery_date: analysis_sql.KPIS_BY_DELIVERY_DATE,
     analysis.customer_rfm_scores: analysis_sql.CUSTOMER_RFM_SCORES,
     analysis.cohort_retention: analysis_sql.COHORT_RETENTION,
     analysis.customer_lifecycle_monthly: analysis_sql.CUSTOMER_LIFECYCLE,
     analysis.repeat_order_gaps: analysis_sql.REPEAT_ORDER_GAPS,
+    analysis.customer_concentration: analysis_sql.CUSTOMER_CONCENTRATION,
     analysis.match_cancellations_to_sales: analysis_sql.MATCHED_CANCELLATIONS,
+    analysis.returns_by_sale_month: analysis_sql.RETURNS_BY_SALE_MONTH,
     analysis.product_abc_classes: analysis_sql.PRODUCT_ABC_CLASSES,
     analysis.description_history: analysis_sql.DESCRIPTION_HISTORY,
     analysis.linked_stock_codes: analysis_sql.LINKED_STOCK_CODES,

@@ -14,7 +14,7 @@ from tillbook.storage.workspace import checkpoint
 
 
 def _basket_contents(transactions: DataFrame) -> DataFrame:
-    contents = models.filter_sales(transactions).select(F.col("invoice").alias("basket"), F.col("stock_code").alias("item"))
+    contents = models.filter_sales(transactions).select("invoice", "stock_code").toDF("basket", "item")
     return checkpoint(contents.distinct())
 
 

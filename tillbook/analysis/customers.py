@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import measures
 from tillbook.functions.scalars import month_index, safe_ratio, transaction_date
-from tillbook.operators.asof import asof_join
 from tillbook.operators.calendars import fill_calendar
-from tillbook.operators.ranking import with_bands
-from tillbook.plans import models
+from tillbook.operators.ranking import top_per_group, with_bands
+from tillbook.plans import models, reports
 from tillbook.storage.workspace import checkpoint
 
 
@@ -52,8 +51,14 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     # The whole cohort is active in its first month, and never more of it later.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return cells.select(
-        "cohort_month", "months_since", size.alias("cohort_customers"), "active_customers", "completed_orders", "order_sales"
-    ).withColumn("retention", safe_ratio("active_customers", "cohort_customers"))
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_customers"),
+        "active_customers",
+        "completed_orders",
+        "order_sales",
+        safe_ratio("active_customers", size).alias("retention"),
+    )
 
 
 def customer_lifecycle_monthly(orders: DataFrame) -> DataFrame:
@@ -73,12 +78,14 @@ def customer_lifecycle_monthly(orders: DataFrame) -> DataFrame:
         )
     )
     active_before = F.lag("active_customers", default=0).over(Window.orderBy("order_month"))
-    return fill_calendar(months, "order_month", "month").withColumn("lapsed_customers", active_before - F.col("retained_customers"))
+    lapsed = active_before - F.col("retained_customers")
+    return fill_calendar(months, "order_month", "month").withColumn("lapsed_customers", lapsed)
 
 
 def repeat_order_gaps(transactions: DataFrame) -> DataFrame:
     """Each repeat customer's days between orders, and whether they have now been away longer than ever."""
-    days = models.known_orders(transactions).select("customer_id", transaction_date("order_timestamp").alias("day")).distinct()
+    orders = models.known_orders(transactions)
+    days = orders.select("customer_id", transaction_date("order_timestamp").alias("day")).distinct()
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
     customers = (
         days.withColumn("gap", gap)
@@ -93,18 +100,33 @@ def repeat_order_gaps(transactions: DataFrame) -> DataFrame:
         )
     )
     away = F.datediff(models.latest_date(transactions), "last_day")
-    return customers.withColumns({"days_since_last": away, "overdue": away > F.col("longest_gap_days")}).drop("last_day")
-
-
-def match_cancellations_to_sales(transactions: DataFrame) -> DataFrame:
-    """Each cancellation line with the customer's latest sale of that product, since it names no order."""
-    keys = ["customer_id", "stock_code"]
-    shown = ["invoice", "stock_code", "customer_id", "invoice_timestamp", "quantity", "line_amount"]
-    cancellations = transactions.where("is_cancelled").select(*shown)
-    sales = models.filter_known_sales(transactions).select(*keys, "invoice_timestamp", "invoice")
-    return asof_join(cancellations, sales, keys, "invoice_timestamp", "sale").select(
-        *shown,
-        F.col("sale.invoice").alias("sale_invoice"),
-        F.col("sale.invoice_timestamp").alias("sale_timestamp"),
-        F.datediff(transaction_date("invoice_timestamp"), transaction_date("sale.invoice_timestamp")).alias("days_after"),
+    overdue = away > F.col("longest_gap_days")
+    return customers.withColumns({"days_since_last": away, "overdue": overdue}).drop("last_day")
+
+
+def customer_concentration(transactions: DataFrame, leaders: int = 10) -> DataFrame:
+    """How far each month's sales to identified customers depend on a few of them.
+
+    Only customers whose sales that month are positive count. ``effective_customers`` is the inverse of the
+    Herfindahl index: the number of equally large customers that would be as concentrated.
+    """
+    month, sales = ["transaction_month"], F.col("gross_sales")
+    monthly = models.filter_known_sales(transactions).groupBy(*month, "customer_id").agg(measures.gross_sales())
+    accounts = checkpoint(monthly.where(sales > 0))
+    totals = accounts.groupBy(*month).agg(
+        F.count("*").alias("customers"),
+        F.sum(sales).alias("customer_sales"),
+        safe_ratio(F.sum(sales) ** 2, F.sum(sales**2)).alias("effective_customers"),
+    )
+    is_largest = F.col("sort_position") == 1
+    largest = top_per_group(accounts, month, reports.gross_sales_order("customer_id"), leaders).groupBy(*month).agg(
+        F.max(F.when(is_largest, F.col("customer_id"))).alias("largest_customer_id"),
+        F.max(sales).alias("largest_sales"),
+        F.sum(sales).alias("leaders_sales"),
+    )
+    return totals.join(largest, month).select(
+        *totals.columns,
+        "largest_customer_id",
+        safe_ratio("largest_sales", "customer_sales").alias("largest_share"),
+        safe_ratio("leaders_sales", "customer_sales").alias("leaders_share"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import measures
-from tillbook.operators.joins import join_on
+from tillbook.operators.joins import lookup
 from tillbook.plans import models
 from tillbook.storage.versions import Change, Version
 from tillbook.storage.workspace import checkpoint
@@ -50,8 +50,8 @@ def store_monthly_reach(transactions: DataFrame, destination: str) -> Version:
 def roll_up_reach(monthly_reach: DataFrame) -> DataFrame:
     """Sales and estimated reach of every month, quarter and year and of all time, from the summaries alone."""
     labels = [F.date_format("transaction_month", pattern) for pattern in ("yyyy-MM", "yyyy-'Q'Q", "yyyy")]
-    periods = monthly_reach.withColumn("period_label", F.explode(F.array(*labels, F.lit("all")))).groupBy("period_label")
-    merged = periods.agg(
+    periods = monthly_reach.withColumn("period_label", F.explode(F.array(*labels, F.lit("all"))))
+    merged = periods.groupBy("period_label").agg(
         F.sum("gross_sales").alias("gross_sales"),
         F.hll_union_agg("orders").alias("orders"),
         F.hll_union_agg("customers").alias("customers"),
@@ -61,7 +61,8 @@ def roll_up_reach(monthly_reach: DataFrame) -> DataFrame:
 
 def approx_order_value_quantiles(transactions: DataFrame) -> DataFrame:
     """Median and upper order values per market, where a few huge orders make the average misleading."""
-    orders = checkpoint(models.filter_sales(transactions).groupBy("country", "invoice").agg(measures.gross_sales()).drop("invoice"))
+    sales = models.filter_sales(transactions)
+    orders = checkpoint(sales.groupBy("country", "invoice").agg(measures.gross_sales()).drop("invoice"))
     value = F.col("gross_sales").cast("double")
     estimates = orders.groupBy("country").agg(
         F.percentile_approx(value, list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
@@ -71,7 +72,8 @@ def approx_order_value_quantiles(transactions: DataFrame) -> DataFrame:
         F.max(F.when(value == F.col("estimates")[position], F.col("gross_sales"))).alias(name)
         for position, name in enumerate(ORDER_VALUE_QUANTILES)
     ]
-    return join_on(orders, estimates, ["country"]).groupBy("country").agg(F.count("*").alias("completed_orders"), *amounts)
+    markets = lookup(orders, estimates, ["country"]).groupBy("country")
+    return markets.agg(F.count("*").alias("completed_orders"), *amounts)
 
 
 def approx_frequent_products(transactions: DataFrame, one_in: int = 500) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analysis import baskets, customers, estimates, products, trends
+from tillbook.analysis import baskets, cancellations, customers, estimates, products, trends, variance
 from tillbook.plans.models import known_orders
 from tillbook.sources.tables import deliveries, history
 from tillbook.storage.workspace import output_folder
@@ -18,6 +18,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_growth(history(spark, data_dir))
 
 
+def sales_variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in sales, split into volume, price, and gained and lost products."""
+    return variance.sales_variance_bridge(history(spark, data_dir))
+
+
 def kpis_by_delivery_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures as they stood after each day's deliveries."""
     return trends.kpis_by_delivery_date(history(spark, data_dir), deliveries(spark, data_dir))
@@ -43,9 +48,19 @@ def repeat_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_order_gaps(history(spark, data_dir))
 
 
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's sales depend on its largest customers."""
+    return customers.customer_concentration(history(spark, data_dir))
+
+
 def match_cancellations_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancellation line traced to the customer's latest sale of that product."""
-    return customers.match_cancellations_to_sales(history(spark, data_dir))
+    return cancellations.match_cancellations_to_sales(history(spark, data_dir))
+
+
+def returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each month's sales that was later cancelled."""
+    return cancellations.returns_by_sale_month(history(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

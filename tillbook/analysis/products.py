@@ -33,19 +33,23 @@ def product_abc_classes(transactions: DataFrame) -> DataFrame:
     return ranked.withColumns({"cumulative_share": safe_ratio("cumulative_sales", total), "abc_class": abc_class})
 
 
-def description_history(transactions: DataFrame) -> DataFrame:
-    """The periods in which the product report would have shown each of a product's descriptions."""
-    product, time = ["stock_code"], ["valid_from"]
+def _description_changes(transactions: DataFrame) -> DataFrame:
+    """The moments at which a product's description, the greatest of that moment, differs from the one before."""
     moments = (
         transactions.where(F.col("description").isNotNull())
         .groupBy("stock_code", F.col("invoice_timestamp").alias("valid_from"))
         .agg(F.max("description").alias("description"))
     )
     previous = running_max(F.struct("valid_from", "description"), include_current=False)
-    changed = ~F.col("description").eqNullSafe(F.col("previous.description"))
-    changes = with_running(moments, product, time, previous=previous).where(changed).drop("previous")
-    periods = with_running(checkpoint(changes), product, time, period_number=row_position())
-    ends = periods.select("stock_code", (F.col("period_number") - 1).alias("period_number"), F.col("valid_from").alias("valid_to"))
+    swept = with_running(moments, ["stock_code"], ["valid_from"], previous=previous)
+    return swept.where(~F.col("description").eqNullSafe(F.col("previous.description"))).drop("previous")
+
+
+def description_history(transactions: DataFrame) -> DataFrame:
+    """The periods in which the product report would have shown each of a product's descriptions."""
+    changes = checkpoint(_description_changes(transactions))
+    periods = with_running(changes, ["stock_code"], ["valid_from"], period_number=row_position())
+    ends = periods.selectExpr("stock_code", "period_number - 1 AS period_number", "valid_from AS valid_to")
     return periods.join(ends, ["stock_code", "period_number"], "left").select(
         "stock_code", "period_number", "description", "valid_from", "valid_to"
     )
@@ -61,7 +65,13 @@ def linked_stock_codes(transactions: DataFrame) -> DataFrame:
     links = join_on(named, hubs, ["name"]).select(F.col("stock_code").alias("source"), "target")
     components = connected_components(links).withColumnRenamed("node", "stock_code")
 
-    codes = listings.groupBy("stock_code").agg(F.sum("gross_sales").alias("gross_sales"))
-    grouped = codes.join(components, "stock_code", "left").withColumn("group_code", F.coalesce("component", "stock_code"))
-    groups = grouped.groupBy("group_code").agg(F.count("*").alias("group_size"), F.sum("gross_sales").alias("group_gross_sales"))
-    return join_on(grouped.select("stock_code", "group_code"), groups, ["group_code"])
+    codes = (
+        listings.groupBy("stock_code")
+        .agg(F.sum("gross_sales").alias("gross_sales"))
+        .join(components, "stock_code", "left")
+        .withColumn("group_code", F.coalesce("component", "stock_code"))
+    )
+    groups = codes.groupBy("group_code").agg(
+        F.count("*").alias("group_size"), F.sum("gross_sales").alias("group_gross_sales")
+    )
+    return join_on(codes.select("stock_code", "group_code"), groups, ["group_code"])

@@ -27,9 +27,29 @@ MONTHLY_GROWTH = over_models("""
     LEFT JOIN months year_ago
         ON year_ago.country = this.country AND year_ago.first_day = this.first_day - INTERVAL 1 YEAR""")
 
+# Spark divides to six places and then rounds to three. Whole millionths do the same here.
+SALES_VARIANCE_BRIDGE = over_models("""
+    WITH now AS (
+        SELECT stock_code, transaction_month, sum(quantity) AS units, sum(line_amount) AS worth
+        FROM sales GROUP BY 1, 2),
+    was AS (SELECT * REPLACE ((transaction_month + INTERVAL 1 MONTH)::DATE AS transaction_month) FROM now),
+    products AS (
+        SELECT transaction_month, was.worth AS earlier, now.worth AS later,
+               (was.worth * 1000000)::HUGEINT * (now.units - was.units) AS moved,
+               (2 * abs(moved) + was.units) // (2 * was.units) AS millionths,
+               (sign(moved) * ((millionths + 500) // 1000))::DECIMAL(35, 0) * 0.001 AS by_volume
+        FROM now FULL JOIN was USING (stock_code, transaction_month))
+    SELECT transaction_month, coalesce(sum(earlier), 0) AS previous_sales, coalesce(sum(by_volume), 0) AS volume_effect,
+           coalesce(sum(later - earlier - by_volume), 0) AS price_effect,
+           sum(if(earlier ISNULL, later, 0)) AS gained_product_sales,
+           sum(if(later ISNULL, earlier, 0)) AS lost_product_sales,
+           sum(later) AS gross_sales, count(later) AS products_sold
+    FROM products GROUP BY 1 HAVING products_sold > 0""")
+
 KPIS_BY_DELIVERY_DATE = over_models(
     """
-    SELECT delivery_date, count(*) AS curated_rows, sum(sold_amount) AS gross_sales, sum(line_amount) AS net_recorded_value,
+    SELECT delivery_date, count(*) AS curated_rows, sum(sold_amount) AS gross_sales,
+           sum(line_amount) AS net_recorded_value,
            count(DISTINCT order_id) AS completed_orders, count(DISTINCT cancellation_id) AS cancellation_documents,
            count(DISTINCT buyer) AS known_customers
     FROM (SELECT DISTINCT delivered_at::DATE AS delivery_date FROM batch_lines)
@@ -53,7 +73,8 @@ COHORT_RETENTION = over_models("""
         SELECT customer_id, order_month AS cohort_month, count(*) OVER (PARTITION BY order_month) AS cohort_customers
         FROM order_model WHERE customer_order_type = 'new')
     SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS months_since, cohort_customers,
-           count(DISTINCT customer_id) AS active_customers, count(*) AS completed_orders, sum(order_value) AS order_sales,
+           count(DISTINCT customer_id) AS active_customers, count(*) AS completed_orders,
+           sum(order_value) AS order_sales,
            active_customers / cohort_customers AS retention
     FROM order_model JOIN cohorts USING (customer_id) GROUP BY 1, 2, 3""")
 
@@ -72,13 +93,27 @@ CUSTOMER_LIFECYCLE = over_models("""
     FROM states GROUP BY 1""")
 
 REPEAT_ORDER_GAPS = over_models("""
-    WITH visits AS (SELECT customer_id, list_sort(list(DISTINCT order_timestamp::DATE)) AS days FROM order_model GROUP BY 1),
-    spaced AS (SELECT *, [(days[i + 1] - days[i])::INT FOR i IN range(1, len(days))] AS gaps FROM visits WHERE len(days) > 1)
+    WITH visits AS (
+        SELECT customer_id, list_sort(list(DISTINCT order_timestamp::DATE)) AS days FROM order_model GROUP BY 1),
+    spaced AS (
+        SELECT *, [(days[i + 1] - days[i])::INT FOR i IN range(1, len(days))] AS gaps FROM visits WHERE len(days) > 1)
     SELECT customer_id, len(days) AS order_days, gaps[1] AS first_gap_days, list_max(gaps) AS longest_gap_days,
            list_median(gaps) AS median_gap_days,
            (today - days[-1])::INT AS days_since_last, days_since_last > longest_gap_days AS overdue
     FROM (SELECT *, (SELECT max(transaction_date) FROM line_model) AS today FROM spaced)""")
 
+CUSTOMER_CONCENTRATION = over_models("""
+    WITH accounts AS (
+        SELECT transaction_month, customer_id, sum(line_amount) AS worth,
+               rank() OVER (in_month ORDER BY -worth, customer_id) AS place,
+               worth::DOUBLE / sum(worth) OVER in_month AS part
+        FROM sales WHERE buyer NOTNULL GROUP BY 1, 2 HAVING worth > 0
+        WINDOW in_month AS (PARTITION BY transaction_month))
+    SELECT transaction_month, count(*) AS customers, sum(worth) AS customer_sales,
+           1 / sum(part * part) AS effective_customers, arg_min(customer_id, place) AS largest_customer_id,
+           max(part) AS largest_share, sum(if(place <= 10, part, 0)) AS leaders_share
+    FROM accounts GROUP BY 1""")
+
 MATCHED_CANCELLATIONS = over_models("""
     WITH moments AS (
         SELECT buyer, stock_code AS sold_code, invoice_timestamp AS sale_timestamp, max(invoice) AS sale_invoice
@@ -88,6 +123,19 @@ MATCHED_CANCELLATIONS = over_models("""
     FROM (FROM lines WHERE is_cancelled)
     ASOF LEFT JOIN moments ON customer_id = buyer AND stock_code = sold_code AND invoice_timestamp >= sale_timestamp""")
 
+RETURNS_BY_SALE_MONTH = f"""
+    WITH returned AS (
+        SELECT date_trunc('month', coalesce(sale_timestamp, invoice_timestamp))::DATE AS sale_month,
+               sum(if(days_after ISNULL, 0, abs(line_amount))) AS traced,
+               sum(if(date_diff('month', sale_timestamp, invoice_timestamp) > 0, abs(line_amount), 0)) AS later,
+               sum(if(days_after ISNULL, abs(line_amount), 0)) AS untraced
+        FROM ({MATCHED_CANCELLATIONS}) GROUP BY 1),
+    sold(sale_month, gross) AS ({over_models("SELECT transaction_month, sum(line_amount) FROM sales GROUP BY 1")})
+    SELECT sale_month, coalesce(gross, 0) AS gross_sales, coalesce(traced, 0) AS returned_value,
+           coalesce(later, 0) AS returned_later, coalesce(untraced, 0) AS untraced_value,
+           returned_value::DOUBLE / nullif(gross, 0) AS return_rate
+    FROM sold FULL JOIN returned USING (sale_month)"""
+
 PRODUCT_ABC_CLASSES = over_models("""
     WITH ranked AS (
         SELECT stock_code, gross_sales, rank() OVER best_first AS sort_position,
@@ -109,24 +157,29 @@ DESCRIPTION_HISTORY = """
 
 LINKED_STOCK_CODES = over_models("""
     WITH RECURSIVE named AS (SELECT DISTINCT stock_code, trim(description, ' ') AS label FROM sales WHERE label <> ''),
-    links AS (SELECT DISTINCT one.stock_code AS here, two.stock_code AS there FROM named one JOIN named two USING (label)),
+    links AS (
+        SELECT DISTINCT one.stock_code AS here, two.stock_code AS there FROM named one JOIN named two USING (label)),
     reach(stock_code, reached) AS (
         SELECT DISTINCT stock_code, stock_code FROM sales
         UNION SELECT stock_code, there FROM reach JOIN links ON reached = here)
     SELECT stock_code, group_code, count(*) OVER kin AS group_size, sum(gross_sales) OVER kin AS group_gross_sales
-    FROM (SELECT stock_code, min(reached) AS group_code FROM reach GROUP BY 1) JOIN product_performance USING (stock_code)
+    FROM (SELECT stock_code, min(reached) AS group_code FROM reach GROUP BY 1)
+    JOIN product_performance USING (stock_code)
     WINDOW kin AS (PARTITION BY group_code)""")
 
 PRODUCTS_BOUGHT_TOGETHER = over_models("""
-    WITH held AS (SELECT invoice, stock_code, count(*) OVER (PARTITION BY stock_code) AS baskets FROM sales GROUP BY 1, 2)
+    WITH held AS (
+        SELECT invoice, stock_code, count(*) OVER (PARTITION BY stock_code) AS baskets FROM sales GROUP BY 1, 2)
     SELECT a.stock_code AS code_a, b.stock_code AS code_b, count(*) AS pair_orders, a.baskets AS orders_a,
-           b.baskets AS orders_b, pair_orders / orders_a AS confidence_a_to_b, pair_orders / orders_b AS confidence_b_to_a,
+           b.baskets AS orders_b, pair_orders / orders_a AS confidence_a_to_b,
+           pair_orders / orders_b AS confidence_b_to_a,
            pair_orders * (SELECT count(DISTINCT invoice) FROM held) / (orders_a * orders_b) AS lift
     FROM held a JOIN held b ON a.invoice = b.invoice AND a.stock_code < b.stock_code
     GROUP BY 1, 2, 4, 5 HAVING count(*) >= 10""")
 
 FREQUENT_PRODUCT_SETS = over_models("""
-    WITH held AS (SELECT DISTINCT invoice, stock_code, (SELECT count(DISTINCT invoice) FROM sales) AS baskets FROM sales),
+    WITH held AS (
+        SELECT DISTINCT invoice, stock_code, (SELECT count(DISTINCT invoice) FROM sales) AS baskets FROM sales),
     ones AS (
         SELECT invoice, baskets, [stock_code] AS codes, greatest(20, baskets / 500) AS needed FROM held
         QUALIFY count(*) OVER (PARTITION BY codes) >= needed),

@@ -24,7 +24,7 @@ def _activity_changes(documents: DataFrame) -> DataFrame:
     visits = documents.where(is_sale() & has_customer()).select("customer_id", "transaction_date").distinct()
     next_visit = F.lead("transaction_date").over(Window.partitionBy("customer_id").orderBy("transaction_date"))
     spans = visits.withColumn("ends", F.least(next_visit, F.date_add("transaction_date", ACTIVITY_WINDOW_DAYS)))
-    edges = spans.select(F.stack(F.lit(2), "transaction_date", F.lit(1), "ends", F.lit(-1)).alias("transaction_date", "step"))
+    edges = spans.selectExpr("stack(2, transaction_date, 1, ends, -1) AS (transaction_date, step)")
     return edges.groupBy("transaction_date").agg(F.sum("step").alias("activity_change"))
 
 
@@ -39,8 +39,13 @@ def daily_sales_trend(transactions: DataFrame) -> DataFrame:
         "gross_sales_7d": F.sum("gross_sales").over(by_day.rowsBetween(1 - SALES_WINDOW_DAYS, 0)),
         "active_customers_30d": F.sum("activity_change").over(by_day),
     }
-    series = fill_calendar(days, "transaction_date", "day").join(_activity_changes(documents), "transaction_date", "left")
-    return series.fillna(0).withColumns(trailing).drop("activity_change")
+    return (
+        fill_calendar(days, "transaction_date", "day")
+        .join(_activity_changes(documents), "transaction_date", "left")
+        .fillna(0)
+        .withColumns(trailing)
+        .drop("activity_change")
+    )
 
 
 def monthly_growth(transactions: DataFrame) -> DataFrame:

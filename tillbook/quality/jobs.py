@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.quality import batches, bridges, lines
+from tillbook.quality import batches, bridges, keys, lines
 from tillbook.sources.tables import deliveries, history
 
 
@@ -36,6 +36,16 @@ def sample_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.sample_invoices(history(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, markets and customers that the reports split because they are spelt in several ways."""
+    return keys.spelling_variants(history(spark, data_dir))
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of invoice numbers that never arrived."""
+    return keys.invoice_number_gaps(history(spark, data_dir))
+
+
 def product_net_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that explain the gap between headline net value and the product report."""
     return bridges.product_net_bridge(history(spark, data_dir))

@@ -51,10 +51,11 @@ def repeated_lines_impact(lines: DataFrame) -> DataFrame:
 def inconsistent_invoices(transactions: DataFrame) -> DataFrame:
     """Invoices that reports count more than once, as their lines differ in customer, market, month or flag."""
     facets = ["customer_id", "country", "transaction_month", "is_cancelled"]
-    variants = transactions.groupBy("invoice", *facets).agg(
-        F.count("*").alias("line_count"), F.sum("line_amount").alias("line_amount")
-    )
-    invoices = variants.groupBy("invoice").agg(
+    sums = F.count("*").alias("line_count"), F.sum("line_amount").alias("line_amount")
+    variants = checkpoint(transactions.groupBy("invoice", *facets).agg(*sums))
+    # Few invoices have a second variant, and only those go on to the three distinct counts.
+    split = variants.groupBy("invoice").count().where(F.col("count") > 1).select("invoice")
+    return lookup(variants, split, ["invoice"], "left_semi").groupBy("invoice").agg(
         (F.count_distinct("customer_id") + F.bool_or(~predicates.has_customer()).cast("long")).alias("customers"),
         F.count_distinct("country").alias("countries"),
         F.count_distinct("transaction_month").alias("month_count"),
@@ -62,15 +63,14 @@ def inconsistent_invoices(transactions: DataFrame) -> DataFrame:
         F.sum("line_count").alias("row_count"),
         measures.net_recorded_value(),
     )
-    return invoices.where((F.greatest("customers", "countries", "month_count") > 1) | F.col("mixed_flags"))
 
 
 def adjustment_breakdown(transactions: DataFrame) -> DataFrame:
     """Adjustments by month and by the signs of their quantity and price, with the stock and value they move."""
-    signs = [F.signum("quantity").cast("int").alias("quantity_sign"), F.signum("unit_price").cast("int").alias("price_sign")]
+    quantity_sign, price_sign = (F.signum(column).cast("int") for column in ("quantity", "unit_price"))
     return (
         transactions.where(~F.col("is_cancelled") & ~predicates.is_billable())
-        .groupBy("transaction_month", *signs)
+        .groupBy("transaction_month", quantity_sign.alias("quantity_sign"), price_sign.alias("price_sign"))
         .agg(
             F.count("*").alias("adjustment_rows"),
             F.count_distinct("stock_code").alias("stock_codes"),

@@ -17,7 +17,8 @@ REPEATED_LINES_IMPACT = over_models(f"""
            count(DISTINCT if(copy_number > 1, invoice, NULL)) AS affected_invoices,
            sum(if(copy_number > 1, sold_amount, 0)) AS extra_gross_sales,
            sum(if(copy_number > 1, line_amount, 0)) AS extra_net_value, max(copy_number) AS max_copies
-    FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(LINE_COLUMNS)}) AS copy_number FROM measured) GROUP BY 1""")
+    FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(LINE_COLUMNS)}) AS copy_number FROM measured)
+    GROUP BY 1""")
 
 INCONSISTENT_INVOICES = over_models("""
     SELECT invoice, count(DISTINCT [customer_id]) AS customers, count(DISTINCT country) AS countries,
@@ -27,7 +28,8 @@ INCONSISTENT_INVOICES = over_models("""
 
 ADJUSTMENT_BREAKDOWN = over_models("""
     SELECT transaction_month, sign(quantity)::INT AS quantity_sign, sign(unit_price)::INT AS price_sign,
-           count(*) AS adjustment_rows, count(DISTINCT stock_code) AS stock_codes, sum(quantity)::BIGINT AS net_quantity,
+           count(*) AS adjustment_rows, count(DISTINCT stock_code) AS stock_codes,
+           sum(quantity)::BIGINT AS net_quantity,
            sum(line_amount) AS adjustment_value
     FROM measured WHERE adjusted GROUP BY 1, 2, 3""")
 
@@ -81,12 +83,32 @@ BATCH_QUALITY = over_models(
 
 BATCH_OVERLAP = f"""
     WITH timed AS (SELECT *, (min(delivered_at) OVER (PARTITION BY batch_id), batch_id) AS arrival FROM batch_lines),
-    judged AS (
+    traced AS (
         SELECT *, CASE WHEN EXISTS (FROM curated_transactions other WHERE {SAME_LINE}) THEN 'history'
                        WHEN EXISTS (FROM timed other WHERE {SAME_LINE} AND other.arrival < this.arrival) THEN 'batch'
                        ELSE 'nowhere' END AS seen_in
         FROM timed this)
     SELECT batch_id, count(*) AS row_count, count_if(seen_in = 'history')::BIGINT AS in_history_rows,
-           count_if(seen_in = 'batch')::BIGINT AS in_earlier_batch_rows, count_if(seen_in = 'nowhere')::BIGINT AS new_rows,
+           count_if(seen_in = 'batch')::BIGINT AS in_earlier_batch_rows,
+           count_if(seen_in = 'nowhere')::BIGINT AS new_rows,
            sum(if(seen_in = 'nowhere', 0, line_amount)) AS overlap_value
-    FROM judged GROUP BY 1"""
+    FROM traced GROUP BY 1"""
+
+SPELLING_VARIANTS = over_models("""
+    SELECT column_name, first(spelling) OVER (same_name ORDER BY count(*) DESC, spelling) AS usual_spelling, spelling,
+           count(*) OVER same_name AS spellings, count(*) AS row_count, sum(sold_amount) AS gross_sales
+    FROM measured UNPIVOT (spelling FOR column_name IN (stock_code, country, customer_id))
+    GROUP BY column_name, spelling
+    WINDOW same_name AS (PARTITION BY column_name, lower(nfc_normalize(trim(spelling, ' '))))
+    QUALIFY spellings > 1""")
+
+INVOICE_NUMBER_GAPS = """
+    WITH issued AS (
+        SELECT length(serial)::INT AS digits, serial::BIGINT AS number,
+               min(invoice_timestamp) AS first_seen, max(invoice_timestamp) AS last_seen
+        FROM (SELECT *, regexp_extract(invoice, '[0-9]+') AS serial FROM curated_transactions)
+        WHERE invoice SIMILAR TO '[^0-9]*[0-9]{1,18}' GROUP BY serial)
+    SELECT digits, lag(number) OVER series + 1 AS first_missing, number - 1 AS last_missing,
+           number - lag(number) OVER series - 1 AS missing_invoices,
+           lag(last_seen) OVER series AS last_seen_before, first_seen AS first_seen_after
+    FROM issued WINDOW series AS (PARTITION BY digits ORDER BY number) QUALIFY missing_invoices > 0"""
