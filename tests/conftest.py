@@ -73,3 +73,9 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
+def data_dir(request):
+    """Realistic, awkward and empty tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,27 +1,18 @@
-"""Analyses that SQL cannot state: estimates against their error bounds, and the rest against brute force."""
+"""Estimates against their error bounds, and other analyses against brute force or figures worked out by hand."""
 
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
+from tests.by_hand import pagerank
 from tests.comparison import assert_same_rows, query, rows_of
-from tests.samples import line, line_model
-from tests.test_operators import pagerank_by_hand
-from tillbook.analysis import estimates, jobs
-from tillbook.analysis.sql import PRODUCTS_BOUGHT_TOGETHER
-from tillbook.plans.sql import over_models
+from tests.samples import FEBRUARY, JANUARY, SHOP, line, line_model
+from tillbook.analysis import cancellations, customers, estimates, jobs, sql, variance
 
-REACH = "sum(line_amount), count(DISTINCT invoice), count(DISTINCT customer_id)"
 
-
-@pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-def exact(data_dir, sql):
-    return query(data_dir, over_models(sql))[1]
+def exact(data_dir, statement):
+    return query(data_dir, statement)[1]
 
 
 def assert_reach_is_close(estimated, truths, slack):
@@ -33,20 +24,18 @@ def assert_reach_is_close(estimated, truths, slack):
 
 
 def test_product_reach(spark, data_dir):
-    truths = exact(data_dir, f"SELECT stock_code, {REACH} FROM sales GROUP BY 1")
+    truths = exact(data_dir, sql.PRODUCT_REACH)
     assert_reach_is_close(jobs.approx_product_reach(spark, data_dir), truths, slack=2)
 
 
 def test_reach_rollup(spark, data_dir):
-    labels = """[strftime(transaction_date, '%Y-%m'), year(transaction_date) || '-Q' || quarter(transaction_date),
-                 year(transaction_date)::TEXT, 'all']"""
-    truths = exact(data_dir, f"SELECT label, {REACH} FROM (SELECT *, unnest({labels}) AS label FROM sales) GROUP BY 1")
+    truths = exact(data_dir, sql.PERIOD_REACH)
     assert_reach_is_close(jobs.approx_customer_reach_rollup(spark, data_dir), truths, slack=3)
 
 
 def test_order_value_quantiles(spark, data_dir):
     values = defaultdict(list)
-    for country, value in exact(data_dir, "SELECT country, sum(line_amount) FROM sales GROUP BY country, invoice"):
+    for country, value in exact(data_dir, sql.ORDER_VALUES):
         values[country].append(value)
     markets = jobs.approx_order_value_quantiles(spark, data_dir).collect()
     assert {row.country: row.completed_orders for row in markets} == {key: len(held) for key, held in values.items()}
@@ -72,7 +61,7 @@ def assert_frequent_products(found, counts):
 
 
 def test_frequent_products(spark, data_dir):
-    counts = Counter(dict(exact(data_dir, "SELECT stock_code, count(*) FROM sales GROUP BY 1")))
+    counts = Counter(dict(exact(data_dir, sql.SALE_ROWS_BY_PRODUCT)))
     assert_frequent_products(jobs.approx_frequent_products(spark, data_dir).collect(), counts)
 
 
@@ -86,5 +75,29 @@ def test_frequent_products_of_a_catalogue_larger_than_the_sketch(spark):
 
 
 def test_copurchase_rank(spark, data_dir):
-    edges = [pair[:3] for pair in query(data_dir, PRODUCTS_BOUGHT_TOGETHER)[1]]
-    assert_same_rows(jobs.product_copurchase_rank(spark, data_dir), pagerank_by_hand(edges, 20))
+    edges = [pair[:3] for pair in exact(data_dir, sql.PRODUCTS_BOUGHT_TOGETHER)]
+    assert_same_rows(jobs.product_copurchase_rank(spark, data_dir), pagerank(edges, 20))
+
+
+def test_variance_bridge_tells_volume_from_price_and_range(spark):
+    january = [line("1", "kept", 3, "10", "2011-01-05"), line("1", "dropped", 1, "7", "2011-01-05")]
+    february = [line("2", "kept", 5, "9", "2011-02-05"), line("2", "launched", 2, "4", "2011-02-05")]
+    bridge = variance.sales_variance_bridge(line_model(spark, january + february))
+    assert_same_rows(bridge, [(JANUARY, 0, 0, 0, 37, 0, 37, 2), (FEBRUARY, 37, 20, -5, 8, 7, 53, 2)])
+
+
+def test_variance_bridge_adds_up_exactly(spark, data_dir):
+    walked = "previous_sales + volume_effect + price_effect + gained_product_sales - lost_product_sales"
+    assert jobs.sales_variance_bridge(spark, data_dir).where(f"NOT ({walked} <=> gross_sales)").isEmpty()
+
+
+def test_return_goes_back_to_the_month_of_its_sale(spark):
+    later = [line("C2", "B", -1, "5", "2011-02-10", "C1"), line("C3", "B", -2, "5", "2011-02-10", "C2")]
+    returns = cancellations.returns_by_sale_month(line_model(spark, SHOP + later))
+    assert_same_rows(returns, [(JANUARY, 35, 15, 5, 0, 15 / 35), (FEBRUARY, 40, 0, 0, 10, 0.0)])
+
+
+def test_concentration_of_one_large_and_two_small_customers(spark):
+    lines = [line(price=price, customer=name, at="2011-01-05") for name, price in (("a", "2"), ("b", "6"), ("c", "2"))]
+    concentration = customers.customer_concentration(line_model(spark, lines), leaders=2)
+    assert_same_rows(concentration, [(JANUARY, 3, 10, 100 / 44, "b", 0.6, 0.8)])

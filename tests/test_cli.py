@@ -3,8 +3,7 @@
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.samples import ALL_OPTIONAL, SHOP, parquet_bytes, write_files, write_tables
-from tests.test_reports import SHOP_REPORTS
+from tests.samples import ALL_OPTIONAL, SHOP, SHOP_REPORTS, parquet_bytes, write_files, write_tables
 from tillbook.cli import JOBS, main
 
 pytestmark = pytest.mark.usefixtures("spark")

@@ -3,8 +3,7 @@
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.samples import SHOP, delivered, deliveries_frame, line, line_model
-from tests.test_reports import SHOP_REPORTS
+from tests.samples import SHOP, SHOP_REPORTS, delivered, deliveries_frame, line, line_model
 from tillbook.errors import StoreError
 from tillbook.incremental import orders, restatements
 from tillbook.incremental.loads import apply_load, apply_monthly_loads

@@ -13,45 +13,14 @@ from tests.samples import SHOP, line, line_model
 from tillbook.analysis.sql import CUSTOMER_PROFILES
 from tillbook.learning import anomalies, cancellation_risk, demand, jobs, recommendations, repeat_orders, segments
 from tillbook.learning.evaluation import QUALITY
-from tillbook.plans.sql import over_models
+from tillbook.learning.sql import CANCELLATION_OUTCOMES, HELD_OUT_DEMAND, INVOICE_TOTALS, PURCHASES, REPEAT_OUTCOMES
 from tillbook.sources.tables import history
 from tillbook.storage.versions import Version
 
-AGED_SALES = """
-    WITH aged AS (
-        SELECT *, (SELECT max(transaction_date) FROM line_model) - transaction_date AS age,
-               date_diff('month', transaction_month, (SELECT max(transaction_month) FROM line_model)) AS months_ago
-        FROM sales)"""
-
-REPEAT_TRUTH = f"""{AGED_SALES}
-    SELECT customer_id, min(age) < 90 AS ordered_again, -min(if(age >= 90, age, NULL)) AS baseline
-    FROM aged WHERE buyer NOTNULL GROUP BY 1 HAVING max(age) >= 90"""
-
-CANCELLATION_TRUTH = """
-    SELECT customer_id, invoice, bool_or(EXISTS (
-               FROM lines WHERE is_cancelled AND customer_id = sales.customer_id AND stock_code = sales.stock_code
-               AND invoice_timestamp > order_timestamp AND invoice_timestamp <= order_timestamp + INTERVAL 720 HOUR))
-           AS cancelled_later, count(*) AS baseline
-    FROM sales JOIN order_model USING (customer_id, invoice)
-    WHERE (SELECT max(transaction_date) FROM line_model) - order_timestamp::DATE BETWEEN 30 AND 119 GROUP BY 1, 2"""
-
-DEMAND_TRUTH = f"""{AGED_SALES}
-    SELECT stock_code, min(transaction_month + to_months((months_ago - back)::INT))::DATE AS forecast_month,
-           sum(if(months_ago = back, quantity, 0))::BIGINT AS actual_units,
-           sum(if(months_ago = 3, quantity, 0))::BIGINT AS baseline
-    FROM (SELECT *, unnest([0, 1, 2]) AS back FROM aged) GROUP BY stock_code, back HAVING max(months_ago) >= 3"""
-
-PURCHASES = f"{AGED_SALES} SELECT DISTINCT customer_id, stock_code, age < 90 FROM aged"
-
-
-@pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
 
 def beside_truth(predictions, data_dir, sql):
     """Check all but the last column against SQL, and return the predictions with that SQL's baseline."""
-    columns, rows = query(data_dir, over_models(sql))
+    columns, rows = query(data_dir, sql)
     assert_same_rows(predictions.select(columns[:-1]), [row[:-1] for row in rows])
     return pd.DataFrame(rows_of(predictions), columns=predictions.columns).merge(pd.DataFrame(rows, columns=columns))
 
@@ -62,7 +31,7 @@ def roc_area(outcomes, scores):
 
 
 def test_repeat_orders(spark, data_dir, medium_data, tmp_path):
-    scored = beside_truth(jobs.repeat_order_model(spark, data_dir, str(tmp_path)), data_dir, REPEAT_TRUTH)
+    scored = beside_truth(jobs.repeat_order_model(spark, data_dir, str(tmp_path)), data_dir, REPEAT_OUTCOMES)
     assert scored.probability.between(0, 1).all()
     if data_dir == medium_data:
         area = roc_area(scored.ordered_again, scored.probability)
@@ -72,7 +41,7 @@ def test_repeat_orders(spark, data_dir, medium_data, tmp_path):
 
 
 def test_cancellation_risk(spark, data_dir, medium_data):
-    scored = beside_truth(jobs.cancellation_risk_model(spark, data_dir), data_dir, CANCELLATION_TRUTH)
+    scored = beside_truth(jobs.cancellation_risk_model(spark, data_dir), data_dir, CANCELLATION_OUTCOMES)
     assert scored.probability.between(0, 1).all()
     if data_dir == medium_data:
         baseline_area = roc_area(scored.cancelled_later, scored.baseline)
@@ -95,7 +64,7 @@ def test_cancellation_counts_from_just_after_the_order_to_exactly_30_days(spark)
 
 
 def test_demand_forecast(spark, data_dir, medium_data):
-    scored = beside_truth(jobs.product_demand_forecast(spark, data_dir), data_dir, DEMAND_TRUTH)
+    scored = beside_truth(jobs.product_demand_forecast(spark, data_dir), data_dir, HELD_OUT_DEMAND)
     assert scored.forecast_units.between(0, np.inf, inclusive="left").all()
     if data_dir == medium_data:
         errors = scored[["forecast_units", "baseline"]].sub(scored.actual_units, axis=0).abs().sum()
@@ -103,7 +72,7 @@ def test_demand_forecast(spark, data_dir, medium_data):
 
 
 def test_recommendations(spark, data_dir, medium_data, tmp_path):
-    purchases = query(data_dir, over_models(PURCHASES))[1]
+    purchases = query(data_dir, PURCHASES)[1]
     earlier = {(customer, code) for customer, code, held_out in purchases if not held_out}
     later = {(customer, code) for customer, code, held_out in purchases if held_out}
     buyers = {code: 0 for _, code in earlier}
@@ -202,6 +171,6 @@ def test_planted_slips_rank_first(spark):
 
 def test_every_invoice_gets_a_finite_score(spark, data_dir):
     scores = jobs.unusual_invoice_scores(spark, data_dir)
-    totals = query(data_dir, "SELECT invoice, count(*), sum(line_amount) FROM curated_transactions GROUP BY 1")[1]
+    totals = query(data_dir, INVOICE_TOTALS)[1]
     finite = scores.where("score BETWEEN 0 AND 1000")
     assert_same_rows(finite.select("invoice", "row_count", "net_recorded_value"), totals)

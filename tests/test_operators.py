@@ -2,12 +2,13 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.by_hand import pagerank
 from tests.comparison import assert_same_rows, executed_plan, rows_of
 from tillbook.operators import graphs, joins, ranking
 from tillbook.operators.asof import asof_join
@@ -102,6 +103,14 @@ def test_hot_key_is_split_even_ahead_of_an_aggregate_on_it(spark, configure, as_
     assert "skew=true" in executed_plan(totals)
 
 
+@pytest.mark.parametrize(("limit", "most_passed"), [("32000", 1_100), ("-1", 50_000)])
+def test_key_filter_loses_no_match_however_small_it_must_be(spark, configure, limit, most_passed):
+    configure({joins.BROADCAST_LIMIT_SETTING: limit})
+    wanted = range(0, 50_000, 50)
+    passed = joins.narrow_to(spark.range(50_000), spark.range(0, 50_000, 50), ["id"]).toArrow()["id"].to_pylist()
+    assert set(wanted) <= set(passed) and len(set(passed)) == len(passed) <= most_passed
+
+
 def test_unseen_treats_null_as_a_value(spark):
     arrivals, seen = ([("a", None), (None, "a"), ("b", "b")], [("a", None), ("c", "c")])
     frames = [literal_frame(spark, rows, "one string, two string") for rows in (arrivals, seen)]
@@ -139,23 +148,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, rng):
     assert_same_rows(graphs.connected_components(literal_frame(spark, edges, "source long, target long")), expected)
 
 
-def pagerank_by_hand(edges, iterations):
-    links = defaultdict(dict)
-    for one, other, weight in edges:
-        links[one][other] = links[other][one] = weight
-    strength = {node: sum(weights.values()) for node, weights in links.items()}
-    scores = {node: 1 / len(links) for node in links}
-    for _ in range(iterations):
-        inflows = {
-            node: sum(scores[other] * weight / strength[other] for other, weight in weights.items())
-            for node, weights in links.items()
-        }
-        scores = {node: 0.15 / len(links) + 0.85 * inflow for node, inflow in inflows.items()}
-    return [(node, len(links[node]), score) for node, score in scores.items()]
-
-
 def test_pagerank_with_a_sharded_hub(spark, as_if_large, rng):
     pairs = {(0, node) for node in range(1, 30)} | {tuple(sorted(rng.sample(range(1, 40), 2))) for _ in range(30)}
     edges = [(*pair, rng.randrange(1, 9)) for pair in pairs]
     frame = literal_frame(spark, edges, "source long, target long, weight long")
-    assert_same_rows(graphs.weighted_pagerank(frame, 7, 0.85, edges_per_shard=4), pagerank_by_hand(edges, 7))
+    assert_same_rows(graphs.weighted_pagerank(frame, 7, 0.85, edges_per_shard=4), pagerank(edges, 7))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import SHOP, line, lines_frame, parquet_bytes, write_files
-from tests.test_reports import SHOP_REPORTS
+from tests.samples import SHOP, SHOP_REPORTS, line, lines_frame, parquet_bytes, write_files
 from tillbook.errors import ReconciliationError, SchemaError
 from tillbook.plans.reports import run_all_reports, run_report
 from tillbook.publishing import display, jobs, publication

@@ -6,30 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tests.comparison import assert_same_rows, executed_plan, rows_of
-from tests.samples import SHOP, line, line_model, lines_frame
+from tests.samples import JANUARY, SHOP, SHOP_REPORTS, line, line_model, lines_frame
 from tillbook.plans import jobs, models, reports
 
-JANUARY, FEBRUARY = date(2011, 1, 1), date(2011, 2, 1)
-
-SHOP_REPORTS = {
-    "kpi_summary": [(9, 6, 1, 2, 75, 57.5, 5, 15.0, 1, 16.67, 3, date(2011, 1, 5), date(2011, 2, 3))],
-    "monthly_sales": [(JANUARY, 35, 10, 25, 2, 1, 2), (FEBRUARY, 40, 0, 32.5, 3, 0, 2)],
-    "product_performance": [
-        ("A", "Product A", 4, 40, 3, 2, 1, 10, 30),
-        ("B", "Product B", 4, 20, 2, 2, 0, 0, 20),
-        ("C", "Product C", 2, 15, 1, 0, 0, 0, 7.5),
-    ],
-    "country_performance": [
-        ("UK", 35, 2, 17.5, 1, 10, 1, 25),
-        ("France", 25, 2, 12.5, 0, 0, 2, 25),
-        ("Germany", 15, 1, 15.0, 0, 0, 0, 7.5),
-    ],
-    "customer_monthly": [(JANUARY, 2, 2, 2, 0, 35, 0), (FEBRUARY, 2, 2, 1, 1, 15, 10)],
-    "data_quality_summary": [
-        (9, 6, 1, 2, 0, 3, 3, 1, 75, -10, -7.5, 57.5, datetime(2011, 1, 5, 9), datetime(2011, 2, 3, 12))
-    ],
-}
-
 
 @pytest.fixture
 def report(spark):

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
+from tests.by_hand import control_totals
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import SHOP, add_table_file, delivered
-from tests.test_sources import FILES, control_totals
 from tillbook.incremental.totals import QUALITY_TOTALS
 from tillbook.plans.models import analytics_transactions
 from tillbook.schema import DELIVERY_COLUMNS
@@ -16,6 +16,7 @@ from tillbook.sources import intake, tables
 from tillbook.storage.versions import Version
 from tillbook.streaming import daily, jobs, sinks, sql
 
+FILES = samples.awkward_files()
 STREAMS = {
     jobs.stream_classify_lines: sql.CLASSIFIED_DELIVERIES,
     jobs.stream_country_performance: sql.DELIVERED_COUNTRY_PERFORMANCE,

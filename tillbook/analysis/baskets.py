@@ -10,12 +10,10 @@ from tillbook.functions.scalars import safe_ratio
 from tillbook.operators.graphs import weighted_pagerank
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.plans import models
-from tillbook.storage.workspace import checkpoint
 
 
 def _basket_contents(transactions: DataFrame) -> DataFrame:
-    contents = models.filter_sales(transactions).select("invoice", "stock_code").toDF("basket", "item")
-    return checkpoint(contents.distinct())
+    return models.filter_sales(transactions).select("invoice", "stock_code").toDF("basket", "item")
 
 
 def _basket_count(contents: DataFrame) -> DataFrame:

@@ -197,3 +197,20 @@ FREQUENT_PRODUCT_SETS = over_models("""
         QUALIFY count(*) OVER (PARTITION BY a.codes, b.codes) >= a.needed)
     SELECT codes AS stock_codes, len(codes)::INT AS set_size, count(*) AS basket_count, count(*) / baskets AS support
     FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours) GROUP BY codes, baskets""")
+
+# The exact figures that the estimates must come close to.
+_REACH = "sum(line_amount) AS gross_sales, count(DISTINCT invoice) AS orders, count(DISTINCT customer_id) AS customers"
+
+PRODUCT_REACH = over_models(f"SELECT stock_code, {_REACH} FROM sales GROUP BY 1")
+
+PERIOD_REACH = over_models(f"""
+    SELECT period_label, {_REACH}
+    FROM (SELECT *, unnest([strftime(transaction_date, '%Y-%m'),
+                            year(transaction_date) || '-Q' || quarter(transaction_date),
+                            year(transaction_date)::TEXT, 'all']) AS period_label
+          FROM sales)
+    GROUP BY 1""")
+
+ORDER_VALUES = over_models("SELECT country, sum(line_amount) AS order_value FROM sales GROUP BY country, invoice")
+
+SALE_ROWS_BY_PRODUCT = over_models("SELECT stock_code, count(*) AS sale_rows FROM sales GROUP BY 1")

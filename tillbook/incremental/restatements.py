@@ -35,5 +35,5 @@ def apply_restatements(restated: DataFrame, destination: str) -> Version:
         latest = lookup_table(latest)
         replacements = join_on(restated, latest, latest.columns, "left_semi")
         change.upsert(BATCH_LINES, replacements, ["batch_id"], _BATCH_PARTITIONING)
-        change.upsert(APPLIED, latest, ["batch_id"], _BATCH_PARTITIONING)
+        change.upsert(APPLIED, latest, ["batch_id"])
     return change

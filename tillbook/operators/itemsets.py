@@ -39,13 +39,14 @@ def frequent_itemsets(
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` items that at least ``min_support`` baskets contain.
 
-    ``contents`` is checkpointed and has one row per distinct ``basket`` and ``item``. The result has the
+    ``contents`` has the columns ``basket`` and ``item``; repeated rows change nothing. The result has the
     set's ``support``, and its ``members`` in item order, each a struct of ``item`` and its own ``support``.
     The last two arguments shape the work only; the result does not depend on them.
     """
     outsized = _outsized_baskets(contents, outsized_items, min(min_support - 1, _MASK_BITS))
-    items = lookup_table(_frequent_items(contents, min_support, outsized))
-    ordinary = contents.where(~F.col("basket").isin(outsized))
+    distinct_contents = checkpoint(contents.distinct())
+    items = lookup_table(_frequent_items(distinct_contents, min_support, outsized))
+    ordinary = distinct_contents.where(~F.col("basket").isin(outsized))
     baskets = _as_arrays(ordinary, items, min_support, baskets_per_shard)
     branches = _file_under_items(checkpoint(baskets) if max_size > 2 else baskets)
 
@@ -62,9 +63,10 @@ def frequent_itemsets(
 
 
 def _outsized_baskets(contents: DataFrame, outsized_items: int, most: int) -> list:
-    """The largest baskets. Any that are left out are counted the ordinary way."""
-    sizes = contents.groupBy("basket").count().where(F.col("count") > outsized_items)
-    return [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(most)]
+    """The largest baskets. A rough size will do, since any that are left out are counted the ordinary way."""
+    sizes = contents.groupBy("basket").agg(F.approx_count_distinct("item", rsd=0.25).alias("size"))
+    largest = sizes.where(F.col("size") > outsized_items).orderBy(F.desc("size"), "basket")
+    return [row.basket for row in largest.take(most)]
 
 
 def _frequent_items(contents: DataFrame, min_support: int, outsized: list) -> DataFrame:

@@ -15,8 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a value occupies in a hash table besides its text or elements.
 _SLOT_BYTES = 16
 
-# A key filter has at most this many words of 64 bits. With ten million keys, it stops 99% of the others.
-_FILTER_WORDS = 2**21
+# Each key sets this many bits in one word of a key filter.
 _BITS_PER_KEY = 4
 
 
@@ -49,11 +48,14 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column:
     return F.coalesce(payload, F.lit(0)) + _SLOT_BYTES
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure the uncompressed size of a checkpointed frame against the broadcast limit."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     (size,) = frame.agg(F.sum(_value_bytes(F.struct("*"), frame.schema))).first()
-    return (size or 0) <= limit
+    return (size or 0) <= _broadcast_limit(frame)
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
@@ -73,10 +75,12 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 def narrow_to(large: DataFrame, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows of ``large`` whose keys are not in ``probe``, ahead of an exact step that would shuffle them.
 
-    The probe's keys are packed into a Bloom filter, which has a fixed greatest size and so can always be
-    broadcast. Some other keys pass too, more as the probe grows, but a key passes with all its rows or none.
+    The probe's keys are packed into a Bloom filter with only as many words as fit the broadcast limit. Some
+    other keys pass too, more as the probe grows: one in a hundred for ten million keys at the default limit.
+    But a key always passes with all its rows or with none.
     """
-    word = F.expr(f"pmod(shiftright(_hash, 32), {_FILTER_WORDS})")
+    word_count = max(_broadcast_limit(large) // (2 * _SLOT_BYTES), 1)
+    word = F.expr(f"pmod(shiftright(_hash, 32), {word_count})")
     bits = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {6 * index}) & 63))" for index in range(_BITS_PER_KEY))
     hashed_probe, hashed_large = (frame.withColumn("_hash", F.xxhash64(*keys)) for frame in (probe, large))
     words = hashed_probe.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))

@@ -2,6 +2,7 @@
 
 A plain window sorts a whole group in one task. Here the rows are cut into consecutive ranges of similar
 size, the window runs inside each range, and what a group accumulated in earlier ranges is carried in.
+Only the first group of a range can have begun earlier, so what is broadcast has at most one row per range.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,7 +60,6 @@ def with_running(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     swept = ranged.repartitionById(max(ranges, 1), _RANGE).withColumns(results)
     if ranges <= 1:
         return swept.drop(_RANGE)
-    # Only the first group of a range can have begun earlier, so there is at most one carry per range.
     joined = join_on(swept, F.broadcast(_carries(ranged, keys, columns)), [_RANGE, *keys], "left")
     return joined.select(
         *frame.columns,
@@ -67,9 +67,17 @@ def with_running(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     )
 
 
+def _leading_groups(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the groups that come first in some range. No other group can lie in several."""
+    if not keys:
+        return ranged
+    leaders = ranged.groupBy(_RANGE).agg(F.min(F.struct(*keys)).alias("leader")).select("leader.*")
+    return join_on(ranged, F.broadcast(leaders), keys, "left_semi")
+
+
 def _carries(ranged: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each group that continues into a range, its aggregates over the ranges before."""
-    parts = ranged.groupBy(_RANGE, *keys).agg(
+    parts = _leading_groups(ranged, keys).groupBy(_RANGE, *keys).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
     by_range = Window.partitionBy(*keys).orderBy(_RANGE)

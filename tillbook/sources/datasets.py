@@ -1,5 +1,6 @@
 """Loading a file, a folder or an object-store prefix as one validated table of lines."""
 
+import logging
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from tillbook.sources.listing import PARQUET_SUFFIX, list_parquet_files
 from tillbook.storage.paths import StoragePath, escape_glob
 from tillbook.storage.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # "strict" demands the schema's own required flags. "data" also accepts a required column that is stored as
 # optional, as Spark itself writes it, provided that it holds no null.
 Nullability = Literal["strict", "data"]
@@ -145,6 +148,7 @@ def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullab
         lines = lines.where(~unscannable).union(decode_lines(verdicts.where(unscannable).select("object_key", path)))
     if census.tolerated:
         _require_values(verdicts, lines, root)
+    logger.info("Accepted %d files in %s.", census.files, root)
     return Dataset(verdicts, lines)
 
 

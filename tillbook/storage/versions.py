@@ -7,6 +7,7 @@ is named by no manifest. One writer at a time is assumed.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +23,8 @@ from tillbook.session import literal_frame
 from tillbook.storage.formats import read_options, write_options
 from tillbook.storage.paths import StoragePath, escape_glob
 
+logger = logging.getLogger(__name__)
+
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
@@ -195,6 +198,7 @@ class Change(Version):
             self._discard()
             raise StoreError(f"Another writer committed version {self.number + 1} of {self.root} first.")
         self.number += 1
+        logger.info("Committed version %d of %s.", self.number, self.root)
 
     def _discard(self) -> None:
         StoragePath(self.spark, f"{self.root}/{self._own_folder}").remove()
