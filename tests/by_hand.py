@@ -2,6 +2,35 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.samples import File, Line
+from tillbook.sources import tables
+from tillbook.sources.footers import ARROW_LINE_SCHEMA
+
+
+def _opened(content):
+    try:
+        table = pq.ParquetFile(pa.BufferReader(content)).read()
+    except (pa.ArrowException, OSError):
+        return File("unreadable", None, content)
+    differences = {
+        "columns": sorted(table.schema.names) != sorted(ARROW_LINE_SCHEMA.names),
+        "order": table.schema.names != ARROW_LINE_SCHEMA.names,
+        "types": table.schema.types != ARROW_LINE_SCHEMA.types,
+        "nullability": table.schema != ARROW_LINE_SCHEMA,
+    }
+    problem = next((name for name, differs in differences.items() if differs), None)
+    return File(problem, [Line(*map(row.get, Line._fields)) for row in table.to_pylist()], content)
+
+
+def bucket_files(data_dir):
+    """The Parquet files of a data folder's bucket by key, each read whole."""
+    objects = pq.read_table(tables.table_path(data_dir, tables.OBJECTS)).to_pydict()
+    contents = zip(objects["object_key"], objects["file_bytes"])
+    return {key: _opened(content) for key, content in contents if key.lower().endswith(".parquet")}
+
 
 def row_class(entry):
     if entry.is_cancelled:
@@ -10,7 +39,7 @@ def row_class(entry):
 
 
 def control_totals(key, file):
-    """What the intake must record for one of ``samples.awkward_files``."""
+    """What the intake must record for a file."""
     if file.problem:
         return (key, "set_aside", None, None, None, None)
     classes = Counter(map(row_class, file.lines))

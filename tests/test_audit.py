@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import SHOP, lines_frame
 from tillbook.errors import IncompleteReportsError, ReconciliationError
 from tillbook.plans.reports import run_all_reports
 from tillbook.publishing import audit
+from tillbook.publishing.row_checks import check_report_rows
 from tillbook.session import literal_frame
 
 
@@ -83,3 +84,26 @@ def test_unfit_set_is_refused_with_every_reason(reports):
         audit.audit_gate(unfit)
     with pytest.raises(IncompleteReportsError, match="kpi_summary"):
         audit.audit_gate({})
+
+
+def test_refused_set_does_not_stop_the_screening_of_others(spark, reports, caplog):
+    partial = {name: rows for name, rows in reports.items() if name != "monthly_sales"}
+    screened = audit.screen_report_sets(spark, {"partial": partial, "whole": reports})
+    assert screened.count() == 12
+    assert rows_of(screened.where("NOT ok")) == [("partial", "monthly_sales", False, None, False)]
+    (refusal,) = caplog.messages
+    assert "'partial' is refused" in refusal and "monthly_sales is absent" in refusal
+
+
+def test_row_checks_find_what_cancels_out_in_the_totals(reports):
+    shifted = F.expr("repeat_customer_orders + IF(month(order_month) = 1, 1, -1)")
+    tampered = altered(reports, "customer_monthly", "repeat_customer_orders", shifted)
+    tampered = altered(tampered, "country_performance", "known_customers", F.col("known_customers") * 2)
+    audit.audit_gate(tampered)
+    assert_same_rows(
+        check_report_rows(tampered).where("failed_rows > 0"),
+        [
+            ("customer_monthly", "every order is new or repeat", 2, 2, "2011-01-01"),
+            ("country_performance", "customers are within the headline", 3, 1, "France"),
+        ],
+    )

@@ -1,5 +1,8 @@
 """The command line, from arguments to what it prints and writes."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -17,7 +20,7 @@ def source(tmp_path):
 def test_export_can_be_audited_and_read(source, tmp_path, capsys):
     destination = str(tmp_path / "out")
     assert main(["export", source, destination]) == 0
-    assert "tblKpiSummary" in capsys.readouterr().out
+    assert re.search(rf"tblKpiSummary.*{destination}/data/", capsys.readouterr().out)
     assert main(["audit", destination]) == 0
     assert capsys.readouterr().out.count("|true") == 11
     assert main(["show", destination, "country_performance", "--rows", "1"]) == 0
@@ -28,6 +31,8 @@ def test_export_can_be_audited_and_read(source, tmp_path, capsys):
 def test_question_in_sql(source, capsys):
     assert main(["sql", source, "SELECT sum(order_value) FROM customer_orders"]) == 0
     assert "60.000" in capsys.readouterr().out
+    assert main(["sql", source, "SELECT margin FROM customer_orders"]) == 1
+    assert "`margin` cannot be resolved" in capsys.readouterr().err
 
 
 def test_refusal_is_a_message_and_a_status(tmp_path, capsys):
@@ -54,3 +59,8 @@ def test_help_describes_each_job_on_one_line(capsys):
         main(["run", "--help"])
     listed = capsys.readouterr().out.partition("jobs:\n")[2].splitlines()
     assert [entry.split()[0] for entry in listed] == list(JOBS)
+
+
+def test_readme_explains_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

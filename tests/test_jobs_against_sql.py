@@ -39,6 +39,7 @@ SQL_OF = {
     plans.month_country_cube: plans_sql.MONTH_COUNTRY_CUBE,
     plans.top_products_by_country_month: plans_sql.TOP_PRODUCTS_BY_COUNTRY_MONTH,
     publishing.audit_reports: publishing_sql.RULE_OUTCOMES,
+    publishing.check_report_rows: publishing_sql.ROW_CHECK_OUTCOMES,
     publishing.export_reports: publishing_sql.PUBLICATION_SUMMARY,
     publishing.refresh_publication: publishing_sql.CHANGED_FIGURES,
     publishing.write_report_tables_csv: publishing_sql.PUBLISHED_PRODUCTS,

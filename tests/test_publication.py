@@ -42,6 +42,12 @@ def test_export_creates_folders_and_reads_back_in_report_order(spark, published)
     assert set(Version(spark, str(published)).tables) == {*SHOP_REPORTS, publication.CATALOG}
 
 
+def test_tables_can_be_queried_under_their_stable_names(spark, published):
+    publication.register_publication(spark, str(published))
+    for entry in Version(spark, str(published)).read(publication.CATALOG).collect():
+        assert_same_rows(spark.table(entry.table_name), SHOP_REPORTS[entry.report])
+
+
 def test_files_carry_display_formats_and_keep_types(spark, published):
     schema = spark.read.parquet(*Version(spark, str(published)).folders("kpi_summary")).schema
     described = {
@@ -93,6 +99,20 @@ def test_stopped_refresh_is_invisible_and_needs_no_cleanup(spark, published, jan
     )
 
 
+def test_stored_reports_are_published_only_once_they_agree(spark, january_reports, tmp_path):
+    staging, destination = str(tmp_path / "staging"), str(tmp_path / "out")
+    markets = january_reports["country_performance"]
+    with Change(spark, staging) as stored:
+        publication.write_report_tables(stored, {**january_reports, "country_performance": markets.limit(1)})
+    assert rows_of(publication.publish_stored(stored, destination)) == [(8, 25, 35, -10), (9, 15, 25, -10)]
+    assert Version(spark, destination).number == 0
+
+    with Change(spark, staging) as mended:
+        publication.write_report_tables(mended, {"country_performance": markets})
+    assert publication.publish_stored(mended, destination).isEmpty()
+    assert contents(publication.read_publication(spark, destination)) == contents(january_reports)
+
+
 def test_refresh_never_goes_back_to_the_history(spark, january_reports, tmp_path):
     later = samples.delivered(1, "2011-03-01", *SHOP[2:])
     data_dir = samples.write_tables(tmp_path / "data", curated_transactions=SHOP[:2], batch_lines=later)

@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analysis import jobs as analysis_jobs
@@ -17,7 +18,7 @@ from tillbook.plans import models, reports
 from tillbook.publishing import audit, publication
 from tillbook.publishing import jobs as publishing_jobs
 from tillbook.quality import jobs as quality_jobs
-from tillbook.session import build_session
+from tillbook.session import build_session, literal_frame
 from tillbook.sources import datasets
 from tillbook.sources import jobs as source_jobs
 from tillbook.storage.formats import FILE_FORMATS, write_options
@@ -67,7 +68,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     published = publication.export_reports(
         spark, options.source, options.destination, options.nullability, options.format
     )
-    return publication.publication_summary(published).orderBy("sort_position")
+    places = [(name, *published.folders(name)) for name in reports.REPORTS]
+    folders = literal_frame(spark, places, "report string, folder string")
+    return publication.publication_summary(published).join(folders, "report").orderBy("sort_position")
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -159,6 +162,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TillbookError as refusal:
         print(refusal, file=sys.stderr)
         return 1
+    except AnalysisException as mistake:
+        print(mistake.getMessage(), file=sys.stderr)
+        return 1
     if options.output:
         result.write.save(options.output, options.format, **write_options(options.format))
     else:

@@ -43,8 +43,9 @@ def _cancellation_blocks(transactions: DataFrame) -> DataFrame:
 
 
 def _cancelled_orders(transactions: DataFrame, orders: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The orders followed by a cancellation. Each sale line meets one block, however often it was cancelled."""
-    products = narrow_to(models.filter_known_sales(transactions).select(*_ORDER, "stock_code"), blocks, _PURCHASE)
+    """The orders followed by a cancellation. Each product meets one block, however often it was cancelled."""
+    sales = models.filter_known_sales(transactions).select(*_ORDER, "stock_code")
+    products = narrow_to(sales, blocks, _PURCHASE).distinct()
     ordered = F.col("order_timestamp")
     timed = join_on(products, orders.select(*_ORDER, ordered, _block("order_timestamp").alias("block")), _ORDER)
     deadline = ordered + F.make_dt_interval(F.lit(OUTCOME_DAYS))

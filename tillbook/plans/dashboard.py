@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import measures
 from tillbook.functions.predicates import NEW, REPEAT
 from tillbook.functions.scalars import safe_ratio
-from tillbook.operators.joins import join_on, lookup, union_all
+from tillbook.operators.joins import join_on, narrow_to, union_all
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.running import row_position, with_running
 from tillbook.plans import models, reports
@@ -100,11 +100,13 @@ def top_products_by_country_month(transactions: DataFrame, count: int = 10) -> D
     sales = models.filter_sales(transactions)
     totals = checkpoint(sales.groupBy(*product).agg(measures.gross_sales(), measures.quantity_sold()))
     markets = totals.groupBy(*market).agg(F.sum("gross_sales").alias("market_sales"))
-    leaders = join_on(top_per_group(totals, market, reports.gross_sales_order("stock_code"), count), markets, market)
-    figures = ["sort_position", "gross_sales", "quantity_sold"]
-    return (
-        lookup(sales, leaders, product)
-        .groupBy(*product, *figures, "market_sales")
-        .agg(measures.completed_orders())
-        .select(*product, *figures, "completed_orders", safe_ratio("gross_sales", "market_sales").alias("sales_share"))
+    leaders = checkpoint(top_per_group(totals, market, reports.gross_sales_order("stock_code"), count))
+    orders = narrow_to(sales, leaders, product).groupBy(*product).agg(measures.completed_orders())
+    return join_on(join_on(leaders, orders, product), markets, market).select(
+        *product,
+        "sort_position",
+        "gross_sales",
+        "quantity_sold",
+        "completed_orders",
+        safe_ratio("gross_sales", "market_sales").alias("sales_share"),
     )

@@ -4,18 +4,22 @@ One pass reduces a report set to a single row of control totals, however long th
 preconditions, the rules and the sizes in the catalog are all projections of that row.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import IncompleteReportsError, ReconciliationError
 from tillbook.operators.joins import union_all
 from tillbook.plans.reports import REPORTS, ReportSet
+from tillbook.session import concurrently
 from tillbook.storage.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 KPI = "kpi_summary"
 QUALITY = "data_quality_summary"
 
@@ -167,3 +171,17 @@ def disagreements(reports: ReportSet) -> DataFrame:
     _require_preconditions(totals)
     failures = _outcomes(totals).where("NOT passed")
     return failures.selectExpr("rule_no", "actual", "expected", "actual - expected AS difference")
+
+
+def screen_report_sets(spark: SparkSession, report_sets: Mapping[str, ReportSet]) -> DataFrame:
+    """Audit several labelled sets and return the preconditions of each. A refusal is logged and stops no other set."""
+
+    def screen(label: str) -> DataFrame:
+        totals = control_totals(report_sets[label])
+        try:
+            require_agreement(totals)
+        except (IncompleteReportsError, ReconciliationError) as refusal:
+            logger.warning("The report set %r is refused. %s", label, refusal)
+        return _preconditions(totals).select(F.lit(label).alias("report_set"), "*")
+
+    return union_all(concurrently(spark, screen, report_sets))

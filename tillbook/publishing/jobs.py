@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.reports import REPORTS, run_all_reports
-from tillbook.publishing import audit, display, publication
+from tillbook.publishing import audit, display, publication, row_checks
 from tillbook.sources import tables
 from tillbook.storage.versions import Version
 from tillbook.storage.workspace import output_folder
@@ -15,6 +15,11 @@ def _publish_history(spark: SparkSession, data_dir: str, destination: str | None
     return publication.export_reports(spark, source, folder, nullability="data")
 
 
+def _current_publication(spark: SparkSession, data_dir: str, destination: str | None) -> Version:
+    current = Version(spark, output_folder(spark, destination, "publication"))
+    return current if current.number else _publish_history(spark, data_dir, current.root)
+
+
 def audit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the six reports of the history, and return the outcome of each rule."""
     return audit.audit_gate(run_all_reports(tables.read_table(spark, data_dir, tables.HISTORY)))
@@ -37,9 +42,7 @@ def refresh_publication(spark: SparkSession, data_dir: str, destination: str | N
 
     A destination that has no publication yet first gets that of the history.
     """
-    before = Version(spark, output_folder(spark, destination, "publication"))
-    if not before.number:
-        before = _publish_history(spark, data_dir, before.root)
+    before = _current_publication(spark, data_dir, destination)
     after = publication.publish_atomically(spark, run_all_reports(tables.lines_to_date(spark, data_dir)), before.root)
     return publication.changed_figures(before, after)
 
@@ -54,6 +57,11 @@ def format_report_columns(spark: SparkSession, data_dir: str, destination: str |
     return display.render_cells(publication.report_tables(_publish_history(spark, data_dir, destination)))
 
 
+def check_report_rows(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Check each row of the current publication, which is that of the history if there was none."""
+    return row_checks.check_report_rows(publication.report_tables(_current_publication(spark, data_dir, destination)))
+
+
 def write_report_tables_csv(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish the six reports as CSV, and return the product report as read back."""
     reports = run_all_reports(tables.read_table(spark, data_dir, tables.HISTORY))

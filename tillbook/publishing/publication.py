@@ -34,6 +34,12 @@ def read_publication(spark: SparkSession, destination: str, number: int | None =
     return {name: report.ordered(version.read(name)) for name, report in REPORTS.items()}
 
 
+def register_publication(spark: SparkSession, destination: str) -> None:
+    """Expose the current publication to SQL under its stable table names. Call it again to follow a refresh."""
+    for name, rows in read_publication(spark, destination).items():
+        rows.createOrReplaceTempView(catalog.table_name(name))
+
+
 def write_report_tables(change: Change, reports: ReportSet, file_format: str = "parquet") -> None:
     """Write each report as a typed table of its own, with its display formats, and reopen it."""
 
@@ -73,6 +79,15 @@ def publish_csv(spark: SparkSession, reports: ReportSet, destination: str) -> Ve
     return publish_atomically(spark, computed, destination, "csv")
 
 
+def publish_stored(stored: Version, destination: str) -> DataFrame:
+    """Publish reports that were stored elsewhere, unless they disagree. Return the disagreements, if any."""
+    reports = report_tables(stored)
+    disagreements = audit.disagreements(reports)
+    if disagreements.isEmpty():
+        publish_atomically(stored.spark, reports, destination)
+    return disagreements
+
+
 def export_reports(
     spark: SparkSession,
     source: str | os.PathLike,

@@ -2,6 +2,7 @@
 
 from tillbook.plans.sql import TO_DATE, over_models
 from tillbook.publishing.audit import RULES
+from tillbook.publishing.row_checks import ROW_CHECKS
 
 _TABLE_NAMES = """['tblKpiSummary', 'tblMonthlySales', 'tblProductPerformance', 'tblCountryPerformance',
                    'tblCustomerMonthly', 'tblDataQualitySummary']"""
@@ -21,6 +22,12 @@ RULE_OUTCOMES = over_models(f"""
            true AS passed
     FROM sides""")
 
+# On right reports, every row passes every check.
+_CHECKS = ", ".join(repr((report, check)) for report, checks in ROW_CHECKS.items() for check in checks)
+ROW_CHECK_OUTCOMES = over_models(f"""
+    SELECT report, check_name, row_count AS checked_rows, 0::BIGINT AS failed_rows, NULL::TEXT AS first_failed_key
+    FROM (VALUES {_CHECKS}) checks(report, check_name) JOIN report_sizes USING (report) WHERE row_count > 0""")
+
 PUBLICATION_SUMMARY = over_models(f"""
     SELECT report, sort_position, {_TABLE_NAMES}[sort_position] AS table_name, row_count, sales_total
     FROM report_sizes""")

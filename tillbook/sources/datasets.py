@@ -65,7 +65,10 @@ def scan_parquet_tree(
     spark: SparkSession, root: str | os.PathLike, nullability: Nullability = "strict", name_prefix: str = ""
 ) -> Dataset:
     """Load every Parquet file at any depth below a folder. Folders named ``key=value`` add no column."""
-    folder = StoragePath(spark, root).uri.rstrip("/")
+    location = StoragePath(spark, root)
+    if not location.exists():
+        raise SourceError(f"There is nothing at {location.uri}.")
+    folder = location.uri.rstrip("/")
     # The scan settles on its files first, so that one which arrives during the check is not read unchecked.
     lines = _scan(spark, folder, escape_glob(f"{folder}/{name_prefix}") + ("*" if name_prefix else ""))
     verdicts = checkpoint(footers.validate_file_schemas(list_parquet_files(spark, root, name_prefix)))
@@ -148,7 +151,7 @@ def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullab
         lines = lines.where(~unscannable).union(decode_lines(verdicts.where(unscannable).select("object_key", path)))
     if census.tolerated:
         _require_values(verdicts, lines, root)
-    logger.info("Accepted %d files in %s.", census.files, root)
+    logger.info("Files accepted in %s: %d.", root, census.files)
     return Dataset(verdicts, lines)
 
 
@@ -166,7 +169,7 @@ def _scan(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise SourceError(f"There is nothing at {pattern}.") from error
+        raise SourceError(f"Nothing matches {pattern}.") from error
     # The path is percent-encoded, but a plus sign in it stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return lines.select(F.substr(path, F.lit(len(root) + 2)).alias("object_key"), *LINE_COLUMNS)

@@ -8,12 +8,15 @@ from tillbook.functions import measures
 from tillbook.functions.predicates import is_sale
 from tillbook.functions.scalars import transaction_date
 from tillbook.storage.versions import Change
-from tillbook.streaming.sinks import append_to_folder, merge_into_tables
+from tillbook.streaming.sinks import append_to_folder, merge_into_tables, state_partitions
 
 DAILY_SALES = "daily_sales"
 LATE_LINES_FOLDER = "late_lines"
 OPEN_DAYS = 7
 
+# The state has one row per calendar day, however many lines there are.
+_STATE_PARTITIONS = 4
+
 
 def is_late() -> Column:
     """Decided by the line's own delivery time. A watermark would make it depend on the order of reading."""
@@ -37,7 +40,6 @@ def _upsert_days(change: Change, days: DataFrame) -> None:
 
 def start_daily_sales(deliveries: DataFrame, destination: str, interval: str | None = None) -> list[StreamingQuery]:
     """Start one stream that keeps the daily totals current, and one that stores the late lines whole."""
-    return [
-        merge_into_tables(daily_sales(deliveries), _upsert_days, destination, interval),
-        append_to_folder(deliveries.where(is_late()), f"{destination}/{LATE_LINES_FOLDER}", interval),
-    ]
+    with state_partitions(deliveries.sparkSession, _STATE_PARTITIONS):
+        totals = merge_into_tables(daily_sales(deliveries), _upsert_days, destination, interval)
+    return [totals, append_to_folder(deliveries.where(is_late()), f"{destination}/{LATE_LINES_FOLDER}", interval)]

@@ -24,6 +24,11 @@ def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics_transactions(tables.stream_table(spark, data_dir, tables.BATCHES))
 
 
+def _arriving_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A micro-batch is read with all its columns, so the widest is left out for jobs that do not need it."""
+    return _arriving_lines(spark, data_dir).drop("description")
+
+
 def _catch_up(stream: DataFrame, merge: Merge, destination: str | None) -> Version:
     folder = output_folder(stream.sparkSession, destination, "stream")
     await_all(merge_into_tables(stream, merge, folder))
@@ -40,7 +45,7 @@ def stream_classify_lines(spark: SparkSession, data_dir: str, destination: str |
 
 def stream_country_performance(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Keep the market report current, with exact order and customer counts."""
-    return COUNTRY_TOTALS.read(_catch_up(_arriving_lines(spark, data_dir), COUNTRY_TOTALS.merge, destination))
+    return COUNTRY_TOTALS.read(_catch_up(_arriving_figures(spark, data_dir), COUNTRY_TOTALS.merge, destination))
 
 
 def stream_daily_sales_late_lines(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -52,7 +57,7 @@ def stream_daily_sales_late_lines(spark: SparkSession, data_dir: str, destinatio
 
 def stream_customer_new_repeat(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Track each customer's new and repeat sales, relabelling when an earlier order arrives late."""
-    stored = _catch_up(_arriving_lines(spark, data_dir), orders.merge_customer_split, destination)
+    stored = _catch_up(_arriving_figures(spark, data_dir), orders.merge_customer_split, destination)
     return stored.read(orders.CUSTOMER_SPLIT)
 
 
@@ -64,7 +69,7 @@ def stream_drop_resent_lines(spark: SparkSession, data_dir: str, destination: st
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Flag the sales whose product the same customer cancels within a week."""
-    stored = _catch_up(_arriving_lines(spark, data_dir), cancellations.record_quick_cancellations, destination)
+    stored = _catch_up(_arriving_figures(spark, data_dir), cancellations.record_quick_cancellations, destination)
     return stored.read(cancellations.MATCHES)
 
 

@@ -1,6 +1,9 @@
 """Exactly-once sinks. A stream keeps its progress below its destination and resumes from there."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.errors import StoreError
@@ -12,6 +15,18 @@ PROGRESS_FOLDER = "_progress"
 _STREAM_MARK = "stream"
 # Set by Spark while a micro-batch runs. The id lasts as long as the stream's progress folder.
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that are started in the block this many state stores, instead of one per shuffle partition."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def _start(writer: DataStreamWriter, destination: str, interval: str | None) -> StreamingQuery:
