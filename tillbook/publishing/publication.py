@@ -96,7 +96,7 @@ def export_reports(
     file_format: str = "parquet",
 ) -> Version:
     """Validate a source, compute the six reports, reconcile them and publish them together."""
-    reports = run_all_reports(load_curated(spark, source, nullability).lines)
+    reports = run_all_reports(load_curated(spark, source, nullability).for_several_passes().lines)
     if file_format == "csv":
         return publish_csv(spark, reports, destination)
     return publish_atomically(spark, reports, destination, file_format)

@@ -46,7 +46,7 @@ def compact_by_month(dataset: Dataset, destination: str) -> Version:
 
     Nothing becomes visible unless each month reads back with the count and value that it has in the source.
     """
-    source = dataset.traced_lines.withColumn("transaction_month", month_start("invoice_timestamp"))
+    source = dataset.for_several_passes().traced_lines.withColumn("transaction_month", month_start("invoice_timestamp"))
     with Change(source.sparkSession, destination) as change:
         change.create(LINES, source.drop("object_key"), partitioning="transaction_month")
         change.create(MONTHS, _compare_months(source, change.read(LINES)))

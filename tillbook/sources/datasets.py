@@ -3,7 +3,7 @@
 import logging
 import os
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import Literal
@@ -32,6 +32,10 @@ Nullability = Literal["strict", "data"]
 _UNSCANNABLE_KEY = r"(^|/)[._]|\._COPYING_/|:"
 _PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 
+# Opening a file of fewer lines than this costs more than copying them does.
+_SMALL_FILE_ROWS = 2_000
+_GATHERED_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -39,11 +43,22 @@ class Dataset:
 
     files: DataFrame
     traced_lines: DataFrame
+    file_count: int
+    row_count: int
 
     @property
     def lines(self) -> DataFrame:
+        """The ten line columns alone."""
         return self.traced_lines.drop("object_key")
 
+    def for_several_passes(self) -> "Dataset":
+        """The same dataset, but with a multitude of small files read once, here, instead of on every pass."""
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        if self.file_count <= cores or self.row_count >= self.file_count * _SMALL_FILE_ROWS:
+            return self
+        tasks = max(cores, self.row_count // _GATHERED_ROWS_PER_TASK)
+        return replace(self, traced_lines=checkpoint(self.traced_lines.coalesce(tasks)))
+
 
 def lacks_required_value() -> Column:
     """Whether a line has a null where the schema allows none."""
@@ -135,6 +150,7 @@ def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullab
     unscannable = F.col("object_key").rlike(_UNSCANNABLE_KEY)
     census = verdicts.agg(
         F.count("*").alias("files"),
+        F.sum("row_count").alias("rows"),
         F.count_if(tolerated).alias("tolerated"),
         F.count_if(refused).alias("refused"),
         F.count_if(unscannable).alias("unscannable"),
@@ -152,7 +168,7 @@ def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullab
     if census.tolerated:
         _require_values(verdicts, lines, root)
     logger.info("Files accepted in %s: %d.", root, census.files)
-    return Dataset(verdicts, lines)
+    return Dataset(verdicts, lines, census.files, census.rows)
 
 
 def _require_values(verdicts: DataFrame, lines: DataFrame, root: str) -> None:
