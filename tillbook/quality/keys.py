@@ -17,8 +17,8 @@ _SERIAL_NUMBER = r"^[^0-9]*([0-9]{1,18})\z"
 def spelling_variants(transactions: DataFrame) -> DataFrame:
     """The products, markets and customers that are spelt in several ways, with the lines and sales of each spelling.
 
-    Reports compare text exactly, so a difference in case, outer spaces or Unicode form splits one row of them
-    in two. ``usual_spelling`` is the one with the most lines, and the least of those on ties.
+    Reports compare text exactly, so a difference in case, outer spaces, Unicode form or invisible characters
+    splits one row of them in two. ``usual_spelling`` is the one with the most lines, and the least of those on ties.
     """
     spellings = checkpoint(
         transactions.unpivot(["row_class", "line_amount"], KEY_COLUMNS, "column_name", "spelling")

@@ -28,7 +28,8 @@ def _monthly_totals(lines: DataFrame, **counted: Column) -> DataFrame:
 def _compare_months(source: DataFrame, written: DataFrame) -> DataFrame:
     """Each month's control totals as written, and whether it is ``intact``: equal in count and value to its source."""
     before = _monthly_totals(source, source_files=F.col("object_key"))
-    after = _monthly_totals(written, invoices=F.col("invoice"), written_files=F.col("_metadata.file_path"))
+    traced = written.withColumn("file", F.input_file_name())
+    after = _monthly_totals(traced, invoices=F.col("invoice"), written_files=F.col("file"))
     intact = after.row_count.eqNullSafe(before.row_count) & (after.net_recorded_value == before.net_recorded_value)
     return after.join(before, "transaction_month", "full").select(
         "transaction_month",
