@@ -44,12 +44,14 @@ def test_append_returns_just_the_added_rows(spark, pairs, root):
 
 
 def test_appending_gathers_a_partition_that_lies_in_many_folders(spark, pairs, root, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 3)
+    (history,) = Version(spark, root).folders("notes", ["0"])
     with Change(spark, root) as change:
-        for number in (4, 6, 8):
+        for number, folder_count in ((4, 2), (6, 3), (8, 3), (10, 3)):
             assert_same_rows(change.append("notes", pairs((number, None))), [(number, None)])
-            assert len(change.folders("notes", ["0"])) == 2
-    assert_same_rows(change.read("notes").select("id"), [(1,), (2,), (3,), (4,), (6,), (8,)])
+            folders = change.folders("notes", ["0"])
+            assert (folders[0], len(folders)) == (history, folder_count)
+    assert_same_rows(change.read("notes").select("id"), [(1,), (2,), (3,), (4,), (6,), (8,), (10,)])
 
 
 def test_change_that_does_nothing_makes_no_version(spark, pairs, root):

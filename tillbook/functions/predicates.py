@@ -29,16 +29,19 @@ def row_class() -> Column:
 
 @cache
 def is_sale() -> Column:
+    """Whether a row of the line model is a sale."""
     return F.col("row_class") == SALE
 
 
 @cache
 def is_cancellation() -> Column:
+    """Whether a row of the line model is a cancellation."""
     return F.col("row_class") == CANCELLATION
 
 
 @cache
 def is_adjustment() -> Column:
+    """Whether a row of the line model is neither a sale nor a cancellation."""
     return F.col("row_class") == ADJUSTMENT
 
 

@@ -43,6 +43,7 @@ class RunningTotals:
     bucket_key: str | None = None
 
     def read(self, version: Version) -> DataFrame:
+        """The report as it stands in a version."""
         return self.after_reading(version.read(self.table))
 
     def merge(self, change: Change, transactions: DataFrame) -> None:

@@ -1,4 +1,7 @@
-"""Audits and publications of the tables in a data folder."""
+"""Audits and publications of the tables in a data folder.
+
+A job that starts from the current publication first publishes the history if its destination has none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,27 +41,24 @@ def export_reports_from_store(spark: SparkSession, data_dir: str, destination: s
 
 
 def refresh_publication(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Publish all lines to date, and list the figures that changed since the last publication.
-
-    A destination that has no publication yet first gets that of the history.
-    """
+    """Publish all lines to date, and list the figures that changed since the current publication."""
     before = _current_publication(spark, data_dir, destination)
     after = publication.publish_atomically(spark, run_all_reports(tables.lines_to_date(spark, data_dir)), before.root)
     return publication.changed_figures(before, after)
 
 
 def report_catalog(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Publish the history, and return the catalog that is stored beside the six tables."""
-    return _publish_history(spark, data_dir, destination).read(publication.CATALOG)
+    """The catalog that is stored beside the six tables of the current publication."""
+    return _current_publication(spark, data_dir, destination).read(publication.CATALOG)
 
 
 def format_report_columns(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Publish the history, and render every formatted cell from the format that its table carries."""
-    return display.render_cells(publication.report_tables(_publish_history(spark, data_dir, destination)))
+    """Render every formatted cell of the current publication, from the format that its table carries."""
+    return display.render_cells(publication.report_tables(_current_publication(spark, data_dir, destination)))
 
 
 def check_report_rows(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Check each row of the current publication, which is that of the history if there was none."""
+    """Check each row of the current publication for what its totals cannot show."""
     return row_checks.check_report_rows(publication.report_tables(_current_publication(spark, data_dir, destination)))
 
 

@@ -20,6 +20,7 @@ class FileAccess:
         self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
 
     def resolve(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """A URI's file system, and its path there."""
         scheme, authority, path = _URI.fullmatch(uri).groups("")
         root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
         if root not in self._roots:

@@ -15,6 +15,7 @@ class StoreAddress(NamedTuple):
 
     @classmethod
     def parse(cls, uri: str) -> "StoreAddress":
+        """Split an address. The prefix may be empty, but the bucket may not."""
         bucket, _, prefix = uri.removeprefix(SCHEME).partition("/")
         if not uri.startswith(SCHEME) or not bucket:
             raise SourceError(f"{uri} is not of the form {SCHEME}bucket/prefix.")

@@ -33,6 +33,7 @@ class StoragePath:
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
     def read_text(self) -> str:
+        """The whole content of a small UTF-8 file."""
         stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -53,4 +54,5 @@ class StoragePath:
         return not target.exists() and self._file_system.rename(self._path, target._path)
 
     def remove(self) -> None:
+        """Delete this path and all below it. It is only for what the running job itself has made."""
         self._file_system.delete(self._path, True)

@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
-# Appending first rewrites a partition that lies in this many folders, so that a stream does not pile up files.
+# Appending first gathers a partition that lies in this many folders, so that a stream does not pile up files.
 MAX_FOLDERS = 32
 
 
@@ -153,8 +153,7 @@ class Change(Version):
         if name not in self:
             self.create(name, rows, partitioning)
             return self.read(name)
-        if crowded := {value for value, held in self.tables[name].folders.items() if len(held) >= MAX_FOLDERS}:
-            self.rewrite(name, self.read(name, crowded), crowded)
+        self._gather_crowded(name)
         earlier = set(self.folders(name))
         self.rewrite(name, rows, partitions=())
         return self._scan([folder for folder in self.folders(name) if folder not in earlier], self.tables[name])
@@ -178,6 +177,15 @@ class Change(Version):
             others = join_on(self.read(name, partitions), rows.select(*keys).distinct(), keys, "left_anti")
             self.rewrite(name, others.unionByName(rows), partitions)
 
+    def _gather_crowded(self, name: str) -> None:
+        """Rewrite the folders of each crowded partition as one, except its first, which holds the bulky history."""
+        table = self.tables[name]
+        if crowded := {value: held for value, held in table.folders.items() if len(held) >= MAX_FOLDERS}:
+            firsts = {value: held[:1] for value, held in crowded.items()}
+            others = [f"{self.root}/{folder}" for held in crowded.values() for folder in held[1:]]
+            self.tables[name] = replace(table, folders=table.folders | firsts)
+            self.rewrite(name, self._scan(others, table), partitions=())
+
     def _write(self, name: str, table: StoredTable, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"{self._own_folder}/{name}-{uuid.uuid4().hex[:8]}"
         target, options = f"{self.root}/{folder}", write_options(table.file_format)
