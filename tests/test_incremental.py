@@ -46,6 +46,12 @@ def test_load_that_has_grown_is_refused_rather_than_skipped(load):
         load(lambda change, lines: None, "first", SHOP[:3])
 
 
+def test_empty_load_leaves_a_summary_as_it_was(load):
+    load(QUALITY_TOTALS.merge, "first", SHOP)
+    after = load(QUALITY_TOTALS.merge, "second", [])
+    assert_same_rows(QUALITY_TOTALS.read(after), SHOP_REPORTS["data_quality_summary"])
+
+
 def test_key_without_anything_to_count_has_zero_counts(load):
     stored = load(PRODUCT_TOTALS.merge, "first", [line("C1", quantity=-1)])
     assert_same_rows(PRODUCT_TOTALS.read(stored).select("completed_orders", "known_customers"), [(0, 0)])

@@ -173,7 +173,8 @@ class Change(Version):
         """
         if name not in self:
             self.create(name, rows, partitioning)
-        elif partitions := self.partitions_of(name, rows):
+        elif not rows.isEmpty():
+            partitions = self.partitions_of(name, rows)
             others = join_on(self.read(name, partitions), rows.select(*keys).distinct(), keys, "left_anti")
             self.rewrite(name, others.unionByName(rows), partitions)
 
