@@ -81,9 +81,9 @@ def scan_parquet_tree(
 ) -> Dataset:
     """Load every Parquet file at any depth below a folder. Folders named ``key=value`` add no column."""
     location = StoragePath(spark, root)
-    if not location.exists():
-        raise SourceError(f"There is nothing at {location.uri}.")
     folder = location.uri.rstrip("/")
+    if not location.exists():
+        raise SourceError(f"There is nothing at {folder}/{name_prefix}.")
     # The scan settles on its files first, so that one which arrives during the check is not read unchecked.
     lines = _scan(spark, folder, escape_glob(f"{folder}/{name_prefix}") + ("*" if name_prefix else ""))
     verdicts = checkpoint(footers.validate_file_schemas(list_parquet_files(spark, root, name_prefix)))
