@@ -30,6 +30,8 @@ Nullability = Literal["strict", "data"]
 
 # Keys that Spark's scan would skip as hidden or unfinished, or could not open.
 _UNSCANNABLE_KEY = r"(^|/)[._]|\._COPYING_/|:"
+# A codec that Parquet allows, but that Spark does not come with.
+_UNSCANNABLE_CODEC = "BROTLI"
 _PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 
 # Opening a file of fewer lines than this costs more than copying them does.
@@ -135,6 +137,20 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, selected)
 
 
+def union_stored_batches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """``union_batches`` of Parquet files or folders, each read with the schema that it has."""
+    return union_batches(_read_as_stored(spark, StoragePath(spark, path)) for path in paths)
+
+
+def _read_as_stored(spark: SparkSession, table: StoragePath) -> DataFrame:
+    # Spark takes a folder's schema from one file, and would fill or widen the columns of the others.
+    if table.exists() and not table.is_file():
+        verdicts = footers.validate_file_schemas(list_parquet_files(spark, table.uri), line_columns_only=True)
+        if bad := verdicts.where(F.col("problem") != footers.NULLABILITY).orderBy("object_key").first():
+            raise _mismatch(f"{table.uri}/{bad.object_key}", bad.problem, bad.found)
+    return spark.read.parquet(escape_glob(table.uri))
+
+
 def _mismatch(subject: str, problem: str, found: str) -> SchemaError:
     return SchemaError(
         f"{subject} does not fit the line schema ({problem}).\n  wanted: {footers.describe_schema()}\n  found:  {found}"
@@ -154,6 +170,7 @@ def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullab
         F.count_if(tolerated).alias("tolerated"),
         F.count_if(refused).alias("refused"),
         F.count_if(unscannable).alias("unscannable"),
+        F.bool_or(F.array_contains("codecs", _UNSCANNABLE_CODEC)).alias("unscannable_codec"),
         F.min(F.when(refused, F.struct("object_key", "problem", "found"))).alias("first_refused"),
     ).first()
     if not census.files:
@@ -162,9 +179,11 @@ def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullab
         extent = f"{bad.problem}; {census.refused} of {census.files} files are refused"
         raise _mismatch(f"{root}/{bad.object_key}", extent, bad.found)
 
-    if census.unscannable:
-        path = F.concat(F.lit(f"{root}/"), "object_key").alias("path")
-        lines = lines.where(~unscannable).union(decode_lines(verdicts.where(unscannable).select("object_key", path)))
+    files = verdicts.select("object_key", F.concat(F.lit(f"{root}/"), "object_key").alias("path"))
+    if census.unscannable_codec:
+        lines = decode_lines(files)
+    elif census.unscannable:
+        lines = lines.where(~unscannable).union(decode_lines(files.where(unscannable)))
     if census.tolerated:
         _require_values(verdicts, lines, root)
     logger.info("Files accepted in %s: %d.", root, census.files)

@@ -29,7 +29,14 @@ TYPES = "types"
 NULLABILITY = "nullability"
 
 _VERDICT = pa.schema(
-    {"object_key": pa.string(), "ok": pa.bool_(), "problem": pa.string(), "row_count": pa.int64(), "found": pa.string()}
+    {
+        "object_key": pa.string(),
+        "ok": pa.bool_(),
+        "problem": pa.string(),
+        "row_count": pa.int64(),
+        "found": pa.string(),
+        "codecs": pa.list_(pa.string()),
+    }
 )
 
 # A Parquet file ends with its footer, the footer's length in four bytes, and four magic bytes.
@@ -75,6 +82,16 @@ def _first_problem(schema: pa.Schema) -> str | None:
     return None
 
 
+def _line_fields(schema: pa.Schema) -> pa.Schema:
+    """The line columns that a schema has, in their proper order."""
+    return pa.schema(field for name in ARROW_LINE_SCHEMA.names for field in schema if field.name == name)
+
+
+def _codecs(footer: pq.FileMetaData) -> list[str]:
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    return sorted({group.column(index).compression for group in groups for index in range(group.num_columns)})
+
+
 def _read_footer(source: pa.NativeFile) -> bytes:
     size = source.size()
     if size < _TRAILER_BYTES:
@@ -84,35 +101,45 @@ def _read_footer(source: pa.NativeFile) -> bytes:
     return source.read_at(length, size - length)
 
 
-def _verdict(source: pa.NativeFile, decode_pages: bool) -> dict:
+def _verdict(source: pa.NativeFile, decode_pages: bool, line_columns_only: bool) -> dict:
     # The bytes are fetched outside the try block: a storage outage must fail the task, not condemn the file.
     content = pa.BufferReader(source.read_buffer() if decode_pages else _read_footer(source))
     try:
         parquet = pq.ParquetFile(content)
-        problem = _first_problem(parquet.schema_arrow)
+        schema = parquet.schema_arrow
+        problem = _first_problem(_line_fields(schema) if line_columns_only else schema)
         if decode_pages and problem is None:
             parquet.scan_contents()
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
         return {"ok": False, "problem": UNREADABLE, "found": str(error)}
-    found = describe_schema(parquet.schema_arrow) if problem else None
-    return {"ok": problem is None, "problem": problem, "row_count": parquet.metadata.num_rows, "found": found}
-
-
-def check_files(batches: Iterator[pa.RecordBatch], decode_pages: bool = False) -> Iterator[pa.RecordBatch]:
+    return {
+        "ok": problem is None,
+        "problem": problem,
+        "row_count": parquet.metadata.num_rows,
+        "found": describe_schema(schema) if problem else None,
+        "codecs": _codecs(parquet.metadata),
+    }
+
+
+def check_files(
+    batches: Iterator[pa.RecordBatch], decode_pages: bool = False, line_columns_only: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of files into batches of verdicts."""
     access = FileAccess()
     for files in batches:
         verdicts = []
         for index, object_key in enumerate(files["object_key"].to_pylist()):
             with access.open(files, index) as source:
-                verdicts.append({"object_key": object_key, **_verdict(source, decode_pages)})
+                verdicts.append({"object_key": object_key, **_verdict(source, decode_pages, line_columns_only)})
         yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
 
 
-def validate_file_schemas(files: DataFrame, decode_pages: bool = False) -> DataFrame:
-    """One verdict per file: ``object_key``, ``ok``, ``problem``, ``row_count`` and ``found``.
+def validate_file_schemas(files: DataFrame, decode_pages: bool = False, line_columns_only: bool = False) -> DataFrame:
+    """One verdict per file: ``object_key``, ``ok``, ``problem``, ``row_count``, ``found`` and its ``codecs``.
 
     ``found`` is the schema of a mismatching file, to be read against ``describe_schema()``, or the reason
     why it is unreadable. ``decode_pages`` also finds damage behind a sound footer, by reading whole files.
+    ``line_columns_only`` disregards further columns and the order of columns.
     """
-    return files.mapInArrow(partial(check_files, decode_pages=decode_pages), from_arrow_schema(_VERDICT))
+    check = partial(check_files, decode_pages=decode_pages, line_columns_only=line_columns_only)
+    return files.mapInArrow(check, from_arrow_schema(_VERDICT))
