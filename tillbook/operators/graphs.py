@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import fits_broadcast, join_on
-from tillbook.storage.workspace import checkpoint, checkpoint_as_table
+from tillbook.storage.workspace import Store, checkpoint, checkpoint_as_table
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -14,16 +14,17 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target"), *others)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = checkpoint_as_table) -> DataFrame:
     """Each ``node`` that is not the least of its component, with that least node as ``component``.
 
     Edges are rewired until every component is a star, by the alternating steps of Kiveris and others
     (2014). The passes needed grow only with the logarithm of a chain's length, and edges never multiply.
+    ``store`` keeps the edges between passes.
     """
     downhill = edges.select(F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target"))
-    links = checkpoint_as_table(downhill.where(F.col("source") != F.col("target")).distinct())
+    links = store(downhill.where(F.col("source") != F.col("target")).distinct())
     while not _forms_stars(links):
-        links = checkpoint_as_table(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -32,22 +32,28 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
-    def read_text(self) -> str:
-        """The whole content of a small UTF-8 file."""
+    def read(self) -> bytes:
+        """The whole content of a small file."""
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read().decode()
+
+    def create(self, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
     def rename_if_absent(self, target: "StoragePath") -> bool:
         """Move this file to ``target`` unless something is there already; say whether it moved."""
         self._file_system.mkdirs(target._path.getParent())
@@ -56,3 +62,7 @@ class StoragePath:
     def remove(self) -> None:
         """Delete this path and all below it. It is only for what the running job itself has made."""
         self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """``remove`` this path when the application ends."""
+        self._file_system.deleteOnExit(self._path)

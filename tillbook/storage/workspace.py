@@ -4,14 +4,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import StoreError
-from tillbook.session import concurrently
-from tillbook.storage.paths import escape_glob
+from tillbook.session import concurrently, setting
+from tillbook.storage.paths import StoragePath, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Parquet otherwise buffers a hundred rows before it looks at their size, and a row here can hold megabytes.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,12 +65,31 @@ def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(spark, checkpoint, frames)
 
 
+def write_table(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a new Parquet table and read it back. The shuffle files that made it are freed at once."""
+    spark = frame.sparkSession
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.options(**_TABLE_OPTIONS).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(escape_glob(folder))
+
+
 def checkpoint_as_table(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, which replaces the optimizer's size estimate by the real size.
 
-    Loops that join a result to itself need this: inherited estimates would square on every pass.
+    Loops that join a result to itself need this: inherited estimates would square on every pass. The table
+    is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "table")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(escape_glob(folder))
+    folder = new_folder(frame.sparkSession, "table")
+    stored = write_table(frame, folder)
+    StoragePath(frame.sparkSession, folder).remove_at_exit()
+    return stored
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Lend a function like ``checkpoint_as_table`` whose tables are removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        StoragePath(spark, folder).remove()
