@@ -16,6 +16,8 @@ from tillbook.llm.page_tree import BLOCKS, HEADINGS, Element, parse_page
 
 # A group of blocks with several links that hold this share of its text is a menu, even inside the article.
 _MENU_LINK_SHARE = 0.8
+# Many links make the body's density, and so the threshold, very low. A further part needs this share of the heart's sum.
+_LEAST_PART = 0.15
 # A numeric character reference too long for any character, which Python would refuse to convert.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
@@ -120,7 +122,8 @@ def _select(body: Element) -> set[Element]:
         if densest[element] is not element:
             blocks = (child for child in element.children if not child.furniture and densest[child].density_sum)
             passing += [child for child in blocks if child.density >= threshold]
-    return {part for chosen in {densest[element] for element in passing} for part in _whole_part(chosen)}
+    weighty = {densest[each] for each in passing if densest[each].density_sum >= _LEAST_PART * heart.density_sum}
+    return {part for chosen in weighty for part in _whole_part(chosen)}
 
 
 def _is_menu(element: Element) -> bool:
