@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +67,9 @@ class KatzModel:
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         return cls(**json.loads(StoragePath(spark, f"{folder}/model.json").read_text()) | {"folder": folder})
 
-    def table(self, spark: SparkSession, name: str) -> DataFrame:
-        """``ngrams/order=n`` has each n-gram's count; ``contexts/order=n`` their contexts' totals and weights."""
-        return spark.read.parquet(escape_glob(f"{self.folder}/{name}"))
+    def table(self, spark: SparkSession, order: int) -> DataFrame:
+        """Each n-gram's ``count`` and, below the highest order, its ``total`` and ``backoff`` as a context."""
+        return spark.read.parquet(escape_glob(f"{self.folder}/order={order}"))
 
 
 def good_turing_freed(frequencies: Mapping[int, int]) -> list[float]:
@@ -97,24 +98,11 @@ class _Tokens:
         self._codes[self.places] = np.insert(block.words, np.cumsum(block.lengths), END)
         self._ranks = repeated_ranks(self._codes)
 
-    def grams(self, width: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams that end at these places, and which of them each place has."""
-        steps = np.arange(1 - width, 1)
-        firsts, ranks = rank_rows([self._ranks[ends + step] for step in steps])
-        return self._codes[ends[firsts, None] + steps], ranks
-
-    def question(self, topic: int) -> tuple[np.ndarray, np.ndarray]:
-        """``grams`` for each token to predict: its n-gram on an even topic, its context on an odd one."""
-        return self.grams(_key_width(topic), self.places - topic % 2)
-
-
-def _key_width(topic: int) -> int:
-    return topic // 2 + 1
-
-
-def _table_name(topic: int) -> str:
-    """Topics run from words through the contexts and n-grams of each higher order."""
-    return f"contexts/order={_key_width(topic) + 1}" if topic % 2 else f"ngrams/order={_key_width(topic)}"
+    def grams(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct n-grams, which of them each window holds, and the window that ends at each place."""
+        windows = len(self._codes) - width + 1
+        examples, ranks = rank_rows([self._ranks[step : step + windows] for step in range(width)])
+        return self._codes[examples[:, None] + np.arange(width)], ranks, self.places - width + 1
 
 
 def _words(width: int) -> list[str]:
@@ -123,8 +111,10 @@ def _words(width: int) -> list[str]:
 
 def _count_parcels(block: Block, width: int, address: Address) -> list[pa.RecordBatch]:
     tokens = _Tokens(block, width)
-    grams, ranks = tokens.grams(width, tokens.places)
-    return [make_parcels(address, block.number, grams, np.bincount(ranks)[:, None])]
+    grams, ranks, windows = tokens.grams(width)
+    counts = np.bincount(ranks[windows], minlength=len(grams))
+    seen = np.flatnonzero(counts)
+    return [make_parcels(address, block.number, grams.take(seen, axis=0), counts[seen, None])]
 
 
 @dataclass(frozen=True)
@@ -165,31 +155,37 @@ def _with_shorter(ngrams: DataFrame, shorter: _Level) -> DataFrame:
     return ngrams.join(F.broadcast(frequent), tail).unionByName(others.join(rare, tail))
 
 
-def _contexts(level: _Level, shorter: _Level, shorter_totals: DataFrame | int) -> DataFrame:
-    """Each context's ``total`` and ``backoff`` weight.
+def _with_weights(level: _Level, longer: _Level, totals: DataFrame | int) -> DataFrame:
+    """A level's n-grams with their ``total`` and ``backoff`` weight as contexts; both zero where nothing followed.
 
-    A context whose counts are all trusted would free nothing and make every other word impossible. It counts one
-    more occurrence, and frees that.
+    ``totals`` are those of the level's own contexts. A context whose counts are all trusted would free nothing and
+    make every other word impossible. It counts one more occurrence, and frees that.
     """
-    context = level.ngrams.columns[:-2]
-    freed = F.sum(level.freed_column())
-    sums = _with_shorter(level.ngrams, shorter).groupBy(*context)
-    sums = sums.agg(
-        (F.sum("count") + (freed == 0).cast("long")).alias("total"),
-        F.when(freed == 0, 1.0).otherwise(freed).alias("freed"),
-        F.sum("shorter_kept").alias("shorter_kept"),
+    context = level.ngrams.columns[:-1]
+    freed = F.sum(longer.freed_column())
+    sums = (
+        _with_shorter(longer.ngrams, level)
+        .groupBy(*context)
+        .agg(
+            (F.sum("count") + (freed == 0).cast("long")).alias("total"),
+            F.when(freed == 0, 1.0).otherwise(freed).alias("freed"),
+            F.sum("shorter_kept").alias("shorter_kept"),
+        )
     )
-    if isinstance(shorter_totals, int):
-        sums = sums.withColumn("shorter_total", F.lit(shorter_totals))
+    if isinstance(totals, int):
+        sums = sums.withColumn("shorter_total", F.lit(totals))
     else:
-        sums = join_on(sums, shorter_totals.drop("backoff").toDF(*context[1:], "shorter_total"), context[1:])
+        sums = join_on(sums, totals.drop("count", "backoff").toDF(*context[1:], "shorter_total"), context[1:])
     unclaimed = (F.col("shorter_total") - F.col("shorter_kept")) / F.col("shorter_total")
-    return sums.select(*context, "total", (F.col("freed") / F.col("total") / unclaimed).alias("backoff"))
+    weights = sums.select(*context, "total", (F.col("freed") / F.col("total") / unclaimed).alias("backoff"))
+    return level.ngrams.join(weights, context, "full").fillna(0)
 
 
 def train_katz(documents: DataFrame, order: int = 2, text: str = "text", destination: str | None = None) -> KatzModel:
     """Count all n-grams up to ``order`` and store the model in ``destination``, a new folder.
 
+    Without a destination, the model lasts until the application ends.
+
     A null or empty text is an end token alone, and repeated rows count each time. No rows give a model in which
     every token is the unknown word, with probability one.
     """
@@ -200,61 +196,65 @@ def train_katz(documents: DataFrame, order: int = 2, text: str = "text", destina
     rows = documents.select(F.lit(0).alias("id"), F.col(text).alias("text"))
     frequent = frequent_words(rows, "text")
     StoragePath(spark, f"{folder}/frequent_words").create(frequent.astype("<u8").tobytes())
-    levels = []
+    if not destination:
+        StoragePath(spark, folder).remove_at_exit()
     with scratch_tables(spark) as scratch:
-        blocks = store_word_blocks(rows, "id", "text", frequent, scratch)
-        for width in range(1, order + 1):
-            parcels = blocks.send(partial(_count_parcels, width=width, address=Address(0, shards_for(blocks.size))))
-            levels.append(_Level.of(write_table(sum_by_key(parcels, _words(width)), f"{folder}/ngrams/order={width}")))
-
-    words = levels[0]
-    freed = sum(amount * words.frequencies.get(count, 0) for count, amount in enumerate(words.freed))
-    totals = word_total = blocks.size + (freed == 0)
-    for width in range(2, order + 1):
-        contexts = _contexts(levels[width - 1], levels[width - 2], totals)
-        totals = write_table(contexts, f"{folder}/contexts/order={width}")
+        levels = []
+        with scratch_tables(spark) as while_counting:
+            blocks = store_word_blocks(rows, "id", "text", frequent, while_counting)
+            for width in range(1, order + 1):
+                parcels = blocks.send(partial(_count_parcels, width=width, address=Address(0, shards_for(blocks.size))))
+                store = scratch if width < order else partial(write_table, folder=f"{folder}/order={order}")
+                levels.append(_Level.of(store(sum_by_key(parcels, _words(width)))))
+
+        words = levels[0]
+        freed = sum(amount * words.frequencies.get(count, 0) for count, amount in enumerate(words.freed))
+        totals = word_total = blocks.size + (freed == 0)
+        for width, (level, longer) in enumerate(pairwise(levels), start=1):
+            totals = write_table(_with_weights(level, longer, totals), f"{folder}/order={width}")
+
     discounts, vocabulary = [level.freed for level in levels], sum(words.frequencies.values())
     model = KatzModel(folder, discounts, blocks.size, vocabulary, word_total, (freed or 1) / word_total)
     StoragePath(spark, f"{folder}/model.json").create_text(json.dumps(asdict(model)))
     return model
 
 
-def _questions(block: Block, order: int, addresses: list[Address]) -> Iterator[pa.RecordBatch]:
-    tokens = _Tokens(block, order)
-    for address in addresses:
-        keys, _ = tokens.question(address.topic)
-        yield make_parcels(address, block.number, keys, keys[:, :0])
+def _questions(block: Block, addresses: list[Address]) -> Iterator[pa.RecordBatch]:
+    tokens = _Tokens(block, len(addresses))
+    for width, address in enumerate(addresses, start=1):
+        grams, _, _ = tokens.grams(width)
+        yield make_parcels(address, block.number, grams, grams[:, :0])
 
 
 def _scores(block: Block, replies: pa.Table, model: KatzModel, addresses: list[Address]) -> list[np.ndarray]:
     tokens = _Tokens(block, model.order)
+    counts, contexts = {}, {}
+    for width, address in enumerate(addresses, start=1):
+        grams, ranks, windows = tokens.grams(width)
+        entries = read_replies(replies, address, grams)
+        counts[width] = entries[:, 0][ranks[windows]]
+        if width < model.order:
+            contexts[width + 1] = entries[:, 1:].take(ranks[windows - 1], axis=0).T
 
-    def answers(topic: int) -> np.ndarray:
-        keys, ranks = tokens.question(topic)
-        return read_replies(replies, addresses[topic], keys).take(ranks, axis=0).T
-
-    def kept(counts: np.ndarray, order: int) -> np.ndarray:
-        return counts - np.take(model.freed[order - 1], counts, mode="clip")
-
-    def probabilities(order: int) -> np.ndarray:
-        if order == 1:
-            return np.where(word_counts > 0, kept(word_counts, 1) / model.word_total, model.unknown_probability)
-        shorter = probabilities(order - 1)
-        totals, weights = answers(2 * order - 3)
-        (counts,) = answers(2 * order - 2)
-        shorter *= np.where(totals > 0, weights.view(np.float64), 1.0)
-        return np.divide(kept(counts, order), totals, out=shorter, where=counts > 0)
-
-    (word_counts,) = answers(0)
     smoothed_total = model.tokens + BASELINE_PSEUDOCOUNT * (model.vocabulary + 1)
     return [
         block.lengths + 1,
-        row_sums(word_counts > 0, tokens.bounds),
-        row_sums(np.log10((word_counts + BASELINE_PSEUDOCOUNT) / smoothed_total), tokens.bounds),
-        row_sums(np.log10(probabilities(model.order)), tokens.bounds),
+        row_sums(counts[1] > 0, tokens.bounds),
+        row_sums(np.log10((counts[1] + BASELINE_PSEUDOCOUNT) / smoothed_total), tokens.bounds),
+        row_sums(np.log10(_probabilities(model, model.order, counts, contexts)), tokens.bounds),
     ]
 
 
+def _probabilities(model: KatzModel, order: int, counts: dict, contexts: dict) -> np.ndarray:
+    """Each token's probability, given by order the count of its n-gram and the total and weight of its context."""
+    kept, seen = counts[order] - np.take(model.freed[order - 1], counts[order], mode="clip"), counts[order] > 0
+    if order == 1:
+        return np.where(seen, kept / model.word_total, model.unknown_probability)
+    totals, weights = contexts[order]
+    backed_off = np.where(totals > 0, weights.view(np.float64), 1) * _probabilities(model, order - 1, counts, contexts)
+    return np.divide(kept, totals, out=backed_off, where=seen)
+
+
 def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's id, ``n_tokens``, ``n_known``, and its log10 probability as ``score``.
 
@@ -266,12 +266,13 @@ def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id
     """
     spark = documents.sparkSession
     frequent = np.frombuffer(StoragePath(spark, f"{model.folder}/frequent_words").read(), "<u8")
-    blocks = store_word_blocks(documents, id_column, text, frequent, checkpoint_as_table)
-    topics = range(2 * model.order - 1)
-    addresses = [Address(topic, shards_for(max(blocks.size, model.tokens))) for topic in topics]
-    entries = union_all(
-        table_parcels(model.table(spark, _table_name(topic)), _key_width(topic), addresses[topic]) for topic in topics
-    )
-    questions = blocks.send(partial(_questions, order=model.order, addresses=addresses))
-    replies = reply_from_tables(questions, entries, [1 + topic % 2 for topic in topics])
-    return blocks.receive(replies, partial(_scores, model=model, addresses=addresses), _SCORES)
+    with scratch_tables(spark) as store:
+        blocks = store_word_blocks(documents, id_column, text, frequent, store)
+        addresses = [Address(topic, shards_for(max(blocks.size, model.tokens))) for topic in range(model.order)]
+        entries = union_all(
+            table_parcels(model.table(spark, width), width, address) for width, address in enumerate(addresses, start=1)
+        )
+        questions = blocks.send(partial(_questions, addresses=addresses))
+        # Storing the replies frees the shuffles of questions and entries before that of the blocks begins.
+        replies = store(reply_from_tables(questions, entries, [*[3] * (model.order - 1), 1]))
+        return checkpoint_as_table(blocks.receive(replies, partial(_scores, model=model, addresses=addresses), _SCORES))

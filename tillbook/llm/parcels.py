@@ -93,11 +93,14 @@ def _keys(parcels: pa.Table) -> np.ndarray:
 
 
 def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``dense_ranks`` for the rows that columns of ranks form, in lexicographic order."""
-    leading = columns[0]
-    for column in columns[1:-1]:
-        leading = dense_ranks(leading * (column.max() + 1) + column)[1]
-    return dense_ranks(leading * (columns[-1].max() + 1) + columns[-1] if len(columns) > 1 else leading)
+    """For rows given as columns of ranks: a position of each distinct row, in lexicographic order, and all ranks."""
+    ranks, *others = columns
+    if not others:
+        examples = np.empty(ranks.max() + 1, np.int64)
+        examples[ranks] = np.arange(len(ranks))
+    for column in others:
+        examples, ranks = dense_ranks(ranks * (column.max() + 1) + column)
+    return examples, ranks
 
 
 def _by_shard(parcels: DataFrame) -> GroupedData:
