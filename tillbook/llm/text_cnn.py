@@ -30,7 +30,9 @@ _WORDS_AT_ONCE = 1 << 16
 _FILTER_MASK = np.arange(_SPAN * DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS
 
 _BATCH = 32
-_DENSE_RATE, _EMBEDDING_RATE = 0.01, 0.05
+_LEARNING_RATE = 0.01
+# A table row starts at half its lean once this many texts have used it.
+_DOUBT = 8
 
 
 def hashed_words(texts: pa.Array) -> list[np.ndarray]:
@@ -116,8 +118,8 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     for text, label in zip(texts, labels, strict=True):
         seen[label][text] += 1
     total, prior = seen.sum(axis=0), labels.mean()
-    lean = (seen[1] - prior * total) / ((1 - prior) * (total + 2))
-    return np.maximum(lean, 0) ** 3
+    lean = (seen[1] - prior * total) / ((1 - prior) * (total + _DOUBT))
+    return np.maximum(lean, 0) ** 2
 
 
 def _initial_network(texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> TextCnn:
@@ -144,9 +146,9 @@ def train_cnn(texts: list[np.ndarray], labels: np.ndarray, steps: int = 300, see
     for step in range(1, steps + 1):
         batch = random.integers(len(texts), size=_BATCH)
         dense, rows, for_rows = network.gradients([texts[index] for index in batch], labels[batch])
-        np.subtract.at(network.embeddings, rows, (_EMBEDDING_RATE * for_rows).astype(np.float32))
+        np.subtract.at(network.embeddings, rows, (_LEARNING_RATE * for_rows).astype(np.float32))
         for weights, gradient, (mean, square) in zip(network.dense_weights, dense, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            weights -= _DENSE_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return network
