@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from tests.comparison import assert_same_rows
 from tests.samples import line, line_model
 from tillbook.quality import keys
@@ -21,8 +23,25 @@ def test_spellings_differ_in_case_spaces_or_form_but_not_in_accents(spark):
     )
 
 
-def test_prefixes_share_a_series_and_lengths_do_not(spark):
-    days = {"101": 1, "C102": 2, "102": 3, "106": 7, "107": 8, "2000": 1, "note": 1, "9" * 30: 1}
+def test_gap_lies_between_the_neighbouring_invoices(spark):
+    days = {"101": 1, "C102": 2, "102": 3, "106": 7, "107": 8}
     lines = [line(invoice, at=f"2024-01-0{day}") for invoice, day in days.items()]
     gaps = keys.invoice_number_gaps(line_model(spark, lines))
-    assert_same_rows(gaps, [(3, 103, 105, 3, datetime(2024, 1, 3), datetime(2024, 1, 7))])
+    assert_same_rows(gaps, [("gap", "", 103, 105, 3, False, "102", datetime(2024, 1, 3), "106", datetime(2024, 1, 7))])
+
+
+@pytest.mark.parametrize(
+    ("invoices", "expected"),
+    [
+        (["101", "102A", "103"], []),
+        (["101", "102 ", " 0103", "104"], []),
+        (["997", "1003"], [("gap", "", 998, 1002, True, "1003")]),
+        (["2024-001", "C2024-005", "2025-009"], [("gap", "2024-", 2, 4, False, "C2024-005")]),
+        ([f"{10**19}", f"{10**19 + 2}"], [("gap", "", 10**19 + 1, 10**19 + 1, False, f"{10**19 + 2}")]),
+        (["note", "9" * 39, "5"], [("unparsed", "", None, None, None, invoice) for invoice in ("note", "9" * 39)]),
+    ],
+)
+def test_invoice_numbers_of_any_shape(spark, invoices, expected):
+    found = keys.invoice_number_gaps(line_model(spark, map(line, invoices)))
+    columns = ["finding", "series", "first_missing", "last_missing", "changes_length", "invoice"]
+    assert_same_rows(found.select(*columns), expected)

@@ -10,8 +10,9 @@ from tillbook.storage.workspace import checkpoint
 
 KEY_COLUMNS = ("stock_code", "country", "customer_id")
 
-# An invoice number is any prefix followed by digits, as many as fit a long.
-_SERIAL_NUMBER = r"^[^0-9]*([0-9]{1,18})\z"
+# An invoice's number is its last run of digits. What stands before it, from the first digit on, names its series.
+_SERIES_AND_NUMBER = r"(?s)^[^0-9]*+(.*?)(?<![0-9])([0-9]++)[^0-9]*+\z"
+_NUMBER_TYPE = "decimal(38,0)"
 
 
 def spelling_variants(transactions: DataFrame) -> DataFrame:
@@ -35,26 +36,33 @@ def spelling_variants(transactions: DataFrame) -> DataFrame:
 def invoice_number_gaps(transactions: DataFrame) -> DataFrame:
     """The runs of invoice numbers that have no line, which is how a lost delivery shows.
 
-    Prefixes such as that of cancellations share one counter, and numbers of another length are another series.
-    The times of the neighbouring invoices tell when the missing ones would have been issued.
+    Letters and spaces around a number, such as the prefix of a cancellation, share its counter, which may grow in
+    length. ``2024-001`` is number 1 of the series ``2024-``. A ``gap`` names the invoices on both sides, whose times
+    tell when the missing ones would have been issued; ``changes_length`` warns that it may instead lie between two
+    counters. An invoice without a number, or with over 38 digits, is reported as ``unparsed``.
     """
-    serial = F.regexp_extract("invoice", _SERIAL_NUMBER, 1)
+    series, digits = (F.regexp_extract("invoice", _SERIES_AND_NUMBER, group) for group in (1, 2))
     invoices = (
         transactions.groupBy("invoice")
         .agg(*measures.reporting_period("invoice_timestamp", "first_seen", "last_seen"))
-        .withColumns({"digits": F.length(serial), "number": serial.try_cast("long")})
+        .withColumns({"series": series, "number": digits.try_cast(_NUMBER_TYPE)})
     )
-    previous = running_max(F.struct("number", "last_seen"), include_current=False)
-    missing = F.col("number") - F.col("previous.number") - 1
+    previous = running_max(F.struct("number", "last_seen", "invoice"), include_current=False)
+    before, number = F.col("previous.number"), F.col("number")
+    parsed = number.isNotNull()
     return (
-        with_running(invoices, ["digits"], ["number", "first_seen", "invoice"], previous=previous)
-        .where(missing > 0)
+        with_running(invoices, ["series"], ["number", "first_seen", "invoice"], previous=previous)
+        .where(~parsed | (number - before > 1))
         .select(
-            "digits",
-            (F.col("previous.number") + 1).alias("first_missing"),
-            (F.col("number") - 1).alias("last_missing"),
-            missing.alias("missing_invoices"),
-            F.col("previous.last_seen").alias("last_seen_before"),
-            F.col("first_seen").alias("first_seen_after"),
+            F.when(parsed, "gap").otherwise("unparsed").alias("finding"),
+            "series",
+            (before + 1).alias("first_missing"),
+            (number - 1).alias("last_missing"),
+            (number - before - 1).alias("missing_invoices"),
+            (F.length(before) != F.length(number)).alias("changes_length"),
+            F.when(parsed, F.col("previous.invoice")).alias("invoice_before"),
+            F.when(parsed, F.col("previous.last_seen")).alias("last_seen_before"),
+            "invoice",
+            "first_seen",
         )
     )

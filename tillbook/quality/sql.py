@@ -103,12 +103,20 @@ SPELLING_VARIANTS = over_models("""
     QUALIFY spellings > 1""")
 
 INVOICE_NUMBER_GAPS = """
-    WITH issued AS (
-        SELECT length(serial)::INT AS digits, serial::BIGINT AS number,
-               min(invoice_timestamp) AS first_seen, max(invoice_timestamp) AS last_seen
-        FROM (SELECT *, regexp_extract(invoice, '[0-9]+') AS serial FROM curated_transactions)
-        WHERE invoice SIMILAR TO '[^0-9]*[0-9]{1,18}' GROUP BY serial)
-    SELECT digits, lag(number) OVER series + 1 AS first_missing, number - 1 AS last_missing,
-           number - lag(number) OVER series - 1 AS missing_invoices,
-           lag(last_seen) OVER series AS last_seen_before, first_seen AS first_seen_after
-    FROM issued WINDOW series AS (PARTITION BY digits ORDER BY number) QUALIFY missing_invoices > 0"""
+    WITH invoices AS (
+        SELECT invoice, min(invoice_timestamp) AS first_seen, max(invoice_timestamp) AS last_seen,
+               regexp_replace(invoice, '^[^0-9]+|[^0-9]+$', '', 'g') AS core, rtrim(core, '0123456789') AS series,
+               try_cast(core[length(series) + 1:] AS DECIMAL(38, 0)) AS number
+        FROM curated_transactions GROUP BY invoice),
+    numbers AS (
+        SELECT series, number, first(invoice ORDER BY first_seen, invoice) AS opener, min(first_seen) AS opened,
+               last(invoice ORDER BY last_seen, invoice) AS closer, max(last_seen) AS closed
+        FROM invoices WHERE number IS NOT NULL GROUP BY series, number)
+    SELECT 'gap' AS finding, series, lag(number) OVER counter + 1 AS first_missing, number - 1 AS last_missing,
+           number - lag(number) OVER counter - 1 AS missing_invoices,
+           length(number::VARCHAR) != length((lag(number) OVER counter)::VARCHAR) AS changes_length,
+           lag(closer) OVER counter AS invoice_before, lag(closed) OVER counter AS last_seen_before,
+           opener AS invoice, opened AS first_seen
+    FROM numbers WINDOW counter AS (PARTITION BY series ORDER BY number) QUALIFY missing_invoices > 0
+    UNION ALL BY NAME
+    SELECT 'unparsed' AS finding, series, invoice, first_seen FROM invoices WHERE number IS NULL"""
