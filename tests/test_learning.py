@@ -40,6 +40,28 @@ def test_repeat_orders(spark, data_dir, medium_data, tmp_path):
         assert Version(spark, str(tmp_path)).read(QUALITY).first().roc_area == pytest.approx(area, abs=0.001)
 
 
+@pytest.mark.parametrize("lapsed_share", [0, 0.1])
+def test_short_history_is_learned_from_too(spark, lapsed_share):
+    rng, start = np.random.default_rng(1), datetime(2024, 1, 1)
+    lines = []
+    for customer in range(1000):
+        active_days = rng.integers(10, 70) if rng.random() < lapsed_share else 171
+        days = np.flatnonzero(rng.random(active_days) < (0.1 if lapsed_share else rng.gamma(1.2, 0.03)))
+        lines += [line(customer=str(customer), at=start + timedelta(int(day))) for day in days]
+    quality = repeat_orders.repeat_order_model(line_model(spark, lines)).quality.first()
+    assert quality.squared_error < quality.constant_squared_error
+    assert quality.roc_area > quality.baseline_roc_area - 0.03
+    assert quality.method.endswith("of 27 days")
+
+
+@pytest.mark.parametrize("months", [4, 9, 24])
+def test_steady_demand_is_forecast_exactly(spark, months):
+    times = [datetime(2023 + month // 12, month % 12 + 1, 9) for month in range(months)]
+    lines = [line(code=code, quantity=10, at=at) for code in "ABCDE" for at in times]
+    quality = demand.product_demand_forecast(line_model(spark, lines)).quality.first()
+    assert (quality.method, quality.actual_units, quality.absolute_error) == ("last month", 150, 0)
+
+
 def test_cancellation_risk(spark, data_dir, medium_data):
     scored = beside_truth(jobs.cancellation_risk_model(spark, data_dir), data_dir, CANCELLATION_OUTCOMES)
     assert scored.probability.between(0, 1).all()

@@ -115,7 +115,7 @@ def cancellation_risk_model(transactions: DataFrame) -> Evaluation:
     start = OUTCOME_DAYS + SCORED_DAYS
     training = examples.where((F.col("age") >= start + OUTCOME_DAYS) & (F.col("last_line_age") >= start))
     exposure = F.col("lines") * _smoothed_rate("cancelled_lines", "sold_lines")
-    probability = fit_probability(training, _features(), "cancelled_later", exposure / (1 + exposure))
-    scored = examples.where(F.col("age").between(OUTCOME_DAYS, start - 1)).withColumn("probability", probability)
-    quality = classifier_quality(scored, "cancelled_later", baseline=F.col("lines"))
+    fit = fit_probability(training, _features(), "cancelled_later", prior_odds=exposure)
+    scored = examples.where(F.col("age").between(OUTCOME_DAYS, start - 1)).withColumn("probability", fit.probability)
+    quality = classifier_quality(scored, "cancelled_later", F.col("lines"), fit.method)
     return Evaluation(scored.select(*_ORDER, "cancelled_later", "probability"), quality)

@@ -1,6 +1,7 @@
 """Fitting and evaluating a model of a yes-or-no outcome."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -8,38 +9,56 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import concurrently
+from tillbook.session import concurrently, literal_frame
 
-# With fewer examples of either outcome, a fitted model would be noise.
-MIN_EXAMPLES = 10
 
+class Fit(NamedTuple):
+    """A model as plain column arithmetic, and a description of how it was come by."""
 
-def fit_probability(training: DataFrame, features: Sequence[Column], outcome: str, rule_of_thumb: Column) -> Column:
-    """Fit a logistic model on checkpointed rows, and return it as an expression over the same features.
+    probability: Column
+    method: str
 
-    Scoring is then plain column arithmetic. ``rule_of_thumb`` stands in if there is too little to learn from.
+
+def fit_probability(training: DataFrame, features: Sequence[Column], outcome: str, prior_odds: Column) -> Fit:
+    """Fit, on checkpointed rows, a logistic model whose weights correct ``prior_odds``.
+
+    The prior enters as a few imagined examples that agree with it, around the mean of the features. So the fit is
+    finite even if an outcome is rare or absent, and it is one method at every size: data soon outweighs them.
     """
-    if min(training.agg(F.count_if(outcome), F.count_if(~F.col(outcome))).first()) < MIN_EXAMPLES:
-        return rule_of_thumb
-    vector = array_to_vector(F.array(*features))
-    examples = training.select(vector.alias("features"), F.col(outcome).cast("double").alias("label"))
+    rows = training.select(
+        F.array(*features).alias("features"),
+        F.col(outcome).cast("double").alias("label"),
+        F.log(prior_odds).alias("offset"),
+    )
+    count, *means = rows.agg(F.count("*"), *(F.avg(F.col("features")[at]) for at in range(len(features)))).first()
+    imagined = [
+        ([(mean or 0.0) + step * (at == moved) for at, mean in enumerate(means)], 0.5, 0.0)
+        for moved in range(len(means))
+        for step in (-1, 1)
+    ]
+    examples = rows.union(literal_frame(training.sparkSession, imagined, rows.schema).coalesce(1))
+    weighted = examples.withColumns(
+        {"features": array_to_vector("features"), "weight": F.when(F.col("label") == 0.5, 0.25).otherwise(1.0)}
+    )
     # Reweighted least squares needs a handful of passes over the data, where gradient steps need dozens.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(examples)
+    regression = GeneralizedLinearRegression(family="binomial", offsetCol="offset", weightCol="weight", tol=1e-3)
+    model = regression.setRegParam(1e-3).fit(weighted)
     logit = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-logit))
+    return Fit(1 / (1 + F.exp(-logit) / prior_odds), f"logistic regression on {count} examples")
 
 
-def classifier_quality(scored: DataFrame, outcome: str, baseline: Column) -> DataFrame:
+def classifier_quality(scored: DataFrame, outcome: str, baseline: Column, method: str) -> DataFrame:
     """One row: how well ``probability`` ranks against a ``baseline`` score, and its error against a constant's."""
     label = F.col(outcome).cast("double")
 
     def area_under_roc(score: Column) -> float:
         ranking = scored.select(score.cast("double").alias("rawPrediction"), label.alias("label"))
-        return BinaryClassificationEvaluator().evaluate(ranking)
+        return BinaryClassificationEvaluator(numBins=0).evaluate(ranking)
 
     area, baseline_area = concurrently(scored.sparkSession, area_under_roc, [F.col("probability"), baseline])
     has_both_outcomes = F.var_pop(label) > 0
     return scored.agg(
+        F.lit(method).alias("method"),
         F.count("*").alias("scored_rows"),
         F.count_if(outcome).alias("positive_rows"),
         F.when(has_both_outcomes, area).alias("roc_area"),

@@ -6,10 +6,14 @@ Most products sell too rarely to show a trend or season of their own, so the for
 
 Lines are forecast rather than units, because one bulk order distorts them far less. All terms are plain sums
 per product. Months are named by their *age*: 1 is the last one learned from, and 0 the first one forecast.
+
+No refinement is taken on trust. Every combination of them, and two naive forecasts, are replayed from earlier
+months, and the one with the least absolute error there is used.
 """
 
 from collections import Counter
-from itertools import accumulate
+from collections.abc import Mapping
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import total
 from tillbook.functions.scalars import default_if_null, month_index, month_start, safe_ratio
 from tillbook.learning.evaluation import Evaluation
+from tillbook.operators.joins import union_all
 from tillbook.plans import models
 from tillbook.storage.workspace import checkpoint
 
@@ -34,14 +39,31 @@ BULK_FACTOR = 3
 # Absolute error is least at the median, which for counts lies about this many lines below the mean.
 MEDIAN_OFFSET_LINES = 0.5
 
+# How many months earlier the back-tests start.
+BACK_TEST_SHIFTS = (1, 3, 6, 12)
+
 _FORECAST_AGES = range(0, -HORIZON_MONTHS, -1)
 
+# The choices within a top-down forecast, each by name and as SQL over the columns of ``_terms``.
+_OUTLOOKS = {"level market": "level_market", "seasonal market": "seasonal_market * season"}
+_SHARES = {"all products": "share", "silent products dropped": "IF(still_sold, share, 0)"}
+_OFFSETS = {"mean": 0, "median": MEDIAN_OFFSET_LINES}
+_UNITS = {"all orders": "mean_units", "bulk orders capped": f"least(mean_units, {BULK_FACTOR} * typical_units)"}
+
+# Simplest first, which wins a tie and where nothing can be back-tested.
+METHODS = {"last month": "last_units", "last quarter": "quarter_units"} | {
+    f"{outlook}, {share}, {offset}, {units}": (
+        f"greatest({_OUTLOOKS[outlook]} * {_SHARES[share]} - {_OFFSETS[offset]}, 0) * {_UNITS[units]}"
+    )
+    for outlook, share, offset, units in product(_OUTLOOKS, _SHARES, _OFFSETS, _UNITS)
+}
+
 
 class _Market:
     """The sale lines of all products by age: one number per month of history."""
 
-    def __init__(self, history: DataFrame):
-        self._lines = Counter(dict(history.groupBy("age").agg(F.sum("lines")).collect()))
+    def __init__(self, lines_by_age: Mapping[int, int], shift: int):
+        self._lines = Counter({age - shift: lines for age, lines in lines_by_age.items() if age > shift})
         self._oldest = max(self._lines, default=1)
 
     def lines(self, ages) -> int:
@@ -52,12 +74,18 @@ class _Market:
         weighted = (self._lines[month] * decay**month for month in range(max(self._oldest, YEAR) + 1))
         return F.lit(list(accumulate(weighted)))[age]
 
+    def level(self) -> float:
+        """The last quarter's lines a month."""
+        return self.lines(self._quarter()) / len(self._quarter())
+
+    def _quarter(self) -> range:
+        return range(1, min(HORIZON_MONTHS, self._oldest) + 1)
+
     def outlook(self, age: int) -> float:
-        """The same month a year earlier, grown like the last quarter; without one, that quarter's average."""
-        quarter = range(1, min(HORIZON_MONTHS, self._oldest) + 1)
+        """The same month a year earlier, grown like the last quarter; without one, that quarter's level."""
         if not self._lines[age + YEAR]:
-            return self.lines(quarter) / len(quarter)
-        comparable = [month for month in quarter if self._lines[month + YEAR]]
+            return self.level()
+        comparable = [month for month in self._quarter() if self._lines[month + YEAR]]
         growth = self.lines(comparable) / self.lines(month + YEAR for month in comparable) if comparable else 1.0
         return self._lines[age + YEAR] * growth
 
@@ -77,24 +105,50 @@ def _product_sums(months: DataFrame) -> DataFrame:
             total(weighted_lines, age > YEAR).alias("year_ago_weighted_lines"),
             total("lines", age.between(YEAR - HORIZON_MONTHS + 1, YEAR)).alias("year_ago_season_lines"),
             total("units", age == 1).alias("last_units"),
+            total("units", age.between(1, HORIZON_MONTHS)).alias("recent_units"),
             F.array(*(total("units", age == ahead) for ahead in _FORECAST_AGES)).alias("actuals"),
         )
         .where(F.col("first_age") > 0)
     )
 
 
-def _market_share(market: _Market) -> Column:
-    """The share of the market's lines that a product can expect in the forecast months."""
+def _terms(months: DataFrame, lines_by_age: Mapping[int, int], shift: int) -> DataFrame:
+    """Per product and forecast month, what the methods combine, as it was known ``shift`` months earlier."""
+    market = _Market(lines_by_age, shift)
     on_offer = market.lines_since(F.col("first_age"), DECAY)
     silence = F.col("last_age") - 1
     share_while_selling = safe_ratio("weighted_lines", on_offer - market.lines_since(silence, DECAY))
-    still_sold = share_while_selling * market.lines_since(silence) <= MISSED_LINES
-
     share_a_year_ago = safe_ratio("year_ago_weighted_lines", on_offer - market.lines_since(F.lit(YEAR), DECAY))
     expected_a_year_ago = share_a_year_ago * market.lines(age + YEAR for age in _FORECAST_AGES)
     season = (F.col("year_ago_season_lines") + SEASON_PRIOR_LINES) / (expected_a_year_ago + SEASON_PRIOR_LINES)
-    share = safe_ratio("weighted_lines", on_offer) * F.when(F.col("first_age") > YEAR, season).otherwise(1.0)
-    return default_if_null(F.when(still_sold, share), 0.0)
+
+    sums = _product_sums(months.withColumn("age", F.col("age") - shift))
+    return sums.select("*", F.posexplode("actuals").alias("ahead", "actual_units")).select(
+        "stock_code",
+        F.add_months("first_forecast_month", F.col("ahead") - shift).alias("forecast_month"),
+        "actual_units",
+        "ahead",
+        "last_units",
+        (F.col("recent_units") / F.least("first_age", F.lit(HORIZON_MONTHS))).alias("quarter_units"),
+        F.lit(market.level()).alias("level_market"),
+        F.lit([market.outlook(age) for age in _FORECAST_AGES])[F.col("ahead")].alias("seasonal_market"),
+        default_if_null(F.when(F.col("first_age") > YEAR, season), 1.0).alias("season"),
+        safe_ratio("weighted_lines", on_offer).alias("share"),
+        (share_while_selling * market.lines_since(silence) <= MISSED_LINES).alias("still_sold"),
+        (F.col("units") / F.col("lines")).alias("mean_units"),
+        F.exp(F.col("log_units") / F.col("lines")).alias("typical_units"),
+    )
+
+
+def _absolute_error(forecast: str) -> Column:
+    return F.expr(f"coalesce(sum(abs(actual_units - ({forecast}))), 0)")
+
+
+def _best_method(months: DataFrame, lines_by_age: Mapping[int, int]) -> str:
+    """The method with the least error on the back-tests' months that lie before the held-out ones."""
+    replays = union_all(_terms(months, lines_by_age, shift).where(F.col("ahead") < shift) for shift in BACK_TEST_SHIFTS)
+    errors = dict(zip(METHODS, replays.agg(*map(_absolute_error, METHODS.values())).first(), strict=True))
+    return min(METHODS, key=lambda method: round(errors[method], 3))
 
 
 def product_demand_forecast(transactions: DataFrame) -> Evaluation:
@@ -107,23 +161,15 @@ def product_demand_forecast(transactions: DataFrame) -> Evaluation:
         .withColumn("first_forecast_month", first_forecast_month)
         .withColumn("age", month_index("first_forecast_month") - month_index("transaction_month"))
     )
-    market = _Market(months.where(F.col("age") > 0))
-    units_per_line = F.least(F.col("units") / F.col("lines"), BULK_FACTOR * F.exp(F.col("log_units") / F.col("lines")))
-    lines = _market_share(market) * F.lit([market.outlook(age) for age in _FORECAST_AGES])[F.col("ahead")]
-    forecasts = checkpoint(
-        _product_sums(months)
-        .select("*", F.posexplode("actuals").alias("ahead", "actual_units"))
-        .select(
-            "stock_code",
-            F.add_months("first_forecast_month", F.col("ahead")).alias("forecast_month"),
-            "actual_units",
-            (F.greatest(lines - MEDIAN_OFFSET_LINES, F.lit(0.0)) * units_per_line).alias("forecast_units"),
-            "last_units",
-        )
-    )
+    lines_by_age = dict(months.groupBy("age").agg(F.sum("lines")).collect())
+    method = _best_method(months, lines_by_age)
+    forecast = F.expr(METHODS[method]).cast("double").alias("forecast_units")
+    columns = ["stock_code", "forecast_month", "actual_units", forecast, "last_units"]
+    forecasts = checkpoint(_terms(months, lines_by_age, shift=0).select(*columns))
     quality = forecasts.agg(
+        F.lit(method).alias("method"),
         total("actual_units").alias("actual_units"),
-        total(F.abs(F.col("actual_units") - F.col("forecast_units"))).alias("absolute_error"),
-        total(F.abs(F.col("actual_units") - F.col("last_units"))).alias("baseline_absolute_error"),
+        _absolute_error("forecast_units").alias("absolute_error"),
+        _absolute_error("last_units").alias("baseline_absolute_error"),
     )
     return Evaluation(forecasts.drop("last_units"), quality)

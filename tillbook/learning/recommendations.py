@@ -19,8 +19,6 @@ from tillbook.plans import models
 from tillbook.storage.workspace import checkpoint
 
 HELD_OUT_DAYS = 90
-MIN_RULE_ORDERS = 5
-MIN_RULE_STRENGTH = 0.15
 # Added to a product's orders, so that a rule seen in few baskets counts for less.
 RULE_SCEPTICISM = 10
 # Fillers are first sought among this many times as many popular products as there are offers.
@@ -40,13 +38,13 @@ def _catalogue(purchases: DataFrame) -> DataFrame:
     return with_running(buyers, [], [F.desc("buyers"), "stock_code"], popularity_rank=row_position()).drop("buyers")
 
 
-def _rules(earlier_sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _rules(earlier_sales: DataFrame, catalogue: DataFrame, min_orders: int, min_strength: float) -> DataFrame:
     """For a ``stock_code``, the ``offered_rank`` of each product to offer with it and that rule's ``strength``."""
-    rules = products_bought_together(earlier_sales, MIN_RULE_ORDERS).selectExpr(
+    rules = products_bought_together(earlier_sales, min_orders).selectExpr(
         "stack(2, code_a, code_b, orders_a, code_b, code_a, orders_b) AS (stock_code, offered, orders)", "pair_orders"
     )
     strength = F.col("pair_orders") / (F.col("orders") + RULE_SCEPTICISM)
-    strong = rules.where(strength >= MIN_RULE_STRENGTH).select("stock_code", "offered", strength.alias("strength"))
+    strong = rules.where(strength >= min_strength).select("stock_code", "offered", strength.alias("strength"))
     return join_on(strong, catalogue.toDF("offered", "offered_rank"), ["offered"]).drop("offered")
 
 
@@ -91,9 +89,14 @@ def _best(candidates: DataFrame, count: int, *merits: Column) -> DataFrame:
     return top_per_group(candidates, ["customer_id"], [*merits, "popularity_rank"], count)
 
 
-def product_recommendations(transactions: DataFrame, count: int = 10) -> Evaluation:
+def product_recommendations(
+    transactions: DataFrame, count: int = 10, min_rule_orders: int = 5, min_rule_strength: float = 0.15
+) -> Evaluation:
     """Offer ``count`` products to each customer seen before the last 90 days, and see which they then bought.
 
+    A rule votes if at least ``min_rule_orders`` baskets show it, and ``min_rule_strength`` of its product's. A product
+    thus has at most its mean basket size over that share of rules. Lower bounds trade time and noise for rarer rules.
+
     The baseline offers everyone the products with the most buyers that they do not have.
     """
     is_earlier = F.datediff(models.latest_date(transactions), "transaction_date") >= HELD_OUT_DAYS
@@ -101,7 +104,8 @@ def product_recommendations(transactions: DataFrame, count: int = 10) -> Evaluat
     purchases = checkpoint(_purchases(sales))
     catalogue = lookup_table(_catalogue(purchases))
     ranked_purchases = join_on(purchases.where(has_customer()), catalogue, ["stock_code"])
-    candidates = checkpoint(_candidates(ranked_purchases, _rules(sales.where("is_earlier"), catalogue), count))
+    rules = _rules(sales.where("is_earlier"), catalogue, min_rule_orders, min_rule_strength)
+    candidates = checkpoint(_candidates(ranked_purchases, rules, count))
 
     offers = checkpoint(join_on(_best(candidates, count, F.desc("score")), catalogue, ["popularity_rank"]))
     hit_rate = safe_ratio(F.count_if("bought_later"), F.count("*")).alias("hit_rate")

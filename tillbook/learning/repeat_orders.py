@@ -1,7 +1,8 @@
 """Each customer's chance of ordering again within 90 days.
 
 The history is replayed from several cutoffs: what a customer had done by a cutoff is set against what they
-did in the 90 days after it. The latest cutoff is only scored; the model learns from the earlier ones.
+did in the 90 days after it. The latest cutoff is only scored; the model learns from the earlier ones. A history too
+short for that teaches a shorter horizon, whose chance is then extended to 90 days.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,49 +14,74 @@ from tillbook.plans import models
 from tillbook.storage.workspace import checkpoint
 
 HORIZON_DAYS = 90
-# In days before the end of the data. They cover all seasons, the last being the scored one a year earlier.
-TRAINING_CUTOFFS = (180, 270, 360, 455)
+# The training cutoffs reach a year back if they can, and so cover all seasons.
+TRAINING_CUTOFFS = 4
+YEAR_DAYS = 365
+# The shape of the gamma distribution of order rates among customers who look alike.
+RATE_SHAPE = 2
 
 
-def _snapshots(transactions: DataFrame) -> DataFrame:
+def _schedule(known_days: int) -> tuple[int, list[int]]:
+    """The horizon to learn and its cutoffs, in days before the end, with at least a horizon on either side of each."""
+    horizon = min(HORIZON_DAYS, max(known_days // 3, 1))
+    reach = max(min(known_days - horizon, YEAR_DAYS) - horizon, 0)
+    steps = {reach * step // (TRAINING_CUTOFFS - 1) for step in range(TRAINING_CUTOFFS)}
+    return horizon, [HORIZON_DAYS + horizon + step for step in sorted(steps)]
+
+
+def _snapshots(visits: DataFrame, horizon: int, cutoffs: list[int]) -> DataFrame:
     """One row per cutoff and customer with a sale before it."""
-    age = F.datediff(models.latest_date(transactions), "transaction_date")
-    visits = models.filter_known_sales(transactions).select("customer_id", "transaction_date").distinct()
-    cutoffs = F.explode(F.lit([HORIZON_DAYS, *TRAINING_CUTOFFS])).alias("cutoff")
     days_before = F.col("age") - F.col("cutoff")
+    watched = F.when(F.col("cutoff") == HORIZON_DAYS, HORIZON_DAYS).otherwise(horizon)
     return (
-        visits.select("customer_id", age.alias("age"), cutoffs)
+        visits.withColumn("cutoff", F.explode(F.lit([HORIZON_DAYS, *cutoffs])))
         .groupBy("customer_id", "cutoff")
         .agg(
             F.min(F.when(days_before >= 0, days_before)).alias("days_away"),
             F.max(days_before).alias("tenure_days"),
             F.count_if(days_before >= 0).alias("visits"),
-            F.count_if(days_before.between(0, HORIZON_DAYS - 1)).alias("quarter_visits"),
-            F.count_if(days_before.between(0, 3 * HORIZON_DAYS - 1)).alias("recent_visits"),
-            F.bool_or(days_before.between(-HORIZON_DAYS, -1)).alias("ordered_again"),
+            F.count_if(days_before.between(0, horizon - 1)).alias("latest_visits"),
+            F.count_if(days_before.between(0, 3 * horizon - 1)).alias("recent_visits"),
+            F.bool_or(days_before.between(-watched, -1)).alias("ordered_again"),
         )
         .where(F.col("visits") > 0)
     )
 
 
-def _features() -> list[Column]:
-    visit_rate = F.col("visits") / (F.col("tenure_days") + HORIZON_DAYS)
+def _visit_rate(horizon: int) -> Column:
+    return F.col("visits") / (F.col("tenure_days") + horizon)
+
+
+def _features(horizon: int, history_days: int) -> list[Column]:
+    observed_share = F.least((history_days - F.col("cutoff")) / (3 * horizon), F.lit(1))
     return [
         F.log1p("days_away"),
-        F.col("days_away") / HORIZON_DAYS,
-        F.log(visit_rate),
-        F.log1p(visit_rate * F.col("days_away")),
-        F.log1p("quarter_visits"),
-        F.log1p("recent_visits"),
+        F.col("days_away") / horizon,
+        F.log(_visit_rate(horizon)),
+        F.log1p(_visit_rate(horizon) * F.col("days_away")),
+        F.log1p("latest_visits"),
+        F.log1p(F.col("recent_visits") / observed_share),
     ]
 
 
+def _extended(probability: Column, horizon: int) -> Column:
+    """The chance within 90 days. Those who let the first horizon pass are the slower ones, so it is not compounded."""
+    scale = (1 - probability) ** (-1 / RATE_SHAPE) - 1
+    return 1 - (1 + scale * HORIZON_DAYS / horizon) ** -RATE_SHAPE
+
+
 def repeat_order_model(transactions: DataFrame) -> Evaluation:
     """Score every customer seen before the last 90 days. The baseline ranks them by their latest sale."""
-    snapshots = checkpoint(_snapshots(transactions))
+    age = F.datediff(models.latest_date(transactions), "transaction_date").alias("age")
+    days = models.filter_known_sales(transactions).select("customer_id", "transaction_date").distinct()
+    visits = checkpoint(days.select("customer_id", age))
+    history_days = visits.agg(F.max("age") + 1).first()[0] or 0
+    horizon, cutoffs = _schedule(history_days - HORIZON_DAYS)
+
+    snapshots = checkpoint(_snapshots(visits, horizon, cutoffs))
     is_scored = F.col("cutoff") == HORIZON_DAYS
-    fading_interest = 0.8 * HORIZON_DAYS / (HORIZON_DAYS + F.col("days_away"))
-    probability = fit_probability(snapshots.where(~is_scored), _features(), "ordered_again", fading_interest)
-    scored = snapshots.where(is_scored).withColumn("probability", probability)
-    quality = classifier_quality(scored, "ordered_again", baseline=-F.col("days_away"))
+    features, expected_visits = _features(horizon, history_days), _visit_rate(horizon) * horizon
+    fit = fit_probability(snapshots.where(~is_scored), features, "ordered_again", prior_odds=expected_visits)
+    scored = snapshots.where(is_scored).withColumn("probability", _extended(fit.probability, horizon))
+    quality = classifier_quality(scored, "ordered_again", -F.col("days_away"), f"{fit.method} of {horizon} days")
     return Evaluation(scored.select("customer_id", "ordered_again", "probability"), quality)
