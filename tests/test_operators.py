@@ -117,8 +117,9 @@ def test_unseen_treats_null_as_a_value(spark):
     assert_same_rows(joins.unseen(*frames, ["one", "two"]), arrivals[1:])
 
 
-@pytest.mark.parametrize("shaping", [{}, {"outsized_items": 6, "baskets_per_shard": 15}])
-def test_itemsets_do_not_depend_on_how_work_is_shaped(spark, configure, rng, shaping):
+@pytest.mark.parametrize("shaping", [{}, {"outsized_items": 3}, {"outsized_items": 6, "baskets_per_shard": 15}])
+def test_itemsets_do_not_depend_on_how_work_is_shaped(spark, configure, monkeypatch, rng, shaping):
+    monkeypatch.setattr("tillbook.operators.itemsets._BLOCK_ITEMS", 3)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     items = [chr(code) for code in range(ord("a"), ord("o"))]
     baskets = [set(rng.choices(items, range(14, 0, -1), k=rng.randrange(1, 8))) for _ in range(120)] + [set(items)] * 3
@@ -140,6 +141,13 @@ def test_basket_with_the_whole_catalogue_costs_no_pairs(spark):
     assert rows_of(frequent_itemsets(contents, 2, 2).groupBy("support").count()) == [(2, 50_000)]
 
 
+def test_more_large_baskets_than_the_threshold_cost_no_pairs(spark):
+    """Taken apart, the hundred baskets of 8,000 items would have three billion pairs."""
+    catalogue = spark.range(800_000).select(F.col("id").alias("item"))
+    contents = catalogue.withColumn("basket", F.expr("explode(array(item DIV 2, -1 - item DIV 8000))"))
+    assert rows_of(frequent_itemsets(contents, 2, 2).groupBy("support").count()) == [(2, 400_000)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, rng):
     nodes = rng.sample(range(1000), 400)
     chain, spokes, cycle = nodes[:250], nodes[250:390], nodes[390:]

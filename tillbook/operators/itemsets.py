@@ -5,9 +5,10 @@ array. A task tallies the arrays filed under an item and emits only the totals t
 row is ever made for a pair within a basket. Longer sets repeat this under each frequent set. This is tree
 projection, after Agarwal, Aggarwal and Prasad (2001).
 
-Two things keep skew out. A very common item has its baskets dealt into shards. And outsized baskets are not
-filed at all: fewer of them are held back than the support threshold, so every frequent set still turns up in
-an ordinary basket, and their share is added afterwards from a bit mask on each item.
+Three things keep skew out. A very common item has its baskets dealt into shards. Each item holds back its
+largest outsized baskets: fewer than the support threshold, so every frequent set still turns up in a filed
+basket, and they are consulted only for the sets that did. And an outsized basket that must be filed is sliced
+by many tasks, each taking a block of its items.
 """
 
 from collections.abc import Iterator
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_on, lookup, lookup_table, union_all
+from tillbook.operators.running import row_position, with_running
 from tillbook.session import ship_with_tasks
 from tillbook.storage.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
-_MASK_BITS = 63
+# The items of an outsized basket under which one task files it.
+_BLOCK_ITEMS = 128
 
 # Besides its prefix, a filed array carries its shard and the least tally that is worth emitting from there.
 _ROUTING = ("shard", "floor")
@@ -43,18 +46,25 @@ def frequent_itemsets(
     set's ``support``, and its ``members`` in item order, each a struct of ``item`` and its own ``support``.
     The last two arguments shape the work only; the result does not depend on them.
     """
-    outsized = _outsized_baskets(contents, outsized_items, min(min_support - 1, _MASK_BITS))
     distinct_contents = checkpoint(contents.distinct())
-    items = lookup_table(_frequent_items(distinct_contents, min_support, outsized))
-    ordinary = distinct_contents.where(~F.col("basket").isin(outsized))
-    baskets = _as_arrays(ordinary, items, min_support, baskets_per_shard)
-    branches = _file_under_items(checkpoint(baskets) if max_size > 2 else baskets)
+    items = lookup_table(_frequent_items(distinct_contents, min_support))
+    entries = join_on(distinct_contents, items, ["item"]).drop("item")
+    sizes = lookup_table(distinct_contents.groupBy("basket").count().where(F.col("count") > outsized_items))
+    outsized = None if sizes.isEmpty() else _outsized_entries(entries, sizes, min_support)
+    baskets = _as_arrays(_with_routing(entries, outsized, min_support, baskets_per_shard))
+    if outsized is not None:
+        branches = _file_in_blocks(checkpoint(baskets), outsized_items)
+    else:
+        branches = _file_under_items(checkpoint(baskets) if max_size > 2 else baskets)
 
     levels = []
     for size in range(2, max_size + 1):
         ids = [f"id_{position}" for position in range(size)]
         prefix, newest = ids[:-1], ids[-1]
-        frequent = _with_members(_tally(branches, prefix, newest), ids, items).where(F.col("support") >= min_support)
+        tallies = _tally(branches, prefix, newest)
+        if outsized is not None:
+            tallies = _with_held_baskets(checkpoint(tallies), ids, outsized, min_support)
+        frequent = _with_members(tallies.where(F.col("baskets") >= min_support), ids, items)
         if size < max_size:
             frequent = checkpoint(frequent)
             branches = _file_under_sets(branches, frequent, prefix, newest)
@@ -62,42 +72,41 @@ def frequent_itemsets(
     return union_all(levels)
 
 
-def _outsized_baskets(contents: DataFrame, outsized_items: int, most: int) -> list:
-    """The largest baskets. A rough size will do, since any that are left out are counted the ordinary way."""
-    sizes = contents.groupBy("basket").agg(F.approx_count_distinct("item", rsd=0.25).alias("size"))
-    largest = sizes.where(F.col("size") > outsized_items).orderBy(F.desc("size"), "basket")
-    return [row.basket for row in largest.take(most)]
-
-
-def _frequent_items(contents: DataFrame, min_support: int, outsized: list) -> DataFrame:
-    """Each frequent item with an id that rises with its support, and a bit for each outsized basket it is in."""
-    bit = F.lit(0).cast("long")
-    for position, basket in enumerate(outsized):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
-    return (
-        contents.groupBy("item")
-        .agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
-        .where(F.col("support") >= min_support)
-        .orderBy("support", "item")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
+def _frequent_items(contents: DataFrame, min_support: int) -> DataFrame:
+    """Each frequent item with an id that rises with its support."""
+    supports = contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
+    return supports.orderBy("support", "item").withColumn("id", F.monotonically_increasing_id())
+
+
+def _outsized_entries(entries: DataFrame, sizes: DataFrame, min_support: int) -> DataFrame:
+    """Each ``basket`` and ``id`` of the outsized baskets, and whether that item has ``held`` the basket back."""
+    sized = join_on(entries.select("basket", "id"), sizes, ["basket"])
+    ranked = with_running(sized, ["id"], [F.desc("count"), "basket"], position=row_position())
+    return checkpoint(ranked.select("basket", "id", (F.col("position") < min_support).alias("held")))
+
 
+def _held_counts(outsized: DataFrame, name: str) -> DataFrame:
+    return outsized.where("held").groupBy(F.col("id").alias(name)).agg(F.count("*").alias("held_baskets"))
 
-def _as_arrays(contents: DataFrame, items: DataFrame, min_support: int, baskets_per_shard: int) -> DataFrame:
-    """One row per basket, with the ids of its frequent items in ``rest``; so no array outgrows the catalogue.
 
-    An item's floor is the threshold less what its outsized baskets could add. One shard of several cannot
-    tell what the others will add, so it emits every tally.
+def _with_routing(entries: DataFrame, outsized: DataFrame | None, min_support: int, baskets_per_shard: int) -> DataFrame:
+    """Give each entry its item's number of ``shards`` and their ``floors``, which are zero in a basket it holds back.
+
+    An item's floor is the threshold less what its held baskets could add. One shard of several cannot tell what
+    the others will add, so it emits every tally.
     """
-    shards = F.ceil(F.col("support") / baskets_per_shard)
-    floor = F.when(shards > 1, 1).otherwise(min_support - F.bit_count("mask")).cast("long")
-    entry = F.struct("id", shards.alias("shards"), floor.alias("floors"))
-    return (
-        join_on(contents, items, ["item"])
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(entry)).alias("held"))
-        .select(F.xxhash64("basket").alias("salt"), F.col("held.id").alias("rest"), "held.shards", "held.floors")
-    )
+    shards, floor, held = F.ceil(F.col("support") / baskets_per_shard), F.lit(min_support), F.lit(False)
+    if outsized is not None:
+        entries = lookup(lookup(entries, _held_counts(outsized, "id"), ["id"], "left"), outsized, ["basket", "id"], "left")
+        floor, held = floor - F.coalesce("held_baskets", F.lit(0)), F.col("held")
+    floors = F.when(held, 0).when(shards > 1, 1).otherwise(floor).cast("long")
+    return entries.withColumns({"shards": shards, "floors": floors})
+
+
+def _as_arrays(entries: DataFrame) -> DataFrame:
+    """One row per basket, with the ids of its frequent items in ``rest``; so no array outgrows the catalogue."""
+    gathered = entries.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("id", "shards", "floors"))).alias("all"))
+    return gathered.select(F.xxhash64("basket").alias("salt"), F.col("all.id").alias("rest"), "all.shards", "all.floors")
 
 
 def _branch(rows: DataFrame, name: str) -> DataFrame:
@@ -107,8 +116,20 @@ def _branch(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _file_under_items(baskets: DataFrame) -> DataFrame:
-    shard = F.pmod("salt", F.get("shards", "position")).alias("shard")
-    return _branch(baskets, "id_0").select(shard, F.get("floors", "position").alias("floor"), "id_0", "rest")
+    """File each basket under the items that have a floor. The others are passed over before any array is cut."""
+    shard, floor = F.pmod("salt", F.get("shards", "position")), F.get("floors", "position")
+    return _branch(baskets, "id_0").where(floor > 0).select(shard.alias("shard"), floor.alias("floor"), "id_0", "rest")
+
+
+def _file_in_blocks(baskets: DataFrame, outsized_items: int) -> DataFrame:
+    """``_file_under_items``, after spreading each outsized basket over tasks as one row per block of its items."""
+    size, start = F.size("rest"), F.col("start")
+    starts = baskets.where(size > outsized_items).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), size, F.lit(_BLOCK_ITEMS)))
+    )
+    shards, floors = (F.slice(name, start, _BLOCK_ITEMS) for name in ("shards", "floors"))
+    blocks = starts.where(F.array_max(floors) > 0).select("salt", F.slice("rest", start, size), shards, floors)
+    return _file_under_items(baskets.where(size <= outsized_items).union(blocks.hint("rebalance")))
 
 
 def _file_under_sets(branches: DataFrame, frequent: DataFrame, prefix: list[str], newest: str) -> DataFrame:
@@ -120,7 +141,7 @@ def _file_under_sets(branches: DataFrame, frequent: DataFrame, prefix: list[str]
 
 
 def _tally(branches: DataFrame, prefix: list[str], newest: str) -> DataFrame:
-    """The number of ordinary baskets that hold each prefix together with one more item."""
+    """The number of filed baskets that hold each prefix together with one more item."""
     group = [*prefix, *_ROUTING]
     schema = ", ".join(f"{column} long" for column in (*group, newest, "baskets"))
     ordered = branches.repartition(*group).sortWithinPartitions(*group)
@@ -145,15 +166,20 @@ def _tally_sorted(group: list[str], newest: str, batches: Iterator[pa.RecordBatc
     yield from unfinished.filter(reaches_floor).to_batches()
 
 
+def _with_held_baskets(tallies: DataFrame, ids: list[str], outsized: DataFrame, min_support: int) -> DataFrame:
+    """Add to the sets that could be frequent the baskets which their first item held back, and which hold the rest."""
+    bounded = lookup(tallies, _held_counts(outsized, ids[0]), ids[:1])
+    hopeful = bounded.where(F.col("baskets") + F.col("held_baskets") >= min_support).select(*ids)
+    sightings = join_on(hopeful, outsized.where("held").select("basket", F.col("id").alias(ids[0])), ids[:1])
+    for column in ids[1:]:
+        sightings = join_on(sightings, outsized.select("basket", F.col("id").alias(column)), ["basket", column], "semi")
+    return tallies.union(sightings.select(*ids, F.lit(1))).groupBy(*ids).agg(F.sum("baskets").alias("baskets"))
+
+
 def _with_members(tallies: DataFrame, ids: list[str], items: DataFrame) -> DataFrame:
-    """Turn ids back into items, and add the outsized baskets that hold all of them."""
+    """Turn ids back into items."""
     for column in ids:
-        details = items.select(F.col("id").alias(column), F.struct("item", "support", "mask").alias(f"{column}_item"))
+        details = items.select(F.col("id").alias(column), F.struct("item", "support").alias(f"{column}_item"))
         tallies = join_on(tallies, details, [column])
-    members = [F.col(f"{column}_item") for column in ids]
-    shared_mask = reduce(lambda left, right: left.bitwiseAND(right), (member["mask"] for member in members))
-    return tallies.select(
-        *ids,
-        F.sort_array(F.array(*(member.dropFields("mask") for member in members))).alias("members"),
-        (F.col("baskets") + F.bit_count(shared_mask)).alias("support"),
-    )
+    members = F.sort_array(F.array(*(f"{column}_item" for column in ids)))
+    return tallies.select(*ids, members.alias("members"), F.col("baskets").alias("support"))
