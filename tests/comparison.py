@@ -5,6 +5,9 @@ import pytest
 
 from tillbook.sources import tables
 
+# Where Spark's name for a type differs. DuckDB widens a sum of integers further than Spark does.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}
+
 
 def _sort_key(row):
     return [(value is None, value) for value in row if not isinstance(value, float)]
@@ -24,19 +27,39 @@ def assert_same_rows(frame, expected):
     assert sorted(rows_of(frame), key=_sort_key) == wanted
 
 
+def _connect(data_dir):
+    connection = duckdb.connect()
+    for name in tables.SCHEMAS:
+        connection.read_parquet(tables.table_path(data_dir, name)).create_view(name)
+    return connection
+
+
 def query(data_dir, sql):
     """Run SQL in DuckDB over the tables of a data folder; return its columns and rows."""
-    with duckdb.connect() as connection:
-        for name in tables.SCHEMAS:
-            connection.read_parquet(tables.table_path(data_dir, name)).create_view(name)
+    with _connect(data_dir) as connection:
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
 
+def _spark_type(duckdb_type):
+    name = str(duckdb_type).lower()
+    return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else SPARK_TYPES.get(name, name)
+
+
 def assert_matches_sql(frame, sql, data_dir):
-    columns, expected = query(data_dir, sql)
-    assert frame.columns == columns
-    assert_same_rows(frame, expected)
+    """Names, types and rows are equal."""
+    with _connect(data_dir) as connection:
+        result = connection.execute(sql)
+        assert frame.dtypes == [(name, _spark_type(kind)) for name, kind, *_ in result.description]
+        assert_same_rows(frame, result.fetchall())
+
+
+def scanned_rows(frame):
+    """How many rows the Parquet readers hand on, in a plan without shuffles."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 
 def executed_plan(frame):

@@ -70,7 +70,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the history and run all six reports; return their sizes beside the headline figures."""
-    return reports.report_overview(reports.run_all_reports(tables.validated_lines(spark, data_dir)))
+    return reports.report_overview(reports.run_all_reports(tables.read_table(spark, data_dir, tables.HISTORY)))
 
 
 def headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:

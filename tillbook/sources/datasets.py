@@ -2,6 +2,7 @@
 
 import logging
 import os
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -12,13 +13,16 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.errors import SchemaError, SourceError
 from tillbook.plans.models import LINES_VIEW
-from tillbook.schema import LINE_COLUMNS, LINE_SCHEMA, REQUIRED_COLUMNS
+from tillbook.schema import LINE_COLUMNS, LINE_SCHEMA
 from tillbook.sources import addresses, footers
 from tillbook.sources.decoding import decode_lines
-from tillbook.sources.listing import PARQUET_SUFFIX, list_parquet_files
+from tillbook.sources.footers import LINE_LAYOUT, Layout
+from tillbook.sources.listing import PARQUET_SUFFIX, few_parquet_files, list_parquet_files
 from tillbook.storage.paths import StoragePath, escape_glob
 from tillbook.storage.workspace import checkpoint
 
@@ -32,7 +36,8 @@ Nullability = Literal["strict", "data"]
 _UNSCANNABLE_KEY = r"(^|/)[._]|\._COPYING_/|:"
 # A codec that Parquet allows, but that Spark does not come with.
 _UNSCANNABLE_CODEC = "BROTLI"
-_PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
+# Files at any depth, whose folders add no column, and only those named as Parquet.
+_FILE_SET = {"recursiveFileLookup": True, "pathGlobFilter": "*.[pP][aA][rR][qQ][uU][eE][tT]"}
 
 # Opening a file of fewer lines than this costs more than copying them does.
 _SMALL_FILE_ROWS = 2_000
@@ -62,24 +67,37 @@ class Dataset:
         return replace(self, traced_lines=checkpoint(self.traced_lines.coalesce(tasks)))
 
 
-def lacks_required_value() -> Column:
+def lacks_required_value(layout: Layout = LINE_LAYOUT) -> Column:
     """Whether a line has a null where the schema allows none."""
-    return reduce(or_, (F.col(column).isNull() for column in REQUIRED_COLUMNS))
+    return reduce(or_, (F.col(field.name).isNull() for field in layout.schema if not field.nullable))
 
 
-def scan_parquet_file(spark: SparkSession, path: str | os.PathLike, nullability: Nullability = "strict") -> Dataset:
+def _verdict_on_the_spot(file: StoragePath, layout: Layout) -> dict:
+    return footers.judge(footers.read_footer(file.size(), file.read), layout)
+
+
+def scan_parquet_file(
+    spark: SparkSession, path: str | os.PathLike, nullability: Nullability = "strict", layout: Layout = LINE_LAYOUT
+) -> Dataset:
     """Load one file. A single footer is read on the spot rather than in a task."""
     file = StoragePath(spark, path)
     if not (file.is_file() and file.uri.lower().endswith(PARQUET_SUFFIX)):
         raise SourceError(f"There is no Parquet file at {file.uri}.")
     root, _, name = file.uri.rpartition("/")
-    lines = _scan(spark, root, escape_glob(file.uri))
-    verdict = footers.check_files([pa.record_batch({"object_key": [name], "path": [file.uri]})])
-    return _admit(spark.createDataFrame(pa.Table.from_batches(verdict)), lines, root, nullability)
+    lines = _traced(_scan(spark, escape_glob(file.uri), layout), root)
+    verdict = {"object_key": name, **_verdict_on_the_spot(file, layout)}
+    verdicts = spark.createDataFrame(pa.Table.from_pylist([verdict], footers.VERDICT))
+    if _is_plain(name, verdict) and (nullability == "data" or nullability == "strict" and verdict["ok"]):
+        return Dataset(verdicts, lines, 1, verdict["row_count"])
+    return _admit(verdicts, lines, root, nullability, layout)
 
 
 def scan_parquet_tree(
-    spark: SparkSession, root: str | os.PathLike, nullability: Nullability = "strict", name_prefix: str = ""
+    spark: SparkSession,
+    root: str | os.PathLike,
+    nullability: Nullability = "strict",
+    layout: Layout = LINE_LAYOUT,
+    name_prefix: str = "",
 ) -> Dataset:
     """Load every Parquet file at any depth below a folder. Folders named ``key=value`` add no column."""
     location = StoragePath(spark, root)
@@ -87,9 +105,53 @@ def scan_parquet_tree(
     if not location.exists():
         raise SourceError(f"There is nothing at {folder}/{name_prefix}.")
     # The scan settles on its files first, so that one which arrives during the check is not read unchecked.
-    lines = _scan(spark, folder, escape_glob(f"{folder}/{name_prefix}") + ("*" if name_prefix else ""))
-    verdicts = checkpoint(footers.validate_file_schemas(list_parquet_files(spark, root, name_prefix)))
-    return _admit(verdicts, lines, folder, nullability)
+    lines = _scan(spark, escape_glob(f"{folder}/{name_prefix}") + ("*" if name_prefix else ""), layout)
+    verdicts = checkpoint(footers.validate_file_schemas(list_parquet_files(spark, root, name_prefix), layout))
+    return _admit(verdicts, _traced(lines, folder), folder, nullability, layout)
+
+
+def _is_plain(key: str, verdict: dict) -> bool:
+    """Whether a file's footer alone shows that Spark's scan will read it, whole and right."""
+    fits = verdict["problem"] in (None, footers.NULLABILITY) and not verdict["may_lack_values"]
+    return fits and _UNSCANNABLE_CODEC not in verdict["codecs"] and not re.search(_UNSCANNABLE_KEY, key)
+
+
+def _has_few_plain_files(spark: SparkSession, path: str, layout: Layout) -> bool:
+    """Checks a small table without a Spark job. Whatever this does not pass gets the full check."""
+    files = few_parquet_files(spark, path)
+    if not files or any(re.search(_UNSCANNABLE_KEY, key) for key in files):
+        return False
+    return all(_is_plain(key, _verdict_on_the_spot(file, layout)) for key, file in files.items())
+
+
+def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The schema's columns of a file, or of every Parquet file below a folder.
+
+    A file that lacks one of them, has it in another type or has a null in a required one is refused by name.
+    """
+    location, layout = StoragePath(spark, path), Layout(to_arrow_schema(schema), exact=False)
+    rows = _scan(spark, escape_glob(location.uri), layout)
+    if _has_few_plain_files(spark, path, layout):
+        return rows
+    return (scan_parquet_file if location.is_file() else scan_parquet_tree)(spark, path, "data", layout).lines
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
+    """The rows of ``scan_table`` as a stream, which takes in later files too.
+
+    The files at hand are checked first, and one that only a batch job can read is refused. A file that arrives
+    while the stream runs stops it, by name, if it lacks a required column or value.
+    """
+    location, layout = StoragePath(spark, path), Layout(to_arrow_schema(schema), exact=False)
+    if few_parquet_files(spark, path) != {} and not _has_few_plain_files(spark, path, layout):
+        files = (scan_parquet_file if location.is_file() else scan_parquet_tree)(spark, path, "data", layout).files
+        if missed := files.where(_is_unscannable()).first():
+            raise SourceError(f"A stream cannot read {missed.object_key} in {location.uri}, for its name or codec.")
+    # A file stream takes a folder or a pattern, but not a single file. This pattern matches either kind.
+    pattern = f"{escape_glob(location.uri[:-1])}[{location.uri[-1]}]"
+    rows = spark.readStream.schema(schema).options(**_FILE_SET, **options).parquet(pattern)
+    complaint = F.format_string("%s lacks a required column or value.", "_metadata.file_path")
+    return rows.where(F.assert_true(~lacks_required_value(layout), complaint).isNull())
 
 
 def scan_object_store(
@@ -100,7 +162,7 @@ def scan_object_store(
     ``buckets_root`` is what precedes a bucket's name in a path: a connector's scheme, or a mount point.
     """
     folder, name_prefix = addresses.StoreAddress.parse(uri).locate(buckets_root)
-    return scan_parquet_tree(spark, folder, nullability, name_prefix)
+    return scan_parquet_tree(spark, folder, nullability, name_prefix=name_prefix)
 
 
 def load_curated(spark: SparkSession, source: str | os.PathLike, nullability: Nullability = "strict") -> Dataset:
@@ -138,73 +200,77 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_stored_batches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """``union_batches`` of Parquet files or folders, each read with the schema that it has."""
-    return union_batches(_read_as_stored(spark, StoragePath(spark, path)) for path in paths)
+    """``union_batches`` of Parquet files or folders, with every file checked."""
+    return union_batches(scan_table(spark, path, LINE_SCHEMA) for path in paths)
 
 
-def _read_as_stored(spark: SparkSession, table: StoragePath) -> DataFrame:
-    # Spark takes a folder's schema from one file, and would fill or widen the columns of the others.
-    if table.exists() and not table.is_file():
-        verdicts = footers.validate_file_schemas(list_parquet_files(spark, table.uri), line_columns_only=True)
-        if bad := verdicts.where(F.col("problem") != footers.NULLABILITY).orderBy("object_key").first():
-            raise _mismatch(f"{table.uri}/{bad.object_key}", bad.problem, bad.found)
-    return spark.read.parquet(escape_glob(table.uri))
+def _mismatch(subject: str, problem: str, found: str, layout: Layout = LINE_LAYOUT) -> SchemaError:
+    wanted = footers.describe_schema(layout.schema)
+    return SchemaError(f"{subject} does not fit the schema ({problem}).\n  wanted: {wanted}\n  found:  {found}")
 
 
-def _mismatch(subject: str, problem: str, found: str) -> SchemaError:
-    return SchemaError(
-        f"{subject} does not fit the line schema ({problem}).\n  wanted: {footers.describe_schema()}\n  found:  {found}"
-    )
+def _is_unscannable() -> Column:
+    return F.col("object_key").rlike(_UNSCANNABLE_KEY) | F.array_contains("codecs", _UNSCANNABLE_CODEC)
 
 
-def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullability) -> Dataset:
+def _admit(verdicts: DataFrame, lines: DataFrame, root: str, nullability: Nullability, layout: Layout) -> Dataset:
     """Refuse the files if any verdict forbids loading them; otherwise add the lines that the scan passes over."""
     if nullability not in ("strict", "data"):
         raise ValueError(f"nullability must be 'strict' or 'data', not {nullability!r}.")
     tolerated = F.col("problem").eqNullSafe(footers.NULLABILITY) & F.lit(nullability == "data")
     refused = ~F.col("ok") & ~tolerated
-    unscannable = F.col("object_key").rlike(_UNSCANNABLE_KEY)
     census = verdicts.agg(
         F.count("*").alias("files"),
         F.sum("row_count").alias("rows"),
-        F.count_if(tolerated).alias("tolerated"),
+        F.count_if("may_lack_values").alias("doubtful"),
         F.count_if(refused).alias("refused"),
-        F.count_if(unscannable).alias("unscannable"),
-        F.bool_or(F.array_contains("codecs", _UNSCANNABLE_CODEC)).alias("unscannable_codec"),
+        F.count_if(_is_unscannable()).alias("unscannable"),
         F.min(F.when(refused, F.struct("object_key", "problem", "found"))).alias("first_refused"),
     ).first()
     if not census.files:
         raise SourceError(f"There are no Parquet files to load in {root}.")
     if bad := census.first_refused:
         extent = f"{bad.problem}; {census.refused} of {census.files} files are refused"
-        raise _mismatch(f"{root}/{bad.object_key}", extent, bad.found)
-
-    files = verdicts.select("object_key", F.concat(F.lit(f"{root}/"), "object_key").alias("path"))
-    if census.unscannable_codec:
-        lines = decode_lines(files)
-    elif census.unscannable:
-        lines = lines.where(~unscannable).union(decode_lines(files.where(unscannable)))
-    if census.tolerated:
-        _require_values(verdicts, lines, root)
+        raise _mismatch(f"{root}/{bad.object_key}", extent, bad.found, layout)
+
+    if census.unscannable:
+        lines = _with_decoded(lines, verdicts.where(_is_unscannable()), root, layout)
+    if census.doubtful:
+        _require_values(verdicts, lines, root, layout)
     logger.info("Files accepted in %s: %d.", root, census.files)
     return Dataset(verdicts, lines, census.files, census.rows)
 
 
-def _require_values(verdicts: DataFrame, lines: DataFrame, root: str) -> None:
+def _with_decoded(lines: DataFrame, unscannable: DataFrame, root: str, layout: Layout) -> DataFrame:
+    """Take these files out of Spark's scan and decode them in Python. All others stay on the scan.
+
+    Only a literal filter keeps Spark from opening a file. It costs eight bytes for each of them, in a process
+    that holds the whole path of every file of the scan already.
+    """
+    hashes = ", ".join(f"{value}L" for (value,) in unscannable.select(F.xxhash64("object_key")).collect())
+    files = unscannable.select("object_key", F.concat(F.lit(f"{root}/"), "object_key").alias("path"))
+    return lines.where(f"xxhash64(object_key) NOT IN ({hashes})").union(decode_lines(files, layout.schema))
+
+
+def _require_values(verdicts: DataFrame, lines: DataFrame, root: str, layout: Layout) -> None:
     """Refuse a null in a required column. Parquet statistics spare reading the row groups that have none."""
-    (holed_file,) = lines.where(lacks_required_value()).agg(F.min("object_key")).first()
+    (holed_file,) = lines.where(lacks_required_value(layout)).agg(F.min("object_key")).first()
     if holed_file is not None:
         found = verdicts.where(F.col("object_key") == holed_file).first().found
-        raise _mismatch(f"{root}/{holed_file}", "a required column holds a null", found)
+        raise _mismatch(f"{root}/{holed_file}", "a required column holds a null", found, layout)
 
 
-def _scan(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def _scan(spark: SparkSession, pattern: str, layout: Layout) -> DataFrame:
+    schema = from_arrow_schema(layout.schema, prefer_timestamp_ntz=True)
     try:
-        lines = spark.read.schema(LINE_SCHEMA).parquet(pattern, recursiveFileLookup=True, pathGlobFilter=_PARQUET_GLOB)
+        return spark.read.schema(schema).parquet(pattern, **_FILE_SET)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise SourceError(f"Nothing matches {pattern}.") from error
+
+
+def _traced(lines: DataFrame, root: str) -> DataFrame:
     # The path is percent-encoded, but a plus sign in it stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return lines.select(F.substr(path, F.lit(len(root) + 2)).alias("object_key"), *LINE_COLUMNS)
+    return lines.select(F.substr(path, F.lit(len(root) + 2)).alias("object_key"), "*")

@@ -1,34 +1,69 @@
 """Reading the lines of files that Spark's Parquet scan cannot be pointed at."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.schema import LINE_SCHEMA
 from tillbook.session import ship_with_tasks
 from tillbook.sources.access import FileAccess
+from tillbook.sources.footers import ARROW_LINE_SCHEMA, DAMAGE_ERRORS, VERDICT, judge, unreadable
 
 ship_with_tasks(__name__)
 
-_TRACED_LINE = T.StructType([T.StructField("object_key", T.StringType()), *LINE_SCHEMA.toNullable()])
-_ARROW_TRACED_LINE = to_arrow_schema(_TRACED_LINE)
 _BATCH_ROWS = 10_000
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _traced(schema: pa.Schema) -> pa.Schema:
+    return pa.schema([VERDICT.field("object_key"), *(field.with_nullable(True) for field in schema)])
+
+
+_LINE_OR_VERDICT = pa.unify_schemas([_traced(ARROW_LINE_SCHEMA), VERDICT])
+
+
+def _rows(source: pa.NativeFile, object_key: str, columns: list[str], result: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A file's key and columns, and nulls for the further fields of ``result``."""
+    for rows in pq.ParquetFile(source).iter_batches(_BATCH_ROWS, columns=columns, use_threads=False):
+        filled = [pa.repeat(object_key, len(rows)), *rows.select(columns).columns]
+        yield pa.record_batch(filled + [pa.nulls(len(rows))] * (len(result) - len(filled)), result.names).cast(result)
+
+
+def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    access = FileAccess()
+    for files in batches:
+        for index, object_key in enumerate(files["object_key"].to_pylist()):
+            with access.open(files, index) as source:
+                yield from _rows(source, object_key, schema.names, _traced(schema))
+
+
+def decode_lines(files: DataFrame, schema: pa.Schema = ARROW_LINE_SCHEMA) -> DataFrame:
+    """The lines of files known to have the schema's columns, each with its file's ``object_key``."""
+    return files.mapInArrow(partial(_decode, schema), from_arrow_schema(_traced(schema), prefer_timestamp_ntz=True))
+
+
+def _judge_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     access = FileAccess()
     for files in batches:
-        for index, object_key in enumerate(files["object_key"]):
+        verdicts = []
+        for index, object_key in enumerate(files["object_key"].to_pylist()):
             with access.open(files, index) as source:
-                for lines in pq.ParquetFile(source).iter_batches(_BATCH_ROWS, use_threads=False):
-                    traced = lines.add_column(0, "object_key", pa.repeat(object_key, lines.num_rows))
-                    yield traced.cast(_ARROW_TRACED_LINE)
+                content = source.read_buffer()
+            verdict = judge(content)
+            if verdict["ok"]:
+                try:
+                    yield from _rows(pa.BufferReader(content), object_key, ARROW_LINE_SCHEMA.names, _LINE_OR_VERDICT)
+                except DAMAGE_ERRORS as error:
+                    verdict = unreadable(error)
+            verdicts.append({"object_key": object_key, **verdict})
+        yield pa.RecordBatch.from_pylist(verdicts, _LINE_OR_VERDICT)
+
 
+def judge_and_decode(files: DataFrame) -> DataFrame:
+    """Each file's verdict and, if its footer is sound, its lines, from one reading. ``ok`` is null on the lines.
 
-def decode_lines(files: DataFrame) -> DataFrame:
-    """The lines of files known to have the ten line columns, each with its file's ``object_key``."""
-    return files.mapInArrow(_decode, _TRACED_LINE)
+    Damage behind a sound footer shows only on the way, so a refused file can have left some lines.
+    """
+    return files.mapInArrow(_judge_and_decode, from_arrow_schema(_LINE_OR_VERDICT, prefer_timestamp_ntz=True))

@@ -1,16 +1,17 @@
-"""Checking each file's Parquet footer against the line schema.
+"""Checking each file's Parquet footer against a declared schema.
 
 Spark does not enforce a read schema: a missing column reads as nulls, and order and required flags are
 ignored. So footers are compared in tasks before any line is trusted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tillbook.schema import LINE_SCHEMA
@@ -28,7 +29,7 @@ ORDER = "order"
 TYPES = "types"
 NULLABILITY = "nullability"
 
-_VERDICT = pa.schema(
+VERDICT = pa.schema(
     {
         "object_key": pa.string(),
         "ok": pa.bool_(),
@@ -36,13 +37,26 @@ _VERDICT = pa.schema(
         "row_count": pa.int64(),
         "found": pa.string(),
         "codecs": pa.list_(pa.string()),
+        "may_lack_values": pa.bool_(),
     }
 )
 
+DAMAGE_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
+
 # A Parquet file ends with its footer, the footer's length in four bytes, and four magic bytes.
 _TRAILER_BYTES = 8
 
 
+class Layout(NamedTuple):
+    """The schema that files must have. Unless it is ``exact``, further columns and their order are disregarded."""
+
+    schema: pa.Schema
+    exact: bool
+
+
+LINE_LAYOUT = Layout(ARROW_LINE_SCHEMA, exact=True)
+
+
 class _StoredColumn(NamedTuple):
     name: str
     type: str
@@ -72,9 +86,11 @@ def describe_schema(schema: pa.Schema = ARROW_LINE_SCHEMA) -> str:
     return ", ".join(map(str, _stored_columns(schema)))
 
 
-def _first_problem(schema: pa.Schema) -> str | None:
-    found, expected = _stored_columns(schema), _stored_columns(ARROW_LINE_SCHEMA)
-    if sorted(schema.names) != sorted(ARROW_LINE_SCHEMA.names):
+def _first_problem(schema: pa.Schema, layout: Layout) -> str | None:
+    if not layout.exact:
+        schema = pa.schema(field for name in layout.schema.names for field in schema if field.name == name)
+    found, expected = _stored_columns(schema), _stored_columns(layout.schema)
+    if sorted(schema.names) != sorted(layout.schema.names):
         return COLUMNS
     for problem, aspect in ((ORDER, "name"), (TYPES, "type"), (NULLABILITY, "required")):
         if any(getattr(ours, aspect) != getattr(theirs, aspect) for ours, theirs in zip(expected, found)):
@@ -82,64 +98,62 @@ def _first_problem(schema: pa.Schema) -> str | None:
     return None
 
 
-def _line_fields(schema: pa.Schema) -> pa.Schema:
-    """The line columns that a schema has, in their proper order."""
-    return pa.schema(field for name in ARROW_LINE_SCHEMA.names for field in schema if field.name == name)
+def read_footer(size: int, read_from: Callable[[int], bytes]) -> bytes:
+    """The footer of a file of this size, given a function that reads from a position to the end."""
+    trailer = read_from(max(size - _TRAILER_BYTES, 0))
+    stated = int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES
+    return read_from(size - stated) if stated <= size else trailer
 
 
-def _codecs(footer: pq.FileMetaData) -> list[str]:
-    groups = map(footer.row_group, range(footer.num_row_groups))
-    return sorted({group.column(index).compression for group in groups for index in range(group.num_columns)})
+def unreadable(error: Exception) -> dict:
+    """The verdict on a file whose content raised one of ``DAMAGE_ERRORS``."""
+    return {"ok": False, "problem": UNREADABLE, "found": str(error)}
 
 
-def _read_footer(source: pa.NativeFile) -> bytes:
-    size = source.size()
-    if size < _TRAILER_BYTES:
-        return source.read()
-    stated = int.from_bytes(source.read_at(4, size - _TRAILER_BYTES), "little") + _TRAILER_BYTES
-    length = stated if stated <= size else _TRAILER_BYTES
-    return source.read_at(length, size - length)
-
-
-def _verdict(source: pa.NativeFile, decode_pages: bool, line_columns_only: bool) -> dict:
-    # The bytes are fetched outside the try block: a storage outage must fail the task, not condemn the file.
-    content = pa.BufferReader(source.read_buffer() if decode_pages else _read_footer(source))
+def judge(content: bytes | pa.Buffer, layout: Layout = LINE_LAYOUT) -> dict:
+    """The verdict on a file or its footer. It takes fetched bytes, so that a storage outage condemns no file."""
     try:
-        parquet = pq.ParquetFile(content)
-        schema = parquet.schema_arrow
-        problem = _first_problem(_line_fields(schema) if line_columns_only else schema)
-        if decode_pages and problem is None:
-            parquet.scan_contents()
-    except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
-        return {"ok": False, "problem": UNREADABLE, "found": str(error)}
+        parquet = pq.ParquetFile(pa.BufferReader(content))
+        problem = _first_problem(parquet.schema_arrow, layout)
+    except DAMAGE_ERRORS as error:
+        return unreadable(error)
+    groups = map(parquet.metadata.row_group, range(parquet.num_row_groups))
+    chunks = [group.column(index) for group in groups for index in range(group.num_columns)]
+    required = {field.name for field in layout.schema if not field.nullable}
+    doubtful = [chunk for chunk in chunks if problem == NULLABILITY and chunk.path_in_schema in required]
     return {
         "ok": problem is None,
         "problem": problem,
         "row_count": parquet.metadata.num_rows,
-        "found": describe_schema(schema) if problem else None,
-        "codecs": _codecs(parquet.metadata),
+        "found": describe_schema(parquet.schema_arrow) if problem else None,
+        "codecs": sorted({chunk.compression for chunk in chunks}),
+        "may_lack_values": any(not chunk.is_stats_set or chunk.statistics.null_count != 0 for chunk in doubtful),
     }
 
 
-def check_files(
-    batches: Iterator[pa.RecordBatch], decode_pages: bool = False, line_columns_only: bool = False
-) -> Iterator[pa.RecordBatch]:
-    """Turn batches of files into batches of verdicts."""
+def _check_files(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     access = FileAccess()
+
+    def footer(files: pa.RecordBatch, index: int) -> bytes:
+        with access.open(files, index) as source:
+            return read_footer(source.size(), lambda start: source.read_at(source.size() - start, start))
+
     for files in batches:
-        verdicts = []
-        for index, object_key in enumerate(files["object_key"].to_pylist()):
-            with access.open(files, index) as source:
-                verdicts.append({"object_key": object_key, **_verdict(source, decode_pages, line_columns_only)})
-        yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
+        keys = files["object_key"].to_pylist()
+        verdicts = [{"object_key": key, **judge(footer(files, index), layout)} for index, key in enumerate(keys)]
+        yield pa.RecordBatch.from_pylist(verdicts, VERDICT)
 
 
-def validate_file_schemas(files: DataFrame, decode_pages: bool = False, line_columns_only: bool = False) -> DataFrame:
+def validate_file_schemas(files: DataFrame, layout: Layout = LINE_LAYOUT) -> DataFrame:
     """One verdict per file: ``object_key``, ``ok``, ``problem``, ``row_count``, ``found`` and its ``codecs``.
 
-    ``found`` is the schema of a mismatching file, to be read against ``describe_schema()``, or the reason
-    why it is unreadable. ``decode_pages`` also finds damage behind a sound footer, by reading whole files.
-    ``line_columns_only`` disregards further columns and the order of columns.
+    ``found`` is the schema of a mismatching file, to be read against ``describe_schema()``, or the reason why it is
+    unreadable. ``may_lack_values`` says that neither flags nor statistics rule out a null in a required column.
     """
-    check = partial(check_files, decode_pages=decode_pages, line_columns_only=line_columns_only)
-    return files.mapInArrow(check, from_arrow_schema(_VERDICT))
+    return files.mapInArrow(partial(_check_files, layout), from_arrow_schema(VERDICT))
+
+
+def mismatches(verdicts: DataFrame) -> DataFrame:
+    """The files that do not fit the line schema, each with its ``problem`` and the ``expected`` and ``found`` schema."""
+    expected = F.lit(describe_schema()).alias("expected")
+    return verdicts.where(~F.col("ok")).select("object_key", "problem", expected, "found")

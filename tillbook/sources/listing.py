@@ -24,6 +24,7 @@ PARQUET_SUFFIX = ".parquet"
 
 # The folders of this many levels are dealt out anew, so that one deep branch does not fall to one task.
 _SPREAD_LEVELS = 2
+_FEW_ENTRIES = 16
 _ENTRY_SCHEMA = "object_key string, is_folder boolean"
 
 
@@ -32,6 +33,23 @@ def is_parquet_key() -> Column:
     return F.lower("object_key").endswith(PARQUET_SUFFIX)
 
 
+def few_parquet_files(spark: SparkSession, path: str | os.PathLike) -> dict[str, StoragePath] | None:
+    """The Parquet files at or below a path by key, found without a Spark job; None if there are many entries."""
+    root = StoragePath(spark, path)
+    if root.is_file():
+        return {root.uri.rpartition("/")[2]: root}
+    keys, files = root.child_names(_FEW_ENTRIES + 1), {}
+    for key in keys:
+        if len(keys) > _FEW_ENTRIES:
+            return None
+        entry = StoragePath(spark, f"{root.uri}/{key}")
+        if not entry.is_file():
+            keys += [f"{key}/{name}" for name in entry.child_names(_FEW_ENTRIES)]
+        elif key.lower().endswith(PARQUET_SUFFIX):
+            files[key] = entry
+    return files
+
+
 def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder by its entries, or by all files below it; pass files on."""
     file_system, base = FileAccess().resolve(root)

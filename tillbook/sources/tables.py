@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.models import analytics_transactions
 from tillbook.schema import DELIVERY_SCHEMA, LINE_SCHEMA, OBJECT_SCHEMA
-from tillbook.sources.datasets import load_curated, union_batches
+from tillbook.sources.datasets import scan_table, stream_files, union_batches
 from tillbook.sources.objects import restore_objects
-from tillbook.storage.paths import escape_glob
 
 HISTORY = "curated_transactions"
 ARCHIVE = "archive_transactions"
@@ -35,16 +34,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(table_path(data_dir, name)))
+    """A table under its declared schema, with each of its files checked."""
+    return scan_table(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, present and future, under its declared schema."""
     step = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # A file stream takes a folder or a pattern, but not a single file. This pattern matches either kind.
-    pattern = escape_glob(table_path(data_dir, name)).removesuffix("t") + "[t]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", step).parquet(pattern)
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], maxBytesPerTrigger=step)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +59,6 @@ def lines_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_batches(read_table(spark, data_dir, name) for name in (HISTORY, BATCHES))
 
 
-def validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the history, after checking each of its files."""
-    return load_curated(spark, table_path(data_dir, HISTORY), nullability="data").lines
-
-
 def curated_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the bucket's curated folder as files, and return its location."""
     bucket = restore_objects(read_table(spark, data_dir, OBJECTS), f"{CURATED_FOLDER}/")

@@ -26,16 +26,23 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
-    def child_names(self) -> list[str]:
-        """Names directly inside this folder; none if it does not exist."""
+    def child_names(self, most: int | None = None) -> list[str]:
+        """Names directly inside this folder, or the first ``most``; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+        entries, names = self._file_system.listStatusIterator(self._path), []
+        while len(names) != most and entries.hasNext():
+            names.append(entries.next().getPath().getName())
+        return names
 
-    def read(self) -> bytes:
-        """The whole content of a small file."""
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._path).getLen()
+
+    def read(self, start: int = 0) -> bytes:
+        """The content of a small file, or the end of a large one."""
         stream = self._file_system.open(self._path)
         try:
+            stream.seek(start)
             return bytes(stream.readAllBytes())
         finally:
             stream.close()
@@ -43,9 +50,9 @@ class StoragePath:
     def read_text(self) -> str:
         return self.read().decode()
 
-    def create(self, content: bytes) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._file_system.create(self._path, False)
+    def create(self, content: bytes, overwrite: bool = False) -> None:
+        """Write a small file. Unless it may be overwritten, an existing one is an error."""
+        stream = self._file_system.create(self._path, overwrite)
         try:
             stream.write(content)
         finally:
