@@ -1,11 +1,12 @@
 """Loads apply once, whole, and only where they belong."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tests.samples import SHOP, SHOP_REPORTS, delivered, deliveries_frame, line, line_model
+from tests.comparison import assert_same_rows, scanned_rows
+from tests.samples import SHOP, SHOP_REPORTS, add_table_file, delivered, deliveries_frame, line, line_model, write_tables
 from tillbook.errors import StoreError
-from tillbook.incremental import orders, restatements
+from tillbook.incremental import jobs, orders, restatements, state, totals
 from tillbook.incremental.loads import apply_load, apply_monthly_loads
 from tillbook.incremental.totals import MONTHLY_TOTALS, PRODUCT_TOTALS, QUALITY_TOTALS
 from tillbook.plans.models import analytics_transactions
@@ -40,10 +41,46 @@ def test_stopped_load_is_invisible_and_counts_once_when_repeated(spark, load):
         assert_same_rows(PRODUCT_TOTALS.read(after), SHOP_REPORTS["product_performance"])
 
 
-def test_load_that_has_grown_is_refused_rather_than_skipped(load):
+@pytest.mark.parametrize("changed", [SHOP[:3], SHOP[1:3]], ids=["grown", "corrected"])
+def test_load_that_has_changed_is_refused_rather_than_skipped(load, changed):
     load(lambda change, lines: None, "first", SHOP[:2])
-    with pytest.raises(StoreError, match="2 lines.*3"):
-        load(lambda change, lines: None, "first", SHOP[:3])
+    load(lambda change, lines: None, "first", SHOP[1::-1])
+    with pytest.raises(StoreError, match=f"2 lines.*{len(changed)} lines"):
+        load(lambda change, lines: None, "first", changed)
+
+
+def test_small_load_writes_only_its_keys_and_skips_most_state(spark, load, tmp_path, monkeypatch):
+    serial = {"invoice": F.expr("STRING(1000000 + id DIV 10)"), "stock_code": F.expr("STRING(id % 5000)")}
+    history = line_model(spark, [line()]).withColumn("id", F.expr("explode(sequence(0, 399999))")).withColumns(serial)
+    before = apply_load(PRODUCT_TOTALS.merge, history.drop("id"), str(tmp_path), "history")
+    read, unseen = [], totals.unseen
+
+    def watched(values, counted, keys):
+        read.append(scanned_rows(counted))
+        return unseen(values, counted, keys)
+
+    monkeypatch.setattr(totals, "unseen", watched)
+    after = load(PRODUCT_TOTALS.merge, "small", [line("1000000", "7"), line("2000000", "7"), line("2000000", "new")])
+    assert read[0] < before.read("product_totals_counted").count() / 8
+    assert after.folders("product_totals") == before.folders("product_totals")
+    written = after.read("product_totals_revisions").select("stock_code", "quantity_sold", "completed_orders")
+    assert_same_rows(written, [("7", 82, 81), ("new", 1, 1)])
+
+
+def test_revisions_are_folded_now_and_then(load, monkeypatch):
+    monkeypatch.setattr(state, "MAX_REVISIONS", 2)
+    for start in range(4):
+        stored = load(PRODUCT_TOTALS.merge, f"load {start}", SHOP[start::4])
+    assert len(stored.folders("product_totals_revisions")) == 1
+    assert_same_rows(PRODUCT_TOTALS.read(stored), SHOP_REPORTS["product_performance"])
+
+
+@pytest.mark.parametrize(("wanted", "passed"), [("id < 0", 0), ("id BETWEEN 500 AND 899 OR id % 3000 = 0", 404)])
+def test_key_ranges_are_tight_around_runs_and_strays(spark, wanted, passed):
+    keys = spark.range(10_000).withColumn("key", F.format_string("INV-%05d", "id"))
+    assert keys.where(state.key_ranges(keys.where(wanted), "key")).count() == passed
+    scattered = keys.withColumn("key", F.md5("key"))
+    assert scattered.where(state.key_ranges(scattered, "key")).count() == 10_000
 
 
 def test_empty_load_leaves_a_summary_as_it_was(load):
@@ -57,26 +94,26 @@ def test_key_without_anything_to_count_has_zero_counts(load):
     assert_same_rows(PRODUCT_TOTALS.read(stored).select("completed_orders", "known_customers"), [(0, 0)])
 
 
-def test_open_month_takes_newer_deliveries_and_refuses_backdated_ones(spark, tmp_path):
+def test_new_simultaneous_and_backdated_deliveries_each_merge_once(spark, tmp_path):
     def merge(deliveries):
         lines = analytics_transactions(deliveries_frame(spark, deliveries))
         return apply_monthly_loads(QUALITY_TOTALS.merge, lines, str(tmp_path))
 
-    first, second = delivered(1, "2025-01-10", *SHOP[:4]), delivered(2, "2025-01-20 04:00:00.5", *SHOP[4:])
-    merge(first)
-    for _ in range(2):
-        stored = merge(first + second)
-        assert stored.number == 2
-        assert_same_rows(QUALITY_TOTALS.read(stored), SHOP_REPORTS["data_quality_summary"])
-    with pytest.raises(StoreError, match="delivered 2025-01"):
-        merge(first + second + delivered(3, "2025-01-15", SHOP[0]))
+    arrived = []
+    for number, at in enumerate(["2025-01-10", "2025-01-20 04:00:00.5", "2025-01-20 04:00:00.5", "2025-01-15"]):
+        arrived += delivered(number, at, *SHOP[number::4])
+        assert merge(arrived).number == merge(arrived).number == number + 1
+    assert_same_rows(QUALITY_TOTALS.read(merge(arrived)), SHOP_REPORTS["data_quality_summary"])
+    with pytest.raises(StoreError, match="batch 3 of 2025-01-15"):
+        merge(arrived + arrived[-1:])
 
 
 def test_late_line_renumbers_only_its_customer(load):
     history = [line("1", at="2024-02-01"), line("2", at="2024-03-01"), line("3", customer="C2")]
     before = load(orders.merge_customer_orders, "first", history)
     after = load(orders.merge_customer_orders, "second", [line("2", at="2024-01-01"), line("4", at="2024-04-01")])
-    changes = orders.with_change_type(after.read(orders.ORDER_MODEL), before.read(orders.ORDER_MODEL))
+    assert_same_rows(after.read(orders.ORDER_MODEL.revisions).select("invoice"), [("1",), ("2",), ("4",)])
+    changes = orders.with_change_type(orders.ORDER_MODEL.read(after), orders.ORDER_MODEL.read(before))
     assert_same_rows(
         changes.select("invoice", "order_value", "customer_order_number", "customer_order_type", "change_type"),
         [
@@ -106,3 +143,15 @@ def test_restatement_that_overtakes_its_batch_still_wins(spark, tmp_path):
     originals = deliveries_frame(spark, delivered(2, "2025-02-01", *SHOP) + other)
     stored = apply_load(restatements.store_batches, originals, str(tmp_path), "batches")
     assert_same_rows(stored.read(restatements.BATCH_LINES), restated + other)
+
+
+def test_job_resumes_after_a_new_batch_and_restates_without_touching_others(spark, tmp_path):
+    first, other, new = (delivered(number, "2025-01-01", *SHOP[:3]) for number in (1, 4094, 5))
+    restated = delivered(1, "2025-02-01", SHOP[4])
+    data_dir, destination = write_tables(tmp_path / "data", batch_lines=first + other), str(tmp_path / "out")
+    jobs.replace_restated_batches(spark, data_dir, destination)
+    before = Version(spark, destination).folders(restatements.BATCH_LINES, ["4094"])
+    add_table_file(data_dir, "batch_lines", new)
+    add_table_file(data_dir, "restated_lines", restated)
+    assert_same_rows(jobs.replace_restated_batches(spark, data_dir, destination), restated + other + new)
+    assert Version(spark, destination).folders(restatements.BATCH_LINES, ["4094"]) == before != []

@@ -31,7 +31,7 @@ def merge_customer_orders(spark: SparkSession, data_dir: str, destination: str |
     """Store the order model of the history, merge each month's deliveries, and show what they changed."""
     current = _bring_up_to_date(orders.merge_customer_orders, spark, data_dir, destination)
     original = Version(spark, current.root, number=1)
-    return orders.with_change_type(current.read(orders.ORDER_MODEL), original.read(orders.ORDER_MODEL))
+    return orders.with_change_type(orders.ORDER_MODEL.read(current), orders.ORDER_MODEL.read(original))
 
 
 def backfill_customer_monthly(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -45,6 +45,6 @@ def backfill_customer_monthly(spark: SparkSession, data_dir: str, destination: s
 def replace_restated_batches(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store the delivered batches and replace those that have been restated."""
     folder = output_folder(spark, destination, "batches")
-    apply_load(restatements.store_batches, tables.read_table(spark, data_dir, tables.BATCHES), folder, "batches")
+    apply_monthly_loads(restatements.store_batches, tables.read_table(spark, data_dir, tables.BATCHES), folder)
     restated = tables.read_table(spark, data_dir, tables.RESTATEMENTS)
     return restatements.apply_restatements(restated, folder).read(restatements.BATCH_LINES)

@@ -5,65 +5,73 @@ be run again.
 """
 
 from collections.abc import Callable
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import StoreError
 from tillbook.functions.scalars import month_start
+from tillbook.operators.joins import join_on, lookup_table
 from tillbook.storage.versions import Change, Version
 
 # Folds a DataFrame of new rows into the tables of a change.
 Merge = Callable[[Change, DataFrame], None]
 
 HISTORY_LOAD = "history"
+APPLIED_DELIVERIES = "applied_deliveries"
 
+_DELIVERY = ["batch_id", "delivered_at"]
 
-def _require_unchanged(label: str, merged: int, found: int) -> None:
-    if found != merged:
-        raise StoreError(f"The load {label!r} was merged with {merged} lines, but now has {found}.")
+
+def _content(lines: DataFrame) -> Column:
+    """An aggregate that describes lines by their number and a checksum, whatever their order."""
+    checksum = F.pmod(F.sum(F.xxhash64(*lines.columns).cast("decimal(20)")), F.lit(2**63 - 1)).cast("long")
+    return F.format_string("%d lines of checksum %x", F.count("*"), F.coalesce(checksum, F.lit(0))).alias("content")
+
+
+def _changed(label: str, merged: str, found: str) -> StoreError:
+    return StoreError(f"The load {label!r} was merged with {merged}, but now has {found}.")
 
 
 def apply_load(merge: Merge, lines: DataFrame, destination: str, label: str) -> Version:
     """Merge a labelled load in one step, unless it has been merged before.
 
-    A known label with a different number of lines is refused, as skipping it would lose lines.
+    A known label with other lines is refused, as skipping it would lose the difference.
     """
-    line_count = lines.count()
+    (content,) = lines.agg(_content(lines)).first()
     with Change(lines.sparkSession, destination) as change:
         if label not in change.marks:
             merge(change, lines)
-            change.marks[label] = line_count
-        _require_unchanged(label, change.marks[label], line_count)
+            change.marks[label] = content
+        if change.marks[label] != content:
+            raise _changed(label, change.marks[label], content)
     return change
 
 
-def _apply_deliveries(
-    merge: Merge, deliveries: DataFrame, destination: str, first: datetime, last: datetime, line_count: int
-) -> None:
-    """Merge the lines of one month that were delivered after those merged so far."""
-    label = f"delivered {first:%Y-%m}"
-    # Bounds on the stored column let the scan skip the other months.
-    lines = deliveries.where(f"delivered_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-    with Change(deliveries.sparkSession, destination) as change:
-        reached = {"lines": line_count, "through": str(last)}
-        merged = change.marks.get(label)
-        if merged == reached:
-            return
-        if merged:
-            lines = lines.where(f"delivered_at > TIMESTAMP_NTZ '{merged['through']}'")
-            _require_unchanged(label, merged["lines"], line_count - lines.count())
-        merge(change, lines)
-        change.marks[label] = reached
+def _pending(deliveries: DataFrame, stored: Version) -> DataFrame:
+    """The batch, time and content of each delivery that has not been merged."""
+    found = deliveries.groupBy(*_DELIVERY).agg(_content(deliveries))
+    if APPLIED_DELIVERIES not in stored:
+        return lookup_table(found)
+    applied = stored.read(APPLIED_DELIVERIES)
+    pending = lookup_table(join_on(found, applied, found.columns, "anti"))
+    if altered := join_on(pending, applied.withColumnRenamed("content", "merged"), _DELIVERY).first():
+        raise _changed(f"batch {altered.batch_id} of {altered.delivered_at}", altered.merged, altered.content)
+    return pending
 
 
 def apply_monthly_loads(merge: Merge, deliveries: DataFrame, destination: str) -> Version:
-    """Merge delivered lines as one load per calendar month of ``delivered_at``, oldest first.
+    """Merge the deliveries that are new, as one load per calendar month of ``delivered_at``, oldest first.
 
-    A month that is still open can be merged again and again; each time adds only its newer deliveries.
+    A delivery is known by its batch and time, so it is merged once however late or backdated it turns up. One
+    whose lines have changed since it was merged is refused.
     """
-    extent = F.min("delivered_at"), F.max("delivered_at"), F.count("*")
-    for _, first, last, line_count in sorted(deliveries.groupBy(month_start("delivered_at")).agg(*extent).collect()):
-        _apply_deliveries(merge, deliveries, destination, first, last, line_count)
+    pending = _pending(deliveries, Version(deliveries.sparkSession, destination))
+    months = pending.groupBy(month_start("delivered_at")).agg(F.min("delivered_at"), F.max("delivered_at"))
+    for _, first, last in sorted(months.collect()):
+        # Bounds on the stored column let the scan skip the other months.
+        in_round = f"delivered_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        with Change(deliveries.sparkSession, destination) as change:
+            merge(change, join_on(deliveries.where(in_round), pending.select(*_DELIVERY), _DELIVERY, "semi"))
+            change.append(APPLIED_DELIVERIES, pending.where(in_round))
     return Version(deliveries.sparkSession, destination)

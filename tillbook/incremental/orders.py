@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import measures
 from tillbook.functions.scalars import money
-from tillbook.operators.joins import join_on, lookup_table, narrow_to, union_all
+from tillbook.incremental.state import RevisedTable, key_ranges
+from tillbook.operators.joins import join_on, lookup_table, union_all
 from tillbook.plans import models, reports
-from tillbook.storage.versions import Change, hash_buckets
+from tillbook.storage.versions import Change
 from tillbook.storage.workspace import checkpoint
 
-ORDER_MODEL = "customer_orders"
+ORDER_MODEL = RevisedTable("customer_orders", ("customer_id", "invoice"))
 ORDER_PARTS = "order_parts"
 CUSTOMER_REPORT = "customer_monthly"
 CUSTOMER_TOTALS = "customer_totals"
-CUSTOMER_SPLIT = "customer_new_repeat"
+CUSTOMER_SPLIT = RevisedTable("customer_new_repeat", ("customer_id",))
 
 _CUSTOMER = ["customer_id"]
 _ORDER = ["customer_id", "invoice"]
@@ -42,17 +43,14 @@ def _labelled(orders: DataFrame) -> DataFrame:
 
 
 def merge_customer_orders(change: Change, transactions: DataFrame) -> None:
-    """Fold lines into the stored order model, renumbering only the customers that they belong to."""
-    arrivals = models.known_orders(transactions)
-    if ORDER_MODEL not in change:
-        change.create(ORDER_MODEL, _labelled(arrivals), hash_buckets(change.spark, "customer_id"))
+    """Fold lines into the stored order model: renumber their customers, and write the orders that come out changed."""
+    if ORDER_MODEL.name not in change:
+        ORDER_MODEL.revise(change, models.customer_orders(transactions))
         return
-    buyers = lookup_table(arrivals.select("customer_id").distinct())
-    partitions = change.partitions_of(ORDER_MODEL, buyers)
-    stored = change.read(ORDER_MODEL, partitions)
-    earlier = join_on(stored, buyers, _CUSTOMER, "left_semi")
-    renumbered = _labelled(_whole_orders(union_all([earlier, arrivals])))
-    change.rewrite(ORDER_MODEL, join_on(stored, buyers, _CUSTOMER, "left_anti").unionByName(renumbered), partitions)
+    arrivals = models.known_orders(transactions)
+    earlier = checkpoint(ORDER_MODEL.rows_for(change, lookup_table(arrivals.select("customer_id").distinct())))
+    renumbered = _labelled(checkpoint(_whole_orders(union_all([earlier, arrivals]))))
+    ORDER_MODEL.revise(change, join_on(renumbered, earlier, earlier.columns, "anti"))
 
 
 def with_change_type(current: DataFrame, original: DataFrame) -> DataFrame:
@@ -65,13 +63,13 @@ def with_change_type(current: DataFrame, original: DataFrame) -> DataFrame:
 
 
 def _store_parts(change: Change, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append a load's order parts. Return the earlier parts of its customers, and the new ones.
-
-    A few other customers may come along, but always with all their parts, so their figures come out unchanged.
-    """
+    """Append a load's order parts. Return the earlier parts of its customers, and the new ones."""
     stored = change.read(ORDER_PARTS) if ORDER_PARTS in change else None
-    arrivals = change.append(ORDER_PARTS, parts)
-    return arrivals.limit(0) if stored is None else narrow_to(stored, arrivals, _CUSTOMER), arrivals
+    arrivals = change.append(ORDER_PARTS, parts.orderBy(*_ORDER))
+    if stored is None:
+        return arrivals.limit(0), arrivals
+    buyers = lookup_table(arrivals.select("customer_id").distinct())
+    return join_on(stored.where(key_ranges(buyers, "customer_id")), buyers, _CUSTOMER, "semi"), arrivals
 
 
 def new_repeat_by_customer(orders: DataFrame) -> DataFrame:
@@ -92,8 +90,7 @@ def new_repeat_by_customer(orders: DataFrame) -> DataFrame:
 def merge_customer_split(change: Change, transactions: DataFrame) -> None:
     """Fold lines into the stored orders, and upsert the new and repeat figures of their customers."""
     earlier, arrivals = _store_parts(change, models.known_orders(transactions))
-    changed = new_repeat_by_customer(_whole_orders(earlier.union(arrivals)))
-    change.upsert(CUSTOMER_SPLIT, checkpoint(changed), _CUSTOMER, hash_buckets(change.spark, "customer_id"))
+    CUSTOMER_SPLIT.revise(change, new_repeat_by_customer(_whole_orders(earlier.union(arrivals))))
 
 
 def merge_customer_totals(change: Change, orders: DataFrame) -> None:

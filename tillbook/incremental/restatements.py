@@ -9,8 +9,8 @@ from tillbook.storage.versions import Change, Version
 BATCH_LINES = "batch_lines"
 APPLIED = "applied_restatements"
 
-# A partition per batch until there are thousands, so that a restatement rewrites no other batch's files.
-_BATCH_PARTITIONING = "pmod(batch_id, 4093)"
+# A partition per batch, so that a restatement rewrites no other batch's files.
+_BATCH_PARTITIONING = "batch_id"
 
 
 def store_batches(change: Change, deliveries: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Reports as running totals that new lines are folded into.
 
 Sums and extremes merge directly. An exact distinct count does not, so a second table remembers the values
-that have been counted, and a load adds only those that it is the first to bring.
+that have been counted, and a load adds only those that it is the first to bring. That table is ordered by
+value, so that a load of recent invoices skips the older ones.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import measures
-from tillbook.operators.joins import union_all, unseen
+from tillbook.incremental.state import RevisedTable, key_ranges
+from tillbook.operators.joins import lookup_table, union_all, unseen
 from tillbook.plans import models, reports
-from tillbook.storage.versions import Change, Version, hash_buckets
+from tillbook.storage.versions import Change, Version
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -28,8 +30,8 @@ class RunningTotals:
 
     ``summarize`` reduces the line model to such rows. Their columns are added up, unless ``combine`` names
     another aggregate. ``distinct_counts`` are kept besides. ``before_storing`` adds derived columns, and
-    ``after_reading`` hides what is stored only for later merges. The table is partitioned by the month in
-    ``month_key`` or by hash buckets of ``bucket_key``, and a load rewrites only the partitions it touches.
+    ``after_reading`` hides what is stored only for later merges. A load rewrites a small table whole, or only the
+    months in ``month_key`` that it touches. To a table with ``many_keys`` it adds revisions of the keys it touches.
     """
 
     table: str
@@ -40,11 +42,11 @@ class RunningTotals:
     before_storing: Transform = _as_is
     after_reading: Transform = _as_is
     month_key: str | None = None
-    bucket_key: str | None = None
+    many_keys: bool = False
 
     def read(self, version: Version) -> DataFrame:
         """The report as it stands in a version."""
-        return self.after_reading(version.read(self.table))
+        return self.after_reading(RevisedTable(self.table, self.keys).read(version))
 
     def merge(self, change: Change, transactions: DataFrame) -> None:
         """Fold lines into the table, creating it if need be."""
@@ -52,9 +54,14 @@ class RunningTotals:
         additions = self.summarize(transactions)
         if self.distinct_counts:
             additions = union_all([additions, self._count_new_values(change, transactions, touched)])
-        if touched is None:
-            partitioning = hash_buckets(change.spark, self.bucket_key) if self.bucket_key else self.month_key
-            change.create(self.table, self._fold(additions), partitioning)
+        if self.many_keys:
+            table = RevisedTable(self.table, self.keys)
+            if touched:
+                stored = table.rows_for(change, lookup_table(transactions.select(*self.keys).distinct()))
+                additions = additions.unionByName(stored.select(*additions.columns))
+            table.revise(change, self._fold(additions))
+        elif touched is None:
+            change.create(self.table, self._fold(additions), self.month_key)
         else:
             stored = change.read(self.table, touched).select(*additions.columns)
             change.rewrite(self.table, self._fold(stored.unionByName(additions)), touched)
@@ -69,10 +76,12 @@ class RunningTotals:
         memory = f"{self.table}_counted"
         values = models.counted_values(transactions, self.keys, self.distinct_counts)
         if memory in change:
-            new_values = unseen(values, change.read(memory, touched if self.month_key else None), values.columns)
+            counted = change.read(memory, touched if self.month_key else None)
+            new_values = unseen(values, counted.where(key_ranges(values, "value", ["measure"])), values.columns)
         else:
             new_values = values.distinct()
-        added = change.append(memory, new_values, self.month_key)
+        ordered = new_values if self.month_key else new_values.orderBy("measure", "value", *self.keys)
+        added = change.append(memory, ordered, self.month_key)
         return added.groupBy(*self.keys).agg(*measures.value_counts(self.distinct_counts))
 
 
@@ -116,7 +125,7 @@ PRODUCT_TOTALS = RunningTotals(
     combine={"dated_description": F.max},
     distinct_counts=("completed_orders", "known_customers"),
     after_reading=reports.product_layout,
-    bucket_key="stock_code",
+    many_keys=True,
 )
 COUNTRY_TOTALS = RunningTotals(
     "country_totals",

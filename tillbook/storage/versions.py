@@ -9,7 +9,7 @@ is named by no manifest. One writer at a time is assumed.
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -36,8 +36,8 @@ MAX_FOLDERS = 32
 class StoredTable:
     """A table's entry in the manifest.
 
-    ``partitioning`` is a SQL expression with a bounded number of date or integer values, such as a month
-    or a hash bucket. ``folders`` lists, for each of those values, the folders that hold its rows.
+    ``partitioning`` is a SQL expression with a modest number of date or integer values, such as a month
+    or a batch. ``folders`` lists, for each of those values, the folders that hold its rows.
     """
 
     schema: dict
@@ -46,11 +46,6 @@ class StoredTable:
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
-def hash_buckets(spark: SparkSession, *columns: str) -> str:
-    """A partitioning with one bucket per core of the cluster. A table keeps the one it was created with."""
-    return f"pmod(xxhash64({', '.join(columns)}), {spark.sparkContext.defaultParallelism})"
-
-
 def months_of(timestamp: str) -> str:
     """A partitioning by the month of a timestamp column."""
     return f"trunc(CAST({timestamp} AS DATE), 'month')"
@@ -125,12 +120,14 @@ class Change(Version):
     """The next version, while it is being written. It reads its own writes; nobody else sees them yet.
 
     Use it in a ``with`` block: leaving the block commits, and an exception discards what was written.
+    The functions in ``after_commit`` are then called with the new version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._own_folder = f"data/{uuid.uuid4().hex}"
         self._opening_state = (dict(self.tables), dict(self.marks))
+        self.after_commit: list[Callable[[Version], None]] = []
 
     def __enter__(self) -> "Change":
         return self
@@ -138,6 +135,8 @@ class Change(Version):
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None and (self.tables, self.marks) != self._opening_state:
             self._commit()
+            for action in self.after_commit:
+                action(self)
         else:
             self._discard()
 

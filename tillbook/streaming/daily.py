@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions import measures
 from tillbook.functions.predicates import is_sale
 from tillbook.functions.scalars import transaction_date
+from tillbook.session import setting
 from tillbook.storage.versions import Change
-from tillbook.streaming.sinks import append_to_folder, merge_into_tables, state_partitions
+from tillbook.streaming.sinks import append_to_folder, merge_into_tables
 
 DAILY_SALES = "daily_sales"
 LATE_LINES_FOLDER = "late_lines"
@@ -40,6 +41,6 @@ def _upsert_days(change: Change, days: DataFrame) -> None:
 
 def start_daily_sales(deliveries: DataFrame, destination: str, interval: str | None = None) -> list[StreamingQuery]:
     """Start one stream that keeps the daily totals current, and one that stores the late lines whole."""
-    with state_partitions(deliveries.sparkSession, _STATE_PARTITIONS):
+    with setting(deliveries.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
         totals = merge_into_tables(daily_sales(deliveries), _upsert_days, destination, interval)
     return [totals, append_to_folder(deliveries.where(is_late()), f"{destination}/{LATE_LINES_FOLDER}", interval)]

@@ -58,7 +58,7 @@ def stream_daily_sales_late_lines(spark: SparkSession, data_dir: str, destinatio
 def stream_customer_new_repeat(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Track each customer's new and repeat sales, relabelling when an earlier order arrives late."""
     stored = _catch_up(_arriving_figures(spark, data_dir), orders.merge_customer_split, destination)
-    return stored.read(orders.CUSTOMER_SPLIT)
+    return orders.CUSTOMER_SPLIT.read(stored)
 
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
