@@ -107,6 +107,16 @@ def test_views_follow_the_latest_input(spark):
     assert rows_of(models.query_models(lines_frame(spark, SHOP[:2]), sizes)) == [(2, 2, 1)]
 
 
+def test_views_are_lazy_and_spread_a_busy_account(spark, configure, as_if_large, small_data):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(started(), default=0)
+    answer = jobs.adhoc_sql_on_models(spark, small_data, "SELECT * FROM customer_orders WHERE customer_id = '7040'")
+    assert max(started(), default=0) == before
+    assert "EqualTo(customer_id,7040)" in executed_plan(answer)
+    assert answer.selectExpr("spark_partition_id() AS task", "*").toPandas().task.nunique() > 1
+
+
 def test_sale_filter_and_column_choice_reach_the_scan(spark, configure, small_data):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(jobs.customer_monthly(spark, small_data))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import measures, predicates
 from tillbook.functions.scalars import money, month_start, transaction_date
-from tillbook.operators.running import row_position, with_running
 
 LINES_VIEW = "curated_transactions"
 LINE_MODEL_VIEW = "analytics_transactions"
@@ -113,9 +112,17 @@ def document_orders(merged_documents: DataFrame) -> DataFrame:
 
 
 def number_customer_orders(orders: DataFrame) -> DataFrame:
-    """Number each customer's orders from 1, by time and then by invoice as text."""
-    sequence = ["order_timestamp", "invoice"]
-    return with_running(orders, ["customer_id"], sequence, customer_order_number=row_position())
+    """Number each customer's orders from 1, by time and then by invoice as text.
+
+    Orders are numbered within their day, and the count of earlier days is added. No window therefore holds more
+    of a busy account than one day's orders, or one row per day.
+    """
+    dated = orders.withColumn("_day", transaction_date("order_timestamp"))
+    days = dated.groupBy("customer_id", "_day").count()
+    earlier = F.sum("count").over(Window.partitionBy("customer_id").orderBy("_day")) - F.col("count")
+    in_day = F.row_number().over(Window.partitionBy("customer_id", "_day").orderBy("order_timestamp", "invoice"))
+    placed = dated.join(days.select("customer_id", "_day", earlier.alias("_earlier")), ["customer_id", "_day"])
+    return placed.select(*orders.columns, (F.col("_earlier") + in_day).alias("customer_order_number"))
 
 
 def label_new_repeat(numbered_orders: DataFrame) -> DataFrame:
@@ -149,7 +156,7 @@ def customer_months(orders: DataFrame) -> DataFrame:
 def register_models(lines: DataFrame) -> None:
     """Expose the lines and both models as views for SQL. Calling it again points them at the new lines.
 
-    The order model is computed here, once, so that questions do not each number the orders anew.
+    Nothing is computed here, and a question's filters on customers reach the scan.
     """
     transactions = analytics_transactions(lines)
     lines.createOrReplaceTempView(LINES_VIEW)

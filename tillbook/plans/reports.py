@@ -83,20 +83,20 @@ def kpi_layout(totals: DataFrame) -> DataFrame:
 
 def monthly_sales(transactions: DataFrame) -> DataFrame:
     """Sales, cancellations, orders and customers by each line's own month."""
-    return _monthly_report(models.documents(transactions, "transaction_month"))
+    return sort_by_month(_monthly_report(models.documents(transactions, "transaction_month")), "transaction_month")
 
 
 def _monthly_report(documents: DataFrame) -> DataFrame:
-    return sort_by_month(documents.groupBy("transaction_month").agg(*sales_measures()), "transaction_month")
+    return documents.groupBy("transaction_month").agg(*sales_measures())
 
 
 def country_performance(transactions: DataFrame) -> DataFrame:
     """Sales, orders, cancellations and customers by market, markets without sales included."""
-    return _market_report(models.documents(transactions, "country"))
+    return sort_by_gross_sales(_market_report(models.documents(transactions, "country")), "country")
 
 
 def _market_report(documents: DataFrame) -> DataFrame:
-    return sort_by_gross_sales(country_layout(documents.groupBy("country").agg(*sales_measures())), "country")
+    return country_layout(documents.groupBy("country").agg(*sales_measures()))
 
 
 def country_layout(totals: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def filter_traded_products(totals: DataFrame) -> DataFrame:
 
 def product_performance(transactions: DataFrame) -> DataFrame:
     """Latest description, units, sales, reach and cancellations by stock code."""
-    return _product_report(models.product_entries(transactions), transactions)
+    return sort_by_gross_sales(_product_report(models.product_entries(transactions), transactions), "stock_code")
 
 
 def _product_report(entries: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _product_report(entries: DataFrame, transactions: DataFrame) -> DataFrame:
         .join(sales.agg(measures.known_customers()), "stock_code", "left")
         .fillna(0, ["completed_orders", "known_customers"])
     )
-    return sort_by_gross_sales(product_layout(totals), "stock_code")
+    return product_layout(totals)
 
 
 def product_layout(totals: DataFrame) -> DataFrame:
@@ -241,8 +241,8 @@ def run_report(lines: DataFrame, name: str) -> DataFrame:
     return REPORTS[name].build(models.analytics_transactions(lines))
 
 
-def run_all_reports(lines: DataFrame) -> dict[str, DataFrame]:
-    """All six reports by name, in their fixed order.
+def run_all_reports(lines: DataFrame, ordered: bool = True) -> dict[str, DataFrame]:
+    """All six reports by name, in their fixed order; their rows are sorted only if ``ordered``.
 
     They share two reductions of the lines, made here: one by document and one by product. The headline and
     data-quality reports come from different ones, so reconciliation compares totals reached by separate routes.
@@ -251,14 +251,15 @@ def run_all_reports(lines: DataFrame) -> dict[str, DataFrame]:
     documents, entries = checkpoint_all(
         models.documents(transactions, "transaction_month", "country"), models.product_entries(transactions)
     )
-    return {
+    reports = {
         "kpi_summary": _headline_report(documents),
         "monthly_sales": _monthly_report(documents),
         "product_performance": _product_report(entries, transactions),
         "country_performance": _market_report(documents),
-        "customer_monthly": customer_monthly(models.document_orders(documents)),
+        "customer_monthly": customer_totals(models.document_orders(documents)),
         "data_quality_summary": _quality_report(entries),
     }
+    return {name: REPORTS[name].ordered(rows) if ordered else rows for name, rows in reports.items()}
 
 
 def report_row_counts(reports: ReportSet) -> DataFrame:
