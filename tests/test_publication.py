@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tillbook.errors import ReconciliationError, SchemaError
 from tillbook.plans.reports import run_all_reports, run_report
 from tillbook.publishing import display, jobs, publication
 from tillbook.session import literal_frame
+from tillbook.storage.retention import unreferenced_folders
 from tillbook.storage.versions import Change, Version
 
 
@@ -99,6 +101,19 @@ def test_stopped_refresh_is_invisible_and_needs_no_cleanup(spark, published, jan
     )
 
 
+def test_fixed_address_follows_a_refresh_and_replaced_folders_are_listed(spark, published, january_reports, tmp_path):
+    def gross_sales_without_the_library():
+        files = (tmp_path / "tables/tblKpiSummary/manifest").read_text().replace("file:", "").splitlines()
+        return pq.read_table(files)["gross_sales"].to_pylist()
+
+    first = publication.publish_atomically(spark, january_reports, str(tmp_path))
+    assert gross_sales_without_the_library() == [35]
+    publication.publish_atomically(spark, publication.read_publication(spark, str(published)), str(tmp_path))
+    assert gross_sales_without_the_library() == [75]
+    assert unreferenced_folders(spark, str(tmp_path)) == [first.folders("kpi_summary")[0].rpartition("/")[0]]
+    assert unreferenced_folders(spark, str(tmp_path), keep=2) == []
+
+
 def test_stored_reports_are_published_only_once_they_agree(spark, january_reports, tmp_path):
     staging, destination = str(tmp_path / "staging"), str(tmp_path / "out")
     markets = january_reports["country_performance"]

@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tillbook.errors import StoreError
 from tillbook.session import literal_frame
-from tillbook.storage import versions, workspace
+from tillbook.storage import retention, versions, workspace
 from tillbook.storage.versions import Change, Version
 
 
@@ -34,6 +34,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, pairs, root):
     assert_same_rows(after.read("notes"), [(1, "uno"), (2, "two"), (3, "three"), (5, None)])
     assert after.folders("notes", ["0"]) == before.folders("notes", ["0"])
     assert_same_rows(before.read("notes", ["1"]), [(1, "one"), (3, "three")])
+    assert retention.unreferenced_folders(spark, root) == before.folders("notes", ["1"])
 
 
 def test_append_returns_just_the_added_rows(spark, pairs, root):

@@ -22,6 +22,7 @@ from tillbook.session import build_session, literal_frame
 from tillbook.sources import datasets
 from tillbook.sources import jobs as source_jobs
 from tillbook.storage.formats import FILE_FORMATS, write_options
+from tillbook.storage.retention import unreferenced_folders
 from tillbook.storage.versions import Version
 from tillbook.streaming import jobs as streaming_jobs
 
@@ -82,6 +83,10 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reports.REPORTS[options.table].ordered(rows) if options.table in reports.REPORTS else rows
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return literal_frame(spark, zip(unreferenced_folders(spark, options.destination, options.keep)), "folder string")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stored_at = {"destination": options.destination} if options.destination else {}
     return JOBS[options.job](spark, options.data_dir, **stored_at)
@@ -133,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table", help="such as monthly_sales or catalog")
     command.set_defaults(action=_show)
 
+    command = commands.add_parser("unused", parents=[result], help="list the folders that no kept version names")
+    command.add_argument("destination", help="the folder of a publication, or of a job's tables")
+    command.add_argument("--keep", type=int, default=1, help="how many of the latest versions to keep")
+    command.set_defaults(action=_unused)
+
     command = commands.add_parser(
         "run",
         parents=[result],

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import IncompleteReportsError, ReconciliationError
+from tillbook.functions.measures import money_total
 from tillbook.operators.joins import union_all
 from tillbook.plans.reports import REPORTS, ReportSet
 from tillbook.session import concurrently
@@ -100,7 +101,7 @@ _SIDES = sorted({side for rule in RULES for side in (rule.actual, rule.expected)
 
 def _audited_figures(name: str, report: DataFrame) -> DataFrame:
     figures = [f"CAST({side.figure} AS DECIMAL(38, 3)) AS {side.column}" for side in _SIDES if side.report == name]
-    return report.selectExpr(f"1 AS {name}", *figures)
+    return report.selectExpr(f"1 AS {name}", f"{REPORTS[name].sales} AS sales_of_{name}", *figures)
 
 
 def _strict_sum(side: Total) -> Column:
@@ -110,12 +111,13 @@ def _strict_sum(side: Total) -> Column:
 
 
 def control_totals(reports: ReportSet) -> DataFrame:
-    """One computed row: under each report's name its size, or null if it is absent, and every ``Total`` of it."""
+    """One computed row: under each report's name its size, or null if it is absent, its sales and every ``Total``."""
     present = [name for name in REPORTS if name in reports]
     if not present:
         raise IncompleteReportsError(f"The audit needs all of {', '.join(REPORTS)}, and got none.")
     sizes = [(F.count(name) if name in present else F.lit(None).cast("long")).alias(name) for name in REPORTS]
     sums = [_strict_sum(side) for side in _SIDES if side.report in present]
+    sums += [money_total(f"sales_of_{name}").alias(f"sales_of_{name}") for name in present]
     return checkpoint(union_all(_audited_figures(name, reports[name]) for name in present).agg(*sizes, *sums))
 
 

@@ -43,7 +43,8 @@ def export_reports_from_store(spark: SparkSession, data_dir: str, destination: s
 def refresh_publication(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish all lines to date, and list the figures that changed since the current publication."""
     before = _current_publication(spark, data_dir, destination)
-    after = publication.publish_atomically(spark, run_all_reports(tables.lines_to_date(spark, data_dir)), before.root)
+    reports = run_all_reports(tables.lines_to_date(spark, data_dir), ordered=False)
+    after = publication.publish_atomically(spark, reports, before.root)
     return publication.changed_figures(before, after)
 
 

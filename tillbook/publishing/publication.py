@@ -5,23 +5,27 @@ become visible in one step; any failure before that leaves the last good publica
 """
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import StoreError
 from tillbook.operators.joins import union_all
-from tillbook.plans.reports import REPORTS, ReportSet, report_row_counts, run_all_reports
+from tillbook.plans.reports import REPORTS, ReportSet, run_all_reports
 from tillbook.publishing import audit, catalog, display
-from tillbook.session import concurrently
+from tillbook.session import concurrently, literal_frame
 from tillbook.sources.datasets import Nullability, load_curated
-from tillbook.storage.paths import escape_glob
+from tillbook.storage.paths import StoragePath, escape_glob
 from tillbook.storage.versions import Change, Version
 from tillbook.storage.workspace import checkpoint_all
 
 CATALOG = "catalog"
+ADDRESSES = "tables"
 COMPARED_REPORTS = ("monthly_sales", "product_performance", "country_performance")
 
+_READ_BACK_MARK = "read_back"
+
 
 def report_tables(version: Version) -> dict[str, DataFrame]:
     """The reports that one version holds, in no particular row order."""
@@ -40,6 +44,22 @@ def register_publication(spark: SparkSession, destination: str) -> None:
         rows.createOrReplaceTempView(catalog.table_name(name))
 
 
+def write_addresses(version: Version) -> None:
+    """Point each table's fixed address, ``tables/<table name>/manifest``, at this version's files.
+
+    The file lists one path per line: the symlink format that Hive and Trino read as a table. It follows the commit
+    and is no part of it, so a reader that needs all six tables as of one moment goes by the version instead.
+    """
+
+    def write(name: str) -> None:
+        (folder,) = version.folders(name)
+        files = sorted(file for file in StoragePath(version.spark, folder).child_names() if file.startswith("part-"))
+        address = StoragePath(version.spark, f"{version.root}/{ADDRESSES}/{catalog.table_name(name)}/manifest")
+        address.create("".join(f"{folder}/{file}\n" for file in files).encode(), overwrite=True)
+
+    concurrently(version.spark, write, REPORTS)
+
+
 def write_report_tables(change: Change, reports: ReportSet, file_format: str = "parquet") -> None:
     """Write each report as a typed table of its own, with its display formats, and reopen it."""
 
@@ -61,6 +81,9 @@ def stage_publication(change: Change, reports: ReportSet, file_format: str = "pa
     totals = audit.control_totals(written)
     audit.require_agreement(totals)
     change.create(CATALOG, catalog.report_catalog(written, totals), file_format=file_format)
+    counted = totals.first()
+    change.marks[_READ_BACK_MARK] = {name: [counted[name], str(counted[f"sales_of_{name}"])] for name in reports}
+    change.after_commit.append(write_addresses)
 
 
 def publish_atomically(
@@ -96,16 +119,22 @@ def export_reports(
     file_format: str = "parquet",
 ) -> Version:
     """Validate a source, compute the six reports, reconcile them and publish them together."""
-    reports = run_all_reports(load_curated(spark, source, nullability).for_several_passes().lines)
+    lines = load_curated(spark, source, nullability).for_several_passes().lines
     if file_format == "csv":
-        return publish_csv(spark, reports, destination)
-    return publish_atomically(spark, reports, destination, file_format)
+        return publish_csv(spark, run_all_reports(lines), destination)
+    # Readers of Parquet put the rows in order themselves.
+    return publish_atomically(spark, run_all_reports(lines, ordered=False), destination, file_format)
 
 
 def publication_summary(version: Version) -> DataFrame:
-    """Each published table with its place, stable name, size and sales, as read back."""
-    names = version.read(CATALOG).select("report", "sort_position", "table_name")
-    return names.join(report_row_counts(report_tables(version)), "report")
+    """Each published table with its place, stable name, size and sales, as the audit read it back."""
+    counted = version.marks[_READ_BACK_MARK]
+    rows = [
+        (name, position, catalog.table_name(name), counted[name][0], Decimal(counted[name][1]))
+        for position, name in enumerate(catalog.TITLES, start=1)
+    ]
+    schema = "report string, sort_position int, table_name string, row_count long, sales_total decimal(38,3)"
+    return literal_frame(version.spark, rows, schema)
 
 
 def _published_money(version: Version, side: str) -> DataFrame:
