@@ -15,6 +15,8 @@ STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 TOLD = f"{FIRST}\n\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 CHATTER = "<p>" + "I have lived here for forty years and I have opinions about it. " * 6 + "</p>"
+THREAD = "".join(f"<div><span>reader {number}</span>{CHATTER}</div>" for number in range(3))
+SOUP = "<p> </p> <a> </a> <li> <td> <h1> <br> <nav> <main> <article> <div> </div> <![ <!-- < & x".split()
 
 PAGES = {
     "density alone": (f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© Us</div>", TOLD),
@@ -33,13 +35,24 @@ PAGES = {
         f"<article><header><h1>Flood</h1></header><p>Wet.</p></article><div>{CHATTER * 4}</div>",
         "Flood\n\nWet.",
     ),
+    "unmarked thread": (
+        f"<div id=site-header><h1>Site</h1></div><div><h1>Flood</h1>{STORY}<div><h3>Replies</h3>{THREAD}</div></div>",
+        f"Flood\n\n{TOLD}",
+    ),
+    "sections are no thread": (
+        f"<div>{STORY}<div>{f'<section><h2>Part</h2>{STORY}</section>' * 2}</div></div>",
+        "\n\nPart\n\n".join([TOLD] * 3),
+    ),
     "page inside a form": (f"<form><nav>{LINKS}</nav><div><h1>Flood</h1>{STORY}</div></form>", f"Flood\n\n{TOLD}"),
     "layout class": (f"<div class='has-sidebar'>{STORY}</div><div class=sidebar>{CHATTER}</div>", TOLD),
     "unseen": (
         f"<title>T</title><script>a='</p>'</script><!-- <p>no --><p hidden>no<p style='display: none'>no{STORY}",
         TOLD,
     ),
-    "references and space": ("<p> a&amp;lt;b \n\t&#233;&#x41;&nbsp;<i>c</i>d<br>e <p><b>open<p>next", "a&lt;b éA cd e\n\nopen\n\nnext"),
+    "references and space": (
+        "<p> a&amp;lt;b \n\t&#233;&#x41;&nbsp;<i>c</i>d<br>e <p><b>open<p>next<br> <br>last",
+        "a&lt;b éA cd e\n\nopen\n\nnext\n\nlast",
+    ),
     "blocks in order": (
         "<article><h2>Needs</h3><ul><li>Sand<li>Bags, <a href=x>here</a></ul>loose<blockquote>Said</article>",
         "Needs\n\nSand\n\nBags, here\n\nloose\n\nSaid",
@@ -64,7 +77,7 @@ def test_density_formula():
     assert composite_density(Element("li", chars=9, link_chars=9, tags=1, links=1), 0.25) == 0
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> <td> <h1> <nav> <main> <article> </div> <![ <!-- < & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -16,8 +16,10 @@ from tillbook.llm.page_tree import BLOCKS, HEADINGS, Element, parse_page
 
 # A group of blocks with several links that hold this share of its text is a menu, even inside the article.
 _MENU_LINK_SHARE = 0.8
-# Many links make the body's density, and so the threshold, very low. A further part needs this share of the heart's sum.
+# Many links make the threshold very low, so a further part also needs this share of the heart's sum.
 _LEAST_PART = 0.15
+# A reader's comment opens with a name or date of at most this many characters.
+_SIGNATURE_CHARS = 60
 # A numeric character reference too long for any character, which Python would refuse to convert.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
@@ -71,6 +73,26 @@ def _holds_blocks(element: Element) -> bool:
     return any(child.tag in BLOCKS and child.chars and not child.furniture for child in element.children)
 
 
+def _is_signed_entry(element: Element) -> bool:
+    parts = [child for child in element.children if child.chars]
+    if element.tag not in ("article", "div", "li") or len(parts) < 2 or not _holds_blocks(element):
+        return False
+    return parts[0].chars <= _SIGNATURE_CHARS and (parts[0].links > 0 or parts[0].tag not in ("p", "h1", "h2", "h3"))
+
+
+def _mark_threads(elements: list[Element]) -> None:
+    """Mark as furniture what is nearly all signed entries and comes after other text: comments under no such name."""
+    preceded = set()
+    for element in elements:
+        earlier_chars = 0
+        for child in element.children:
+            if element in preceded or earlier_chars > _SIGNATURE_CHARS:
+                preceded.add(child)
+            earlier_chars += 0 if child.furniture else child.chars - child.link_chars
+        entries = [child.chars for child in element.children if element in preceded and _is_signed_entry(child)]
+        element.furniture |= len(entries) > 1 and element.chars - sum(entries) <= _SIGNATURE_CHARS
+
+
 def _densest_subtrees(elements: list[Element], page_link_share: float) -> dict[Element, Element]:
     """Give each element its density and density sum, and map it to the greatest sum in its subtree.
 
@@ -107,6 +129,7 @@ def _select(body: Element) -> set[Element]:
     everything = _subtree(body, with_furniture=True)
     _count(everything)
     page_link_share = body.link_chars / (body.chars or 1)
+    _mark_threads(everything)
     _spare_wrappers(everything)
     elements = _subtree(body, with_furniture=False)
     _count(elements)

@@ -72,8 +72,10 @@ class Element:
 
 
 @lru_cache(maxsize=4096)
-def _names_furniture(name: str) -> bool:
+def _names_furniture(name: str, in_content: bool) -> bool:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
+    if words in (["header"], ["site", "header"], ["main", "header"]):
+        return not in_content
     return not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _DESCRIBING_WORDS
 
 
@@ -83,10 +85,13 @@ class _TreeBuilder(HTMLParser):
         self.body = self._current = Element("body")
         self._blocks = [self.body]
         self._open = Counter()
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            # An empty line parts blocks as a rule does.
+            self._current.content.append(Element("hr") if self._after_break else " ")
+            self._after_break = True
         elif tag not in _OUTERMOST:
             while tag in BLOCKS and ((block := self._blocks[-1].tag) == "p" or block in _ENDED_BY.get(tag, ())):
                 self.handle_endtag(block)
@@ -106,6 +111,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self._current.content.append(data)
+        self._after_break &= data.isspace()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where some versions of the base class raise."""
@@ -115,11 +121,14 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, self._current, article=self._current.article, unread=tag in _UNREAD)
         if tag == "article":
             element.article = element
-        element.furniture = tag in _FURNITURE and not (tag == "header" and (element.article or self._open["main"]))
+        # Within the content, a header holds the title.
+        in_content = bool(element.article or self._open["main"])
+        element.furniture = tag in _FURNITURE and not (tag == "header" and in_content)
         if attributes:
             # The id of a heading is usually made from its text.
             names = f"{attributes.get('class') or ''} {tag not in HEADINGS and attributes.get('id') or ''}".split()
-            element.furniture |= attributes.get("role") in _FURNITURE_ROLES or any(map(_names_furniture, names))
+            element.furniture |= attributes.get("role") in _FURNITURE_ROLES
+            element.furniture |= any(_names_furniture(name, in_content) for name in names)
             element.unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         return element
 
