@@ -141,8 +141,9 @@ def pack_pieces(pieces: DataFrame, policy: PackingPolicy | None = None, pieces_p
         sequences, offsets = vector_best_fit(pool["length"].to_numpy(), policy)
         return pa.table([pool["row"], sequences * pool_count + key[0].as_py(), offsets], schema.names)
 
-    pools = stored.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pool_count))).repartition(pool_count, "pool")
-    return pools.groupBy("pool").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    dealt = stored.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pool_count)).cast("int"))
+    pools = dealt.repartitionById(pool_count, "pool").groupBy("pool")
+    return pools.applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
