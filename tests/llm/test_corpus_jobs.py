@@ -32,7 +32,8 @@ def test_likelihoods_match_sql_and_beat_the_baseline_on_held_out_texts(spark, me
 
 
 def test_held_out_accuracy(spark, medium_data):
-    truth = jobs.read_corpus_table(spark, medium_data).join(jobs.read_corpus_table(spark, medium_data, "labels"), "doc_id")
+    labels = jobs.read_corpus_table(spark, medium_data, "labels")
+    truth = jobs.read_corpus_table(spark, medium_data).join(labels, "doc_id")
     for job, is_right in ((jobs.document_languages, "lang_pred = lang"), (jobs.document_toxicity, "predicted = toxic")):
         held_out = job(spark, medium_data).where("held_out").join(truth, "doc_id")
         assert held_out.agg(F.avg(F.expr(is_right).cast("int"))).first()[0] > 0.94

@@ -43,7 +43,8 @@ def test_crowds_are_counted_exactly_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "TILE_ROWS", 60)
     rng = np.random.default_rng(2)
     loners = unit(rng.standard_normal((200, 32)))
-    crowds = [at_cosine(rng, np.tile(loners[at], (150, 1)), cosine) for at, cosine in ((0, 0.999), (0, 0.92), (1, 0.95))]
+    spreads = (0, 0.999), (0, 0.92), (1, 0.95)
+    crowds = [at_cosine(rng, np.tile(loners[at], (150, 1)), cosine) for at, cosine in spreads]
     vectors = rng.permutation(np.vstack([loners, *crowds, *[loners[:3]] * 20]))
     found = embedding_components(embeddings(spark, enumerate(vectors.tolist())), recall=1 - 1e-9)
     least = components(range(len(vectors)), np.argwhere(linked(vectors)).tolist())

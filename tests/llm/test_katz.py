@@ -62,7 +62,8 @@ def test_scores_equal_the_textbook_recursion(spark, monkeypatch, tmp_path, order
     scored = katz.score_texts(documents(spark, texts), katz.KatzModel.load(spark, str(tmp_path / "model")))
     found = by_id(scored, "n_tokens", "n_known", "base_score", "score")
 
-    probability, words = textbook_model(training, order), Counter(gram for text in training for gram in grams_of(text, 1))
+    probability = textbook_model(training, order)
+    words = Counter(gram for text in training for gram in grams_of(text, 1))
     smoothed_total = words.total() + 0.1 * (len(words) + 1)
     for number, text in enumerate(texts):
         counts = [words[gram] for gram in grams_of(text, 1)]

@@ -20,8 +20,8 @@ def test_every_capacity_holds_and_no_sequence_is_opened_needlessly(lengths, rule
     def fits(pieces):
         return sum(pieces) <= 20 and len(pieces) <= 4 and sum(piece**2 for piece in pieces) <= 200
 
-    held = {}
-    for length, sequence, offset in zip(lengths, *vector_best_fit(np.array(lengths), PackingPolicy(20, 4, 200, rule=rule))):
+    held, policy = {}, PackingPolicy(20, 4, 200, rule=rule)
+    for length, sequence, offset in zip(lengths, *vector_best_fit(np.array(lengths), policy)):
         assert sequence in held or not any(fits([*pieces, length]) for pieces in held.values())
         assert offset == sum(held.setdefault(sequence, []))
         held[sequence].append(length)
@@ -40,7 +40,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     texts = [*AWKWARD_TEXTS, " a" * 63, " a" * 64, " a" * 127, LONG_TEXT]
     rows = documents(spark, texts).withColumns({"length": F.lit("old"), "piece": F.lit("old")})
     packed = pack_pieces(cut_pieces(rows, byte_tokenizer(), 64), PackingPolicy(64), pieces_per_pool=1000)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
     restored = [[] for _ in texts]
     for piece in packed.orderBy("piece").collect():
         assert piece.start == len(restored[piece.doc_id]) and (piece.length == 64 or piece.piece == 0)
@@ -53,7 +53,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
 def test_pools_waste_little_and_carry_other_columns(spark):
     rng = random.Random(1)
     lengths = sorted(min(int(rng.lognormvariate(6, 1)) + 1, 2048) for _ in range(12_000))
-    pieces = literal_frame(spark, [(length, "mine", "old") for length in lengths], "length int, pool string, offset string")
+    rows = [(length, "mine", "old") for length in lengths]
+    pieces = literal_frame(spark, rows, "length int, pool string, offset string")
     packed = pack_pieces(pieces, pieces_per_pool=4_000).collect()
     assert Counter((row.length, row.pool) for row in packed) == Counter((length, "mine") for length in lengths)
     assert len({row.sequence_id for row in packed}) <= 1.003 * sum(lengths) / 2048

@@ -46,7 +46,8 @@ def ids_of(tokenizer, text):
 
 @pytest.mark.parametrize(("path", "table_size"), [(word_tokenizer, 50), (word_tokenizer, 0), (byte_tokenizer, 9999)])
 def test_counts_do_not_depend_on_the_tier_and_need_no_shuffle(spark, path, table_size):
-    counted, tokenizer = count_tokens(documents(spark, TEXTS), path(), table_size=table_size), Tokenizer.from_file(path())
+    counted = count_tokens(documents(spark, TEXTS), path(), table_size=table_size)
+    tokenizer = Tokenizer.from_file(path())
     assert by_id(counted, "n_tokens") == {number: len(ids_of(tokenizer, text)) for number, text in enumerate(TEXTS)}
     assert "Exchange" not in executed_plan(counted)
 

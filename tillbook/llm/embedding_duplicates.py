@@ -25,6 +25,7 @@ THRESHOLD = 0.9
 TILE_ROWS = 1024
 
 _TILE = ["table", "bucket", "low", "high"]
+_LINK_SCHEMA = "source long, target long, links long"
 
 
 def _is_usable(vector: Column) -> Column:
@@ -106,7 +107,7 @@ def _links(nodes: DataFrame, index: HammingIndex, threshold: float) -> DataFrame
     tiles = _tiles(_entries(nodes, index))
     retrieved = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _retrieve(tile, index), tiles.schema.toNullable())
     with_vectors = join_on(retrieved, nodes.select("node", "copies", "vector"), ["node"]).groupBy(*_TILE)
-    found = with_vectors.applyInArrow(lambda tile: _rerank(tile, index, threshold), "source long, target long, links long")
+    found = with_vectors.applyInArrow(lambda tile: _rerank(tile, index, threshold), _LINK_SCHEMA)
     members = nodes.where(F.col("ball") != NO_BALL).select("ball", "node", "copies")
     balls = members.groupBy("ball").agg(F.min("node").alias("target"), F.sum("copies").alias("weight"))
     return found.union(members.join(F.broadcast(balls), "ball").select("node", "target", F.expr("weight - copies")))
@@ -115,8 +116,8 @@ def _links(nodes: DataFrame, index: HammingIndex, threshold: float) -> DataFrame
 def _classes(nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """``n_links`` and ``component_id`` by ``digest``."""
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    linked = nodes.select("node", "digest", "id", "copies").join(degrees, "node", "left").join(components, "node", "left")
-    placed = linked.withColumn("component", F.coalesce("component", "node"))
+    linked = nodes.select("node", "digest", "id", "copies").join(degrees, "node", "left")
+    placed = linked.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     return join_on(placed, least, ["component"]).select("digest", n_links.alias("n_links"), "component_id")

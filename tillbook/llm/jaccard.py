@@ -40,8 +40,8 @@ def _family(seed: int) -> Column:
 
     The rarest tenth is left out, as that is where the edits of a near copy lie.
     """
-    skipped = F.floor(F.size("shingles") / 10).cast("int")
-    hashes = F.transform(F.slice("shingles", skipped + 1, F.size("shingles")), lambda each: F.xxhash64(each, F.lit(seed)))
+    common = F.expr("slice(shingles, INT(size(shingles) / 10) + 1, size(shingles))")
+    hashes = F.transform(common, lambda shingle: F.xxhash64(shingle, F.lit(seed)))
     return F.xxhash64(F.array_min(hashes), F.array_max(hashes))
 
 
@@ -137,14 +137,14 @@ def _outer_meetings(groups: DataFrame, threshold: Fraction, store: Store) -> Dat
         needed = F.ceil((member["size"] * threshold.numerator).cast("decimal(20)") / threshold.denominator)
         return F.slice(member["shingles"], 1, (F.size(member["shingles"]) - needed + 1).cast("int"))
 
-    sizes = F.col("members")["size"]
+    low, high = F.array_min("members.size").alias("low"), F.array_max("members.size").alias("high")
     shingle = F.explode(F.array_distinct(F.flatten(F.transform("members", rarest))))
-    summaries = groups.select("group", "unit", "members", F.array_min(sizes).alias("low"), F.array_max(sizes).alias("high"))
-    matrix = store(summaries.withColumn("shingle", shingle).drop("members"))
+    matrix = store(groups.select("group", "unit", "members", low, high).withColumn("shingle", shingle).drop("members"))
     hosts = matrix.toDF("host", "host_unit", "host_low", "host_high", "shingle")
     # Going by way of the units keeps the groups of one crowd from being paired, even in passing.
     visits = join_on(matrix, hosts.select("shingle", "host_unit").distinct(), ["shingle"]).where("unit < host_unit")
-    comparable = F.least("high", "host_high") * threshold.denominator >= F.greatest("low", "host_low") * threshold.numerator
+    smaller, larger = F.least("high", "host_high"), F.greatest("low", "host_low")
+    comparable = smaller * threshold.denominator >= larger * threshold.numerator
     pairs = store(join_on(visits, hosts, ["shingle", "host_unit"]).where(comparable).select("group", "host").distinct())
     visitors = lookup(groups, pairs.select("group").distinct(), ["group"], "semi")
     visited = lookup(groups.withColumnRenamed("group", "host"), pairs.select("host").distinct(), ["host"], "semi")

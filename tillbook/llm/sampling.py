@@ -16,7 +16,8 @@ def draw_rows(frame: DataFrame, key: str, max_rows: int, stratum: str | None = N
         weighted = frame.withColumn("_population", F.lit(frame.count()))
     else:
         sizes = frame.groupBy(stratum).count()
-        weighted = lookup(frame, sizes.select(stratum, (F.col("count") * sizes.count()).alias("_population")), [stratum])
+        population = (F.col("count") * sizes.count()).alias("_population")
+        weighted = lookup(frame, sizes.select(stratum, population), [stratum])
     place = (F.xxhash64(key) / 2.0**64 + 0.5) * F.col("_population")
     drawn = weighted.withColumn("_place", place).where(F.col("_place") <= max_rows).distinct()
     return drawn.orderBy("_place", *frame.columns).limit(max_rows).select(*frame.columns)

@@ -92,7 +92,7 @@ def train_toxicity_model(
     verdicts = marks.where(F.col("label").isin(0, 1)).groupBy("key").agg(F.max("label").alias("label"))
     (toxic_share,) = verdicts.agg(F.avg("label")).first()
     drawn = F.broadcast(draw_rows(verdicts, "key", max_rows, "label"))
-    rows = documents.select(F.col(id_column).alias("key"), whole_text("text").alias("text"), F.col("lang").cast("string"))
+    rows = documents.select(id_column, whole_text("text"), F.col("lang").cast("string")).toDF("key", "text", "lang")
     return fit_toxicity_model(collect_texts(rows.join(drawn, "key").drop("key"), max_rows, max_bytes), toxic_share)
 
 

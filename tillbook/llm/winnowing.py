@@ -103,11 +103,11 @@ def likeness(left: Column, right: Column) -> Column:
 def shared_places(left: Column, right: Column) -> Column:
     """Where two texts match: for each shared hash, its first ``left`` and ``right`` position."""
 
-    def first(fingerprint: Column, value: Column) -> Column:
-        return fingerprint["positions"][F.array_position(fingerprint["hashes"], value) - 1]
+    def places(value: Column) -> Column:
+        here, there = (side["positions"][F.array_position(side["hashes"], value) - 1] for side in (left, right))
+        return F.struct(here.alias("left"), there.alias("right"))
 
-    shared = F.array_intersect(left["hashes"], right["hashes"])
-    return F.transform(shared, lambda value: F.struct(first(left, value).alias("left"), first(right, value).alias("right")))
+    return F.transform(F.array_intersect(left["hashes"], right["hashes"]), places)
 
 
 def as_string(fingerprint: Column) -> Column:

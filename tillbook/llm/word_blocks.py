@@ -102,7 +102,9 @@ def _block_row(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.Recor
     return pa.record_batch([*columns, pa.array([len(words) + len(ids)])], ["ids", "lengths", "words", "size"])
 
 
-def store_word_blocks(documents: DataFrame, id_column: str, text: str, frequent: np.ndarray, store: Store) -> WordBlocks:
+def store_word_blocks(
+    documents: DataFrame, id_column: str, text: str, frequent: np.ndarray, store: Store
+) -> WordBlocks:
     """Encode all documents, giving the ``frequent`` words the small codes."""
     ship_library(documents.sparkSession)
     small_codes = np.arange(len(frequent), dtype=np.int32) + END + 1
