@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, scanned_rows
-from tests.samples import SHOP, SHOP_REPORTS, add_table_file, delivered, deliveries_frame, line, line_model, write_tables
+from tests.samples import (
+    SHOP,
+    SHOP_REPORTS,
+    add_table_file,
+    delivered,
+    deliveries_frame,
+    line,
+    line_model,
+    write_tables,
+)
 from tillbook.errors import StoreError
 from tillbook.incremental import jobs, orders, restatements, state, totals
 from tillbook.incremental.loads import apply_load, apply_monthly_loads

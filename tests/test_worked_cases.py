@@ -160,7 +160,8 @@ ANALYSIS = [
     case(
         analysis.customer_lifecycle_monthly,
         [(JAN, 2, 2, 0, 0, 0), (FEB, 1, 0, 1, 0, 1), (MAR, 0, 0, 0, 0, 1), (APR, 1, 0, 0, 1, 0)],
-        [line(), line(customer="C2"), line("2", at="2024-02-01"), line("2", at="2024-03-01"), line("3", at="2024-04-01")],
+        [line(), line(customer="C2")]
+        + [line("2", at="2024-02-01"), line("2", at="2024-03-01"), line("3", at="2024-04-01")],
     ),
     case(
         analysis.repeat_order_gaps,
@@ -200,12 +201,13 @@ STREAMS = [
     case(
         streaming.stream_daily_sales_late_lines,
         [(day(5).date(), 2, 20, 1, 10)],
-        batch_lines=[*delivered(1, day(1), line()), *delivered(2, "2024-01-12 23:59", line()), *delivered(3, day(13), line())],
+        batch_lines=[delivered(1, at, line())[0] for at in (day(1), "2024-01-12 23:59", day(13))],
     ),
     case(
         streaming.stream_customer_new_repeat,
         [("C1", "10", day(1), 30, 1, 10)],
-        batch_lines=delivered(1, day(8), line("9", at=day(1)), line("10")) + delivered(2, day(9), line("10", "B", 2, at=day(1))),
+        batch_lines=delivered(1, day(8), line("9", at=day(1)), line("10"))
+        + delivered(2, day(9), line("10", "B", 2, at=day(1))),
     ),
     case(
         streaming.stream_drop_resent_lines,
@@ -215,7 +217,8 @@ STREAMS = [
     case(
         streaming.stream_quick_cancellations,
         [("C1", "A", "1", day(2), "C2", day(2)), ("C1", "A", "1", day(2), "C9", day(9))],
-        batch_lines=delivered(1, day(20), line(at=day(2)), *(line(f"C{number}", at=day(number)) for number in (1, 2, 9, 10))),
+        batch_lines=delivered(2, day(21), line(at=day(2)))
+        + delivered(1, day(20), *(line(f"C{number}", at=day(number)) for number in (1, 2, 9, 10))),
     ),
     case(
         streaming.stream_audited_publication,

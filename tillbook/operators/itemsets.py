@@ -89,7 +89,9 @@ def _held_counts(outsized: DataFrame, name: str) -> DataFrame:
     return outsized.where("held").groupBy(F.col("id").alias(name)).agg(F.count("*").alias("held_baskets"))
 
 
-def _with_routing(entries: DataFrame, outsized: DataFrame | None, min_support: int, baskets_per_shard: int) -> DataFrame:
+def _with_routing(
+    entries: DataFrame, outsized: DataFrame | None, min_support: int, baskets_per_shard: int
+) -> DataFrame:
     """Give each entry its item's number of ``shards`` and their ``floors``, which are zero in a basket it holds back.
 
     An item's floor is the threshold less what its held baskets could add. One shard of several cannot tell what
@@ -97,7 +99,8 @@ def _with_routing(entries: DataFrame, outsized: DataFrame | None, min_support: i
     """
     shards, floor, held = F.ceil(F.col("support") / baskets_per_shard), F.lit(min_support), F.lit(False)
     if outsized is not None:
-        entries = lookup(lookup(entries, _held_counts(outsized, "id"), ["id"], "left"), outsized, ["basket", "id"], "left")
+        entries = lookup(entries, _held_counts(outsized, "id"), ["id"], "left")
+        entries = lookup(entries, outsized, ["basket", "id"], "left")
         floor, held = floor - F.coalesce("held_baskets", F.lit(0)), F.col("held")
     floors = F.when(held, 0).when(shards > 1, 1).otherwise(floor).cast("long")
     return entries.withColumns({"shards": shards, "floors": floors})
@@ -105,8 +108,9 @@ def _with_routing(entries: DataFrame, outsized: DataFrame | None, min_support: i
 
 def _as_arrays(entries: DataFrame) -> DataFrame:
     """One row per basket, with the ids of its frequent items in ``rest``; so no array outgrows the catalogue."""
-    gathered = entries.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("id", "shards", "floors"))).alias("all"))
-    return gathered.select(F.xxhash64("basket").alias("salt"), F.col("all.id").alias("rest"), "all.shards", "all.floors")
+    ordered = F.sort_array(F.collect_list(F.struct("id", "shards", "floors"))).alias("entries")
+    gathered = entries.groupBy("basket").agg(ordered)
+    return gathered.selectExpr("xxhash64(basket) AS salt", "entries.id AS rest", "entries.shards", "entries.floors")
 
 
 def _branch(rows: DataFrame, name: str) -> DataFrame:

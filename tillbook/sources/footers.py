@@ -154,6 +154,6 @@ def validate_file_schemas(files: DataFrame, layout: Layout = LINE_LAYOUT) -> Dat
 
 
 def mismatches(verdicts: DataFrame) -> DataFrame:
-    """The files that do not fit the line schema, each with its ``problem`` and the ``expected`` and ``found`` schema."""
+    """The files that do not fit, each with its ``problem`` and the ``expected`` and ``found`` schema."""
     expected = F.lit(describe_schema()).alias("expected")
     return verdicts.where(~F.col("ok")).select("object_key", "problem", expected, "found")
