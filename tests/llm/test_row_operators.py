@@ -14,7 +14,7 @@ def _identify(rows):
 
 def _score(rows):
     examples = pa.table({"text": ["same", "grubnak"], "lang": ["north", None], "label": [0, 1]})
-    return toxicity.score_toxicity(rows, toxicity.fit_toxicity_model(examples, 0.5))
+    return toxicity.score_toxicity(rows, toxicity.fit_toxicity_model(examples))
 
 
 def _round_trip(rows):

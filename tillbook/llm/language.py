@@ -5,7 +5,8 @@ so that one language can have several scripts or styles, and a text takes the la
 greatest cosine. It is rejected if it lies much further from that centroid than the centroid's own texts do.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, ranges, row_sums
-from tillbook.llm.kernels import slices, whole_text, with_outputs
+from tillbook.llm.kernels import ship_library, slices, whole_text, with_outputs
 from tillbook.llm.letters import fold_letters
 from tillbook.llm.sampling import sample_texts
 
@@ -76,10 +77,6 @@ def _gram_counts(texts: pa.Array) -> _Vectors:
     return _Vectors(distinct.astype(np.uint16), counts.astype(np.float32), row_bounds)
 
 
-def _distances(cosines: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-    return np.clip(1 - cosines / ceilings, 0, 1)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Centroids with their languages and radii.
@@ -94,16 +91,21 @@ class LanguageModel:
     ceilings: np.ndarray
     radii: np.ndarray
 
+    def nearest(self, vectors: _Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rows of n-gram counts: the nearest centroid, the cosine with it and the distance from it."""
+        cosines = vectors.unit_tf_idf(self.idf).cosines(self.centroids)
+        nearest, best = cosines.argmax(axis=1), np.minimum(cosines.max(axis=1), 1).astype(float)
+        return nearest, best, np.clip(1 - best / self.ceilings[nearest, vectors.sizes - 1], 0, 1)
+
     def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For a slice of texts: the nearest language, the cosine with its centroid, and whether that is too far."""
         vectors = _gram_counts(texts)
         letterless = vectors.sizes == 0
         if not self.languages:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), letterless
-        cosines = vectors.unit_tf_idf(self.idf).cosines(self.centroids)
-        nearest, best = cosines.argmax(axis=1), np.minimum(cosines.max(axis=1), 1).astype(float)
-        far = _distances(best, self.ceilings[nearest, vectors.sizes - 1]) > self.radii[nearest]
-        return np.where(letterless, UNDETERMINED, np.array(self.languages, object)[nearest]), best, letterless | far
+        nearest, cosines, distances = self.nearest(vectors)
+        names = np.where(letterless, UNDETERMINED, np.array(self.languages, object)[nearest])
+        return names, cosines, letterless | (distances > self.radii[nearest])
 
 
 def _spherical_k_means(vectors: _Vectors, most: int) -> np.ndarray:
@@ -114,13 +116,16 @@ def _spherical_k_means(vectors: _Vectors, most: int) -> np.ndarray:
     return clusters
 
 
+def _idf(holders: np.ndarray, texts: int) -> np.ndarray:
+    return (np.log((1 + texts) / (1 + holders)) + 1).astype(np.float32)
+
+
 def fit_language_model(
-    texts: pa.Array, labels: pa.Array, centroids_per_language: int = 4, tolerance: float = 0.65
+    texts: pa.Array, labels: pa.Array, centroids_per_language: int = 4, idf: np.ndarray | None = None
 ) -> LanguageModel:
-    """Fit on texts that each hold a letter.
+    """Fit centroids, whose radii reject nothing yet, on texts that each hold a letter. ``idf`` defaults to theirs.
 
-    A centroid's radius lies ``tolerance`` of the way from its texts' median distance to the greatest possible. Texts
-    that are nearer to another language's mean than to their own count as mislabelled, and found no cluster.
+    Texts that are nearer to another language's mean than to their own count as mislabelled, and found no cluster.
     """
     if not len(texts):
         return LanguageModel(np.empty(0), [], np.empty(0), np.empty(0), np.empty(0))
@@ -129,39 +134,65 @@ def fit_language_model(
         raise ValueError(f"{len(names)} languages would need more than {_MAX_CENTROIDS} centroids.")
     parts = (_gram_counts(texts[rows]) for rows in slices(texts))
     features, counts, sizes = map(np.concatenate, zip(*((p.features, p.weights, p.sizes) for p in parts), strict=True))
-    idf = (np.log((1 + len(texts)) / (1 + np.bincount(features, minlength=_FEATURES))) + 1).astype(np.float32)
+    idf = _idf(np.bincount(features, minlength=_FEATURES), len(texts)) if idf is None else idf
     vectors = _Vectors(features, counts, bounds_of(sizes)).unit_tf_idf(idf)
     trusted = vectors.cosines(vectors.centroids(owners)).argmax(axis=1) == owners
 
-    languages, centroids, ceilings, radii = [], [], [], []
+    languages, centroids = [], []
     for owner in np.unique(owners[trusted]):
         own = vectors[trusted & (owners == owner)]
-        clusters = _spherical_k_means(own, centroids_per_language)
-        for cluster, centroid in zip(np.unique(clusters), own.centroids(clusters), strict=True):
-            members, ceiling = own[clusters == cluster], np.sqrt(np.cumsum(np.sort(centroid)[::-1] ** 2))
-            usual = np.median(_distances(members.cosines(centroid[None])[:, 0], ceiling[members.sizes - 1]))
-            languages.append(names[owner])
-            centroids.append(centroid)
-            ceilings.append(ceiling)
-            radii.append(usual + tolerance * (1 - usual))
-    return LanguageModel(idf, languages, np.array(centroids), np.array(ceilings), np.array(radii))
+        centroids.extend(own.centroids(_spherical_k_means(own, centroids_per_language)))
+        languages += [names[owner]] * (len(centroids) - len(languages))
+    ceilings = np.sqrt(np.cumsum(np.sort(centroids)[:, ::-1] ** 2, axis=1))
+    return LanguageModel(idf, languages, np.array(centroids), ceilings, np.ones(len(languages)))
+
+
+def _corpus_idf(labelled: DataFrame) -> np.ndarray:
+    """Inverse document frequencies over all rows. A task sends one count per feature, whatever it has read."""
+    ship_library(labelled.sparkSession)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(_FEATURES, np.int64)
+        for (texts,) in (batch.columns for batch in batches):
+            for rows in slices(texts):
+                holders += np.bincount(_gram_counts(texts[rows]).features, minlength=_FEATURES)
+        yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+    tallies = labelled.select("text").mapInArrow(tally, "feature long, holders long")
+    features, holders = (column.to_numpy() for column in tallies.groupBy("feature").sum("holders").toArrow().columns)
+    return _idf(np.bincount(features, holders, _FEATURES), labelled.count())
+
+
+def _with_radii(model: LanguageModel, labelled: DataFrame, tolerance: float) -> LanguageModel:
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    outputs = "centroid long, cosine double, distance double"
+    placed = with_outputs(labelled, [F.col("text")], lambda texts: shared.value.nearest(_gram_counts(texts)), outputs)
+    members = placed.where((F.col("cosine") > 0) & (F.col("label") == F.lit(model.languages)[F.col("centroid")]))
+    means = dict(members.groupBy("centroid").agg(F.round(F.avg("distance"), 6)).collect())
+    usual = np.array([means.get(centroid, 0.0) for centroid in range(len(model.languages))])
+    return replace(model, radii=usual + tolerance * (1 - usual))
 
 
 def train_language_model(
     documents: DataFrame,
     text: str = "text",
     label: str = "lang",
+    centroids_per_language: int = 4,
+    tolerance: float = 0.65,
     max_rows: int = 4_000,
     max_bytes: int = 12 << 20,
-    **options: float,
 ) -> LanguageModel:
-    """Fit on at most ``max_rows`` labelled texts and ``max_bytes``, shared equally among the languages.
+    """Learn from the rows that have a label.
 
-    Rows without a label or a letter are left out, and copies count once. ``options`` go to ``fit_language_model``.
+    Document frequencies and radii cover them all. The centroids are fitted on at most ``max_rows`` distinct texts and
+    ``max_bytes``, with an equal quota for each language. A radius lies ``tolerance`` of the way from the mean
+    distance of a centroid's own texts to the greatest possible.
     """
     rows = documents.select(whole_text(text).alias("text"), F.col(label).cast("string").alias("label"))
-    sample = sample_texts(rows.where("label IS NOT NULL"), max_rows, max_bytes, "label")
-    return fit_language_model(*with_letters(sample["text"], sample["label"]), **options)
+    labelled = rows.where("label IS NOT NULL")
+    examples = with_letters(*sample_texts(labelled, max_rows, max_bytes, "label").columns)
+    model = fit_language_model(*examples, centroids_per_language, _corpus_idf(labelled))
+    return _with_radii(model, labelled, tolerance) if model.languages else model
 
 
 def with_letters(texts: pa.ChunkedArray, labels: pa.ChunkedArray) -> tuple[pa.Array, pa.Array]:

@@ -1,10 +1,11 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
-A classifier is surer of the languages it saw most, so each gets its own threshold, fitted on examples that the
-network did not learn from. The language is identified from the text, which is all that a score depends on.
+A classifier is surer of the languages it saw most, so each gets its own threshold, fitted on all labelled
+documents that the network did not learn from. The language is identified from the text, which is all that a
+score depends on.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,13 @@ from tillbook.llm.kernels import slices, whole_text, with_outputs
 from tillbook.llm.language import LanguageModel, fit_language_model, with_letters
 from tillbook.llm.sampling import collect_texts, draw_rows
 from tillbook.llm.text_cnn import TextCnn, hashed_words, sigmoid, train_cnn
+from tillbook.operators.joins import join_on, lookup
+from tillbook.storage.workspace import checkpoint
 
-# Every so many examples of each class are kept back for the thresholds.
+# One label in so many is kept from the network, so that even a small corpus leaves some for the thresholds.
 _CALIBRATION_STRIDE = 5
+# Log odds are tallied in tenths up to this size, beyond which a score is 0 or 1 anyway.
+_LARGEST_LOGIT = 40
 _LANGUAGE_EXAMPLES = 1_000
 # How many examples' worth of belief it takes to move a threshold from where it starts.
 _THRESHOLD_PRIOR = 1.0
@@ -29,13 +34,17 @@ class ToxicityModel:
 
     network: TextCnn | None
     languages: LanguageModel
-    thresholds: dict[str, float]
-    common_threshold: float
+    common_threshold: float = 0.0
+    thresholds: dict[str, float] = field(default_factory=dict)
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For a slice of texts, the network's log odds and the language."""
+        logits = self.network.logits(hashed_words(texts)) if self.network else np.zeros(len(texts))
+        return logits, self.languages.identify(texts)[0]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For a slice of texts, scores that are 0.5 at the threshold of the text's language."""
-        logits = self.network.logits(hashed_words(texts)) if self.network else np.zeros(len(texts))
-        spoken = self.languages.identify(texts)[0]
+        logits, spoken = self.read(texts)
         return sigmoid(logits - [self.thresholds.get(language, self.common_threshold) for language in spoken])
 
 
@@ -50,28 +59,32 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, start
     return (low + high) / 2
 
 
-def fit_toxicity_model(examples: pa.Table, toxic_share: float) -> ToxicityModel:
-    """Fit on ``text``, ``lang`` and ``label``, sampled from a corpus in which ``toxic_share`` of texts are toxic."""
-    texts, labels = examples["text"].combine_chunks(), examples["label"].to_numpy()
-    named = examples[:_LANGUAGE_EXAMPLES]
+def fit_toxicity_model(examples: pa.Table) -> ToxicityModel:
+    """Fit a model, whose thresholds are not yet calibrated, on ``text``, ``lang`` and ``label``."""
+    labels, named = examples["label"].to_numpy(), examples[:_LANGUAGE_EXAMPLES]
     languages = fit_language_model(*with_letters(named["text"], named["lang"]), centroids_per_language=1)
     if len(np.unique(labels)) < 2:
-        return ToxicityModel(None, languages, {}, np.log((len(labels) - labels.sum() + 2) / (labels.sum() + 1)))
-
-    words = [text for rows in slices(texts) for text in hashed_words(texts[rows])]
-    kept_back = np.where(labels, np.cumsum(labels), np.cumsum(1 - labels)) % _CALIBRATION_STRIDE == 0
-    network = train_cnn([words[index] for index in np.flatnonzero(~kept_back)], labels[~kept_back])
-    if not kept_back.any():
-        return ToxicityModel(network, languages, {}, 0.0)
-
-    weights = np.where(labels, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))[kept_back]
-    texts, labels = texts.filter(kept_back), labels[kept_back]
-    logits = network.logits([words[index] for index in np.flatnonzero(kept_back)])
-    spoken = np.concatenate([languages.identify(texts[rows])[0] for rows in slices(texts)])
+        return ToxicityModel(None, languages, np.log((len(labels) - labels.sum() + 2) / (labels.sum() + 1)))
+    words = [text for texts in examples["text"].chunks for rows in slices(texts) for text in hashed_words(texts[rows])]
+    return ToxicityModel(train_cnn(words, labels), languages)
+
+
+def _with_thresholds(model: ToxicityModel, unseen: DataFrame, toxic_share: float) -> ToxicityModel:
+    """Calibrate on a histogram of all rows' log odds, with the classes weighted back to their shares of all labels."""
+    shared = unseen.sparkSession.sparkContext.broadcast(model)
+    read = with_outputs(unseen, [F.col("text")], lambda texts: shared.value.read(texts), "logit double, spoken string")
+    step = F.round(F.greatest(F.least("logit", F.lit(_LARGEST_LOGIT)), F.lit(-_LARGEST_LOGIT)), 1)
+    tallies = sorted(read.groupBy("spoken", "label", step).count().collect())
+    shared.destroy()
+    if len({tally.label for tally in tallies}) < 2:
+        return model
+    spoken, labels, logits, counts = map(np.array, zip(*tallies, strict=True))
+    share = np.average(labels, weights=counts)
+    weights = counts * np.where(labels, toxic_share / share, (1 - toxic_share) / (1 - share))
     common = calibrate(logits, labels, weights, 0.0)
-    groups = {language: spoken == language for language in set(spoken)}
+    groups = {language: spoken == language for language in set(spoken.tolist())}
     thresholds = {name: calibrate(logits[own], labels[own], weights[own], common) for name, own in groups.items()}
-    return ToxicityModel(network, languages, thresholds, common)
+    return replace(model, common_threshold=common, thresholds=thresholds)
 
 
 def train_toxicity_model(
@@ -82,18 +95,24 @@ def train_toxicity_model(
     max_rows: int = 8_000,
     max_bytes: int = 20 << 20,
 ) -> ToxicityModel:
-    """Fit on at most ``max_rows`` labelled documents and ``max_bytes`` of ``text``, half the rows for each class.
+    """Fit the network on at most ``max_rows`` labelled documents and ``max_bytes``, half the rows for each class.
+
+    The thresholds are calibrated on all other labelled documents.
 
     Labels other than 0 and 1 are ignored, an id with both counts as toxic, and copies count once. ``lang`` only names
     the languages and may be null. Where a class is missing there is nothing to tell apart, and all texts get the
     smoothed share of toxic examples: a third if there is no example at all.
     """
     marks = labels.select(F.col(id_column).alias("key"), F.col(label).cast("int").alias("label"))
-    verdicts = marks.where(F.col("label").isin(0, 1)).groupBy("key").agg(F.max("label").alias("label"))
-    (toxic_share,) = verdicts.agg(F.avg("label")).first()
-    drawn = F.broadcast(draw_rows(verdicts, "key", max_rows, "label"))
+    verdicts = checkpoint(marks.where(F.col("label").isin(0, 1)).groupBy("key").agg(F.max("label").alias("label")))
+    teaching = verdicts.where(F.pmod(F.hash("key"), F.lit(_CALIBRATION_STRIDE)) != 0)
+    drawn = F.broadcast(checkpoint(draw_rows(teaching, "key", max_rows, "label")))
     rows = documents.select(id_column, whole_text("text"), F.col("lang").cast("string")).toDF("key", "text", "lang")
-    return fit_toxicity_model(collect_texts(rows.join(drawn, "key").drop("key"), max_rows, max_bytes), toxic_share)
+    model = fit_toxicity_model(collect_texts(rows.join(drawn, "key").drop("key"), max_rows, max_bytes))
+    if model.network is None:
+        return model
+    others = join_on(verdicts.where("key IS NOT NULL"), drawn.select("key"), ["key"], "anti")
+    return _with_thresholds(model, lookup(rows, others, ["key"]), verdicts.agg(F.avg("label")).first()[0])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
