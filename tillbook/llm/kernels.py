@@ -1,6 +1,7 @@
 """Running array code on Spark partitions, a bounded slice of rows at a time."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -23,22 +24,24 @@ _ROW_SIZE = 64
 MAX_SLICE_ROWS = SLICE_SIZE // _ROW_SIZE
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it came to the application as an archive already."""
     name = f"{_PACKAGE.name}-tasks.zip"
-    if not _PACKAGE.is_dir() or any(file.endswith(name) for file in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = new_folder(spark, "library")
-    target = StoragePath(spark, f"{folder}/{name}")
-    target.create(content.getvalue())
-    StoragePath(spark, folder).remove_at_exit()
-    spark.sparkContext.addPyFile(target.uri)
+    with _SHIPPING:
+        if not _PACKAGE.is_dir() or any(file.endswith(name) for file in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        folder = new_folder(spark, "library")
+        target = StoragePath(spark, f"{folder}/{name}")
+        target.create(content.getvalue())
+        StoragePath(spark, folder).remove_at_exit()
+        spark.sparkContext.addPyFile(target.uri)
 
 
 def whole_text(column: str) -> Column:
