@@ -37,8 +37,9 @@ def forget_that_the_batch_finished(destination):
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_interleaved_arrivals_with_a_replayed_batch(spark, tmp_path, job):
+def test_interleaved_arrivals_with_a_replayed_batch(spark, tmp_path, monkeypatch, job):
     """Each file has part of every delivery, so earlier deliveries and sales also come second."""
+    monkeypatch.setattr("tillbook.streaming.cancellations.SALES_PER_PART", 1)
     arrivals, destination = samples.awkward_deliveries(), tmp_path / "out"
     data_dir = samples.write_tables(tmp_path / "data", curated_transactions=SHOP, batch_lines=arrivals[1::2])
     job(spark, data_dir, str(destination))

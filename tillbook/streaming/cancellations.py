@@ -1,17 +1,19 @@
 """Flagging sales whose product the same customer cancels within a week, whichever side arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.predicates import has_customer, is_adjustment
 from tillbook.functions.scalars import transaction_date
-from tillbook.operators.joins import join_on, narrow_to
+from tillbook.operators.joins import join_on, lookup_table, narrow_to
 from tillbook.storage.versions import Change, months_of
 from tillbook.storage.workspace import checkpoint
 
 EVENTS = "trade_events"
 MATCHES = "quick_cancellations"
 WINDOW_DAYS = 7
+# A day's sales of one product to one customer are matched in parts of about this many.
+SALES_PER_PART = 100
 
 _PURCHASE = ["customer_id", "stock_code"]
 _EVENT = [*_PURCHASE, "invoice", "invoice_timestamp", "is_cancelled"]
@@ -21,20 +23,37 @@ def _side(events: DataFrame, name: str) -> DataFrame:
     return events.selectExpr(*_PURCHASE, f"invoice AS {name}_invoice", f"invoice_timestamp AS {name}_timestamp")
 
 
-def _matches(sold: DataFrame, cancelled: DataFrame) -> DataFrame:
+def _busy_days(events: DataFrame) -> DataFrame:
+    """The purchases and days with so many sales that they are dealt into several ``parts``."""
+    days = events.where(~F.col("is_cancelled")).groupBy(*_PURCHASE, transaction_date("invoice_timestamp").alias("day"))
+    return lookup_table(days.agg(F.ceil(F.count("*") / SALES_PER_PART).alias("parts")).where("parts > 1"))
+
+
+def _matches(sold: DataFrame, cancelled: DataFrame, busy_days: DataFrame) -> DataFrame:
     """Match the sales among ``sold`` with the cancellations among ``cancelled``.
 
-    A cancellation is joined to each day that its sale could have been on. A busy account is thereby spread
-    over days, and only events less than a day outside the window are compared in vain.
+    A cancellation is joined to each day that its sale could have been on, and to each part of a busy day. A busy
+    account's many matches are thereby spread over tasks, which adaptive execution would not do: it sees only the
+    input. Only events less than a day outside the window are compared in vain.
     """
     sale_time, cancellation_time = F.col("sale_timestamp"), F.col("cancellation_timestamp")
-    last_day = transaction_date(cancellation_time)
-    sales = _side(sold.where(~F.col("is_cancelled")), "sale").withColumn("day", transaction_date(sale_time))
-    cancellations = _side(cancelled.where("is_cancelled"), "cancellation").withColumn(
-        "day", F.explode(F.sequence(F.date_sub(last_day, WINDOW_DAYS), last_day))
+    last_day, keys, parts = transaction_date(cancellation_time), [*_PURCHASE, "day"], F.coalesce("parts", F.lit(1))
+
+    def placed(events: DataFrame, days: Column, part: Column) -> DataFrame:
+        return join_on(events.withColumn("day", days), busy_days, keys, "left").withColumn("part", part).drop("parts")
+
+    sales = placed(
+        _side(sold.where(~F.col("is_cancelled")), "sale"),
+        transaction_date(sale_time),
+        F.pmod(F.xxhash64("sale_invoice", sale_time), parts),
+    )
+    cancellations = placed(
+        _side(cancelled.where("is_cancelled"), "cancellation"),
+        F.explode(F.sequence(F.date_sub(last_day, WINDOW_DAYS), last_day)),
+        F.explode(F.sequence(F.lit(0), parts - 1)),
     )
     in_window = cancellation_time.between(sale_time, sale_time + F.make_dt_interval(F.lit(WINDOW_DAYS)))
-    return join_on(sales, cancellations, [*_PURCHASE, "day"]).where(in_window).drop("day")
+    return join_on(sales, cancellations, [*keys, "part"]).where(in_window).drop("day", "part")
 
 
 def _stored_neighbours(change: Change, events: DataFrame) -> DataFrame:
@@ -51,4 +70,6 @@ def record_quick_cancellations(change: Change, transactions: DataFrame) -> None:
     earlier = _stored_neighbours(change, events) if EVENTS in change else events.limit(0)
     unseen = join_on(events.distinct(), earlier, _EVENT, "left_anti")
     new = change.append(EVENTS, unseen, months_of("invoice_timestamp"))
-    change.append(MATCHES, _matches(new, new.unionByName(earlier)).unionByName(_matches(earlier, new)))
+    everything = new.unionByName(earlier)
+    busy_days = _busy_days(everything)
+    change.append(MATCHES, _matches(new, everything, busy_days).unionByName(_matches(earlier, new, busy_days)))
