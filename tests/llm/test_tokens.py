@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.comparison import executed_plan
-from tests.llm.corpus import AWKWARD_TEXTS, LONG_TEXT, by_id, byte_tokenizer, documents, prose, word_tokenizer
+from tests.llm.corpus import AWKWARD_TEXTS, LONG_TEXT, by_id, byte_tokenizer, documents, word_tokenizer
 from tillbook.llm import pretokens
 from tillbook.llm.streaming_bpe import (
     StreamingDecoder,

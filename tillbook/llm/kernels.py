@@ -21,7 +21,6 @@ from tillbook.storage.workspace import new_folder
 SLICE_SIZE = 1 << 18
 # What a row counts at least, which bounds the rows of a slice.
 _ROW_SIZE = 64
-MAX_SLICE_ROWS = SLICE_SIZE // _ROW_SIZE
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHIPPING = threading.Lock()
