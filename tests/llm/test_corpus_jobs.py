@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import by_id, edited, prose
 from tests.llm.test_classifiers import LABELLED, labelled
 from tillbook.llm import jobs, sql
+from tillbook.llm.__main__ import main
 from tillbook.session import literal_frame
 from tillbook.sources.tables import table_path
 
@@ -42,14 +43,17 @@ def test_held_out_accuracy(spark, medium_data):
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        (jobs.page_texts, "pages"),
-        (jobs.document_token_counts, "documents"),
-        (jobs.token_round_trips, "documents"),
-        (jobs.embedding_classes, "embeddings"),
+        ("page_texts", "pages"),
+        ("document_fingerprints", "documents"),
+        ("document_token_counts", "documents"),
+        ("token_round_trips", "documents"),
+        ("embedding_classes", "embeddings"),
     ],
 )
-def test_job_gives_a_whole_row_for_each_row(spark, small_data, job, table):
-    assert job(spark, small_data).dropna().count() == jobs.read_corpus_table(spark, small_data, table).count()
+def test_command_writes_a_whole_row_for_each_row(spark, small_data, tmp_path, job, table):
+    main([job, small_data, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.dropna().count() == jobs.read_corpus_table(spark, small_data, table).count()
 
 
 def write_corpus(spark, folder, rows):

@@ -14,6 +14,7 @@ from tillbook.llm.pretokens import tokenizer_path
 from tillbook.llm.streaming_bpe import Vocabulary, decode_ids, encode_texts
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from tillbook.llm.winnowing import add_fingerprints
 from tillbook.sources.tables import table_path
 from tillbook.storage.paths import escape_glob
 
@@ -62,7 +63,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
+    """Where each piece of every document goes among the training sequences."""
     return packing_plan(read_corpus_table(spark, data_dir), tokenizer_dir)
 
 
@@ -86,6 +87,11 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus_table(spark, data_dir), words=3, threshold=0.9)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's winnowed hashes and their positions."""
+    return add_fingerprints(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a model of those that are not held out."""
     documents = read_corpus_table(spark, data_dir)
