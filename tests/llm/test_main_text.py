@@ -23,6 +23,10 @@ PAGES = {
     "layout table": (f"<table><tr><td>{LINKS}<td>{STORY}<td><a href=x>Buy</a> now</table>", TOLD),
     "two parts": (f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>{STORY}</div>", f"{TOLD}\n\n{TOLD}"),
     "title beside the body": (f"{LINKS}<div><h1>Flood</h1><div>{STORY}</div></div>", f"Flood\n\n{TOLD}"),
+    "long list, short paragraphs": (
+        f"{LINKS}<div><p>Twice:</p><ol>{f'<li>{FIRST}<li>{SECOND}' * 2}</ol><p>End.</p></div>",
+        f"Twice:\n\n{TOLD}\n\n{TOLD}\n\nEnd.",
+    ),
     "bare text": (f"{LINKS}<div>{FIRST} <b>{SECOND}</b></div>", f"{FIRST} {SECOND}"),
     "no markup": (FIRST, FIRST),
     "furniture": (

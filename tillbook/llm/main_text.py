@@ -20,6 +20,7 @@ _MENU_LINK_SHARE = 0.8
 _LEAST_PART = 0.15
 # A reader's comment opens with a name or date of at most this many characters.
 _SIGNATURE_CHARS = 60
+_INSERTS = ("blockquote", "dl", "ol", "ul")
 # A numeric character reference too long for any character, which Python would refuse to convert.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
@@ -112,7 +113,12 @@ def _densest_subtrees(elements: list[Element], page_link_share: float) -> dict[E
 
 
 def _whole_part(element: Element) -> list[Element]:
-    """A chosen element's enclosing article or, without one, the element and the headings just before it."""
+    """A chosen element's enclosing article or, without one, the element and the headings just before it.
+
+    A list or quotation that stands among paragraphs brings them along.
+    """
+    if element.tag in _INSERTS and any(sibling.tag == "p" for sibling in element.parent.children):
+        element = element.parent
     if element.article or not element.parent:
         return [element.article or element]
     part = [element]
