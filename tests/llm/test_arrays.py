@@ -33,6 +33,11 @@ def test_hash_table_with_crowded_slots(held, asked):
     assert table.get(np.array(keys, np.int64).view(np.uint64)).tolist() == [expected.get(key, -1) for key in keys]
 
 
+def test_hash_table_of_the_least_hashes_is_not_quadratic():
+    keys = np.sort(arrays.mix(np.arange(2_000_000)))[:300_000]
+    assert (arrays.HashTable.of(keys, np.arange(len(keys))).get(keys) == np.arange(len(keys))).all()
+
+
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
 def test_least_reachable(edges):
     left, right = np.array(edges, np.int64).reshape(-1, 2).T

@@ -122,7 +122,8 @@ class HashTable:
             keys, values = keys[~placed], values[~placed]
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        slots = (keys >> 64 - self._slot_bits).view(np.int64)
+        # Multiplying spreads keys that were picked by their order, which would otherwise crowd one stretch of slots.
+        slots = (keys * GOLDEN >> 64 - self._slot_bits).view(np.int64)
         moving = np.flatnonzero(self._keys[slots] != keys)
         while len(moving):
             moving = moving[self._values[slots[moving]] >= 0]
