@@ -178,7 +178,7 @@ def train_language_model(
     text: str = "text",
     label: str = "lang",
     centroids_per_language: int = 4,
-    tolerance: float = 0.65,
+    tolerance: float = 0.75,
     max_rows: int = 4_000,
     max_bytes: int = 12 << 20,
 ) -> LanguageModel:
