@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tillbook.llm.arrays import HashTable, hash_spans, runs
 from tillbook.llm.kernels import joined_bytes, ship_library, slices, split_values, whole_text
 from tillbook.llm.parcels import PARCEL_SCHEMA, pack_numbers, unpack_numbers
-from tillbook.llm.sampling import sample_texts
 from tillbook.storage.workspace import Store
 
 # The codes that no word has.
@@ -26,7 +25,7 @@ PADDING, END = 0, 1
 
 WORDS_PER_BLOCK = 1_000_000
 WORDS_PER_SHARD = 1_000_000
-_SAMPLE_ROWS, _SAMPLE_BYTES = 10_000, 24 << 20
+_SAMPLE_ROWS, _SMALL_CODES = 20_000, 340_000
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,11 +36,17 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_words(documents: DataFrame, text: str) -> np.ndarray:
-    """The hashes of a bounded sample's words, most frequent first. They decide sizes on disk, never a result."""
-    sample = sample_texts(documents.select(whole_text(text).alias("text")), _SAMPLE_ROWS, _SAMPLE_BYTES)
-    parts = [_word_hashes(texts[rows])[0] for texts in sample["text"].chunks for rows in slices(texts)]
-    hashes, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *parts]), return_counts=True)
-    return hashes[np.argsort(-counts, kind="stable")]
+    """The hashes of a sample's most frequent words, in that order. They decide sizes on disk, never a result."""
+    ship_library(documents.sparkSession)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (texts,) in (batch.columns for batch in batches):
+            hashes = np.concatenate([_word_hashes(texts[rows])[0] for rows in slices(texts)])
+            yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["hash", "count"])
+
+    sample = documents.select(whole_text(text)).sample(min(_SAMPLE_ROWS / max(documents.count(), 1), 1.0), seed=0)
+    words = sample.mapInArrow(tally, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+    return words.orderBy(F.desc("count"), "hash").limit(_SMALL_CODES).toArrow()["hash"].to_numpy().view(np.uint64)
 
 
 @dataclass(frozen=True)
