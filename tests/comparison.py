@@ -1,10 +1,10 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
-from tillbook.sources import tables
-
 # Where Spark's name for a type differs. DuckDB widens a sum of integers further than Spark does.
 SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}
 
@@ -29,8 +29,8 @@ def assert_same_rows(frame, expected):
 
 def _connect(data_dir):
     connection = duckdb.connect()
-    for name in tables.SCHEMAS:
-        connection.read_parquet(tables.table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
