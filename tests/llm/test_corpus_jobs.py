@@ -2,12 +2,11 @@
 
 import random
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import by_id, edited, prose
 from tests.llm.test_classifiers import LABELLED, labelled
 from tillbook.llm import jobs, sql
@@ -16,19 +15,13 @@ from tillbook.session import literal_frame
 from tillbook.sources.tables import table_path
 
 
-def query(data_dir, text):
-    with duckdb.connect() as connection:
-        connection.read_parquet(table_path(data_dir, "documents")).create_view("documents")
-        return connection.execute(text).fetchall()
-
-
 def test_near_copy_classes_match_sql(spark, small_data):
-    assert_same_rows(jobs.near_copy_classes(spark, small_data), query(small_data, sql.NEAR_COPY_CLASSES))
+    assert_matches_sql(jobs.near_copy_classes(spark, small_data), sql.NEAR_COPY_CLASSES, small_data)
 
 
 def test_likelihoods_match_sql_and_beat_the_baseline_on_held_out_texts(spark, medium_data):
     scored = jobs.document_likelihoods(spark, medium_data)
-    assert_same_rows(scored.drop("score"), query(medium_data, sql.BASELINE_LIKELIHOODS))
+    assert_matches_sql(scored.drop("score"), sql.BASELINE_LIKELIHOODS, medium_data)
     assert scored.where("held_out").agg(F.sum("score") > F.sum("base_score")).first()[0]
 
 
