@@ -92,4 +92,4 @@ class RevisedTable:
             change.create(self.name, self.read(change).orderBy(*self.keys))
             del change.tables[self.revisions]
         typed = rows.to(change.read(self.name).schema).withColumn("revision", F.lit(change.number + 1))
-        change.append(self.revisions, typed.orderBy(*self.keys))
+        change.append(self.revisions, typed.sortWithinPartitions(*self.keys))

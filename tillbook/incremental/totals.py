@@ -73,15 +73,15 @@ class RunningTotals:
         return self.before_storing(parts.groupBy(*self.keys).agg(*combined))
 
     def _count_new_values(self, change: Change, transactions: DataFrame, touched: set[str] | None) -> DataFrame:
-        memory = f"{self.table}_counted"
+        memory, order = f"{self.table}_counted", ["measure", "value", *self.keys]
         values = models.counted_values(transactions, self.keys, self.distinct_counts)
         if memory in change:
             counted = change.read(memory, touched if self.month_key else None)
             new_values = unseen(values, counted.where(key_ranges(values, "value", ["measure"])), values.columns)
         else:
-            new_values = values.distinct()
-        ordered = new_values if self.month_key else new_values.orderBy("measure", "value", *self.keys)
-        added = change.append(memory, ordered, self.month_key)
+            # The first load is the bulky one, and worth a shuffle that gives each file its own range.
+            new_values = values.distinct() if self.month_key else values.distinct().repartitionByRange(*order)
+        added = change.append(memory, new_values.sortWithinPartitions(*order), self.month_key)
         return added.groupBy(*self.keys).agg(*measures.value_counts(self.distinct_counts))
 
 

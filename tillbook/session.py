@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark remove its own checkpoints once nothing refers to them, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh or micro-batch generates more classes than the default hundred, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
