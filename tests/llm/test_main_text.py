@@ -49,6 +49,17 @@ PAGES = {
     ),
     "page inside a form": (f"<form><nav>{LINKS}</nav><div><h1>Flood</h1>{STORY}</div></form>", f"Flood\n\n{TOLD}"),
     "layout class": (f"<div class='has-sidebar'>{STORY}</div><div class=sidebar>{CHATTER}</div>", TOLD),
+    "layout named in the middle": (f"<div class=page-with-sidebar>{STORY}</div><aside>{CHATTER}</aside>", TOLD),
+    "state of an article": (f"<article class='post comments-open'><h2>Flood</h2>{STORY}</article>", f"Flood\n\n{TOLD}"),
+    "comments in code": (
+        f"<article>{STORY}<pre><code>pump() <span class=token-comment># twice</span></code></pre></article>",
+        f"{TOLD}\n\npump() # twice",
+    ),
+    "labelled furniture": (
+        f"<article><section aria-label='How to share sandbags'>{STORY}</section>"
+        f"<div aria-label='Sponsored content'>{CHATTER}</div><div itemprop=comment>{CHATTER}</div></article>",
+        TOLD,
+    ),
     "unseen": (
         f"<title>T</title><script>a='</p>'</script><!-- <p>no --><p hidden>no<p style='display: none'>no{STORY}",
         TOLD,

@@ -29,8 +29,12 @@ _FURNITURE_WORDS = frozenset(
     "cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# First words of class names that describe a layout or a topic, as in "has-sidebar" or "tag-cookies".
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Words that make a class name describe a layout or a state, as in "page-with-sidebar" or "comments-open".
+_DESCRIBING_WORDS = frozenset("closed disabled enabled has no open with without".split())
+# First words of class names that give a topic, as in "tag-cookies".
+_TOPIC_WORDS = frozenset("category tag".split())
+# A label for screen readers of up to so many words names its block; a longer one is a title.
+_LABEL_WORDS = 2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -76,7 +80,19 @@ def _names_furniture(name: str, in_content: bool) -> bool:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if words in (["header"], ["site", "header"], ["main", "header"]):
         return not in_content
-    return not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _DESCRIBING_WORDS
+    if _FURNITURE_WORDS.isdisjoint(words):
+        return False
+    return _DESCRIBING_WORDS.isdisjoint(words) and words[0] not in _TOPIC_WORDS
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """What an element calls itself. The id and label of a heading are usually made from its text."""
+    classes, ids, properties, label = (
+        (attributes.get(key) or "").split() for key in ("class", "id", "itemprop", "aria-label")
+    )
+    if tag in HEADINGS:
+        return classes
+    return classes + ids + properties + (label if tag in BLOCKS and len(label) <= _LABEL_WORDS else [])
 
 
 class _TreeBuilder(HTMLParser):
@@ -125,8 +141,9 @@ class _TreeBuilder(HTMLParser):
         in_content = bool(element.article or self._open["main"])
         element.furniture = tag in _FURNITURE and not (tag == "header" and in_content)
         if attributes:
-            # The id of a heading is usually made from its text.
-            names = f"{attributes.get('class') or ''} {tag not in HEADINGS and attributes.get('id') or ''}".split()
+            # In source code, classes such as "comment" colour the syntax.
+            in_code = tag not in BLOCKS and (self._open["pre"] or self._open["code"])
+            names = [] if in_code else _names(tag, attributes)
             element.furniture |= attributes.get("role") in _FURNITURE_ROLES
             element.furniture |= any(_names_furniture(name, in_content) for name in names)
             element.unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
