@@ -48,3 +48,11 @@ def test_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     rows = documents(spark, [f"text {number:05}" for number in range(900)] + ["hot"] * 500).drop("doc_id")
     first, second = (sample_texts(each, 100, 500)["text"].to_pylist() for each in (rows, rows.repartition(7)))
     assert first == second and len(set(first)) == len(first) == 50
+
+
+def test_sample_of_long_texts_keeps_them_whole_with_each_of_their_labels(spark):
+    texts = [f"{number:03} " * 2_500 for number in range(40)] + ["too long " * 9_000]
+    rows = documents(spark, texts).selectExpr("text", "explode(array('one', NULL, 'one')) AS label")
+    sample = sample_texts(rows, 1_000, 100_000).to_pydict()
+    assert sample["label"] == [None, "one"] * 5
+    assert sample["text"][::2] == sample["text"][1::2] and set(sample["text"]) < set(texts[:-1])

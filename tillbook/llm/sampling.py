@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.storage.workspace import scratch_tables
 
 # No single text may fill more than this share of a sample's bytes.
 _LARGEST_SHARE = 0.125
 
 
-def draw_rows(frame: DataFrame, key: str, max_rows: int, stratum: str | None = None) -> DataFrame:
-    """At most ``max_rows`` distinct rows, chosen by a hash of ``key``, with an equal quota for each stratum."""
+def _thinned(frame: DataFrame, key: str, rows: int, stratum: str | None) -> DataFrame:
+    """About so many rows, each with the ``_place`` that the hash of its key gives it among them."""
     if stratum is None:
         weighted = frame.withColumn("_population", F.lit(frame.count()))
     else:
@@ -19,19 +20,31 @@ def draw_rows(frame: DataFrame, key: str, max_rows: int, stratum: str | None = N
         population = (F.col("count") * sizes.count()).alias("_population")
         weighted = lookup(frame, sizes.select(stratum, population), [stratum])
     place = (F.xxhash64(key) / 2.0**64 + 0.5) * F.col("_population")
-    drawn = weighted.withColumn("_place", place).where(F.col("_place") <= max_rows).distinct()
-    return drawn.orderBy("_place", *frame.columns).limit(max_rows).select(*frame.columns)
+    return weighted.select(*frame.columns, place.alias("_place")).where(F.col("_place") <= rows)
+
+
+def draw_rows(frame: DataFrame, key: str, max_rows: int, stratum: str | None = None) -> DataFrame:
+    """At most ``max_rows`` distinct short rows, chosen by a hash of ``key``, with an equal quota for each stratum."""
+    drawn = _thinned(frame, key, max_rows, stratum).distinct()
+    return drawn.orderBy("_place", *frame.columns).limit(max_rows).drop("_place")
 
 
 def collect_texts(drawn: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Fetch distinct rows with whole values of ``text``, in a shuffled order, until either bound is reached."""
-    size = F.octet_length("text")
-    order = [F.xxhash64(F.lit("order"), "text"), *drawn.columns]
-    fitting = drawn.where(size <= max_bytes * _LARGEST_SHARE).distinct().orderBy(*order).limit(max_rows)
-    filled = fitting.withColumn("_filled", F.sum(size).over(Window.orderBy(*order)))
-    return filled.where(F.col("_filled") <= max_bytes).drop("_filled").toArrow()
+    """Fetch distinct rows with whole values of ``text``, in a shuffled order, until either bound is reached.
+
+    The choice is made on hashes and sizes alone, so no task gathers the texts, even if each is a book.
+    """
+    size, others = F.octet_length("text"), drawn.drop("text").columns
+    marks = {"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64(F.lit("order"), "text"), "_size": size}
+    in_order = Window.orderBy("_hash", *others)
+    with scratch_tables(drawn.sparkSession) as store:
+        fitting = store(drawn.where(size <= max_bytes * _LARGEST_SHARE).distinct().withColumns(marks))
+        first = fitting.drop("text").orderBy("_hash", *others).limit(max_rows)
+        ranked = first.withColumns({"_rank": F.row_number().over(in_order), "_filled": F.sum("_size").over(in_order)})
+        chosen = ranked.where(F.col("_filled") <= max_bytes).select("_row", "_rank")
+        return fitting.join(F.broadcast(chosen), "_row").toArrow().sort_by("_rank").select(drawn.columns)
 
 
 def sample_texts(frame: DataFrame, max_rows: int, max_bytes: int, stratum: str | None = None) -> pa.Table:
-    """``draw_rows`` by the column ``text``, then ``collect_texts``."""
-    return collect_texts(draw_rows(frame, "text", max_rows, stratum), max_rows, max_bytes)
+    """``collect_texts`` of rows drawn by a hash of ``text``, with an equal quota for each stratum."""
+    return collect_texts(_thinned(frame, "text", max_rows, stratum).drop("_place"), max_rows, max_bytes)
