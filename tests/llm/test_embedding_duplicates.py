@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import by_id, components
 from tillbook.llm import embedding_duplicates
 from tillbook.llm.embedding_duplicates import embedding_components
-from tillbook.llm.quantisation import HammingIndex, Quantiser, learn_rotation
+from tillbook.llm.quantisation import Balls, HammingIndex, Quantiser, learn_rotation, plan_search
 from tillbook.session import literal_frame
 
 
@@ -52,6 +52,29 @@ def test_crowds_are_counted_exactly_in_tiles(spark, monkeypatch):
     assert by_id(found, "n_links", "component_id", "kept") == expected
 
 
+def crowd_at_the_mean(rng, crowded, others):
+    crowd = at_cosine(rng, unit(np.ones((crowded, 64))), np.sqrt(0.89))
+    return np.vstack([crowd, unit(rng.standard_normal((others, 64)) + 1)])
+
+
+@pytest.mark.parametrize(("crowded", "sample_rows"), [(1000, 8000), (40, 100)])
+def test_recall_in_a_crowd_at_the_mean(spark, crowded, sample_rows):
+    vectors = crowd_at_the_mean(np.random.default_rng(6), crowded, 2000)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = by_id(embedding_components(rows, sample_rows=sample_rows), "n_links")
+    links, expected = np.array([found[number] for number in range(len(vectors))]), linked(vectors).sum(axis=1)
+    assert (links <= expected).all() and links.sum() >= 0.98 * expected.sum()
+
+
+def test_links_in_across_and_outside_the_core_count_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "TILE_ROWS", 60)
+    rng = np.random.default_rng(7)
+    angles = rng.normal(0, 1.6, 500)
+    vectors = at_cosine(rng, np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30))), 0.97)
+    found = by_id(embedding_components(embeddings(spark, enumerate(vectors.tolist())), recall=1 - 1e-9), "n_links")
+    assert found == dict(enumerate(linked(vectors).sum(axis=1)))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1.0]), (21, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0])]
@@ -82,3 +105,16 @@ def test_index_keeps_its_recall_at_any_size(rows):
     index = HammingIndex.plan(rows, quantiser.flip_rate(0.9), 0.98)
     differences = quantiser.codes(originals[1000:]) ^ quantiser.codes(at_cosine(rng, originals[1000:], 0.9))
     assert len(index.first_met(differences, len(index.masks))) < 0.1 * len(differences)
+
+
+@pytest.mark.parametrize("rows", [10**4, 10**6, 10**8])
+def test_search_keeps_its_recall_in_and_around_a_crowd_at_any_size(rows):
+    rng = np.random.default_rng(8)
+    sample, unseen = (crowd_at_the_mean(rng, 1000, 2000) for _ in range(2))
+    quantiser = Quantiser.fit(sample)
+    core, index = plan_search(sample, rows, quantiser, Balls.find(sample, 0.9), 0.9, 0.98)
+    for left in (unseen[:1000], unseen[1000:]):
+        right = at_cosine(rng, left, 0.9)
+        exact = np.maximum(quantiser.offsets(left), quantiser.offsets(right)) < core
+        differences = quantiser.codes(left) ^ quantiser.codes(right)
+        assert exact.sum() + index.retrieved(differences[~exact]) >= 0.97 * len(left)

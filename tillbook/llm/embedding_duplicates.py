@@ -3,6 +3,7 @@
 Only codes go into the Hamming tables. A vector follows its code only to the buckets where that found a neighbour, to
 be reranked by exact cosine. A pair is judged in the first table that holds it, so links are counted without ever
 being listed. Exact copies are indexed once, and a large bucket is cut into tiles of bounded size, never capped.
+Codes cannot tell which vectors near the mean are alike, so these also share a table in which every pair is reranked.
 """
 
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import least_reachable
 from tillbook.llm.kernels import row_offsets, split_values, with_outputs
-from tillbook.llm.quantisation import CODE_WORDS, NO_BALL, Balls, HammingIndex, Quantiser, unit_rows
+from tillbook.llm.quantisation import CODE_WORDS, NO_BALL, Balls, HammingIndex, Quantiser, plan_search, unit_rows
 from tillbook.llm.sampling import draw_rows
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import join_on, lookup
@@ -24,6 +25,7 @@ THRESHOLD = 0.9
 # Rows on each side of a tile, on average at most.
 TILE_ROWS = 1024
 
+_CORE_TABLE = -1
 _TILE = ["table", "bucket", "low", "high"]
 _LINK_SCHEMA = "source long, target long, links long"
 
@@ -33,19 +35,22 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _encode(vectors: pa.Array, quantiser: Quantiser, balls: Balls) -> list:
+def _encode(vectors: pa.Array, quantiser: Quantiser, balls: Balls, core: float) -> list:
     rows = unit_rows(vectors, len(quantiser.mean))
     codes = split_values(quantiser.codes(rows).ravel(), np.arange(len(rows) + 1) * CODE_WORDS)
-    return [codes, np.where(np.diff(row_offsets(vectors)) == rows.shape[1], balls.assign(rows), NO_BALL)]
+    ball = np.where(np.diff(row_offsets(vectors)) == rows.shape[1], balls.assign(rows), NO_BALL)
+    return [codes, ball, quantiser.offsets(rows) < core]
 
 
 def _entries(nodes: DataFrame, index: HammingIndex) -> DataFrame:
-    """Each node once per table, with its bucket there."""
+    """Each node once per table, with its bucket there. The core's table has one bucket per length of vector."""
+    carried = ["node", "code", "ball", "central"]
     masks = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in index.masks.tolist())
-    tables = nodes.select("node", "code", "ball", "dimensions", F.posexplode(F.expr(f"array({masks})")))
+    tables = nodes.select(*carried, "dimensions", F.posexplode(F.expr(f"array({masks})")))
     key = [F.col("code")[word].bitwiseAND(F.col("col")[word]) for word in range(CODE_WORDS)]
     bucket = F.xxhash64("dimensions", *key).alias("bucket")
-    return tables.select(F.col("pos").alias("table"), bucket, "node", "code", "ball")
+    core = nodes.where("central").select(F.lit(_CORE_TABLE), F.xxhash64("dimensions"), *carried)
+    return tables.select(F.col("pos").alias("table"), bucket, *carried).union(core)
 
 
 def _tiles(entries: DataFrame) -> DataFrame:
@@ -70,18 +75,22 @@ def _tiles(entries: DataFrame) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_crowd, loose).otherwise(loose + F.col("crowd_parts")) - 1)
     copies = planned.where(loose > 0).withColumn("part", part).withColumn("partner", F.explode(partners))
     corners = [F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high")]
-    return copies.select("table", "bucket", *corners, "part", "node", "code", "ball")
+    return copies.select("table", "bucket", *corners, "part", "node", "code", "ball", "central")
 
 
 def _candidates(tile: pa.Table, index: HammingIndex) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile's rows that this table is the first to retrieve, other than those within one ball."""
     table, _, low, high = (tile[name][0].as_py() for name in _TILE)
     codes = tile["code"].combine_chunks().flatten().to_numpy().reshape(-1, CODE_WORDS)
-    parts, balls = tile["part"].to_numpy(), tile["ball"].to_numpy()
+    parts, balls, central = (tile[name].to_numpy() for name in ("part", "ball", "central"))
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-    near = index.near(codes[left], codes[right]) & ((balls[left, None] != balls[right]) | (balls[right] == NO_BALL))
+    near = (balls[left, None] != balls[right]) | (balls[right] == NO_BALL)
+    if table != _CORE_TABLE:
+        near &= index.near(codes[left], codes[right]) & ~(central[left, None] & central[right])
     rows, columns = np.divmod(np.flatnonzero(np.triu(near, 1) if low == high else near), max(len(right), 1))
     left, right = left[rows], right[columns]
+    if table == _CORE_TABLE:
+        return left, right
     fresh = index.first_met(codes[left] ^ codes[right], table)
     return left[fresh], right[fresh]
 
@@ -134,8 +143,8 @@ def embedding_components(
     """Each row's id, ``n_links``, the least id that links lead to as ``component_id``, and ``kept`` if that is its own.
 
     No link has a cosine below the threshold, and a tie with it links. The tables are sized to find the share
-    ``recall`` of the pairs right at the threshold, and find more of the closer ones. The codes are learned from at
-    most ``sample_rows`` distinct vectors; all are indexed.
+    ``recall`` of the pairs right at the threshold, and find more of the closer ones. The codes are learned, and
+    the tables tried, on at most ``sample_rows`` distinct vectors; all are indexed.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, and vectors of
     different lengths never link. Every row counts as a vector, whether its id is repeated or null; a row without an
@@ -151,10 +160,10 @@ def embedding_components(
         sample = unit_rows(draw_rows(distinct.select("vector"), "vector", sample_rows).toArrow()[0].combine_chunks())
         balls = Balls.find(sample, threshold)
         quantiser = Quantiser.fit(np.vstack([sample[balls.assign(sample) == NO_BALL], balls.centres]))
-        index = HammingIndex.plan(distinct.count(), quantiser.flip_rate(threshold), recall)
+        core, index = plan_search(sample, distinct.count(), quantiser, balls, threshold, recall)
 
-        encode = partial(_encode, quantiser=quantiser, balls=balls)
-        coded = with_outputs(distinct, [F.col("vector")], encode, "code array<long>, ball long")
+        encode = partial(_encode, quantiser=quantiser, balls=balls, core=core)
+        coded = with_outputs(distinct, [F.col("vector")], encode, "code array<long>, ball long, central boolean")
         nodes = store(coded.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")}))
         links = store(_links(nodes, index, threshold))
         classes = _classes(nodes, links, connected_components(links, store))

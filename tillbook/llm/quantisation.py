@@ -16,7 +16,11 @@ NO_BALL = -1
 _ITERATIONS = 30
 # Comparing so many pairs of codes costs about as much as shuffling one entry of a table.
 _COMPARISONS_PER_ENTRY = 500
+# Comparing two vectors is taken to cost as much as comparing so many pairs of codes.
+_COMPARISONS_PER_COSINE = 5
 _KEY_BITS = range(4, 33)
+_CORE_CHOICES, _FLIP_RATE_STEP = 65, 0.01
+_ROWS_AT_ONCE = 128
 _BALL_SAMPLE, _LEAST_BALL = 2_000, 4
 
 
@@ -63,10 +67,25 @@ class Quantiser:
     def codes(self, rows: np.ndarray) -> np.ndarray:
         return _pack((rows - self.mean) @ self.projection >= 0)
 
-    def flip_rate(self, cosine: float) -> float:
-        """The share of bits in which vectors at this cosine differ. Centring widens the angle between them."""
-        pull = float(self.mean @ self.mean)
-        return math.acos(np.clip((cosine - pull) / (1 - pull), 0, 1)) / math.pi
+    def offsets(self, rows: np.ndarray) -> np.ndarray:
+        """How far each unit vector is from the mean."""
+        return np.linalg.norm(rows - self.mean, axis=1)
+
+    def flip_rate(self, cosine: float, offset: float = 0.0) -> float:
+        """The greatest expected share of differing bits at this cosine, if either vector has at least this offset.
+
+        Centring widens the angle between two vectors, the more the nearer they are to the mean.
+        """
+        least, gap = 1 - np.linalg.norm(self.mean), 2 - 2 * cosine
+        far = max(offset, least)
+        near = math.sqrt(max(far**2 - gap, least**2))
+        return math.acos(np.clip((far**2 + near**2 - gap) / (2 * far * near), -1, 1)) / math.pi
+
+
+def _cheapest_keys(rows: int, flip_rate: float, recall: float) -> tuple[float, int, int]:
+    """The least cost of a row in comparisons of codes, with the key length and number of tables that give it."""
+    tables = {bits: math.ceil(-math.log(1 - recall) / (1 - flip_rate) ** bits) for bits in _KEY_BITS}
+    return min((count * (_COMPARISONS_PER_ENTRY + rows / 2**bits), bits, count) for bits, count in tables.items())
 
 
 @dataclass(frozen=True)
@@ -82,16 +101,12 @@ class HammingIndex:
 
         Keys are disjoint substrings of the code; where more are needed, of further permutations of its bits.
         """
-
-        def tables(bits: int) -> int:
-            return math.ceil(-math.log(1 - recall) / (1 - flip_rate) ** bits)
-
-        bits = min(_KEY_BITS, key=lambda bits: tables(bits) * (_COMPARISONS_PER_ENTRY + rows / 2**bits))
+        _, bits, tables = _cheapest_keys(rows, flip_rate, recall)
         random, per_code = np.random.default_rng(seed), CODE_BITS // bits
-        permutations = (random.permutation(CODE_BITS) for _ in range(math.ceil(tables(bits) / per_code)))
+        permutations = (random.permutation(CODE_BITS) for _ in range(math.ceil(tables / per_code)))
         masks = np.vstack([places // bits == np.arange(per_code)[:, None] for places in permutations])
         spread = math.sqrt(CODE_BITS * flip_rate * (1 - flip_rate))
-        return cls(_pack(masks[: tables(bits)]), math.ceil(CODE_BITS * flip_rate + 5 * spread))
+        return cls(_pack(masks[:tables]), math.ceil(CODE_BITS * flip_rate + 5 * spread))
 
     def near(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which codes on the left are within the radius of which on the right."""
@@ -107,6 +122,11 @@ class HammingIndex:
             pairs = pairs[(differences[pairs] & mask).any(axis=1)]
         return pairs
 
+    def retrieved(self, differences: np.ndarray) -> int:
+        """How many pairs, given as the bits in which they differ, are within the radius and share a key."""
+        close = differences[np.bitwise_count(differences.view(np.uint64)).sum(axis=1) <= self.radius]
+        return len(close) - len(self.first_met(close, len(self.masks)))
+
 
 @dataclass(frozen=True)
 class Balls:
@@ -131,3 +151,53 @@ class Balls:
     def assign(self, rows: np.ndarray) -> np.ndarray:
         """The ball of each unit vector, or ``NO_BALL``."""
         return np.column_stack([np.full(len(rows), self.least_cosine), rows @ self.centres.T]).argmax(axis=1) + NO_BALL
+
+
+def _weakest_links(sample: np.ndarray, central: np.ndarray, balls: np.ndarray, threshold: float) -> np.ndarray:
+    """Each linked row outside the core, paired with the furthest row outside its ball that it links with."""
+    outer, pairs = np.flatnonzero(~central), [np.empty((0, 2), np.int64)]
+    for start in range(0, len(outer), _ROWS_AT_ONCE):
+        rows = outer[start : start + _ROWS_AT_ONCE]
+        cosines = sample[rows] @ sample.T
+        linked = (cosines >= threshold) & ((balls[rows, None] != balls) | (balls == NO_BALL))
+        linked[np.arange(len(rows)), rows] = False
+        pairs.append(np.column_stack([rows, np.where(linked, cosines, np.inf).argmin(axis=1)])[linked.any(axis=1)])
+    return np.vstack(pairs)
+
+
+def _turned(rows: np.ndarray, cosine: float, seed: int = 0) -> np.ndarray:
+    """For each unit vector, another at this cosine in a random direction."""
+    aside = np.random.default_rng(seed).standard_normal(rows.shape)
+    aside -= rows * (aside * rows).sum(axis=1, keepdims=True)
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * rows + math.sqrt(1 - cosine**2) * aside
+
+
+def plan_search(
+    sample: np.ndarray, rows: int, quantiser: Quantiser, balls: Balls, threshold: float, recall: float
+) -> tuple[float, HammingIndex]:
+    """The core, as the offset below which vectors are all compared with each other, and an index for other pairs.
+
+    Near the mean, codes say little about the angle between vectors. The tables are sized for the worst place outside
+    the core, whether or not the sample has a vector there, and the core is as wide as makes the two cheapest. The
+    tables and radius then grow until they retrieve the share ``recall`` both of the sample's weakest links and of
+    pairs planted at the threshold. If none do, the core takes in every vector.
+    """
+    offsets, lean = quantiser.offsets(sample), np.linalg.norm(quantiser.mean)
+    rates = {core: quantiser.flip_rate(threshold, core) for core in np.linspace(1 - lean, 1 + lean, _CORE_CHOICES)}
+
+    def cost(core: float) -> float:
+        if rates[core] >= 0.5:
+            return math.inf
+        share = (offsets < core).sum() / max(len(sample), 1)
+        return _cheapest_keys(rows, rates[core], recall)[0] + _COMPARISONS_PER_COSINE * rows * share**2
+
+    core, codes = min(rates, key=cost), quantiser.codes(sample)
+    central = offsets < core
+    left, right = _weakest_links(sample, central, balls.assign(sample), threshold).T
+    trials = codes[left] ^ codes[right], codes[~central] ^ quantiser.codes(_turned(sample[~central], threshold))
+    for flip_rate in np.arange(rates[core], 0.5, _FLIP_RATE_STEP):
+        index = HammingIndex.plan(rows, flip_rate, recall)
+        if all(index.retrieved(differences) >= recall * len(differences) for differences in trials):
+            return core, index
+    return math.inf, HammingIndex.plan(rows, 0.0, recall)
