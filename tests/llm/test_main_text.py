@@ -35,10 +35,30 @@ PAGES = {
         f"<section id=comments><article>{CHATTER * 3}</article></section><footer>{CHATTER}</footer>",
         TOLD,
     ),
-    "short article, long unmarked comments": (
-        f"<article><header><h1>Flood</h1></header><p>Wet.</p></article><div>{CHATTER * 4}</div>",
+    "short article, long signed comments": (
+        f"<article><header><h1>Flood</h1></header><p>Wet.</p></article><div>{THREAD}</div>",
         "Flood\n\nWet.",
     ),
+    "unmarked, unsigned paragraphs after a short article are its body": (
+        f"<article><header><h1>Flood</h1></header><p>Wet.</p></article><div>{CHATTER * 4}</div>",
+        "\n\n".join(["Flood", "Wet.", *[CHATTER.removeprefix("<p>").removesuffix(" </p>")] * 4]),
+    ),
+    "body after a teaser": (
+        f"{LINKS}<article><h1>Flood</h1><p>Wet.</p></article><div>{STORY * 3}</div>",
+        "\n\n".join(["Flood", "Wet.", *[TOLD] * 3]),
+    ),
+    "story beside a teaser card": (
+        f"{LINKS}<div>{STORY * 3}</div><div><article><h1>Next</h1><p>Dry.</p></article></div>",
+        "\n\n".join([*[TOLD] * 3, "Next", "Dry."]),
+    ),
+    "story over several articles": (
+        f"{LINKS}<article><h1>Flood</h1>{STORY}</article><article>{STORY * 3}</article><article>{STORY}</article>",
+        "\n\n".join(["Flood", *[TOLD] * 5]),
+    ),
+    "story beyond the main element": (
+        f"{LINKS}<main><p>Wet.</p></main><div>{STORY * 3}</div>",
+        "\n\n".join(["Wet.", *[TOLD] * 3]),
+    ),
     "unmarked thread": (
         f"<div id=site-header><h1>Site</h1></div><div><h1>Flood</h1>{STORY}<div><h3>Replies</h3>{THREAD}</div></div>",
         f"Flood\n\n{TOLD}",

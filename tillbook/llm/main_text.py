@@ -3,6 +3,7 @@
 An article has many characters per tag and few of them in links. Each element gets such a density, and the one whose
 children's densities have the greatest sum is the heart of the article. The least density on its path to the body is
 the threshold that other parts must reach; of each that does, the subtree with the greatest sum is kept.
+The whole body is searched. A titled ``<article>`` or a ``<main>`` is a hint that can add text, but excludes none.
 """
 
 import math
@@ -85,11 +86,12 @@ def _mark_threads(elements: list[Element]) -> None:
     """Mark as furniture what is nearly all signed entries and comes after other text: comments under no such name."""
     preceded = set()
     for element in elements:
-        earlier_chars = 0
+        earlier_chars, after_article = 0, False
         for child in element.children:
-            if element in preceded or earlier_chars > _SIGNATURE_CHARS:
+            if element in preceded or after_article or earlier_chars > _SIGNATURE_CHARS:
                 preceded.add(child)
             earlier_chars += 0 if child.furniture else child.chars - child.link_chars
+            after_article |= child.tag == "article" and child.chars > 0 and not child.furniture
         entries = [child.chars for child in element.children if element in preceded and _is_signed_entry(child)]
         element.furniture |= len(entries) > 1 and element.chars - sum(entries) <= _SIGNATURE_CHARS
 
@@ -130,6 +132,18 @@ def _whole_part(element: Element) -> list[Element]:
     return part
 
 
+def _dense_parts(root: Element, densest: dict[Element, Element]) -> set[Element]:
+    """The heart of ``root``, and the densest subtree of each part that reaches the threshold which the heart sets."""
+    heart = densest[root]
+    threshold = min(element.density for element in heart.lineage())
+    passing = [root]
+    for element in passing:
+        if densest[element] is not element:
+            blocks = (child for child in element.children if not child.furniture and densest[child].density_sum)
+            passing += [child for child in blocks if child.density >= threshold]
+    return {densest[each] for each in passing if densest[each].density_sum >= _LEAST_PART * heart.density_sum}
+
+
 def _select(body: Element) -> set[Element]:
     """The roots of the main content."""
     everything = _subtree(body, with_furniture=True)
@@ -143,16 +157,9 @@ def _select(body: Element) -> set[Element]:
 
     titled = [element.article for element in elements if element.tag == "h1" and element.article]
     landmarks = titled or [element for element in elements if element.tag == "main" and element.chars] or [body]
-    scope = max(landmarks, key=lambda landmark: densest[landmark].density_sum)
-    heart = densest[scope]
-    threshold = min(element.density for element in heart.lineage())
-    passing = [heart.article or scope]
-    for element in passing:
-        if densest[element] is not element:
-            blocks = (child for child in element.children if not child.furniture and densest[child].density_sum)
-            passing += [child for child in blocks if child.density >= threshold]
-    weighty = {densest[each] for each in passing if densest[each].density_sum >= _LEAST_PART * heart.density_sum}
-    return {part for chosen in weighty for part in _whole_part(chosen)}
+    hint = max(landmarks, key=lambda landmark: densest[landmark].density_sum)
+    dense = {part for root in {body, hint} for part in _dense_parts(root, densest)}
+    return {part for chosen in dense for part in _whole_part(chosen)}
 
 
 def _is_menu(element: Element) -> bool:
