@@ -22,6 +22,14 @@ PAGES = {
     "density alone": (f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© Us</div>", TOLD),
     "layout table": (f"<table><tr><td>{LINKS}<td>{STORY}<td><a href=x>Buy</a> now</table>", TOLD),
     "two parts": (f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>{STORY}</div>", f"{TOLD}\n\n{TOLD}"),
+    "short lead and ending around a long body": (
+        f"{LINKS}<h1>Flood</h1><div><p>{FIRST}</p></div><div>{STORY * 10}</div><div>{STORY}</div>",
+        "\n\n".join(["Flood", FIRST, *[TOLD] * 11]),
+    ),
+    "short lead and ending around a very long body": (
+        f"{LINKS * 5}<div><p>{FIRST}</p></div><div>{STORY * 100}</div><div><p>{SECOND}</p></div><div>© Us</div>",
+        "\n\n".join([FIRST, *[TOLD] * 100, SECOND]),
+    ),
     "title beside the body": (f"{LINKS}<div><h1>Flood</h1><div>{STORY}</div></div>", f"Flood\n\n{TOLD}"),
     "long list, short paragraphs": (
         f"{LINKS}<div><p>Twice:</p><ol>{f'<li>{FIRST}<li>{SECOND}' * 2}</ol><p>End.</p></div>",

@@ -17,9 +17,7 @@ from tillbook.llm.page_tree import BLOCKS, HEADINGS, Element, parse_page
 
 # A group of blocks with several links that hold this share of its text is a menu, even inside the article.
 _MENU_LINK_SHARE = 0.8
-# Many links make the threshold very low, so a further part also needs this share of the heart's sum.
-_LEAST_PART = 0.15
-# A reader's comment opens with a name or date of at most this many characters.
+# The name or date that opens a reader's comment, or a site's copyright line, has at most this many characters.
 _SIGNATURE_CHARS = 60
 _INSERTS = ("blockquote", "dl", "ol", "ul")
 # A numeric character reference too long for any character, which Python would refuse to convert.
@@ -132,6 +130,12 @@ def _whole_part(element: Element) -> list[Element]:
     return part
 
 
+def _is_copyright_line(element: Element) -> bool:
+    """Whether a part is only a footer under no such name: a copyright sign and a name, outside any article."""
+    words = "".join(part for part in element.content if isinstance(part, str))
+    return not element.article and element.chars <= _SIGNATURE_CHARS and words.lstrip().startswith("©")
+
+
 def _dense_parts(root: Element, densest: dict[Element, Element]) -> set[Element]:
     """The heart of ``root``, and the densest subtree of each part that reaches the threshold which the heart sets."""
     heart = densest[root]
@@ -141,7 +145,7 @@ def _dense_parts(root: Element, densest: dict[Element, Element]) -> set[Element]
         if densest[element] is not element:
             blocks = (child for child in element.children if not child.furniture and densest[child].density_sum)
             passing += [child for child in blocks if child.density >= threshold]
-    return {densest[each] for each in passing if densest[each].density_sum >= _LEAST_PART * heart.density_sum}
+    return {heart} | {densest[each] for each in passing if not _is_copyright_line(densest[each])}
 
 
 def _select(body: Element) -> set[Element]:
