@@ -66,6 +66,15 @@ def test_toxicity_of_held_out_texts(spark, training):
     assert all(row.predicted == row.toxic == (row.score >= 0.5) and 0 <= row.score <= 1 for row in found)
 
 
+def test_rare_language_gets_its_own_threshold(spark):
+    rng = random.Random(7)
+    spoken = ["east"] * 3 + ["north"] * 6000
+    rows = [(at, prose(rng, 20, lang) + " grubnak" * (at % 2), lang, at % 2) for at, lang in enumerate(spoken)]
+    corpus = literal_frame(spark, rows, LABELLED)
+    model = train_toxicity_model(corpus, corpus, max_rows=100)
+    assert set(model.languages.languages) == set(model.thresholds) == {"east", "north"}
+
+
 @pytest.mark.parametrize(("kept", "verdict"), [("false", 0), ("toxic = 0", 0), ("toxic = 1", 1)])
 def test_toxicity_with_a_class_missing(spark, training, kept, verdict):
     model = train_toxicity_model(training, training.where(kept))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.kernels import slices, whole_text, with_outputs
-from tillbook.llm.language import LanguageModel, fit_language_model, with_letters
+from tillbook.llm.language import LanguageModel, fit_language_model, train_language_model, with_letters
 from tillbook.llm.sampling import collect_texts, draw_rows
 from tillbook.llm.text_cnn import TextCnn, hashed_words, sigmoid, train_cnn
 from tillbook.operators.joins import join_on, lookup
@@ -23,7 +23,6 @@ from tillbook.storage.workspace import checkpoint
 _CALIBRATION_STRIDE = 5
 # Log odds are tallied in tenths up to this size, beyond which a score is 0 or 1 anyway.
 _LARGEST_LOGIT = 40
-_LANGUAGE_EXAMPLES = 1_000
 # How many examples' worth of belief it takes to move a threshold from where it starts.
 _THRESHOLD_PRIOR = 1.0
 
@@ -59,10 +58,14 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, start
     return (low + high) / 2
 
 
-def fit_toxicity_model(examples: pa.Table) -> ToxicityModel:
-    """Fit a model, whose thresholds are not yet calibrated, on ``text``, ``lang`` and ``label``."""
-    labels, named = examples["label"].to_numpy(), examples[:_LANGUAGE_EXAMPLES]
-    languages = fit_language_model(*with_letters(named["text"], named["lang"]), centroids_per_language=1)
+def fit_toxicity_model(examples: pa.Table, languages: LanguageModel | None = None) -> ToxicityModel:
+    """Fit a model, whose thresholds are not yet calibrated, on ``text`` and ``label``.
+
+    Unless ``languages`` are given, they are learned from all the examples and their ``lang``.
+    """
+    labels = examples["label"].to_numpy()
+    if languages is None:
+        languages = fit_language_model(*with_letters(examples["text"], examples["lang"]), centroids_per_language=1)
     if len(np.unique(labels)) < 2:
         return ToxicityModel(None, languages, np.log((len(labels) - labels.sum() + 2) / (labels.sum() + 1)))
     words = [text for texts in examples["text"].chunks for rows in slices(texts) for text in hashed_words(texts[rows])]
@@ -97,7 +100,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the network on at most ``max_rows`` labelled documents and ``max_bytes``, half the rows for each class.
 
-    The thresholds are calibrated on all other labelled documents.
+    The thresholds are calibrated on all other labelled documents. ``train_language_model`` learns the languages from
+    all labelled documents, with a quota for each, so that a rare one gets a threshold of its own too.
 
     Labels other than 0 and 1 are ignored, an id with both counts as toxic, and copies count once. ``lang`` only names
     the languages and may be null. Where a class is missing there is nothing to tell apart, and all texts get the
@@ -108,7 +112,8 @@ def train_toxicity_model(
     teaching = verdicts.where(F.pmod(F.hash("key"), F.lit(_CALIBRATION_STRIDE)) != 0)
     drawn = F.broadcast(checkpoint(draw_rows(teaching, "key", max_rows, "label")))
     rows = documents.select(id_column, whole_text("text"), F.col("lang").cast("string")).toDF("key", "text", "lang")
-    model = fit_toxicity_model(collect_texts(rows.join(drawn, "key").drop("key"), max_rows, max_bytes))
+    languages = train_language_model(lookup(rows, verdicts, ["key"]), centroids_per_language=1)
+    model = fit_toxicity_model(collect_texts(rows.join(drawn, "key").drop("key"), max_rows, max_bytes), languages)
     if model.network is None:
         return model
     others = join_on(verdicts.where("key IS NOT NULL"), drawn.select("key"), ["key"], "anti")
