@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import by_id, edited, prose
+from tests.llm.corpus import by_id, documents, edited, prose
 from tests.llm.test_classifiers import LABELLED, labelled
 from tillbook.llm import jobs, sql
 from tillbook.llm.__main__ import main
@@ -25,6 +25,14 @@ def test_likelihoods_match_sql_and_beat_the_baseline_on_held_out_texts(spark, me
     assert scored.where("held_out").agg(F.sum("score") > F.sum("base_score")).first()[0]
 
 
+def test_likelihoods_depend_on_two_words_of_context(spark, tmp_path):
+    # Both texts hold the same words and the same pairs of words.
+    usual, unusual = "x a x b x", "x b x a x"
+    documents(spark, [usual] * 30 + [unusual]).write.parquet(table_path(str(tmp_path), "documents"))
+    scores = by_id(jobs.document_likelihoods(spark, str(tmp_path)), "score")
+    assert scores[0] > scores[30] + 1
+
+
 def test_held_out_accuracy(spark, medium_data):
     labels = jobs.read_corpus_table(spark, medium_data, "labels")
     truth = jobs.read_corpus_table(spark, medium_data).join(labels, "doc_id")

@@ -24,6 +24,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # One document in so many is kept out of training, to measure a model on.
 CLASSIFIER_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
+# A word is predicted from the two before it.
+LANGUAGE_MODEL_ORDER = 3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -95,7 +97,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a model of those that are not held out."""
     documents = read_corpus_table(spark, data_dir)
-    model = train_katz(documents.where(~held_out(LANGUAGE_MODEL_FOLDS)))
+    model = train_katz(documents.where(~held_out(LANGUAGE_MODEL_FOLDS)), LANGUAGE_MODEL_ORDER)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     columns = ["doc_id", held_out(LANGUAGE_MODEL_FOLDS), "n_tokens", "n_known", train_tokens, "base_score", "score"]
     return score_texts(documents, model).select(*columns)
