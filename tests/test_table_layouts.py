@@ -1,15 +1,20 @@
 """However a table's files are laid out, jobs give the whole answer or name the file that they refuse."""
 
+from collections import namedtuple
+from datetime import datetime
+
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import SHOP, SHOP_REPORTS, delivered, parquet_bytes, write_files
 from tillbook.errors import SchemaError, SourceError
 from tillbook.plans.jobs import kpi_summary
-from tillbook.publishing.jobs import audit_reports, refresh_publication
-from tillbook.schema import DELIVERY_COLUMNS
+from tillbook.publishing.jobs import audit_reports, export_reports_from_store, refresh_publication
+from tillbook.schema import DELIVERY_COLUMNS, OBJECT_SCHEMA
+from tillbook.sources import jobs as source_jobs
 from tillbook.sources import tables
 from tillbook.sources.jobs import union_batches
 from tillbook.storage.versions import Version
@@ -26,6 +31,13 @@ LAYOUTS = {
     "many files": {f"{number % 3}/{number}.parquet": slice(number, number + 1) for number in range(20)},
 }
 
+# A made-up bucket with one line in each object.
+StoredObject = namedtuple("StoredObject", OBJECT_SCHEMA.names)
+BUCKET = [
+    StoredObject(f"curated/{number}.parquet", len(content), datetime(2011, 3, 1), content)
+    for number, content in enumerate(parquet_bytes([entry]) for entry in SHOP)
+]
+
 
 def write_layout(data_dir, layout, without=None):
     for name in (tables.ARCHIVE, tables.HISTORY, tables.BATCHES):
@@ -36,6 +48,13 @@ def write_layout(data_dir, layout, without=None):
     return str(data_dir)
 
 
+def write_bucket(data_dir, layout, objects=BUCKET):
+    schema = pa.schema(field.with_nullable(True) for field in to_arrow_schema(OBJECT_SCHEMA))
+    files = {key: parquet_bytes(objects[rows], schema) for key, rows in layout.items()}
+    write_files(tables.table_path(str(data_dir), tables.OBJECTS), files)
+    return str(data_dir)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_every_line_is_read_once_and_unchanged(spark, tmp_path, layout):
     data_dir, destination = write_layout(tmp_path / "data", LAYOUTS[layout]), str(tmp_path / "out")
@@ -66,3 +85,27 @@ def test_bad_file_that_arrives_after_the_check_stops_the_stream(spark, tmp_path)
     write_layout(tmp_path / "data", {"short.parquet": REST}, without="line_amount")
     with pytest.raises(StreamingQueryException, match="short.parquet lacks"):
         sinks.await_all(sinks.append_to_folder(stream, str(tmp_path / "out")))
+
+
+@pytest.mark.parametrize("layout", [LAYOUTS["many files"], {"a.parquet": FIRST, "_late/b.parquet": REST}])
+def test_table_of_objects_keeps_its_own_keys(spark, tmp_path, layout):
+    assert_same_rows(tables.read_table(spark, write_bucket(tmp_path, layout), tables.OBJECTS), BUCKET)
+
+
+def test_object_without_a_key_is_refused_by_the_name_of_its_file(spark, tmp_path):
+    objects = [*BUCKET, BUCKET[0]._replace(object_key=None)]
+    data_dir = write_bucket(tmp_path, {"a.parquet": FIRST, "holed.parquet": REST}, objects)
+    with pytest.raises(SchemaError, match="holed.parquet"):
+        tables.read_table(spark, data_dir, tables.OBJECTS)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        source_jobs.compact_curated_files,
+    ],
+)
+def test_bucket_in_many_files_gives_the_same_rows_as_in_one(spark, tmp_path, job):
+    expected = rows_of(job(spark, write_bucket(tmp_path / "one", {"a.parquet": ALL})))
+    assert expected
+    assert_same_rows(job(spark, write_bucket(tmp_path / "many", LAYOUTS["many files"])), expected)
