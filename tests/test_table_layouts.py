@@ -105,6 +105,7 @@ def test_object_without_a_key_is_refused_by_the_name_of_its_file(spark, tmp_path
         source_jobs.compact_curated_files,
         export_reports_from_store,
         source_jobs.inspect_store_sources,
+        source_jobs.load_conforming_files,
     ],
 )
 def test_bucket_in_many_files_gives_the_same_rows_as_in_one(spark, tmp_path, job):
