@@ -109,6 +109,7 @@ def test_object_without_a_key_is_refused_by_the_name_of_its_file(spark, tmp_path
         source_jobs.scan_object_store,
         source_jobs.scan_parquet_tree,
         source_jobs.validate_file_schemas,
+        source_jobs.validate_required_values,
     ],
 )
 def test_bucket_in_many_files_gives_the_same_rows_as_in_one(spark, tmp_path, job):
