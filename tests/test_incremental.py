@@ -18,6 +18,7 @@ from tillbook.errors import StoreError
 from tillbook.incremental import jobs, orders, restatements, state, totals
 from tillbook.incremental.loads import apply_load, apply_monthly_loads
 from tillbook.incremental.totals import MONTHLY_TOTALS, PRODUCT_TOTALS, QUALITY_TOTALS
+from tillbook.operators.partitioning import ROWS_PER_TASK_SETTING
 from tillbook.plans.models import analytics_transactions
 from tillbook.storage.versions import Version
 
@@ -164,3 +165,12 @@ def test_job_resumes_after_a_new_batch_and_restates_without_touching_others(spar
     add_table_file(data_dir, "restated_lines", restated)
     assert_same_rows(jobs.replace_restated_batches(spark, data_dir, destination), restated + other + new)
     assert Version(spark, destination).folders(restatements.BATCH_LINES, ["4094"]) == before != []
+
+
+def test_first_load_gives_each_task_a_bounded_share_of_the_counted_values(load, configure):
+    configure({ROWS_PER_TASK_SETTING: "500"})
+    lines = [line(str(number // 10), str(number % 200), customer=f"C{number % 600}") for number in range(4_000)]
+    stored = load(PRODUCT_TOTALS.merge, "history", lines)
+    assert_same_rows(PRODUCT_TOTALS.read(stored).select("completed_orders", "known_customers"), [(20, 3)] * 200)
+    files = stored.read("product_totals_counted").select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(rows for _, rows in files.collect()) < 1_000

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import measures
 from tillbook.incremental.state import RevisedTable, key_ranges
 from tillbook.operators.joins import lookup_table, union_all, unseen
+from tillbook.operators.partitioning import tasks_for
 from tillbook.plans import models, reports
 from tillbook.storage.versions import Change, Version
 
@@ -78,12 +79,29 @@ class RunningTotals:
         if memory in change:
             counted = change.read(memory, touched if self.month_key else None)
             new_values = unseen(values, counted.where(key_ranges(values, "value", ["measure"])), values.columns)
+            ordered = new_values.sortWithinPartitions(*order)
+        elif self.many_keys:
+            tasks = tasks_for(transactions)
+            ordered = union_all(self._first_values(transactions, measure, tasks) for measure in self.distinct_counts)
         else:
             # The first load is the bulky one, and worth a shuffle that gives each file its own range.
             new_values = values.distinct() if self.month_key else values.distinct().repartitionByRange(*order)
-        added = change.append(memory, new_values.sortWithinPartitions(*order), self.month_key)
+            ordered = new_values.sortWithinPartitions(*order)
+        added = change.append(memory, ordered, self.month_key)
         return added.groupBy(*self.keys).agg(*measures.value_counts(self.distinct_counts))
 
+    def _first_values(self, transactions: DataFrame, measure: str, tasks: int) -> DataFrame:
+        """The distinct values of one count, in ordered ranges, from one shuffle and one sort.
+
+        Under many keys few values repeat, so dropping repeats ahead of the shuffle would hold whole splits in memory.
+        """
+        order = ["value", *self.keys]
+        values = models.counted_values(transactions, self.keys, [measure])
+        ranges = values.select(*order).repartitionByRange(tasks, *order)
+        # An aggregate of text is taken by sorting, which the stored order needs anyway.
+        distinct = ranges.groupBy(*order).agg(F.max(F.lit(measure)).alias("measure"))
+        return distinct.sortWithinPartitions(*order).select(*values.columns)
+
 
 def _sales_by(key: str) -> Transform:
     def summarize(transactions: DataFrame) -> DataFrame:
