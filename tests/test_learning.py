@@ -196,3 +196,29 @@ def test_every_invoice_gets_a_finite_score(spark, data_dir):
     totals = query(data_dir, INVOICE_TOTALS)[1]
     finite = scores.where("score BETWEEN 0 AND 1000")
     assert_same_rows(finite.select("invoice", "row_count", "net_recorded_value"), totals)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_recommendations_store_only_each_customers_leaders(spark, request, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    stored, checkpoint = [], recommendations.checkpoint
+
+    def watched(frame):
+        stored.append(checkpoint(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(recommendations, "checkpoint", watched)
+    codes = [f"P{number:02}" for number in range(60)]
+    baskets = [line(f"B{number}", code, customer=None) for number in range(30) for code in codes]
+    singles = [line(f"S{code}", code, customer=code) for code in codes]
+    later = line("later", "P01", at="2024-09-01", customer="P00")
+    found = recommendations.product_recommendations(line_model(spark, [*baskets, *singles, later]))
+    offers = [
+        (owned, position, code, (owned, code) == ("P00", "P01"))
+        for owned in codes
+        for position, code in enumerate([code for code in codes if code != owned][:10], start=1)
+    ]
+    assert_same_rows(found.predictions, offers)
+    assert_same_rows(found.quality, [(600, 1, 1 / 600, 1 / 600)])
+    assert max(frame.count() for frame in stored) <= 2 * len(offers)

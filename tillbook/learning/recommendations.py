@@ -5,14 +5,15 @@ customer's own purchases vote through them. Where that gives too few offers, pop
 Along the way a product goes by its popularity rank, which is compact and also settles ties.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analysis.baskets import products_bought_together
 from tillbook.functions.predicates import has_customer
 from tillbook.functions.scalars import safe_ratio
 from tillbook.learning.evaluation import Evaluation
-from tillbook.operators.joins import join_on, lookup, lookup_table, union_all
+from tillbook.operators.joins import fits_broadcast, join_on, lookup_table
+from tillbook.operators.partitioning import tasks_for
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.running import row_position, with_running
 from tillbook.plans import models
@@ -23,6 +24,9 @@ HELD_OUT_DAYS = 90
 RULE_SCEPTICISM = 10
 # Fillers are first sought among this many times as many popular products as there are offers.
 _SHORTLIST_FACTOR = 5
+# A rough figure, which only sizes the tasks.
+_CANDIDATES_PER_PURCHASE = 4
+_RULES_TYPE = "array<struct<offered_rank: long, strength: double>>"
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
@@ -39,54 +43,73 @@ def _catalogue(purchases: DataFrame) -> DataFrame:
 
 
 def _rules(earlier_sales: DataFrame, catalogue: DataFrame, min_orders: int, min_strength: float) -> DataFrame:
-    """For a ``stock_code``, the ``offered_rank`` of each product to offer with it and that rule's ``strength``."""
+    """Per ``stock_code``, its ``rules``: the ``offered_rank`` of each product to offer with it, and a ``strength``."""
     rules = products_bought_together(earlier_sales, min_orders).selectExpr(
         "stack(2, code_a, code_b, orders_a, code_b, code_a, orders_b) AS (stock_code, offered, orders)", "pair_orders"
     )
     strength = F.col("pair_orders") / (F.col("orders") + RULE_SCEPTICISM)
     strong = rules.where(strength >= min_strength).select("stock_code", "offered", strength.alias("strength"))
-    return join_on(strong, catalogue.toDF("offered", "offered_rank"), ["offered"]).drop("offered")
+    ranked = join_on(strong, catalogue.toDF("offered", "offered_rank"), ["offered"])
+    return ranked.groupBy("stock_code").agg(F.collect_list(F.struct("offered_rank", "strength")).alias("rules"))
 
 
-def _fillers(owned: DataFrame, count: int) -> DataFrame:
-    """Per customer, enough of the most popular products to leave ``count`` that they do not have.
+def _by_customer(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The purchases with their product's rank and rules, partitioned by customer, so that no vote is shuffled.
+
+    A customer has at most one row for each product, however much they buy.
+    """
+    tasks = tasks_for(purchases, _CANDIDATES_PER_PURCHASE)
+    if fits_broadcast(products):
+        return join_on(purchases.repartition(tasks, "customer_id"), F.broadcast(products), ["stock_code"])
+    return join_on(purchases, products, ["stock_code"]).repartition(tasks, "customer_id")
+
+
+def _filler_depth(count: int) -> Column:
+    """On one purchase of each customer, how many of the most popular products leave ``count`` that they do not have.
 
     For most customers a shortlist suffices. Only those who have nearly all of it need one more for each
     product that they have.
     """
-    shortlist = _SHORTLIST_FACTOR * count
-    needed = F.count_if(F.col("popularity_rank") <= shortlist) + count
-    depth = F.when(needed <= shortlist, needed).otherwise(F.count("*") + count)
-    customers = owned.groupBy("customer_id").agg(depth.alias("depth"))
-    return customers.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("popularity_rank"))
+    customer, shortlist = Window.partitionBy("customer_id"), _SHORTLIST_FACTOR * count
+    owned_rank = F.when(F.col("earlier_lines") > 0, F.col("popularity_rank"))
+    needed = F.count_if(owned_rank <= shortlist).over(customer) + count
+    depth = F.when(needed <= shortlist, needed).otherwise(F.count(owned_rank).over(customer) + count)
+    return F.when(owned_rank == F.min(owned_rank).over(customer), depth)
 
 
-def _candidates(ranked_purchases: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+def _candidates(ranked_purchases: DataFrame, count: int) -> DataFrame:
     """Each product that could be among a customer's offers, with its ``score`` and whether they went on to buy it.
 
-    Only votes and fillers put a product forward. A held-out purchase merely marks one that is there already.
+    Only votes and fillers, whose strength is zero, put a product forward. A purchase names its own product without a
+    strength, and so merely marks one that is there already.
     """
-    owned = ranked_purchases.where("earlier_lines > 0")
-    votes = lookup(owned, rules, ["stock_code"]).selectExpr(
-        "customer_id", "offered_rank AS popularity_rank", "earlier_lines * strength AS vote"
-    )
-    fillers = _fillers(owned, count).withColumn("vote", F.lit(0.0))
+    depth, strength = F.col("depth"), F.col("strength")
+    itself = F.array(F.struct("popularity_rank", F.lit(None)))
+    votes = F.when(F.col("earlier_lines") > 0, F.col("rules"))
+    fillers = F.arrays_zip(F.sequence(F.lit(1), depth), F.array_repeat(F.lit(0.0), depth.cast("int")))
+    named = F.concat(*(F.coalesce(part.cast(_RULES_TYPE), F.array()) for part in (itself, votes, fillers)))
     return (
-        union_all([votes, fillers, ranked_purchases.drop("stock_code")])
-        .groupBy("customer_id", "popularity_rank")
+        ranked_purchases.withColumn("depth", _filler_depth(count))
+        .select("customer_id", "earlier_lines", "bought_later", F.inline(named))
+        .groupBy("customer_id", F.col("offered_rank").alias("popularity_rank"))
         .agg(
             # Rounded, so that ties do not depend on the order in which tasks add up the votes.
-            F.round(F.sum("vote"), 6).alias("score"),
-            F.sum("earlier_lines").alias("earlier_lines"),
-            F.bool_or("bought_later").alias("bought_later"),
+            F.round(F.sum(F.col("earlier_lines") * strength), 6).alias("score"),
+            F.bool_or(strength == 0).alias("is_filler"),
+            F.bool_or(strength.isNull() & (F.col("earlier_lines") > 0)).alias("is_owned"),
+            F.bool_or(strength.isNull() & F.col("bought_later")).alias("bought_later"),
         )
-        .fillna({"earlier_lines": 0, "bought_later": False})
-        .where("score IS NOT NULL AND earlier_lines = 0")
+        .where("score IS NOT NULL AND NOT is_owned")
     )
 
 
-def _best(candidates: DataFrame, count: int, *merits: Column) -> DataFrame:
-    return top_per_group(candidates, ["customer_id"], [*merits, "popularity_rank"], count)
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    """Each customer's best candidates by score and, marked ``is_baseline``, their best fillers by popularity."""
+    contests = F.when(F.col("is_filler"), F.lit([False, True])).otherwise(F.lit([False]))
+    entries = candidates.withColumn("is_baseline", F.explode(contests))
+    order = [F.when(~F.col("is_baseline"), F.col("score")).desc(), "popularity_rank"]
+    leaders = top_per_group(entries, ["customer_id", "is_baseline"], order, count)
+    return leaders.select("customer_id", "is_baseline", "sort_position", "popularity_rank", "bought_later")
 
 
 def product_recommendations(
@@ -103,14 +126,14 @@ def product_recommendations(
     sales = models.filter_sales(transactions).withColumn("is_earlier", is_earlier)
     purchases = checkpoint(_purchases(sales))
     catalogue = lookup_table(_catalogue(purchases))
-    ranked_purchases = join_on(purchases.where(has_customer()), catalogue, ["stock_code"])
     rules = _rules(sales.where("is_earlier"), catalogue, min_rule_orders, min_rule_strength)
-    candidates = checkpoint(_candidates(ranked_purchases, rules, count))
+    products = checkpoint(join_on(catalogue, rules, ["stock_code"], "left"))
+    best = checkpoint(_best(_candidates(_by_customer(purchases.where(has_customer()), products), count), count))
 
-    offers = checkpoint(join_on(_best(candidates, count, F.desc("score")), catalogue, ["popularity_rank"]))
+    offers = join_on(best.where("NOT is_baseline"), catalogue, ["popularity_rank"])
     hit_rate = safe_ratio(F.count_if("bought_later"), F.count("*")).alias("hit_rate")
     quality = offers.agg(F.count("*").alias("offers"), F.count_if("bought_later").alias("hits"), hit_rate)
     return Evaluation(
         offers.select("customer_id", F.col("sort_position").cast("int"), "stock_code", "bought_later"),
-        quality.withColumn("baseline_hit_rate", _best(candidates, count).agg(hit_rate).scalar()),
+        quality.withColumn("baseline_hit_rate", best.where("is_baseline").agg(hit_rate).scalar()),
     )
