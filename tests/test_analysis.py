@@ -1,6 +1,7 @@
 """Estimates against their error bounds, and other analyses against brute force or figures worked out by hand."""
 
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.by_hand import pagerank
 from tests.comparison import assert_same_rows, query, rows_of
 from tests.samples import FEBRUARY, JANUARY, SHOP, line, line_model
-from tillbook.analysis import cancellations, customers, estimates, jobs, sql, variance
+from tillbook.analysis import cancellations, customers, estimates, jobs, products, sql, variance
 
 
 def exact(data_dir, statement):
@@ -101,3 +102,21 @@ def test_concentration_of_one_large_and_two_small_customers(spark):
     lines = [line(price=price, customer=name, at="2011-01-05") for name, price in (("a", "2"), ("b", "6"), ("c", "2"))]
     concentration = customers.customer_concentration(line_model(spark, lines), leaders=2)
     assert_same_rows(concentration, [(JANUARY, 3, 10, 100 / 44, "b", 0.6, 0.8)])
+
+
+def test_unchanged_descriptions_stay_out_of_the_sweep_over_all_time(spark, monkeypatch):
+    swept, with_running = [], products.with_running
+
+    def watched(frame, *arguments, **columns):
+        swept.append(frame.count())
+        return with_running(frame, *arguments, **columns)
+
+    monkeypatch.setattr(products, "with_running", watched)
+    hours = [datetime(2024, 1, 1) + timedelta(hours=number) for number in range(2_000)]
+    lines = [line(at=hour, description="Cup") for hour in hours]
+    lines += [line(at=hours[900], description="Mug"), line(at=hours[5], description="Bowl"), line(description=None)]
+    assert_same_rows(
+        products.description_history(line_model(spark, lines)),
+        [("A", 1, "Cup", hours[0], hours[900]), ("A", 2, "Mug", *hours[900:902]), ("A", 3, "Cup", hours[901], None)],
+    )
+    assert max(swept) == 5

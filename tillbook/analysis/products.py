@@ -1,12 +1,13 @@
 """The catalogue: which products matter, what they were called, and which are the same product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import measures
-from tillbook.functions.scalars import safe_ratio
+from tillbook.functions.scalars import month_start, safe_ratio
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import join_on
+from tillbook.operators.partitioning import tasks_for
 from tillbook.operators.running import row_position, running_max, running_sum, with_running
 from tillbook.plans import models, reports
 from tillbook.storage.workspace import checkpoint
@@ -33,13 +34,27 @@ def product_abc_classes(transactions: DataFrame) -> DataFrame:
     return ranked.withColumns({"cumulative_share": safe_ratio("cumulative_sales", total), "abc_class": abc_class})
 
 
-def _description_changes(transactions: DataFrame) -> DataFrame:
-    """The moments at which a product's description, the greatest of that moment, differs from the one before."""
+def _monthly_changes(transactions: DataFrame) -> DataFrame:
+    """A product's first described moment of each month, and those at which its description then changes."""
+    group = ["stock_code", "month"]
+    described = transactions.where(F.col("description").isNotNull()).select(
+        "stock_code", month_start("invoice_timestamp").alias("month"), "invoice_timestamp", "description"
+    )
     moments = (
-        transactions.where(F.col("description").isNotNull())
-        .groupBy("stock_code", F.col("invoice_timestamp").alias("valid_from"))
+        described.repartition(tasks_for(transactions), *group)
+        .groupBy(*group, F.col("invoice_timestamp").alias("valid_from"))
         .agg(F.max("description").alias("description"))
+        .withColumn("previous", F.lag("description").over(Window.partitionBy(*group).orderBy("valid_from")))
     )
+    return moments.where(~F.col("description").eqNullSafe(F.col("previous"))).drop("month", "previous")
+
+
+def _description_changes(transactions: DataFrame) -> DataFrame:
+    """The moments at which a product's description, the greatest of that moment, differs from the one before.
+
+    Nearly all moments repeat the one before, so they are dropped month by month ahead of the sweep over all time.
+    """
+    moments = checkpoint(_monthly_changes(transactions))
     previous = running_max(F.struct("valid_from", "description"), include_current=False)
     swept = with_running(moments, ["stock_code"], ["valid_from"], previous=previous)
     return swept.where(~F.col("description").eqNullSafe(F.col("previous.description"))).drop("previous")
