@@ -66,3 +66,16 @@ def executed_plan(frame):
     """The physical plan as it stands after running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(frame):
+    """The uncompressed size of all that a frame's plan shuffles."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.longMetric("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())

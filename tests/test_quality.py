@@ -1,12 +1,14 @@
 """Findings about keys, against figures worked out by hand. The misspellings are made up for these tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, shuffled_bytes
 from tests.samples import line, line_model
 from tillbook.quality import keys
+from tillbook.quality.lines import repeated_lines_impact
 
 
 def test_spellings_differ_in_case_spaces_or_form_but_not_in_accents(spark):
@@ -45,3 +47,12 @@ def test_invoice_numbers_of_any_shape(spark, invoices, expected):
     found = keys.invoice_number_gaps(line_model(spark, map(line, invoices)))
     columns = ["finding", "series", "first_missing", "last_missing", "changes_length", "invoice"]
     assert_same_rows(found.select(*columns), expected)
+
+
+def test_only_repeated_lines_are_shuffled_whole(spark):
+    numbered = line_model(spark, [line()]).withColumn("id", F.expr("explode(sequence(1, 20000))"))
+    single = numbered.withColumn("invoice", F.expr("STRING(id)")).drop("id")
+    copies = [line(at="2024-02-01", customer=None)] * 3 + [line("C1", quantity=-1, at="2024-02-02")] * 2
+    impact = repeated_lines_impact(single.unionByName(line_model(spark, copies)))
+    assert_same_rows(impact, [(date(2024, 1, 1), 20_000, 0, 0, 0, 0, 1), (date(2024, 2, 1), 5, 3, 2, 20, 10, 3)])
+    assert 0 < shuffled_bytes(impact) < 20_000 * 20

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import measures, predicates
-from tillbook.operators.joins import join_on, lookup
+from tillbook.operators.joins import join_on, lookup, narrow_to, union_all
+from tillbook.operators.partitioning import tasks_for
 from tillbook.operators.ranking import lower_medians, top_per_group
 from tillbook.plans import models
 from tillbook.schema import LINE_COLUMNS, MONEY
@@ -25,25 +26,35 @@ def meaning_violations(lines: DataFrame) -> DataFrame:
     return checked.where(F.col("flag_mismatch") | F.col("amount_mismatch"))
 
 
+def _possible_copies(lines: DataFrame) -> DataFrame:
+    """All lines that have a copy, and a few that do not. Only a digest of each line is shuffled to find them."""
+    marked = lines.select(*LINE_COLUMNS, F.xxhash64(*LINE_COLUMNS).alias("digest"))
+    digests = marked.select("digest").repartition(tasks_for(lines), "digest")
+    shared = digests.groupBy("digest").count().where(F.col("count") > 1)
+    return narrow_to(marked, shared, ["digest"]).drop("digest")
+
+
 def repeated_lines_impact(lines: DataFrame) -> DataFrame:
     """Per month, the lines and value owed to exact copies beyond the first."""
-    distinct_lines = models.analytics_transactions(lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies")))
+    compared = _possible_copies(lines).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct_lines = models.analytics_transactions(compared)
     repeated, extra = F.col("copies") > 1, F.col("copies") - 1
     extra_value = extra * F.col("line_amount")
     # Lines without a copy drop their invoice, and so collapse to one row per month.
     invoices = distinct_lines.groupBy("transaction_month", F.when(repeated, F.col("invoice")).alias("affected")).agg(
-        F.sum("copies").alias("curated_rows"),
         F.sum(extra).alias("extra_rows"),
         measures.money_total(extra_value, repeated & predicates.is_sale()).alias("extra_gross_sales"),
         measures.money_total(extra_value, repeated).alias("extra_net_value"),
         F.max("copies").alias("max_copies"),
     )
-    return invoices.groupBy("transaction_month").agg(
+    months = models.analytics_transactions(lines).groupBy("transaction_month")
+    sizes = months.agg(F.count("*").alias("curated_rows"), F.lit(1).alias("max_copies"))
+    return union_all([invoices, sizes]).groupBy("transaction_month").agg(
         F.sum("curated_rows").alias("curated_rows"),
-        F.sum("extra_rows").alias("extra_rows"),
+        measures.total("extra_rows").alias("extra_rows"),
         F.count("affected").alias("affected_invoices"),
-        F.sum("extra_gross_sales").alias("extra_gross_sales"),
-        F.sum("extra_net_value").alias("extra_net_value"),
+        measures.money_total("extra_gross_sales").alias("extra_gross_sales"),
+        measures.money_total("extra_net_value").alias("extra_net_value"),
         F.max("max_copies").alias("max_copies"),
     )
 
