@@ -2,6 +2,7 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,12 +10,14 @@ from tests import samples
 from tests.by_hand import control_totals
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import SHOP, add_table_file, delivered
+from tillbook.incremental.loads import apply_load
 from tillbook.incremental.totals import QUALITY_TOTALS
+from tillbook.operators.partitioning import ROWS_PER_TASK_SETTING
 from tillbook.plans.models import analytics_transactions
 from tillbook.schema import DELIVERY_COLUMNS
 from tillbook.sources import intake, tables
 from tillbook.storage.versions import Version
-from tillbook.streaming import daily, jobs, sinks, sql
+from tillbook.streaming import daily, jobs, refresh, sinks, sql
 
 FILES = samples.awkward_files()
 STREAMS = {
@@ -97,3 +100,12 @@ def test_stream_that_lost_its_progress_is_refused(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="lost its progress"):
         jobs.stream_country_performance(spark, data_dir, str(destination))
     assert Version(spark, str(destination)).number == 1
+
+
+def test_publication_takes_in_its_history_in_tasks_of_bounded_size(spark, configure, tmp_path):
+    configure({ROWS_PER_TASK_SETTING: "250"})
+    history = samples.line_model(spark, [samples.line(str(number)) for number in range(2_000)])
+    published = apply_load(refresh.republish, history, str(tmp_path), "history")
+    assert_same_rows(published.read("product_performance").select("completed_orders", "known_customers"), [(2_000, 1)])
+    files = tmp_path.glob("data/*/product_totals_counted-*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 500
