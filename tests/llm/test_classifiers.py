@@ -1,6 +1,7 @@
 """Language and toxicity models on held-out texts. The languages and insults are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +113,17 @@ def test_gradients_and_pooling_in_segments(monkeypatch):
     monkeypatch.setattr(text_cnn, "_WORDS_AT_ONCE", 7)
     assert [network.logits([text])[0] for text in words] == pytest.approx(whole)
     assert network.logits(words) == pytest.approx(whole)
+
+
+def test_fitting_languages_takes_a_small_multiple_of_the_sample():
+    rng = random.Random(4)
+    languages = list(SYLLABLES) * 6_000
+    texts = pa.array([prose(rng, 30, language) for language in languages])
+    tracemalloc.start()
+    try:
+        model = fit_language_model(texts, pa.array(languages), centroids_per_language=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.languages == sorted(SYLLABLES)
+    assert peak < 13 * texts.nbytes

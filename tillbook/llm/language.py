@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import bounds_of, ranges, row_sums
 from tillbook.llm.kernels import ship_library, slices, whole_text, with_outputs
 from tillbook.llm.letters import fold_letters
-from tillbook.llm.sampling import sample_texts
+from tillbook.llm.sampling import release_freed_memory, sample_texts
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -39,11 +39,17 @@ class _Vectors:
     weights: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterator["_Vectors"]) -> "_Vectors":
+        columns = zip(*((part.features, part.weights, part.sizes) for part in parts), strict=True)
+        features, weights, sizes = map(np.concatenate, columns)
+        return cls(features, weights, bounds_of(sizes))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def __getitem__(self, rows: np.ndarray) -> "_Vectors":
+    def __getitem__(self, rows: np.ndarray | slice) -> "_Vectors":
         entries = ranges(self.bounds[:-1][rows], self.sizes[rows])
         return _Vectors(self.features[entries], self.weights[entries], bounds_of(self.sizes[rows]))
 
@@ -116,6 +122,11 @@ def _spherical_k_means(vectors: _Vectors, most: int) -> np.ndarray:
     return clusters
 
 
+def _holders(texts: pa.Array) -> np.ndarray:
+    """How many of the texts have each feature."""
+    return sum(np.bincount(_gram_counts(texts[rows]).features, minlength=_FEATURES) for rows in slices(texts))
+
+
 def _idf(holders: np.ndarray, texts: int) -> np.ndarray:
     return (np.log((1 + texts) / (1 + holders)) + 1).astype(np.float32)
 
@@ -132,11 +143,11 @@ def fit_language_model(
     names, owners = np.unique(labels.to_numpy(zero_copy_only=False), return_inverse=True)
     if len(names) * centroids_per_language > _MAX_CENTROIDS:
         raise ValueError(f"{len(names)} languages would need more than {_MAX_CENTROIDS} centroids.")
-    parts = (_gram_counts(texts[rows]) for rows in slices(texts))
-    features, counts, sizes = map(np.concatenate, zip(*((p.features, p.weights, p.sizes) for p in parts), strict=True))
-    idf = _idf(np.bincount(features, minlength=_FEATURES), len(texts)) if idf is None else idf
-    vectors = _Vectors(features, counts, bounds_of(sizes)).unit_tf_idf(idf)
-    trusted = vectors.cosines(vectors.centroids(owners)).argmax(axis=1) == owners
+    if idf is None:
+        idf = _idf(_holders(texts), len(texts))
+    vectors = _Vectors.joined(_gram_counts(texts[rows]).unit_tf_idf(idf) for rows in slices(texts))
+    means = vectors.centroids(owners)
+    trusted = np.concatenate([vectors[rows].cosines(means).argmax(axis=1) for rows in slices(texts)]) == owners
 
     languages, centroids = [], []
     for owner in np.unique(owners[trusted]):
@@ -154,8 +165,7 @@ def _corpus_idf(labelled: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(_FEATURES, np.int64)
         for (texts,) in (batch.columns for batch in batches):
-            for rows in slices(texts):
-                holders += np.bincount(_gram_counts(texts[rows]).features, minlength=_FEATURES)
+            holders += _holders(texts)
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     tallies = labelled.select("text").mapInArrow(tally, "feature long, holders long")
@@ -190,8 +200,12 @@ def train_language_model(
     """
     rows = documents.select(whole_text(text).alias("text"), F.col(label).cast("string").alias("label"))
     labelled = rows.where("label IS NOT NULL")
+    idf = _corpus_idf(labelled)
     examples = with_letters(*sample_texts(labelled, max_rows, max_bytes, "label").columns)
-    model = fit_language_model(*examples, centroids_per_language, _corpus_idf(labelled))
+    release_freed_memory()
+    model = fit_language_model(*examples, centroids_per_language, idf)
+    del examples
+    release_freed_memory()
     return _with_radii(model, labelled, tolerance) if model.languages else model
 
 

@@ -1,5 +1,9 @@
 """Bounded samples to fit models on. They depend on the rows' contents, not on order or partitioning."""
 
+import ctypes
+import gc
+import sys
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,3 +52,11 @@ def collect_texts(drawn: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
 def sample_texts(frame: DataFrame, max_rows: int, max_bytes: int, stratum: str | None = None) -> pa.Table:
     """``collect_texts`` of rows drawn by a hash of ``text``, with an equal quota for each stratum."""
     return collect_texts(_thinned(frame, "text", max_rows, stratum).drop("_place"), max_rows, max_bytes)
+
+
+def release_freed_memory() -> None:
+    """Hand back what a sample and its fitting used. Allocators would keep it through all later jobs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

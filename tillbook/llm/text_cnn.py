@@ -127,9 +127,10 @@ def _initial_network(texts: list[np.ndarray], labels: np.ndarray, random: np.ran
 
     From a wholly random start, the maxima of long texts fall on arbitrary words, and those are what is learned.
     """
+    evidence = _evidence(texts, labels)
     embeddings = random.standard_normal((_PADDING + 1, DIMENSIONS), np.float32)
     embeddings *= 0.005
-    embeddings[:, 0] = _evidence(texts, labels)
+    embeddings[:, 0] = evidence
     embeddings[_PADDING] = 0
     filters = random.standard_normal(_FILTER_MASK.shape, np.float32) * 0.1
     filters[:, ::DIMENSIONS] += 0.5

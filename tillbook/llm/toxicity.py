@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.kernels import slices, whole_text, with_outputs
 from tillbook.llm.language import LanguageModel, fit_language_model, train_language_model, with_letters
-from tillbook.llm.sampling import collect_texts, draw_rows
+from tillbook.llm.sampling import collect_texts, draw_rows, release_freed_memory
 from tillbook.llm.text_cnn import TextCnn, hashed_words, sigmoid, train_cnn
 from tillbook.operators.joins import join_on, lookup
 from tillbook.storage.workspace import checkpoint
@@ -69,6 +69,8 @@ def fit_toxicity_model(examples: pa.Table, languages: LanguageModel | None = Non
     if len(np.unique(labels)) < 2:
         return ToxicityModel(None, languages, np.log((len(labels) - labels.sum() + 2) / (labels.sum() + 1)))
     words = [text for texts in examples["text"].chunks for rows in slices(texts) for text in hashed_words(texts[rows])]
+    del examples
+    release_freed_memory()
     return ToxicityModel(train_cnn(words, labels), languages)
 
 
@@ -114,6 +116,7 @@ def train_toxicity_model(
     rows = documents.select(id_column, whole_text("text"), F.col("lang").cast("string")).toDF("key", "text", "lang")
     languages = train_language_model(lookup(rows, verdicts, ["key"]), centroids_per_language=1)
     model = fit_toxicity_model(collect_texts(rows.join(drawn, "key").drop("key"), max_rows, max_bytes), languages)
+    release_freed_memory()
     if model.network is None:
         return model
     others = join_on(verdicts.where("key IS NOT NULL"), drawn.select("key"), ["key"], "anti")
