@@ -82,3 +82,17 @@ def test_empty_model_and_odd_rows(spark):
     assert katz.score_texts(nothing, model).collect() == []
     rows = documents(spark, ["a b", "a b", None], [1, 1, None]).withColumn("score", F.lit("old"))
     assert_same_rows(katz.score_texts(rows, model), [(1, 3, 0, 0.0, 0.0)] * 2 + [(None, 1, 0, 0.0, 0.0)])
+
+
+def test_a_large_corpus_is_weighed_and_scored_in_passes(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(katz, "_GRAMS_PER_PASS", 1_000)
+    rng = random.Random(3)
+    training = [prose(rng, rng.randrange(50)) for _ in range(100)]
+    texts = [*training, *(prose(rng, 40) for _ in range(20)), None]
+    model = katz.train_katz(documents(spark, training), 3)
+    found = by_id(katz.score_texts(documents(spark, texts).repartition(6), model), "score")
+
+    probability = textbook_model(training, 3)
+    scores = [sum(math.log10(probability(gram[:-1], gram[-1])) for gram in grams_of(text, 3)) for text in texts]
+    assert found == pytest.approx(dict(enumerate(scores)), rel=1e-9)
+    assert len({file.rpartition("/")[0] for file in model.table(spark, 2).inputFiles()}) == 3

@@ -11,8 +11,8 @@ A text is padded on the left and ends with an end token.
 """
 
 import json
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -44,6 +44,18 @@ BASELINE_PSEUDOCOUNT = 0.1
 _BROADCAST_ROWS = 300_000
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
+# On a large corpus the bulkiest steps run in passes, each of which frees its shuffle files before the next begins.
+_GRAMS_PER_PASS = 4_000_000
+_MAX_PASSES = 5
+
+# Given a column's name, whether a row falls into a pass.
+_Share = Callable[[str], Column]
+
+
+def _passes(grams: int) -> list[_Share]:
+    count = min(grams // _GRAMS_PER_PASS + 1, _MAX_PASSES)
+    return [lambda column, number=number: F.pmod(F.xxhash64(column), F.lit(count)) == number for number in range(count)]
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -69,7 +81,7 @@ class KatzModel:
 
     def table(self, spark: SparkSession, order: int) -> DataFrame:
         """Each n-gram's ``count`` and, below the highest order, its ``total`` and ``backoff`` as a context."""
-        return spark.read.parquet(escape_glob(f"{self.folder}/order={order}"))
+        return spark.read.parquet(escape_glob(f"{self.folder}/order={order}"), recursiveFileLookup=True)
 
 
 def good_turing_freed(frequencies: Mapping[int, int]) -> list[float]:
@@ -155,16 +167,19 @@ def _with_shorter(ngrams: DataFrame, shorter: _Level) -> DataFrame:
     return ngrams.join(F.broadcast(frequent), tail).unionByName(others.join(rare, tail))
 
 
-def _with_weights(level: _Level, longer: _Level, totals: DataFrame | int) -> DataFrame:
+def _with_weights(level: _Level, longer: _Level, totals: DataFrame | int, share: _Share) -> DataFrame:
     """A level's n-grams with their ``total`` and ``backoff`` weight as contexts; both zero where nothing followed.
 
     ``totals`` are those of the level's own contexts. A context whose counts are all trusted would free nothing and
     make every other word impossible. It counts one more occurrence, and frees that.
+
+    The ``share`` is taken by a context's last word, which longer tails hold too, so that it thins both sides of a join.
     """
     context = level.ngrams.columns[:-1]
+    in_pass = share(context[-1])
     freed = F.sum(longer.freed_column())
     sums = (
-        _with_shorter(longer.ngrams, level)
+        _with_shorter(longer.ngrams.where(in_pass), level)
         .groupBy(*context)
         .agg(
             (F.sum("count") + (freed == 0).cast("long")).alias("total"),
@@ -175,10 +190,11 @@ def _with_weights(level: _Level, longer: _Level, totals: DataFrame | int) -> Dat
     if isinstance(totals, int):
         sums = sums.withColumn("shorter_total", F.lit(totals))
     else:
-        sums = join_on(sums, totals.drop("count", "backoff").toDF(*context[1:], "shorter_total"), context[1:])
+        shorter_totals = totals.drop("count", "backoff").toDF(*context[1:], "shorter_total")
+        sums = join_on(sums, shorter_totals.where(in_pass), context[1:])
     unclaimed = (F.col("shorter_total") - F.col("shorter_kept")) / F.col("shorter_total")
     weights = sums.select(*context, "total", (F.col("freed") / F.col("total") / unclaimed).alias("backoff"))
-    return level.ngrams.join(weights, context, "full").fillna(0)
+    return level.ngrams.where(in_pass).join(weights, context, "full").fillna(0)
 
 
 def train_katz(documents: DataFrame, order: int = 2, text: str = "text", destination: str | None = None) -> KatzModel:
@@ -211,7 +227,10 @@ def train_katz(documents: DataFrame, order: int = 2, text: str = "text", destina
         freed = sum(amount * words.frequencies.get(count, 0) for count, amount in enumerate(words.freed))
         totals = word_total = blocks.size + (freed == 0)
         for width, (level, longer) in enumerate(pairwise(levels), start=1):
-            totals = write_table(_with_weights(level, longer, totals), f"{folder}/order={width}")
+            totals = union_all(
+                write_table(_with_weights(level, longer, totals, share), f"{folder}/order={width}/pass-{number}")
+                for number, share in enumerate(_passes(sum(longer.frequencies.values())))
+            )
 
     discounts, vocabulary = [level.freed for level in levels], sum(words.frequencies.values())
     model = KatzModel(folder, discounts, blocks.size, vocabulary, word_total, (freed or 1) / word_total)
@@ -219,11 +238,9 @@ def train_katz(documents: DataFrame, order: int = 2, text: str = "text", destina
     return model
 
 
-def _questions(block: Block, addresses: list[Address]) -> Iterator[pa.RecordBatch]:
-    tokens = _Tokens(block, len(addresses))
-    for width, address in enumerate(addresses, start=1):
-        grams, _, _ = tokens.grams(width)
-        yield make_parcels(address, block.number, grams, grams[:, :0])
+def _questions(block: Block, order: int, width: int, address: Address) -> Iterator[pa.RecordBatch]:
+    grams, _, _ = _Tokens(block, order).grams(width)
+    yield make_parcels(address, block.number, grams, grams[:, :0])
 
 
 def _scores(block: Block, replies: pa.Table, model: KatzModel, addresses: list[Address]) -> list[np.ndarray]:
@@ -269,10 +286,15 @@ def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id
     with scratch_tables(spark) as store:
         blocks = store_word_blocks(documents, id_column, text, frequent, store)
         addresses = [Address(topic, shards_for(max(blocks.size, model.tokens))) for topic in range(model.order)]
-        entries = union_all(
-            table_parcels(model.table(spark, width), width, address) for width, address in enumerate(addresses, start=1)
-        )
-        questions = blocks.send(partial(_questions, addresses=addresses))
-        # Storing the replies frees the shuffles of questions and entries before that of the blocks begins.
-        replies = store(reply_from_tables(questions, entries, [*[3] * (model.order - 1), 1]))
-        return checkpoint_as_table(blocks.receive(replies, partial(_scores, model=model, addresses=addresses), _SCORES))
+        # Storing an order's replies frees its shuffles. The longest n-grams have the largest, and so go first.
+        answered = []
+        for width, address in reversed(list(enumerate(addresses, start=1))):
+            questions = blocks.send(partial(_questions, order=model.order, width=width, address=address))
+            entries = table_parcels(model.table(spark, width), width, address)
+            answered.append(store(reply_from_tables(questions, entries, [*[3] * (model.order - 1), 1])))
+        replies, conclude = union_all(answered), partial(_scores, model=model, addresses=addresses)
+        scores = []
+        for share in _passes(blocks.size):
+            own = replace(blocks, table=blocks.table.where(share("block")))
+            scores.append(checkpoint_as_table(own.receive(replies.where(share("block")), conclude, _SCORES)))
+        return union_all(scores)
