@@ -116,3 +116,23 @@ def test_bucket_in_many_files_gives_the_same_rows_as_in_one(spark, tmp_path, job
     expected = rows_of(job(spark, write_bucket(tmp_path / "one", {"a.parquet": ALL})))
     assert expected
     assert_same_rows(job(spark, write_bucket(tmp_path / "many", LAYOUTS["many files"])), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        export_reports_from_store,
+    ],
+)
+def test_folder_for_each_delivery_does_not_cost_a_task_for_each(spark, tmp_path, job):
+    objects = [BUCKET[0]._replace(object_key=f"curated/batch-{number}/data.parquet") for number in range(120)]
+    data_dir, context = write_bucket(tmp_path, {"a.parquet": ALL}, objects), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", job.__name__)
+    try:
+        assert job(spark, data_dir).count() == (1 if job is export_reports_from_store else 120)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.__name__))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 60
