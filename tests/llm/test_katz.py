@@ -96,3 +96,31 @@ def test_a_large_corpus_is_weighed_and_scored_in_passes(spark, as_if_large, monk
     scores = [sum(math.log10(probability(gram[:-1], gram[-1])) for gram in grams_of(text, 3)) for text in texts]
     assert found == pytest.approx(dict(enumerate(scores)), rel=1e-9)
     assert len({file.rpartition("/")[0] for file in model.table(spark, 2).inputFiles()}) == 3
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_words_and_phrases_too_frequent_for_one_shard_score_the_same(spark, monkeypatch, order):
+    monkeypatch.setattr(word_blocks, "WORDS_PER_SHARD", 400)
+    rng = random.Random(order)
+    training = [f"{prose(rng, 6)} out of the {prose(rng, 6)}" for _ in range(150)] + ["ever the same"] * 120
+    unseen = [f"{prose(rng, 9)} of the {prose(rng, 9)} out of the blue" for _ in range(150)]
+    texts = [*training, *unseen, *(text.replace("of the", "of ever") for text in training[:20]), "ever the", None]
+    model = katz.train_katz(documents(spark, training), order)
+    found = by_id(katz.score_texts(documents(spark, texts), model), "score")
+
+    probability = textbook_model(training, order)
+    scores = [sum(math.log10(probability(gram[:-1], gram[-1])) for gram in grams_of(text, order)) for text in texts]
+    assert found == pytest.approx(dict(enumerate(scores)), rel=1e-9)
+    longest = Counter(gram for text in training for gram in grams_of(text, order))
+    assert sorted(row["count"] for row in model.table(spark, order).collect()) == sorted(longest.values())
+
+
+def test_a_common_pair_is_spread_over_shards_and_derived_counts_are_not_stored(spark, monkeypatch):
+    monkeypatch.setattr(word_blocks, "WORDS_PER_SHARD", 400)
+    training = [f"a{number} b{number} c{number} of the d{number}" for number in range(1000)]
+    model = katz.train_katz(documents(spark, training), 3)
+    sizes = [row["size"] for row in spark.read.parquet(f"{model.folder}/order=3").select("size").collect()]
+    assert sum(sizes) == 7000
+    assert max(sizes) < 500
+    # Of 5,001 pairs and the padding, only those that end in "of", "the" or padding.
+    assert model.table(spark, 2).count() == 1002

@@ -40,8 +40,11 @@ def runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def stable_order(values: np.ndarray) -> np.ndarray:
     """A stable argsort of non-negative integers. With room for the positions in their low bits, a plain sort."""
-    position_bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + position_bits > 63:
+    value_bits, position_bits = int(values.max(initial=0)).bit_length(), len(values).bit_length()
+    if value_bits <= 16:
+        # NumPy sorts such short integers by radix.
+        return np.argsort(values.astype(np.uint16), kind="stable")
+    if value_bits + position_bits > 63:
         return np.argsort(values, kind="stable")
     return np.sort(values.astype(np.int64) << position_bits | np.arange(len(values))) & (1 << position_bits) - 1
 

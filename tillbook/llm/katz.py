@@ -8,41 +8,67 @@ words that never followed it, in proportion to their probability in the next sho
 
 ``backoff(h)`` makes each context sum to exactly one. What single words free is the probability of an unknown word.
 A text is padded on the left and ends with an end token.
+
+Only words and the longest n-grams are counted. A shard derives the orders between from its own n-grams, and so too
+the weights of its contexts. Tables hold the weights of single words, and of contexts that are split over shards.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, ranges, repeated_ranks, row_sums
+from tillbook.llm.arrays import row_sums, stable_order
+from tillbook.llm.kernels import ship_library
+from tillbook.llm.ngrams import (
+    HALVES,
+    Heavy,
+    PivotAddress,
+    Tokens,
+    distinct_words,
+    find_rows,
+    group_hashes,
+    group_rows,
+    half_of,
+    hash_grams,
+    leading,
+)
 from tillbook.llm.parcels import (
+    PARCEL_SCHEMA,
+    REPLY_SCHEMA,
     Address,
     make_parcels,
-    rank_rows,
+    parcel_keys,
     read_replies,
     reply_from_tables,
+    reply_to,
+    single_parcel,
     sum_by_key,
     table_parcels,
+    unpack_numbers,
 )
-from tillbook.llm.word_blocks import END, PADDING, Block, frequent_words, shards_for, store_word_blocks
+from tillbook.llm.word_blocks import PADDING, Block, WordBlocks, frequent_words, shards_for, store_word_blocks
 from tillbook.operators.joins import join_on, union_all
 from tillbook.storage.paths import StoragePath, escape_glob
-from tillbook.storage.workspace import checkpoint_as_table, output_folder, scratch_tables, write_table
+from tillbook.storage.workspace import Store, checkpoint_as_table, output_folder, scratch_tables, write_table
 
 # Katz's bound: counts above it are trusted as they are.
 LARGEST_DISCOUNTED = 5
 # What the baseline adds to the count of every word, and of the unknown word.
 BASELINE_PSEUDOCOUNT = 0.1
 
+# At most this many n-grams of one width are heavy. They decide where the work is done, never a result.
 _BROADCAST_ROWS = 300_000
+_PIECES_PER_SHARD = 5
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+_SUMS = ["total", "freed", "shorter_kept"]
 
 # On a large corpus the bulkiest steps run in passes, each of which frees its shuffle files before the next begins.
 _GRAMS_PER_PASS = 4_000_000
@@ -59,7 +85,7 @@ def _passes(grams: int) -> list[_Share]:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A model's few numbers. Its tables lie in ``folder``, partitioned by order and hashed over files.
+    """A model's few numbers. Its tables lie in ``folder``, hashed over files.
 
     ``freed[n - 1][c]`` is what an n-gram seen c times gives up; the last entry, zero, stands for all greater counts.
     """
@@ -70,6 +96,7 @@ class KatzModel:
     vocabulary: int
     word_total: int
     unknown_probability: float
+    shards_per_half: int
 
     @property
     def order(self) -> int:
@@ -80,7 +107,17 @@ class KatzModel:
         return cls(**json.loads(StoragePath(spark, f"{folder}/model.json").read_text()) | {"folder": folder})
 
     def table(self, spark: SparkSession, order: int) -> DataFrame:
-        """Each n-gram's ``count`` and, below the highest order, its ``total`` and ``backoff`` as a context."""
+        """The ``count`` of every word, at order 1, and of every longest n-gram, at the highest order.
+
+        Below the highest, ``total`` and ``backoff`` are those of every word and of each context with a heavy pivot.
+        """
+        stored = self._stored(spark, order)
+        if order < self.order or order == 1:
+            return stored
+        ship_library(spark)
+        return stored.mapInArrow(_unpacked, ", ".join(f"{name} long" for name in [*_words(order), "count"]))
+
+    def _stored(self, spark: SparkSession, order: int) -> DataFrame:
         return spark.read.parquet(escape_glob(f"{self.folder}/order={order}"), recursiveFileLookup=True)
 
 
@@ -100,89 +137,152 @@ def good_turing_freed(frequencies: Mapping[int, int]) -> list[float]:
     return [0.0, *[0.5] * LARGEST_DISCOUNTED, 0.0]
 
 
-class _Tokens:
-    """A block's padded tokens. ``places`` are those to predict, and ``bounds`` groups them by document."""
+def _words(width: int) -> list[str]:
+    return [f"word_{place}" for place in range(1, width + 1)]
 
-    def __init__(self, block: Block, order: int):
-        starts = bounds_of(block.lengths + order)[:-1] + order - 1
-        self.places, self.bounds = ranges(starts, block.lengths + 1), bounds_of(block.lengths + 1)
-        self._codes = np.full(self.places[-1] + 1, PADDING)
-        self._codes[self.places] = np.insert(block.words, np.cumsum(block.lengths), END)
-        self._ranks = repeated_ranks(self._codes)
 
-    def grams(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams, which of them each window holds, and the window that ends at each place."""
-        windows = len(self._codes) - width + 1
-        examples, ranks = rank_rows([self._ranks[step : step + windows] for step in range(width)])
-        return self._codes[examples[:, None] + np.arange(width)], ranks, self.places - width + 1
+def _piece(tokens: int, shards: int) -> int:
+    """The count beyond which an n-gram is heavy. It is never so small that the discounts depend on a heavy one."""
+    return max(tokens // min(shards * _PIECES_PER_SHARD, _BROADCAST_ROWS), LARGEST_DISCOUNTED + 1)
 
 
-def _words(width: int) -> list[str]:
-    return [f"word_{place}" for place in range(1, width + 1)]
+def _contents(shard: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """A shard's n-grams and, by width from 2, the counts of their tails. The widest tail is the n-gram itself."""
+    grams = parcel_keys(shard)
+    return grams, dict(enumerate(unpack_numbers(shard["values"]).reshape(len(grams), -1).T.copy(), start=2))
 
 
-def _count_parcels(block: Block, width: int, address: Address) -> list[pa.RecordBatch]:
-    tokens = _Tokens(block, width)
-    grams, ranks, windows = tokens.grams(width)
-    counts = np.bincount(ranks[windows], minlength=len(grams))
-    seen = np.flatnonzero(counts)
-    return [make_parcels(address, block.number, grams.take(seen, axis=0), counts[seen, None])]
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The counted n-grams of one order. ``frequencies`` tallies them by count, from 8 on by power of two."""
+def _unpacked(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for grams, tails in map(_contents, _each_row(shards)):
+        yield pa.record_batch([*grams.T, tails[grams.shape[1]]], [*_words(grams.shape[1]), "count"])
 
-    ngrams: DataFrame
-    frequencies: dict[int, int]
 
-    @classmethod
-    def of(cls, ngrams: DataFrame) -> "_Level":
-        band = F.expr("IF(count < 8, count, shiftleft(1L, length(bin(count)) - 1))")
-        return cls(ngrams, dict(ngrams.groupBy(band).count().collect()))
+def _count_parcels(
+    block: Block, width: int, address: Address | PivotAddress, among: Heavy | None = None
+) -> list[pa.RecordBatch]:
+    """A block's n-gram counts; with ``among``, only those that can be heavy, as both of their shorter parts are."""
+    tokens = Tokens(block, width)
+    ends = tokens.places
+    if among:
+        for back in range(2):
+            ends = ends[among.holds(tokens.windows(width - 1, ends - back))]
+    grams, ranks = tokens.grams(width, ends)
+    return [make_parcels(address, block.number, grams, np.bincount(ranks)[:, None])]
+
+
+def _find_heavy(blocks: WordBlocks, words: DataFrame, order: int, address: Address) -> Heavy:
+    piece = _piece(blocks.size, address.shard_count)
+    (texts,) = blocks.table.agg(F.sum(F.size("lengths"))).first()
+    # Padding is no word, but the pivot at the start of every text.
+    padding = np.column_stack([hash_grams(np.array([[PADDING]])).view(np.int64), [texts or 0]])
+    heavy = Heavy(padding[padding[:, 1] > piece])
+    for width in range(1, order):
+        candidates = partial(_count_parcels, width=width, address=address, among=heavy)
+        counted = words if width == 1 else sum_by_key(blocks.send(candidates), _words(width))
+        found = np.column_stack([column.to_numpy() for column in counted.where(F.col("count") > piece).toArrow()])
+        entries = np.column_stack([hash_grams(found[:, :-1]).view(np.int64), found[:, -1]])
+        heavy = Heavy(np.concatenate([heavy.entries, entries]))
+    return heavy
+
+
+def _tail_counts(grams: np.ndarray, counts: np.ndarray, width: int, heavy: Heavy) -> np.ndarray:
+    """For each of a shard's n-grams, how often its last ``width`` words stand in the whole corpus."""
+    hashes = hash_grams(grams[:, -width:])
+    firsts, tails = group_hashes(hashes)
+    return np.maximum(np.bincount(tails, counts).astype(np.int64), heavy.counts(hashes[firsts]))[tails]
+
+
+def _gather(parcels: pa.Table, heavy: Heavy) -> pa.Table:
+    """A shard's counts added up in one parcel, with how many n-grams of each width from 2 have each small count."""
+    grams, counts = parcel_keys(parcels), unpack_numbers(parcels["values"])
+    firsts, ranks = group_rows(grams)
+    order = stable_order(leading(grams[firsts, 0]))
+    grams, counts = grams.take(firsts[order], axis=0), np.bincount(ranks, counts).astype(np.int64)[order]
+    tails = [*(_tail_counts(grams, counts, width, heavy) for width in range(2, grams.shape[1])), counts]
+    small = np.arange(1, LARGEST_DISCOUNTED + 2)
+    occurrences = [np.bincount(np.minimum(each, small[-1] + 1), counts, small[-1] + 1)[small] for each in tails]
+    gathered = single_parcel(parcels["shard"][0].as_py(), grams, np.column_stack(tails))
+    return pa.table(gathered).append_column("frequencies", pa.array([np.ravel(occurrences // small).astype(np.int64)]))
 
-    @property
-    def freed(self) -> list[float]:
-        return good_turing_freed(self.frequencies)
-
-    def freed_column(self) -> Column:
-        return F.lit(self.freed)[F.least("count", F.lit(LARGEST_DISCOUNTED + 1))]
-
-    def is_frequent(self) -> Column:
-        """True for the most frequent n-grams, at most ``_BROADCAST_ROWS`` of them."""
-        bands = sorted(self.frequencies, reverse=True)
-        fitting = np.searchsorted(np.cumsum([self.frequencies[band] for band in bands]), _BROADCAST_ROWS, "right")
-        return F.col("count") >= bands[fitting - 1] if fitting else F.lit(False)
-
-
-def _with_shorter(ngrams: DataFrame, shorter: _Level) -> DataFrame:
-    """Give each n-gram the kept count of its tail. Frequent tails are broadcast, so no hot key is shuffled."""
-    tail = ngrams.columns[1:-1]
-    kept = F.col("count") - shorter.freed_column()
-    frequent, rare = (
-        shorter.ngrams.where(part).select(*_words(len(tail)), kept).toDF(*tail, "shorter_kept")
-        for part in (shorter.is_frequent(), ~shorter.is_frequent())
-    )
-    others = ngrams.join(F.broadcast(frequent), tail, "anti")
-    return ngrams.join(F.broadcast(frequent), tail).unionByName(others.join(rare, tail))
 
+def _count_longest(blocks: WordBlocks, order: int, address: PivotAddress) -> DataFrame:
+    """One row per shard, which has the shard's number as its ``block``."""
+    parcels = blocks.send(partial(_count_parcels, width=order, address=address)).groupBy("shard")
+    return parcels.applyInArrow(lambda own: _gather(own, address.heavy), f"{PARCEL_SCHEMA}, frequencies array<long>")
 
-def _with_weights(level: _Level, longer: _Level, totals: DataFrame | int, share: _Share) -> DataFrame:
-    """A level's n-grams with their ``total`` and ``backoff`` weight as contexts; both zero where nothing followed.
 
-    ``totals`` are those of the level's own contexts. A context whose counts are all trusted would free nothing and
-    make every other word impossible. It counts one more occurrence, and frees that.
+def _frequencies(shards: DataFrame, order: int) -> list[Counter]:
+    """For each width from 2, how many n-grams have each small count."""
+    tallies = [Counter() for _ in range(1, order)]
+    for position, grams in shards.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect():
+        level, count = divmod(position, LARGEST_DISCOUNTED + 1)
+        tallies[level][count + 1] = grams
+    return tallies
 
-    The ``share`` is taken by a context's last word, which longer tails hold too, so that it thins both sides of a join.
+
+def _context_sums(
+    model: KatzModel, width: int, grams: np.ndarray, counts: np.ndarray, tails: dict
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A row of each context of the tails of this width, each row's context, and a shard's part of their ``_SUMS``.
+
+    A tail adds to its context once, however many n-grams and shards hold it: each brings its share of the count.
+    """
+    firsts, contexts = group_rows(grams[:, -width:-1])
+    shares = counts / tails[width]
+    freed, shorter_freed = (np.take(model.freed[each - 1], tails[each], mode="clip") for each in (width, width - 1))
+    parts = counts, shares * freed, shares * (tails[width - 1] - shorter_freed)
+    return firsts, contexts, [np.bincount(contexts, part) for part in parts]
+
+
+def _shared_sums(model: KatzModel, shards: DataFrame, words: DataFrame, heavy: Heavy, store: Store) -> DataFrame:
+    """Each shard's part of the sums of the contexts that tables hold. Words beyond a context's ``width`` are zero."""
+    address, context = Address(0, model.shards_per_half), _words(model.order - 1)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _each_row(batches):
+            last, _ = distinct_words(parcel_keys(shard)[:, -1])
+            yield make_parcels(address, shard["block"][0].as_py(), last, last[:, :0])
+
+    def add_up(shard: pa.Table, replies: pa.Table) -> pa.Table:
+        grams, tails = _contents(shard)
+        last, ranks = distinct_words(grams[:, -1])
+        counts, tails[1], parts = tails[model.order], read_replies(replies, address, last)[:, 0][ranks], []
+        for width in range(2, model.order + 1):
+            firsts, contexts, sums = _context_sums(model, width, grams, counts, tails)
+            keys = np.pad(grams[firsts, -width:-1], ((0, 0), (0, model.order - width)))
+            parts.append(pa.table([np.full(len(keys), width - 1), *keys.T, *sums], ["width", *context, *_SUMS]))
+            split = np.flatnonzero(heavy.holds(grams[firsts, -2:-1])[contexts])
+            if not len(split):
+                break
+            grams, counts = grams.take(split, axis=0), counts[split]
+            tails = {each: tails[each][split] for each in range(width, model.order + 1)}
+        return pa.concat_tables(parts)
+
+    answers = store(reply_from_tables(shards.mapInArrow(ask, PARCEL_SCHEMA), table_parcels(words, 1, address), [1]))
+    columns = [*(f"{name} long" for name in ["width", *context]), *(f"{name} double" for name in _SUMS)]
+    return store(shards.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, ", ".join(columns)))
+
+
+def _weights(parts: DataFrame, width: int, totals: DataFrame | int, share: _Share) -> DataFrame:
+    """The ``total`` and ``backoff`` weight of contexts of this width; ``totals`` are those of the next shorter ones.
+
+    A context whose counts are all trusted would free nothing and make every other word impossible. It counts one
+    more occurrence, and frees that.
+
+    The ``share`` is taken by a context's last word, which shorter ones hold too, so that it thins both sides of a join.
     """
-    context = level.ngrams.columns[:-1]
+    context = _words(width)
     in_pass = share(context[-1])
-    freed = F.sum(longer.freed_column())
+    freed = F.sum("freed")
     sums = (
-        _with_shorter(longer.ngrams.where(in_pass), level)
+        parts.where((F.col("width") == width) & in_pass)
         .groupBy(*context)
         .agg(
-            (F.sum("count") + (freed == 0).cast("long")).alias("total"),
+            (F.sum("total").cast("long") + (freed == 0).cast("long")).alias("total"),
             F.when(freed == 0, 1.0).otherwise(freed).alias("freed"),
             F.sum("shorter_kept").alias("shorter_kept"),
         )
@@ -193,8 +293,21 @@ def _with_weights(level: _Level, longer: _Level, totals: DataFrame | int, share:
         shorter_totals = totals.drop("count", "backoff").toDF(*context[1:], "shorter_total")
         sums = join_on(sums, shorter_totals.where(in_pass), context[1:])
     unclaimed = (F.col("shorter_total") - F.col("shorter_kept")) / F.col("shorter_total")
-    weights = sums.select(*context, "total", (F.col("freed") / F.col("total") / unclaimed).alias("backoff"))
-    return level.ngrams.where(in_pass).join(weights, context, "full").fillna(0)
+    return sums.select(*context, "total", (F.col("freed") / F.col("total") / unclaimed).alias("backoff"))
+
+
+def _store_weights(model: KatzModel, parts: DataFrame, words: DataFrame) -> None:
+    """Write the tables below the highest order. A word that nothing followed has zero as its total and weight."""
+    totals, piece = model.word_total, _piece(model.tokens, model.shards_per_half)
+    for width in range(1, model.order):
+        stored = []
+        for number, share in enumerate(_passes(model.tokens if width > 1 else model.vocabulary)):
+            weights = _weights(parts, width, totals, share)
+            if width == 1:
+                weights = words.where(share("word_1")).join(weights, "word_1", "full").fillna(0)
+            stored.append(write_table(weights, f"{model.folder}/order={width}/pass-{number}"))
+        # Longer contexts in the tables end in a heavy pivot.
+        totals = union_all(stored).where(F.col("total") > (piece if width == 1 else 0))
 
 
 def train_katz(documents: DataFrame, order: int = 2, text: str = "text", destination: str | None = None) -> KatzModel:
@@ -214,51 +327,155 @@ def train_katz(documents: DataFrame, order: int = 2, text: str = "text", destina
     StoragePath(spark, f"{folder}/frequent_words").create(frequent.astype("<u8").tobytes())
     if not destination:
         StoragePath(spark, folder).remove_at_exit()
+    store_longest = partial(write_table, folder=f"{folder}/order={order}")
     with scratch_tables(spark) as scratch:
-        levels = []
         with scratch_tables(spark) as while_counting:
             blocks = store_word_blocks(rows, "id", "text", frequent, while_counting)
-            for width in range(1, order + 1):
-                parcels = blocks.send(partial(_count_parcels, width=width, address=Address(0, shards_for(blocks.size))))
-                store = scratch if width < order else partial(write_table, folder=f"{folder}/order={order}")
-                levels.append(_Level.of(store(sum_by_key(parcels, _words(width)))))
-
-        words = levels[0]
-        freed = sum(amount * words.frequencies.get(count, 0) for count, amount in enumerate(words.freed))
-        totals = word_total = blocks.size + (freed == 0)
-        for width, (level, longer) in enumerate(pairwise(levels), start=1):
-            totals = union_all(
-                write_table(_with_weights(level, longer, totals, share), f"{folder}/order={width}/pass-{number}")
-                for number, share in enumerate(_passes(sum(longer.frequencies.values())))
-            )
-
-    discounts, vocabulary = [level.freed for level in levels], sum(words.frequencies.values())
-    model = KatzModel(folder, discounts, blocks.size, vocabulary, word_total, (freed or 1) / word_total)
+            shard_count = shards_for(blocks.size)
+            by_word = Address(0, shard_count)
+            counted = sum_by_key(blocks.send(partial(_count_parcels, width=1, address=by_word)), _words(1))
+            words = scratch(counted) if order > 1 else store_longest(counted)
+            tallies = [Counter(dict(words.groupBy(F.least("count", F.lit(LARGEST_DISCOUNTED + 2))).count().collect()))]
+            heavy = _find_heavy(blocks, words, order, by_word)
+            if order > 1:
+                by_pivot = PivotAddress(0, shard_count, _piece(blocks.size, shard_count), heavy)
+                shards = store_longest(_count_longest(blocks, order, by_pivot))
+                tallies += _frequencies(shards, order)
+
+        discounts, vocabulary = list(map(good_turing_freed, tallies)), tallies[0].total()
+        freed = sum(amount * tallies[0][count] for count, amount in enumerate(discounts[0]))
+        total = blocks.size + (freed == 0)
+        model = KatzModel(folder, discounts, blocks.size, vocabulary, total, (freed or 1) / total, shard_count)
+        if order > 1:
+            _store_weights(model, _shared_sums(model, shards, words, heavy, scratch), words)
+
+    StoragePath(spark, f"{folder}/heavy").create(heavy.entries.astype("<i8").tobytes())
     StoragePath(spark, f"{folder}/model.json").create_text(json.dumps(asdict(model)))
     return model
 
 
-def _questions(block: Block, order: int, width: int, address: Address) -> Iterator[pa.RecordBatch]:
-    grams, _, _ = _Tokens(block, order).grams(width)
-    yield make_parcels(address, block.number, grams, grams[:, :0])
+class _Lookup(NamedTuple):
+    """What blocks ask under one topic: the n-grams of this width that end at the positions which ``ends`` picks."""
+
+    address: Address | PivotAddress
+    width: int
+    ends: Callable[[Tokens], np.ndarray]
+
+    def questions(self, block: Block, order: int) -> Iterator[pa.RecordBatch]:
+        tokens = Tokens(block, order)
+        grams, _ = tokens.grams(self.width, self.ends(tokens))
+        yield make_parcels(self.address, block.number, grams, grams[:, :0])
+
+    def fill(self, columns: np.ndarray, tokens: Tokens, replies: pa.Table) -> None:
+        """Put each value of the answers into its row of ``columns``, at the positions that were asked about."""
+        if len(ends := self.ends(tokens)):
+            grams, ranks = tokens.grams(self.width, ends)
+            for column, values in zip(columns, read_replies(replies, self.address, grams).T, strict=True):
+                column[ends] = values[ranks]
+
 
+def _everywhere(tokens: Tokens) -> np.ndarray:
+    return np.arange(len(tokens.codes))
 
-def _scores(block: Block, replies: pa.Table, model: KatzModel, addresses: list[Address]) -> list[np.ndarray]:
-    tokens = _Tokens(block, model.order)
-    counts, contexts = {}, {}
-    for width, address in enumerate(addresses, start=1):
-        grams, ranks, windows = tokens.grams(width)
-        entries = read_replies(replies, address, grams)
-        counts[width] = entries[:, 0][ranks[windows]]
-        if width < model.order:
-            contexts[width + 1] = entries[:, 1:].take(ranks[windows - 1], axis=0).T
+
+def _heavy_pivots(heavy: Heavy, tokens: Tokens) -> np.ndarray:
+    pivots = tokens.places - 1
+    return pivots[heavy.holds(tokens.windows(1, pivots))]
+
+
+def _in_half(half: int, tokens: Tokens) -> np.ndarray:
+    return tokens.places[half_of(tokens.codes[tokens.places - 1]) == half]
+
+
+def _own_weights(model: KatzModel, heavy: Heavy, grams: np.ndarray, tails: dict) -> dict[int, tuple[np.ndarray, ...]]:
+    """By width from 3: a shard's contexts, each row's context, and their totals and weights; zero if they are split."""
+    # The weights of single words are in their table, so their counts are not needed here.
+    sums_of = partial(_context_sums, model, grams=grams, counts=tails[model.order], tails={1: 0, **tails})
+    firsts, contexts, (sums, freed, _) = sums_of(2)
+    whole, totals, levels = ~heavy.holds(grams[firsts, -2:-1])[contexts], sums + (freed == 0), {}
+    for width in range(3, model.order + 1):
+        firsts, longer, (sums, freed, shorter_kept) = sums_of(width)
+        shorter_totals, contexts, totals = totals[contexts[firsts]], longer, sums + (freed == 0)
+        unclaimed = (shorter_totals - shorter_kept) / shorter_totals
+        weights = np.divide((freed + (freed == 0)) / totals, unclaimed, out=np.zeros(len(sums)), where=whole[firsts])
+        levels[width] = grams.take(firsts, axis=0)[:, -width:-1], contexts, totals * whole[firsts], weights
+    return levels
+
+
+def _look_up(model: KatzModel, heavy: Heavy, keys: np.ndarray, shard: pa.Table) -> np.ndarray:
+    """For each n-gram, the counts of its tails from width 2, then the total and weight of their contexts from width 3.
+
+    Values are zero where a longer tail was seen, or a table holds them, so that most take a single byte.
+    """
+    order = model.order
+    values, waiting = np.zeros((3 * order - 5, len(keys)), np.int64), np.arange(len(keys))
+    if not len(shard):
+        return values
+    grams, tails = _contents(shard)
+    levels = _own_weights(model, heavy, grams, tails)
+    total_values, weight_values = values[order - 1 :: 2], values[order::2].view(np.float64)
+    for width in range(order, 1, -1):
+        rows = find_rows(keys[:, -width:], grams[:, -width:])
+        seen, unseen = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        answered, rows, waiting, keys = waiting[seen], rows[seen], waiting[unseen], keys.take(unseen, axis=0)
+        values[width - 2][answered] = tails[width][rows]
+        if width > 2:
+            known, contexts, totals, weights = levels[width]
+            total_values[width - 3][answered] = totals[contexts[rows]]
+            found = find_rows(keys[:, -width:-1], known)
+            total_values[width - 3][waiting] = np.append(totals, 0)[found]
+            weight_values[width - 3][waiting] = np.append(weights, 0)[found]
+    return values
+
+
+def _answers(model: KatzModel, heavy: Heavy, asked: pa.Table, shard: pa.Table) -> pa.Table:
+    if not len(asked):
+        return asked.select(["topic", "shard", "block", "values"])
+    keys = parcel_keys(asked)
+    values = _look_up(model, heavy, keys, shard)
+    # A heavy tail is split, so a new n-gram can reach a shard that holds none of it.
+    unseen = np.flatnonzero(values[model.order - 2] == 0)
+    for width, counts in zip(range(2, model.order), values):
+        counts[unseen] = np.maximum(counts[unseen], heavy.counts(hash_grams(keys[unseen, -width:])))
+    return reply_to(asked, values.T)
+
+
+def _reply_from_shards(questions: DataFrame, model: KatzModel, heavy: Heavy, half: int, copies: int) -> DataFrame:
+    """Answer for one half of the pivots. Blocks share out the ``copies`` of each shard, which bounds its questions."""
+    shards = model._stored(questions.sparkSession, model.order).where(F.col("block") % HALVES == half)
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy")
+    held = shards.select(F.col("block").cast("int").alias("shard"), copy, "size", "keys", "values")
+    asked = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+    groups = asked.groupBy("shard", "copy").cogroup(held.groupBy("shard", "copy"))
+    return groups.applyInArrow(lambda parcels, shard: _answers(model, heavy, parcels, shard), REPLY_SCHEMA)
+
+
+def _scores(
+    block: Block, replies: pa.Table, model: KatzModel, in_shards: list[_Lookup], in_tables: list[_Lookup]
+) -> list[np.ndarray]:
+    tokens, order = Tokens(block, model.order), model.order
+
+    def fetch(lookups: list[_Lookup], values: int) -> np.ndarray:
+        columns = np.zeros((values, len(tokens.codes)), np.int64)
+        for lookup in lookups:
+            lookup.fill(columns, tokens, replies)
+        return columns
+
+    words = fetch(in_tables[:1], 3 if order > 1 else 1)
+    counts, contexts = {1: words[0][tokens.places]}, {}
+    if order > 1:
+        answers = fetch(in_shards, 3 * order - 5).take(tokens.places, axis=1)
+        counts |= enumerate(answers[: order - 1], start=2)
+        contexts[2] = words[1:].take(tokens.places - 1, axis=1)
+        for lookup, whole in zip(in_tables[1:], answers[order - 1 :].reshape(-1, 2, len(tokens.places)), strict=True):
+            contexts[lookup.width + 1] = whole | fetch([lookup], 2).take(tokens.places - 1, axis=1)
 
     smoothed_total = model.tokens + BASELINE_PSEUDOCOUNT * (model.vocabulary + 1)
     return [
         block.lengths + 1,
         row_sums(counts[1] > 0, tokens.bounds),
         row_sums(np.log10((counts[1] + BASELINE_PSEUDOCOUNT) / smoothed_total), tokens.bounds),
-        row_sums(np.log10(_probabilities(model, model.order, counts, contexts)), tokens.bounds),
+        row_sums(np.log10(_probabilities(model, order, counts, contexts)), tokens.bounds),
     ]
 
 
@@ -283,16 +500,26 @@ def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id
     """
     spark = documents.sparkSession
     frequent = np.frombuffer(StoragePath(spark, f"{model.folder}/frequent_words").read(), "<u8")
+    heavy = Heavy(np.frombuffer(StoragePath(spark, f"{model.folder}/heavy").read(), "<i8").reshape(-1, 2))
     with scratch_tables(spark) as store:
         blocks = store_word_blocks(documents, id_column, text, frequent, store)
-        addresses = [Address(topic, shards_for(max(blocks.size, model.tokens))) for topic in range(model.order)]
-        # Storing an order's replies frees its shuffles. The longest n-grams have the largest, and so go first.
-        answered = []
-        for width, address in reversed(list(enumerate(addresses, start=1))):
-            questions = blocks.send(partial(_questions, order=model.order, width=width, address=address))
-            entries = table_parcels(model.table(spark, width), width, address)
-            answered.append(store(reply_from_tables(questions, entries, [*[3] * (model.order - 1), 1])))
-        replies, conclude = union_all(answered), partial(_scores, model=model, addresses=addresses)
+        shard_count = shards_for(max(blocks.size, model.tokens))
+        # Storing a topic's replies frees its shuffles. The longest n-grams have the largest, and so go first.
+        in_shards, in_tables, answered = [], [], []
+        for half in range(HALVES if model.order > 1 else 0):
+            piece, copies = _piece(model.tokens, model.shards_per_half), max(shard_count // model.shards_per_half, 1)
+            address = PivotAddress(model.order + half, model.shards_per_half, piece, heavy)
+            in_shards.append(lookup := _Lookup(address, model.order, partial(_in_half, half)))
+            questions = blocks.send(partial(lookup.questions, order=model.order))
+            answered.append(store(_reply_from_shards(questions, model, heavy, half, copies)))
+        value_widths = [3, *[2] * (model.order - 2)] if model.order > 1 else [1]
+        for topic in range(len(value_widths)):
+            ends = partial(_heavy_pivots, heavy) if topic else _everywhere
+            in_tables.append(lookup := _Lookup(Address(topic, shard_count), topic + 1, ends))
+            questions = blocks.send(partial(lookup.questions, order=model.order))
+            entries = table_parcels(model.table(spark, lookup.width), lookup.width, lookup.address)
+            answered.append(store(reply_from_tables(questions, entries, value_widths)))
+        replies, conclude = union_all(answered), partial(_scores, model=model, in_shards=in_shards, in_tables=in_tables)
         scores = []
         for share in _passes(blocks.size):
             own = replace(blocks, table=blocks.table.where(share("block")))

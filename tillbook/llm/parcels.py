@@ -43,9 +43,14 @@ def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all rows of ``pack_numbers``, end to end."""
     data, _ = joined_bytes(packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed)
     places = np.flatnonzero(data < 128)
-    numbers = data[places].astype(np.int64)
-    unfinished = np.flatnonzero(data[places - 1] > 127)
-    places = places[unfinished] - 1
+    # A number's last three bytes are joined at every position at once, which is quicker than picking them out.
+    earlier = np.pad(data, (3, 0))
+    second = earlier[2:-1] >> 7
+    third = second & earlier[1:-2] >> 7
+    two = data.astype(np.uint16) << second * 7 | earlier[2:-1] & second * 127
+    numbers = (two.astype(np.uint32) << third * 7 | earlier[1:-2] & third * 127).take(places).astype(np.int64)
+    unfinished = np.flatnonzero((third & earlier[:-3] >> 7).view(bool).take(places))
+    places = places[unfinished] - 3
     while len(unfinished):
         numbers[unfinished] = numbers[unfinished] << 7 | data[places] & 127
         longer = np.flatnonzero(data[places - 1] > 127)
@@ -67,14 +72,22 @@ def make_parcels(address: Address, block: int, keys: np.ndarray, values: np.ndar
     """Parcels of the rows of ``keys`` and ``values``. They are smallest if the keys ascend by their first column."""
     shards = address.shards(keys)
     order = stable_order(shards)
-    shards, keys, values = shards[order], keys.take(order, axis=0), values.take(order, axis=0)
+    return _parcels(address.topic, block, shards[order], keys.take(order, axis=0), values.take(order, axis=0))
+
+
+def single_parcel(block: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """All rows of ``keys`` and ``values`` in one parcel, to be stored."""
+    return _parcels(0, block, np.zeros(len(keys), np.int8), keys.copy(), values)
+
+
+def _parcels(topic: int, block: int, shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     firsts = np.flatnonzero(np.diff(shards, prepend=-1))
     bounds = np.append(firsts, len(keys))
     steps = np.diff(keys[:, 0], prepend=0)
     steps[firsts] = keys[firsts, 0]
     keys[:, 0] = steps
     columns = {
-        "topic": np.full(len(firsts), address.topic, np.int32),
+        "topic": np.full(len(firsts), topic, np.int32),
         "shard": shards[firsts].astype(np.int32),
         "block": np.full(len(firsts), block),
         "size": np.diff(bounds),
@@ -84,7 +97,8 @@ def make_parcels(address: Address, block: int, keys: np.ndarray, values: np.ndar
     return pa.record_batch(columns)
 
 
-def _keys(parcels: pa.Table) -> np.ndarray:
+def parcel_keys(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The keys of all parcels, one to a row."""
     sizes = parcels["size"].to_numpy()
     keys = unpack_numbers(parcels["keys"]).reshape(sizes.sum(), -1)
     running = bounds_of(keys[:, 0])
@@ -107,7 +121,8 @@ def _by_shard(parcels: DataFrame) -> GroupedData:
     return parcels.groupBy("topic", "shard")
 
 
-def _reply(parcels: pa.Table, values: np.ndarray) -> pa.Table:
+def reply_to(parcels: pa.Table, values: np.ndarray) -> pa.Table:
+    """Replies that answer each of the ``parcel_keys`` with its row of ``values``."""
     packed = pack_numbers(values.ravel(), bounds_of(parcels["size"].to_numpy()) * values.shape[1])
     return parcels.select(["topic", "shard", "block"]).append_column("values", packed)
 
@@ -117,7 +132,7 @@ def sum_by_key(parcels: DataFrame, key_names: Sequence[str]) -> DataFrame:
     names = [*key_names, "count"]
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys = _keys(shard)
+        keys = parcel_keys(shard)
         firsts, ranks = rank_rows([repeated_ranks(column) for column in keys.T])
         return pa.table([*keys[firsts].T, np.bincount(ranks, unpack_numbers(shard["values"])).astype(np.int64)], names)
 
@@ -128,8 +143,8 @@ def reply_with_sums(parcels: DataFrame) -> DataFrame:
     """Answer each key of one column with the sum of the values that all blocks sent with it."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        _, ranks = dense_ranks(_keys(shard)[:, 0])
-        return _reply(shard, np.bincount(ranks, unpack_numbers(shard["values"])).astype(np.int64)[ranks, None])
+        _, ranks = dense_ranks(parcel_keys(shard)[:, 0])
+        return reply_to(shard, np.bincount(ranks, unpack_numbers(shard["values"])).astype(np.int64)[ranks, None])
 
     return _by_shard(parcels).applyInArrow(add_up, REPLY_SCHEMA)
 
@@ -160,10 +175,11 @@ def reply_from_tables(questions: DataFrame, entries: DataFrame, value_widths: Se
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asked):
             return asked.select(["topic", "shard", "block", "values"])
-        keys = _keys(asked)
+        keys = parcel_keys(asked)
         values = unpack_numbers(held["values"]).reshape(-1, value_widths[asked["topic"][0].as_py()])
-        index = HashTable.of(hash_rows(_keys(held) if len(held) else keys[:0]), np.arange(len(values), dtype=np.int32))
-        return _reply(asked, np.pad(values, ((0, 1), (0, 0))).take(index.get(hash_rows(keys)), axis=0))
+        known = parcel_keys(held) if len(held) else keys[:0]
+        index = HashTable.of(hash_rows(known), np.arange(len(values), dtype=np.int32))
+        return reply_to(asked, np.pad(values, ((0, 1), (0, 0))).take(index.get(hash_rows(keys)), axis=0))
 
     return _by_shard(questions).cogroup(_by_shard(entries)).applyInArrow(look_up, REPLY_SCHEMA)
 
