@@ -5,6 +5,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.by_hand import control_totals
@@ -16,7 +17,7 @@ from tillbook.operators.partitioning import ROWS_PER_TASK_SETTING
 from tillbook.plans.models import analytics_transactions
 from tillbook.schema import DELIVERY_COLUMNS
 from tillbook.sources import intake, tables
-from tillbook.storage.versions import Version
+from tillbook.storage.versions import Change, Version
 from tillbook.streaming import daily, jobs, refresh, sinks, sql
 
 FILES = samples.awkward_files()
@@ -109,3 +110,19 @@ def test_publication_takes_in_its_history_in_tasks_of_bounded_size(spark, config
     assert_same_rows(published.read("product_performance").select("completed_orders", "known_customers"), [(2_000, 1)])
     files = tmp_path.glob("data/*/product_totals_counted-*/*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) < 500
+
+
+def test_publication_reduces_the_described_lines_once_for_products_and_quality(spark, tmp_path):
+    readings = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(description):
+        readings.add(1)
+        return description
+
+    lines = samples.line_model(spark, samples.SHOP).withColumn("description", counted("description"))
+    with Change(spark, str(tmp_path)) as change:
+        refresh.republish(change, lines)
+    for report in ("product_performance", "data_quality_summary"):
+        assert_same_rows(change.read(report), samples.SHOP_REPORTS[report])
+    assert readings.value == len(samples.SHOP)

@@ -49,16 +49,17 @@ class RunningTotals:
         """The report as it stands in a version."""
         return self.after_reading(RevisedTable(self.table, self.keys).read(version))
 
-    def merge(self, change: Change, transactions: DataFrame) -> None:
-        """Fold lines into the table, creating it if need be."""
+    def merge(self, change: Change, transactions: DataFrame, summary: DataFrame | None = None) -> None:
+        """Fold lines into the table, creating it if need be. A ``summary`` of them at hand stands for ``summarize``."""
         touched = change.partitions_of(self.table, transactions) if self.table in change else None
-        additions = self.summarize(transactions)
+        additions = self.summarize(transactions) if summary is None else summary
         if self.distinct_counts:
             additions = union_all([additions, self._count_new_values(change, transactions, touched)])
         if self.many_keys:
             table = RevisedTable(self.table, self.keys)
             if touched:
-                stored = table.rows_for(change, lookup_table(transactions.select(*self.keys).distinct()))
+                keys = (transactions if summary is None else summary).select(*self.keys).distinct()
+                stored = table.rows_for(change, lookup_table(keys))
                 additions = additions.unionByName(stored.select(*additions.columns))
             table.revise(change, self._fold(additions))
         elif touched is None:

@@ -189,7 +189,8 @@ def data_quality_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _quality_report(entries: DataFrame) -> DataFrame:
+def quality_totals(entries: DataFrame) -> DataFrame:
+    """``data_quality_summary``, from ``models.product_entries`` that are already at hand."""
     return entries.agg(
         *measures.row_class_counts("line_count"),
         *measures.quality_defect_counts(merged=True),
@@ -257,7 +258,7 @@ def run_all_reports(lines: DataFrame, ordered: bool = True) -> dict[str, DataFra
         "product_performance": _product_report(entries, transactions),
         "country_performance": _market_report(documents),
         "customer_monthly": customer_totals(models.document_orders(documents)),
-        "data_quality_summary": _quality_report(entries),
+        "data_quality_summary": quality_totals(entries),
     }
     return {name: REPORTS[name].ordered(rows) if ordered else rows for name, rows in reports.items()}
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from tillbook.incremental import orders, totals
 from tillbook.plans import models
+from tillbook.plans.reports import product_totals, quality_totals
 from tillbook.publishing.publication import stage_publication
 from tillbook.session import concurrently
 from tillbook.storage.versions import Change
-from tillbook.storage.workspace import checkpoint
+from tillbook.storage.workspace import checkpoint_all
 
 
 def republish(change: Change, transactions: DataFrame) -> None:
@@ -18,10 +19,12 @@ def republish(change: Change, transactions: DataFrame) -> None:
 
     Totals and publication are one change, so a refusal leaves both as they were.
     """
-    documents = checkpoint(models.documents(transactions, "transaction_month", "country"))
+    documents, entries = checkpoint_all(
+        models.documents(transactions, "transaction_month", "country"), models.product_entries(transactions)
+    )
     merges = [
-        partial(totals.PRODUCT_TOTALS.merge, change, transactions),
-        partial(totals.QUALITY_TOTALS.merge, change, transactions),
+        partial(totals.PRODUCT_TOTALS.merge, change, transactions, product_totals(entries)),
+        partial(totals.QUALITY_TOTALS.merge, change, transactions, quality_totals(entries)),
         partial(totals.KPI_TOTALS.merge, change, documents),
         partial(totals.MONTHLY_TOTALS.merge, change, documents),
         partial(totals.COUNTRY_TOTALS.merge, change, documents),
