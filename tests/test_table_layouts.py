@@ -1,11 +1,13 @@
 """However a table's files are laid out, jobs give the whole answer or name the file that they refuse."""
 
-from collections import namedtuple
+from collections import Counter, namedtuple
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.comparison import assert_same_rows, rows_of
@@ -14,8 +16,8 @@ from tillbook.errors import SchemaError, SourceError
 from tillbook.plans.jobs import kpi_summary
 from tillbook.publishing.jobs import audit_reports, export_reports_from_store, refresh_publication
 from tillbook.schema import DELIVERY_COLUMNS, OBJECT_SCHEMA
+from tillbook.sources import datasets, tables
 from tillbook.sources import jobs as source_jobs
-from tillbook.sources import tables
 from tillbook.sources.jobs import union_batches
 from tillbook.storage.versions import Version
 from tillbook.streaming import sinks
@@ -138,3 +140,27 @@ def test_folder_for_each_delivery_does_not_cost_a_task_for_each(spark, tmp_path,
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.__name__))
     stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < 60
+
+
+@pytest.mark.parametrize("job", [source_jobs.scan_object_store])
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, configure, job):
+    configure({"spark.sql.files.maxPartitionBytes": "16m"})
+    keys = [f"curated/{number % 7}/data-{number}.parquet" for number in range(600)]
+    objects = [BUCKET[0]._replace(object_key=key) for key in keys]
+    lines = job(spark, write_bucket(tmp_path, {"a.parquet": ALL}, objects))
+    assert sorted(line.object_key for line in lines.collect()) == sorted(keys)
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_large_and_hidden_files_among_small_ones_are_read_once_and_apart(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    small = {f"small-{number}.parquet": slice(1) for number in range(20)} | {"_hidden.parquet": slice(1)}
+    large = {f"large-{number}.parquet": ALL for number in range(5)}
+    folder = Path(tables.table_path(write_layout(tmp_path, small | large), tables.HISTORY))
+    monkeypatch.setattr(datasets, "_SMALL_FILES_PER_TASK", 10)
+    monkeypatch.setattr(datasets, "_SMALL_FILE_BYTES", (folder / "large-0.parquet").stat().st_size)
+    lines = datasets.scan_parquet_tree(spark, folder, "data").traced_lines
+    read = lines.select("object_key", F.spark_partition_id()).collect()
+    assert Counter(key for key, _ in read) == {key: len(SHOP[rows]) for key, rows in (small | large).items()}
+    assert len({task for key, task in read if key in large}) == len(large)
+    assert len({task for key, task in read if key.startswith("small")}) == spark.sparkContext.defaultParallelism
