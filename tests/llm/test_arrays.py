@@ -1,11 +1,14 @@
 """The array building blocks against plain Python."""
 
+import tracemalloc
+from itertools import pairwise
+
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import components, documents
-from tillbook.llm import arrays, parcels
+from tillbook.llm import arrays, parcels, word_blocks
 from tillbook.llm.sampling import sample_texts
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)
@@ -18,6 +21,41 @@ def test_packed_numbers_come_back(rows):
     assert [parcels.unpack_numbers(packed[at : at + 1]).tolist() for at in range(len(rows))] == rows
 
 
+def seven_bits_to_a_byte(number):
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + seven_bits_to_a_byte(number >> 7)
+
+
+def test_packed_bytes_do_not_depend_on_where_slices_end():
+    size = arrays.SLICE_ROWS
+    hashes = arrays.mix(np.arange(3 * size))
+    numbers = (hashes >> hashes % 64).tolist() + [2**bits - less for bits in range(64) for less in (0, 1)]
+    bounds = [0, 0, 5, size - 1, size, size, size + 1, 3 * size, len(numbers), len(numbers)]
+    packed = parcels.pack_numbers(np.array(numbers, np.uint64), np.array(bounds))
+    expected = [b"".join(map(seven_bits_to_a_byte, numbers[start:end])) for start, end in pairwise(bounds)]
+    assert packed.to_pylist() == expected
+    assert parcels.unpack_numbers(packed).view(np.uint64).tolist() == numbers
+
+
+def test_packing_and_unpacking_need_little_memory_beside_their_results():
+    numbers = np.arange(2_000_000) % 20_000
+    tracemalloc.start()
+    try:
+        found = parcels.unpack_numbers(parcels.pack_numbers(numbers, np.array([0, len(numbers)])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (found == numbers).all()
+    assert peak < 1.5 * numbers.nbytes
+
+
+def test_rarer_words_do_not_push_the_commonest_out_of_their_slots():
+    frequent = arrays.mix(np.arange(340_000))
+    table = word_blocks._code_table(frequent)
+    assert (table.get(frequent) == np.arange(len(frequent)) + word_blocks.END + 1).all()
+    first_probes = frequent[:1_000] * arrays.GOLDEN >> 64 - table._slot_bits
+    assert (table._slots(frequent[:1_000]) == first_probes).mean() > 0.99
+
+
 @given(st.lists(st.lists(st.sampled_from([b"", b"\0", b"a", b"12345678", b"abcdefgh"])).map(b"".join)))
 def test_spans_hash_alike_only_if_they_are_equal(spans):
     bounds = arrays.bounds_of([len(span) for span in spans])

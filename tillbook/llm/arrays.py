@@ -1,5 +1,7 @@
 """Whole-array building blocks of the tasks: ragged rows, ranking, hashing and hash tables."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,19 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Working arrays of this many rows stay in the processor's cache, and their memory is used again.
+SLICE_ROWS = 1 << 15
+
+
+def in_slices(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """The result of a function that treats each row on its own, computed ``SLICE_ROWS`` at a time."""
+    first = function(rows[:SLICE_ROWS])
+    results = np.empty((len(rows), *first.shape[1:]), first.dtype)
+    results[:SLICE_ROWS] = first
+    for at in range(SLICE_ROWS, len(rows), SLICE_ROWS):
+        results[at : at + SLICE_ROWS] = function(rows[at : at + SLICE_ROWS])
+    return results
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of these sizes start when laid end to end, and where the last ends."""

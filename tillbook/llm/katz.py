@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import row_sums, stable_order
+from tillbook.llm.arrays import in_slices, row_sums, stable_order
 from tillbook.llm.kernels import ship_library
 from tillbook.llm.ngrams import (
     HALVES,
     Heavy,
     PivotAddress,
     Tokens,
+    count_words,
     distinct_words,
     find_rows,
     group_hashes,
@@ -44,6 +45,7 @@ from tillbook.llm.parcels import (
     PARCEL_SCHEMA,
     REPLY_SCHEMA,
     Address,
+    locate_replies,
     make_parcels,
     parcel_keys,
     read_replies,
@@ -169,9 +171,9 @@ def _count_parcels(
     ends = tokens.places
     if among:
         for back in range(2):
-            ends = ends[among.holds(tokens.windows(width - 1, ends - back))]
-    grams, ranks = tokens.grams(width, ends)
-    return [make_parcels(address, block.number, grams, np.bincount(ranks)[:, None])]
+            ends = tokens.among(among, width - 1, ends - back) + back
+    grams, counts = tokens.counted(width, ends)
+    return [make_parcels(address, block.number, grams, counts[:, None])]
 
 
 def _find_heavy(blocks: WordBlocks, words: DataFrame, order: int, address: Address) -> Heavy:
@@ -244,7 +246,7 @@ def _shared_sums(model: KatzModel, shards: DataFrame, words: DataFrame, heavy: H
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_row(batches):
-            last, _ = distinct_words(parcel_keys(shard)[:, -1])
+            last, _ = count_words(parcel_keys(shard)[:, -1])
             yield make_parcels(address, shard["block"][0].as_py(), last, last[:, :0])
 
     def add_up(shard: pa.Table, replies: pa.Table) -> pa.Table:
@@ -363,15 +365,21 @@ class _Lookup(NamedTuple):
 
     def questions(self, block: Block, order: int) -> Iterator[pa.RecordBatch]:
         tokens = Tokens(block, order)
-        grams, _ = tokens.grams(self.width, self.ends(tokens))
+        grams, _ = tokens.counted(self.width, self.ends(tokens))
         yield make_parcels(self.address, block.number, grams, grams[:, :0])
 
-    def fill(self, columns: np.ndarray, tokens: Tokens, replies: pa.Table) -> None:
-        """Put each value of the answers into its row of ``columns``, at the positions that were asked about."""
-        if len(ends := self.ends(tokens)):
-            grams, ranks = tokens.grams(self.width, ends)
-            for column, values in zip(columns, read_replies(replies, self.address, grams).T, strict=True):
-                column[ends] = values[ranks]
+
+def _fetch(lookups: list[_Lookup], values: int, tokens: Tokens, replies: pa.Table) -> Callable:
+    """A function from positions to their answers, with a row for each value; zeros where nothing was asked."""
+    answers, rows = [np.zeros((1, values), np.int64)], np.zeros(len(tokens.codes), np.int32)
+    for lookup in lookups:
+        if len(ends := lookup.ends(tokens)):
+            grams, ends, ranks = tokens.grams(lookup.width, ends)
+            received, places = locate_replies(replies, lookup.address, grams)
+            rows[ends] = (places.astype(np.int32) + sum(map(len, answers))).take(ranks)
+            answers.append(received)
+    table = np.concatenate(answers)
+    return lambda positions: table.take(rows.take(positions), axis=0).T
 
 
 def _everywhere(tokens: Tokens) -> np.ndarray:
@@ -379,12 +387,11 @@ def _everywhere(tokens: Tokens) -> np.ndarray:
 
 
 def _heavy_pivots(heavy: Heavy, tokens: Tokens) -> np.ndarray:
-    pivots = tokens.places - 1
-    return pivots[heavy.holds(tokens.windows(1, pivots))]
+    return tokens.among(heavy, 1, tokens.places - 1)
 
 
 def _in_half(half: int, tokens: Tokens) -> np.ndarray:
-    return tokens.places[half_of(tokens.codes[tokens.places - 1]) == half]
+    return tokens.places.compress(in_slices(lambda some: half_of(tokens.codes.take(some - 1)) == half, tokens.places))
 
 
 def _own_weights(model: KatzModel, heavy: Heavy, grams: np.ndarray, tails: dict) -> dict[int, tuple[np.ndarray, ...]]:
@@ -454,29 +461,24 @@ def _scores(
     block: Block, replies: pa.Table, model: KatzModel, in_shards: list[_Lookup], in_tables: list[_Lookup]
 ) -> list[np.ndarray]:
     tokens, order = Tokens(block, model.order), model.order
-
-    def fetch(lookups: list[_Lookup], values: int) -> np.ndarray:
-        columns = np.zeros((values, len(tokens.codes)), np.int64)
-        for lookup in lookups:
-            lookup.fill(columns, tokens, replies)
-        return columns
-
-    words = fetch(in_tables[:1], 3 if order > 1 else 1)
-    counts, contexts = {1: words[0][tokens.places]}, {}
-    if order > 1:
-        answers = fetch(in_shards, 3 * order - 5).take(tokens.places, axis=1)
-        counts |= enumerate(answers[: order - 1], start=2)
-        contexts[2] = words[1:].take(tokens.places - 1, axis=1)
-        for lookup, whole in zip(in_tables[1:], answers[order - 1 :].reshape(-1, 2, len(tokens.places)), strict=True):
-            contexts[lookup.width + 1] = whole | fetch([lookup], 2).take(tokens.places - 1, axis=1)
-
+    fetch = partial(_fetch, tokens=tokens, replies=replies)
+    words, longest = fetch(in_tables[:1], 3 if order > 1 else 1), fetch(in_shards, max(3 * order - 5, 0))
+    split = {lookup.width + 1: fetch([lookup], 2) for lookup in in_tables[1:]}
     smoothed_total = model.tokens + BASELINE_PSEUDOCOUNT * (model.vocabulary + 1)
-    return [
-        block.lengths + 1,
-        row_sums(counts[1] > 0, tokens.bounds),
-        row_sums(np.log10((counts[1] + BASELINE_PSEUDOCOUNT) / smoothed_total), tokens.bounds),
-        row_sums(np.log10(_probabilities(model, order, counts, contexts)), tokens.bounds),
-    ]
+
+    def token_scores(places: np.ndarray) -> np.ndarray:
+        counts, contexts = {1: words(places)[0]}, {}
+        if order > 1:
+            answers = longest(places)
+            counts |= enumerate(answers[: order - 1], start=2)
+            contexts[2] = words(places - 1)[1:]
+            for width, whole in zip(split, answers[order - 1 :].reshape(-1, 2, len(places)), strict=True):
+                contexts[width] = whole | split[width](places - 1)
+        base = np.log10((counts[1] + BASELINE_PSEUDOCOUNT) / smoothed_total)
+        return np.column_stack([counts[1] > 0, base, np.log10(_probabilities(model, order, counts, contexts))])
+
+    known, base, score = (row_sums(column, tokens.bounds) for column in in_slices(token_scores, tokens.places).T)
+    return [block.lengths + 1, known.astype(np.int64), base, score]
 
 
 def _probabilities(model: KatzModel, order: int, counts: dict, contexts: dict) -> np.ndarray:

@@ -5,48 +5,68 @@ words, and everything that follows every context, so the longest n-grams alone h
 for one shard is heavy: a heavy pivot is split by the word after it, and a heavy tail by the word before it.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.arrays import HashTable, bounds_of, mix, ranges, stable_order
+from tillbook.llm.arrays import HashTable, bounds_of, in_slices, mix
 from tillbook.llm.word_blocks import END, PADDING, Block
 
 # Pivots fall into two halves that share no shard, so that one half can be shuffled after the other.
 HALVES = 2
 
-_LAST_LEADING = (1 << 19) - 1
-_HASH_BITS, _SIEVE_BITS = 22, 20
+_LEADING_BITS, _SIEVE_BITS = 19, 20
+_LAST_LEADING = (1 << _LEADING_BITS) - 1
 
 
 def hash_grams(grams: np.ndarray) -> np.ndarray:
     """A multiply-shift hash of each row. It is cheaper than ``hash_rows``, but only its high bits are well mixed."""
     width = grams.shape[1]
     factors = mix(np.arange(width + 1) + (width << 32)) | 1
-    hashes = np.full(len(grams), factors[-1])
-    for column, factor in zip(grams.T, factors[:-1], strict=True):
-        hashes += column.view(np.uint64) * factor
-    return hashes
 
+    def hashes_of(rows: np.ndarray) -> np.ndarray:
+        hashes = np.full(len(rows), factors[-1])
+        for column, factor in zip(rows.T, factors[:-1], strict=True):
+            hashes += column.view(np.uint64) * factor
+        return hashes
 
-def _runs(ordered: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    fresh = np.ones(len(order), bool)
+    return in_slices(hashes_of, grams)
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    fresh = np.ones(len(ordered), bool)
     fresh[1:] = ordered[1:] != ordered[:-1]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(fresh) - 1
-    return order[fresh], ranks
+    return np.flatnonzero(fresh)
+
+
+def _run_numbers(starts: np.ndarray, size: int) -> np.ndarray:
+    numbers = np.zeros(size, np.int64)
+    numbers[starts[1:]] = 1
+    return np.cumsum(numbers, out=numbers)
+
+
+def _by_high_bits(keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The positions in the order of their keys, whose low bits they replace. The keys are overwritten."""
+    low = np.uint64((1 << int(positions.max(initial=0)).bit_length()) - 1)
+    keys &= ~low
+    keys |= positions.view(np.uint64)
+    keys.sort()
+    keys &= low
+    return keys.view(np.int64)
 
 
 def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first position of each distinct hash, and which of them each position holds."""
-    bits = len(hashes).bit_length()
-    order = (np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)) & (1 << bits) - 1).view(np.int64)
+    order = _by_high_bits(hashes.copy(), np.arange(len(hashes)))
     ordered = hashes.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         exact = np.argsort(ordered, kind="stable")
         ordered, order = ordered[exact], order[exact]
-    return _runs(ordered, order)
+    starts, ranks = _run_starts(ordered), ordered.view(np.int64)
+    ranks[order] = _run_numbers(starts, len(order))
+    return order.take(starts), ranks
 
 
 def group_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +79,12 @@ def group_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return examples, ranks
 
 
+def count_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in ascending order, one to a row, and how often each stands."""
+    words, counts = np.unique(codes, return_counts=True)
+    return words[:, None], counts
+
+
 def distinct_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words in ascending order, one to a row, and which of them each position holds."""
     slots = leading(codes)
@@ -96,24 +122,45 @@ class Tokens:
     """A block's padded tokens. ``places`` are those to predict, and ``bounds`` groups them by document."""
 
     def __init__(self, block: Block, order: int):
-        starts = bounds_of(block.lengths + order)[:-1] + order - 1
-        self.places, self.bounds = ranges(starts, block.lengths + 1), bounds_of(block.lengths + 1)
-        self.codes = np.full(self.places[-1] + 1, PADDING)
-        self.codes[self.places] = np.insert(block.words, np.cumsum(block.lengths), END)
+        padded, self.bounds = bounds_of(block.lengths + order), bounds_of(block.lengths + 1)
+        filled = np.ones(padded[-1], bool)
+        filled[padded[:-1, None] + np.arange(order - 1)] = False
+        self.places, self.codes = np.flatnonzero(filled), np.full(len(filled), PADDING)
+        self.codes[padded[1:] - 1], filled[padded[1:] - 1] = END, False
+        self.codes[filled] = block.words
 
     def windows(self, width: int, ends: np.ndarray) -> np.ndarray:
         """The n-grams that end at these positions, one to a row."""
-        return np.stack([self.codes[ends - back] for back in reversed(range(width))]).T
+        return self.codes.take(ends + np.arange(1 - width, 1)[:, None]).T
 
-    def grams(self, width: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``windows`` with all but a stray few repeats merged, and which of them ends at each position."""
+    def among(self, heavy: "Heavy", width: int, ends: np.ndarray) -> np.ndarray:
+        """Those of the positions at which a heavy n-gram ends."""
+        return ends.compress(in_slices(lambda some: heavy.holds(self.windows(width, some)), ends))
+
+    def counted(self, width: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``windows`` with all but a stray few repeats merged, and how many each stands for."""
+        if width == 1:
+            return count_words(self.codes.take(ends))
+        grams, ends, starts = self._merged(width, ends)
+        return grams, np.diff(starts, append=len(ends))
+
+    def grams(self, width: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams of ``counted``, the positions in some order, and which n-gram ends at each."""
         if width == 1:
-            return distinct_words(self.codes[ends])
-        windows = self.windows(width, ends)
-        hashes = hash_grams(windows)
-        order = stable_order(leading(windows[:, 0]) << _HASH_BITS | (hashes >> 64 - _HASH_BITS).view(np.int64))
-        firsts, ranks = _runs(hashes.take(order), order)
-        return np.column_stack([column.take(firsts) for column in windows.T]), ranks
+            words, ranks = distinct_words(self.codes.take(ends))
+            return words, ends, ranks
+        grams, ends, starts = self._merged(width, ends)
+        return grams, ends, _run_numbers(starts, len(ends))
+
+    def _merged(self, width: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def sort_keys(some: np.ndarray) -> np.ndarray:
+            windows = self.windows(width, some)
+            return leading(windows[:, 0]).view(np.uint64) << 64 - _LEADING_BITS | hash_grams(windows) >> _LEADING_BITS
+
+        ends = _by_high_bits(in_slices(sort_keys, ends), ends)
+        windows = in_slices(partial(self.windows, width), ends)
+        starts = _run_starts(hash_grams(windows))
+        return windows.take(starts, axis=0), ends, starts
 
 
 class Heavy:
@@ -129,6 +176,9 @@ class Heavy:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The count behind each hash, or -1 where it is not heavy."""
+        return in_slices(self._counts, hashes)
+
+    def _counts(self, hashes: np.ndarray) -> np.ndarray:
         counts = np.full(len(hashes), -1)
         passing = np.flatnonzero(self._sieve[(hashes >> self._shift).view(np.int64)])
         counts[passing] = self._table.get(hashes[passing])
@@ -147,6 +197,9 @@ class PivotAddress(NamedTuple):
     heavy: Heavy
 
     def shards(self, keys: np.ndarray) -> np.ndarray:
+        return in_slices(self._shards, keys)
+
+    def _shards(self, keys: np.ndarray) -> np.ndarray:
         hashes = hash_grams(keys[:, -2:-1])
         counts, slots = self.heavy.counts(hashes), (mix(hashes) >> 32).view(np.int64)
         split = np.flatnonzero(counts > 0)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from tillbook.llm.arrays import HashTable, bounds_of, dense_ranks, hash_rows, repeated_ranks, stable_order
+from tillbook.llm.arrays import SLICE_ROWS, HashTable, bounds_of, dense_ranks, hash_rows, repeated_ranks, stable_order
 from tillbook.llm.kernels import joined_bytes, split_bytes
 
 PARCEL_SCHEMA = "topic int, shard int, block long, size long, keys binary, values binary"
@@ -23,38 +23,63 @@ REPLY_SCHEMA = "topic int, shard int, block long, values binary"
 _ENTRIES_AT_ONCE = 1 << 18
 
 
+def _pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of unsigned integers, and where each integer ends. Most take no more than three."""
+    large = np.flatnonzero(numbers >= 1 << 21)
+    low, high = numbers.astype(np.uint32), numbers.take(large)
+    low[large] |= 1 << 21
+    sources = [low] * 3 + [high] * ((int(high.max(initial=0)).bit_length() + 6) // 7 - 3)
+    more = [(source >= 128 << 7 * place).view(np.uint8) for place, source in enumerate(sources)]
+    sizes = sum(more[:3], 1).astype(np.int64)
+    sizes[large] += sum(more[3:])
+    ends = np.cumsum(sizes)
+    data, starts = np.empty(ends[-1] + len(sources), np.uint8), ends - sizes
+    large_starts = starts.take(large)
+    # High bytes go first, so that those which a shorter number lacks are overwritten by the numbers after it.
+    for place in reversed(range(len(sources))):
+        digits = (sources[place] >> 7 * place).astype(np.uint8) | more[place] * 128
+        data[place:][starts if place < 3 else large_starts] = digits
+    return data[: ends[-1]], ends
+
+
 def pack_numbers(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each stretch of 64-bit integers as bytes, seven bits to a byte, the lowest first."""
-    rest = numbers.view(np.uint64)
-    sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << bits
-    starts = bounds_of(sizes)
-    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(rest):
-        more = rest > 127
-        data[places] = rest.astype(np.uint8) | more.view(np.uint8) << 7
-        longer = np.flatnonzero(more)
-        places, rest = places[longer] + 1, rest[longer] >> 7
-    return split_bytes(data, starts[bounds])
+    parts, offsets, size = [np.empty(0, np.uint8)], np.zeros(len(bounds), np.int64), 0
+    for at in range(0, len(numbers), SLICE_ROWS):
+        data, ends = _pack(numbers[at : at + SLICE_ROWS].view(np.uint64))
+        reached = slice(*np.searchsorted(bounds, [at, at + SLICE_ROWS], side="right"))
+        offsets[reached] = size + ends[bounds[reached] - at - 1]
+        parts.append(data)
+        size += len(data)
+    return split_bytes(np.concatenate(parts), offsets)
+
+
+def _unpack(fours: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The integers that start at these positions, given the four bytes from every position on."""
+    digits = fours.take(starts)
+    stops = ~digits & 0x80808080
+    # Keep the bytes up to the first that ends a number, then close the gaps between their groups of seven bits.
+    digits &= (stops ^ stops - 1) & 0x7F7F7F7F
+    digits -= (digits & 0x7F007F00) >> 1
+    digits -= (digits >> 16) * 0xC000
+    numbers = digits.astype(np.int64)
+    if len(longer := np.flatnonzero(stops == 0)):
+        numbers[longer] |= _unpack(fours, starts.take(longer) + 4) << 28
+    return numbers
 
 
 def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all rows of ``pack_numbers``, end to end."""
     data, _ = joined_bytes(packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed)
-    places = np.flatnonzero(data < 128)
-    # A number's last three bytes are joined at every position at once, which is quicker than picking them out.
-    earlier = np.pad(data, (3, 0))
-    second = earlier[2:-1] >> 7
-    third = second & earlier[1:-2] >> 7
-    two = data.astype(np.uint16) << second * 7 | earlier[2:-1] & second * 127
-    numbers = (two.astype(np.uint32) << third * 7 | earlier[1:-2] & third * 127).take(places).astype(np.int64)
-    unfinished = np.flatnonzero((third & earlier[:-3] >> 7).view(bool).take(places))
-    places = places[unfinished] - 3
-    while len(unfinished):
-        numbers[unfinished] = numbers[unfinished] << 7 | data[places] & 127
-        longer = np.flatnonzero(data[places - 1] > 127)
-        unfinished, places = unfinished[longer], places[longer] - 1
+    numbers, done = np.empty(np.count_nonzero(data < 128), np.int64), 0
+    while done < len(numbers):
+        part = data[: 2 * SLICE_ROWS]
+        padded = np.zeros(len(part) + 4, np.uint8)
+        padded[1:-3] = part
+        bounds = np.flatnonzero(padded[:-3] < 128)
+        found = _unpack(np.ndarray(len(part), "<u4", padded, offset=1, strides=(1,)).copy(), bounds[:-1])
+        numbers[done : done + len(found)] = found
+        data, done = data[bounds[-1] :], done + len(found)
     return numbers
 
 
@@ -81,11 +106,11 @@ def single_parcel(block: int, keys: np.ndarray, values: np.ndarray) -> pa.Record
 
 
 def _parcels(topic: int, block: int, shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+    firsts = np.flatnonzero(np.append(shards[:1] >= 0, shards[1:] != shards[:-1]))
     bounds = np.append(firsts, len(keys))
-    steps = np.diff(keys[:, 0], prepend=0)
-    steps[firsts] = keys[firsts, 0]
-    keys[:, 0] = steps
+    column = keys[:, 0].copy()
+    np.subtract(column[1:], column[:-1], out=keys[1:, 0])
+    keys[firsts, 0] = column[firsts]
     columns = {
         "topic": np.full(len(firsts), topic, np.int32),
         "shard": shards[firsts].astype(np.int32),
@@ -101,8 +126,9 @@ def parcel_keys(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The keys of all parcels, one to a row."""
     sizes = parcels["size"].to_numpy()
     keys = unpack_numbers(parcels["keys"]).reshape(sizes.sum(), -1)
-    running = bounds_of(keys[:, 0])
-    keys[:, 0] = running[1:] - np.repeat(running[bounds_of(sizes)[:-1]], sizes)
+    steps, firsts = np.ascontiguousarray(keys[:, 0]), bounds_of(sizes)[:-1]
+    steps[firsts[1:]] -= np.add.reduceat(steps, firsts)[:-1]
+    np.cumsum(steps, out=keys[:, 0])
     return keys
 
 
@@ -184,10 +210,16 @@ def reply_from_tables(questions: DataFrame, entries: DataFrame, value_widths: Se
     return _by_shard(questions).cogroup(_by_shard(entries)).applyInArrow(look_up, REPLY_SCHEMA)
 
 
-def read_replies(replies: pa.Table, address: Address, keys: np.ndarray) -> np.ndarray:
-    """A block's answers on one topic, a row for each of the keys that it sent."""
+def locate_replies(replies: pa.Table, address: Address, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's answers on one topic, one to a row, and the row for each of the keys that it sent."""
     received = replies.filter(pc.equal(replies["topic"], address.topic)).sort_by("shard")
     values = unpack_numbers(received["values"]).reshape(len(keys), -1 if len(keys) else 1)
     places = np.empty(len(keys), np.int64)
     places[stable_order(address.shards(keys))] = np.arange(len(keys))
+    return values, places
+
+
+def read_replies(replies: pa.Table, address: Address, keys: np.ndarray) -> np.ndarray:
+    """A block's answers on one topic, a row for each of the keys that it sent."""
+    values, places = locate_replies(replies, address, keys)
     return values.take(places, axis=0)

@@ -26,6 +26,7 @@ PADDING, END = 0, 1
 WORDS_PER_BLOCK = 1_000_000
 WORDS_PER_SHARD = 1_000_000
 _SAMPLE_ROWS, _SMALL_CODES = 20_000, 340_000
+_CODES_AT_ONCE = 1_000
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,13 +108,20 @@ def _block_row(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.Recor
     return pa.record_batch([*columns, pa.array([len(words) + len(ids)])], ["ids", "lengths", "words", "size"])
 
 
+def _code_table(frequent: np.ndarray) -> HashTable:
+    """The small code of each frequent word. The commonest go in first, so that they are found at the first probe."""
+    table, codes = HashTable(2 * len(frequent), np.int32), np.arange(len(frequent), dtype=np.int32) + END + 1
+    for at in range(0, len(frequent), _CODES_AT_ONCE):
+        table.put(frequent[at : at + _CODES_AT_ONCE], codes[at : at + _CODES_AT_ONCE])
+    return table
+
+
 def store_word_blocks(
     documents: DataFrame, id_column: str, text: str, frequent: np.ndarray, store: Store
 ) -> WordBlocks:
     """Encode all documents, giving the ``frequent`` words the small codes."""
     ship_library(documents.sparkSession)
-    small_codes = np.arange(len(frequent), dtype=np.int32) + END + 1
-    codes = documents.sparkSession.sparkContext.broadcast(HashTable.of(frequent, small_codes))
+    codes = documents.sparkSession.sparkContext.broadcast(_code_table(frequent))
     block_size = WORDS_PER_BLOCK
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
