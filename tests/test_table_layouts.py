@@ -142,7 +142,7 @@ def test_folder_for_each_delivery_does_not_cost_a_task_for_each(spark, tmp_path,
     assert max(stage.numTasks for stage in stages if stage) < 60
 
 
-@pytest.mark.parametrize("job", [source_jobs.scan_object_store])
+@pytest.mark.parametrize("job", [source_jobs.scan_object_store, source_jobs.scan_parquet_tree])
 def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, configure, job):
     configure({"spark.sql.files.maxPartitionBytes": "16m"})
     keys = [f"curated/{number % 7}/data-{number}.parquet" for number in range(600)]
