@@ -1,8 +1,10 @@
 """However a table's files are laid out, jobs give the whole answer or name the file that they refuse."""
 
+import uuid
 from collections import Counter, namedtuple
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import SHOP, SHOP_REPORTS, delivered, parquet_bytes, write_files
+from tests.samples import SHOP, SHOP_REPORTS, File, awkward_files, delivered, parquet_bytes, write_files
 from tillbook.errors import SchemaError, SourceError
 from tillbook.plans.jobs import kpi_summary
 from tillbook.publishing.jobs import audit_reports, export_reports_from_store, refresh_publication
@@ -41,6 +43,16 @@ BUCKET = [
 ]
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder by an address that Spark can open and PyArrow cannot."""
+    name, settings = f"store-{uuid.uuid4().hex}", spark._jsc.hadoopConfiguration()
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    settings.set(link, tmp_path.as_uri())
+    yield f"viewfs://{name}/data"
+    settings.unset(link)
+
+
 def write_layout(data_dir, layout, without=None):
     for name in (tables.ARCHIVE, tables.HISTORY, tables.BATCHES):
         schema = to_arrow_schema(tables.SCHEMAS[name])
@@ -164,3 +176,43 @@ def test_large_and_hidden_files_among_small_ones_are_read_once_and_apart(spark,
     assert Counter(key for key, _ in read) == {key: len(SHOP[rows]) for key, rows in (small | large).items()}
     assert len({task for key, task in read if key in large}) == len(large)
     assert len({task for key, task in read if key.startswith("small")}) == spark.sparkContext.defaultParallelism
+
+
+def test_bucket_in_many_files_is_read_from_a_store_that_only_spark_opens(spark, tmp_path, mounted):
+    write_bucket(tmp_path, LAYOUTS["many files"])
+    expected = [(stored.object_key, *entry) for stored, entry in zip(BUCKET, SHOP)]
+    assert_same_rows(source_jobs.scan_parquet_tree(spark, mounted), expected)
+
+
+@pytest.mark.parametrize("prefix", ["", "curated-"])
+def test_mounted_store_gives_files_with_odd_names_and_codecs_once(spark, tmp_path, mounted, prefix):
+    # Hadoop cannot open a local file that has a colon in its name.
+    files = {key: file for key, file in awkward_files().items() if key.startswith("curated") and ":" not in key}
+    files["curated/rare-codec.parquet"] = File(None, SHOP, parquet_bytes(SHOP, compression="brotli"))
+    write_files(tmp_path, {key: file.content for key, file in files.items()} | {"curated-old/_SUCCESS": b""})
+    wanted = {key: file.lines for key, file in files.items() if key.startswith(prefix)}
+    dataset = datasets.scan_parquet_tree(spark, mounted, name_prefix=prefix)
+    assert_same_rows(dataset.files.select("object_key", "row_count"), [(key, len(wanted[key])) for key in wanted])
+    assert_same_rows(dataset.traced_lines, [(key, *entry) for key in wanted for entry in wanted[key]])
+
+
+@pytest.mark.parametrize(
+    "key, size", [("b/empty.parquet", 0), ("b/small.parquet", 50), ("_b/hidden.parquet", 50), ("large.parquet", 10_001)]
+)
+def test_bad_file_in_a_mounted_store_is_refused_by_name(spark, tmp_path, mounted, monkeypatch, key, size):
+    monkeypatch.setattr(datasets, "_WHOLE_FILE_BYTES", 10_000)
+    # The damaged content is made up for this test.
+    write_files(tmp_path, {"a.parquet": parquet_bytes(SHOP), key: b"x" * size})
+    with pytest.raises(SchemaError, match=f"{key} .*unreadable; 1 of 2 files"):
+        datasets.scan_parquet_tree(spark, mounted)
+
+
+def test_tasks_check_the_small_files_of_a_mounted_store(spark, tmp_path, mounted, monkeypatch):
+    small, on_the_spot = parquet_bytes(SHOP[:1]), Mock(wraps=datasets._verdict_on_the_spot)
+    monkeypatch.setattr(datasets, "_WHOLE_FILE_BYTES", len(small))
+    monkeypatch.setattr(datasets, "_verdict_on_the_spot", on_the_spot)
+    write_files(tmp_path, {"small.parquet": small, "large.parquet": parquet_bytes(SHOP)})
+    dataset = datasets.scan_parquet_tree(spark, mounted)
+    assert [call.args[0].uri for call in on_the_spot.call_args_list] == [f"{mounted}/large.parquet"]
+    assert dataset.file_count == 2
+    assert_same_rows(dataset.lines, [SHOP[0], *SHOP])
